@@ -1,0 +1,110 @@
+"""Dividing feature space into boxes that each hold no more rows than one task can fit.
+
+These boxes are the top levels of every tree that is grown afterwards. They are cut from exact
+counts, so the same rows always give the same boxes, however they are partitioned.
+"""
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+from functools import reduce
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from galeworks.functions import named
+from galeworks.operators.ordered import value_block
+from galeworks.runtime import lookup_table
+
+FAN_OUT = 64
+OVERSIZE_FACTOR = 2
+
+
+@dataclass(frozen=True)
+class CellSize:
+    """The rows wanted per cell. It grows with the root of the row count, within these bounds."""
+
+    smallest: int = 8192
+    largest: int = 500_000
+
+    def for_rows(self, rows: str) -> str:
+        """SQL for the cell size of a model that has so many rows."""
+        return f"least(greatest(32 * sqrt({rows}), {self.smallest}), {self.largest})"
+
+
+def divide_into_cells(
+    rows: DataFrame, keys: Sequence[str], features: Sequence[str], size: CellSize
+) -> tuple[DataFrame, list[str]]:
+    """Cut each key's rows by one feature after another until no cell is oversized.
+
+    Returns the cells of all levels and the features that were needed. A cell spans ``low`` up
+    to but excluding ``high`` within its ``parent``. Its ``path`` lists those bounds from the
+    top, with the share of the parent's rows at each step.
+    """
+    placed = rows.withColumn("cell", F.lit(0).cast("bigint"))
+    levels: list[DataFrame] = []
+    for feature in features:
+        bands = placed.groupBy(*keys, F.col("cell").alias("parent"), value_block(feature)).agg(
+            *named(cell_rows="count(*)", low=f"min({feature})")
+        )
+        cells = _group_bands(bands, keys, levels[-1] if levels else None, size)
+        levels.append(lookup_table(cells.withColumn("level", F.lit(len(levels)))))
+        if levels[-1].where(f"cell_rows > {OVERSIZE_FACTOR} * wanted_rows").isEmpty():
+            break
+        placed = _descend(placed, levels[-1], keys, feature)
+    all_cells = lookup_table(reduce(DataFrame.unionByName, levels)) if levels[1:] else levels[0]
+    return all_cells, list(features[: len(levels)])
+
+
+def with_cell(
+    rows: DataFrame, cells: DataFrame, keys: Sequence[str], features: Sequence[str]
+) -> DataFrame:
+    """Add each row's ``cell``. Rows whose key has no cells are dropped."""
+    placed = rows.withColumn("cell", F.lit(0).cast("bigint"))
+    for level, feature in enumerate(features):
+        placed = _descend(placed, cells.where(f"level = {level}"), keys, feature)
+    return placed
+
+
+def _group_bands(
+    bands: DataFrame, keys: Sequence[str], parents: DataFrame | None, size: CellSize
+) -> DataFrame:
+    """Join each parent's neighbouring value bands into cells of about equal row counts."""
+    siblings = Window.partitionBy(*keys, "parent")
+    rising = siblings.orderBy("low")
+    bands = bands.withColumns(
+        {
+            "parent_rows": F.sum("cell_rows").over(siblings),
+            "rows_below": F.sum("cell_rows").over(rising) - F.col("cell_rows"),
+        }
+    )
+    if parents is None:
+        wanted_rows = F.expr(size.for_rows("parent_rows"))
+        bands = bands.withColumns({"wanted_rows": wanted_rows, "path": F.array()})
+    else:
+        inherited = parents.selectExpr(*keys, "cell AS parent", "wanted_rows", "path")
+        bands = bands.join(inherited, [*keys, "parent"])
+    children = f"least(ceil(parent_rows / wanted_rows), {FAN_OUT})"
+    child = f"floor((rows_below + cell_rows / 2) * {children} / parent_rows)"
+    cells = bands.groupBy(
+        *keys, "parent", "wanted_rows", "path", *named(cell=f"parent * {FAN_OUT} + {child}")
+    ).agg(
+        *named(cell_rows="sum(cell_rows)", low="min(low)", share="sum(cell_rows) / max(parent_rows)")
+    )
+    bounds = {
+        "low": F.when(F.row_number().over(rising) > 1, F.col("low")).otherwise(float("-inf")),
+        "high": F.lead("low", default=float("inf")).over(rising),
+    }
+    path = F.expr("concat(path, array(struct(low, high, share)))")
+    return cells.withColumns(bounds).withColumn("path", path).drop("share")
+
+
+def _descend(placed: DataFrame, cells: DataFrame, keys: Sequence[str], feature: str) -> DataFrame:
+    children = cells.selectExpr(
+        *keys, "parent AS cell", "cell AS _child", "low AS _low", "high AS _high"
+    )
+    return (
+        placed.join(children, [*keys, "cell"])
+        .where(f"{feature} >= _low AND {feature} < _high")
+        .withColumn("cell", F.col("_child"))
+        .drop("_child", "_low", "_high")
+    )

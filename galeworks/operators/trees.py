@@ -1,0 +1,148 @@
+"""Fitting and applying many tree models in one Spark job.
+
+Stacking with nested folds needs hundreds of fits, and a model per state needs thousands. MLlib
+spends a Spark job on every level of every boosted tree of every fit, and cannot fit by group.
+Here Spark cuts the top of the trees (see ``cells``), shuffles every row to its cell, and tasks
+grow the rest of the trees for all keys and learners at once. Every row is learned from, no
+task holds more than one cell, and the trees stay a distributed table.
+"""
+
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass, replace
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import functions as F
+
+from galeworks.operators.cells import CellSize, divide_into_cells, with_cell
+from galeworks.operators.learners import Learner, TrainingRows, Tree
+from galeworks.runtime import lookup_table, materialize, ship_with_tasks, spread
+
+ship_with_tasks(__name__)
+
+SCORING_LANE_ROWS = 100_000
+TASKS_PER_CORE = 3
+TREE_COLUMNS = """
+    learner int, tree_no int,
+    feature array<tinyint>, number array<double>, left array<int>, cover array<int>"""
+NODE_TYPES = Tree(feature=np.int8, number=np.float64, left=np.int32, cover=np.int32)
+
+
+@dataclass(frozen=True)
+class Inputs:
+    """What a model learns from. ``cut_order`` lists the features by how much they should matter."""
+
+    features: Sequence[str]
+    cut_order: Sequence[str]
+    label: str
+    cell_size: CellSize = CellSize()
+
+
+@dataclass(frozen=True)
+class FittedTrees:
+    """One model per value of ``keys`` and learner, as a table with one row per tree."""
+
+    keys: Sequence[str]
+    features: Sequence[str]
+    cut_features: Sequence[str]
+    learners: Sequence[Learner]
+    cells: DataFrame
+    trees: DataFrame
+
+    def only(self, key: str, value: int) -> "FittedTrees":
+        """The models with that value of a key, which is then no longer needed to apply them."""
+        return replace(
+            self,
+            keys=[other for other in self.keys if other != key],
+            cells=self.cells.where(F.col(key) == value).drop(key),
+            trees=self.trees.where(F.col(key) == value).drop(key),
+        )
+
+    def predict(self, rows: DataFrame, lane_rows: int = SCORING_LANE_ROWS) -> DataFrame:
+        """Add ``predictions``, one per learner. Features must be finite; rows are read twice.
+
+        New rows may crowd into a single cell, so each cell is scored in as many lanes as its
+        row count calls for, and each lane gets a copy of the cell's trees.
+        """
+        cell_keys = [*self.keys, "cell"]
+        placed = with_cell(rows, self.cells, self.keys, self.cut_features)
+        lanes = lookup_table(
+            placed.groupBy(*cell_keys).agg(F.ceil(F.count("*") / lane_rows).alias("_lanes"))
+        )
+        laned_rows = placed.join(lanes, cell_keys).withColumn(
+            "_lane", F.pmod(F.xxhash64(*rows.columns), "_lanes")
+        )
+        laned_trees = self.trees.join(lanes, cell_keys).selectExpr(
+            "*", "explode(sequence(0, _lanes - 1)) AS _lane"
+        )
+        features, learner_count = self.features, len(self.learners)
+
+        def score_lane(lane: pa.Table, trees: pa.Table) -> pa.Table:
+            values = feature_matrix(lane, features)
+            totals = np.zeros((learner_count, len(values)))
+            for learner, tree in unpack_trees(trees):
+                totals[learner] += tree.predict(values)
+            offsets = np.arange(0, totals.size + 1, learner_count, dtype=np.int32)
+            return lane.append_column(
+                "predictions", pa.ListArray.from_arrays(offsets, totals.T.ravel())
+            )
+
+        groups = [*cell_keys, "_lane"]
+        return (
+            spread_groups(laned_rows, groups, 1)
+            .cogroup(spread_groups(laned_trees, groups, 1))
+            .applyInArrow(score_lane, f"{laned_rows.schema.toDDL()}, predictions array<double>")
+            .select(*rows.columns, "predictions")
+        )
+
+
+def fit_trees(
+    rows: DataFrame, keys: Sequence[str], inputs: Inputs, learners: Sequence[Learner]
+) -> FittedTrees:
+    """Fit every learner to every key's rows. One key's rows never affect another's model."""
+    cells, cut_features = divide_into_cells(rows, keys, inputs.cut_order, inputs.cell_size)
+    groups, features, label = [*keys, "cell"], inputs.features, inputs.label
+    placed = with_cell(rows, cells, keys, cut_features).select(*groups, *features, label)
+
+    def fit_cell(cell: pa.Table) -> pa.Table:
+        training = TrainingRows(feature_matrix(cell, features), cell[label].to_numpy())
+        owners, trees = zip(
+            *[(at, tree) for at, learner in enumerate(learners) for tree in training.fit(learner)]
+        )
+        nodes = {
+            name: pa.array([array.astype(node_type) for array in arrays])
+            for name, node_type, arrays in zip(Tree._fields, NODE_TYPES, zip(*trees))
+        }
+        return pa.table(
+            {
+                **{name: pa.repeat(cell[name][0], len(trees)) for name in groups},
+                "learner": pa.array(owners, pa.int32()),
+                "tree_no": pa.array(range(len(trees)), pa.int32()),
+                **nodes,
+            }
+        )
+
+    schema = f"{placed.select(*groups).schema.toDDL()}, {TREE_COLUMNS}"
+    trees = materialize(spread_groups(placed, groups).applyInArrow(fit_cell, schema))
+    return FittedTrees(keys, features, cut_features, learners, cells, trees)
+
+
+def spread_groups(
+    frame: DataFrame, groups: Sequence[str], tasks_per_core: int = TASKS_PER_CORE
+) -> GroupedData:
+    """Group a frame over enough tasks to keep every core busy."""
+    return spread(frame, groups, tasks_per_core).groupBy(*map(F.col, groups))
+
+
+def feature_matrix(rows: pa.Table, features: Sequence[str]) -> np.ndarray:
+    """The named columns as a matrix with one row per row."""
+    return np.column_stack([rows[name].to_numpy() for name in features])
+
+
+def unpack_trees(trees: pa.Table) -> Iterator[tuple[int, Tree]]:
+    """Each stored tree with its learner's index, in the order in which they were grown."""
+    columns = [trees[name] for name in Tree._fields]
+    learners = trees["learner"].to_numpy()
+    for at in np.argsort(trees["tree_no"].to_numpy()):
+        yield learners[at], Tree(*(column[at].values.to_numpy() for column in columns))
