@@ -117,6 +117,11 @@ def from_epoch_seconds(seconds: ColumnLike) -> Column:
     return F.expr(EPOCH) + as_column(seconds).cast("interval second")
 
 
+def without_zone(moment: ColumnLike) -> Column:
+    """The UTC instant of a zone-aware timestamp, as ``timestamp_ntz``."""
+    return F.expr(EPOCH) + F.expr("INTERVAL '0.000001' SECOND") * F.unix_micros(as_column(moment))
+
+
 def plus_hours(moment: ColumnLike, hours: int) -> Column:
     """The instant so many hours later, or earlier if negative."""
     return as_column(moment) + F.expr(f"INTERVAL '{hours}' HOUR")

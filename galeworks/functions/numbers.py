@@ -4,9 +4,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from galeworks.functions import ColumnLike, as_column
-from galeworks.functions.text import matches, trimmed
 
 INFINITY = float("inf")
+ANY_WHITE_SPACE = r"\p{IsWhite_Space}*+"
 DECIMAL_NUMBER = r"[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?+"
 
 
@@ -38,19 +38,24 @@ def round_to(value: ColumnLike, decimals: int) -> Column:
     return F.rint(as_column(value) * scale) / scale
 
 
-def parse_decimal(text: ColumnLike) -> Column:
-    """Digits with optional sign, dot and exponent as a finite double; anything else is null."""
-    text = as_column(text)
-    number = F.when(matches(text, DECIMAL_NUMBER), text).try_cast("double")
-    return finite(number)
+def parse_decimal(text: ColumnLike, padding: str = "") -> Column:
+    """Digits with optional sign, dot and exponent as a finite double; anything else is null.
+
+    ``padding`` is a pattern for what may surround the number. Infinity times zero is NaN, which
+    removes an overflow without a branch in which Spark would parse the text a second time.
+    """
+    digits = F.regexp_extract(as_column(text), rf"\A{padding}({DECIMAL_NUMBER}){padding}\z", 1)
+    number = digits.try_cast("double")
+    return F.nanvl(number + number * 0.0, F.lit(None))
 
 
 def parse_decimal_comma(text: ColumnLike) -> Column:
     """A number with a decimal dot or comma and no grouping, so ``1.234,5`` is null."""
-    return parse_decimal(F.replace(trimmed(text), F.lit(","), F.lit(".")))
+    return parse_decimal(F.replace(as_column(text), F.lit(","), F.lit(".")), ANY_WHITE_SPACE)
 
 
 def parse_grouped_decimal(text: ColumnLike) -> Column:
     """A number whose dots group thousands if it has a comma: ``4.500,00`` equals ``4500.00``."""
-    text = trimmed(text)
-    return parse_decimal(F.when(text.contains(","), F.translate(text, ",.", ".")).otherwise(text))
+    text = as_column(text)
+    plain = F.when(text.contains(","), F.translate(text, ",.", ".")).otherwise(text)
+    return parse_decimal(plain, ANY_WHITE_SPACE)

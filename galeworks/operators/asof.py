@@ -24,7 +24,8 @@ def join_as_of(
     lowest, highest = EARLIEST_BUCKET_YEAR * 12, (local_today().year + 1) * 12
 
     def bucket(moment: str) -> Column:
-        return F.expr(f"greatest(least(year({moment}) * 12 + month({moment}), {highest}), {lowest})")
+        month = f"year({moment}) * 12 + month({moment})"
+        return F.expr(f"greatest(least({month}, {highest}), {lowest})")
 
     listed = steps.withColumn("_month", F.explode(F.sequence(bucket(start), bucket(end))))
     listed = listed.withColumnsRenamed({key: f"_{key}" for key in keys})

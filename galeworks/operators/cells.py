@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from galeworks.functions import named
+from galeworks.functions.numbers import is_finite
 from galeworks.operators.ordered import value_block
 from galeworks.runtime import lookup_table
 
@@ -40,7 +41,7 @@ def divide_into_cells(
     to but excluding ``high`` within its ``parent``. Its ``path`` lists those bounds from the
     top, with the share of the parent's rows at each step.
     """
-    placed = rows.withColumn("cell", F.lit(0).cast("bigint"))
+    placed = _at_root(rows, features[0])
     levels: list[DataFrame] = []
     for feature in features:
         bands = placed.groupBy(*keys, F.col("cell").alias("parent"), value_block(feature)).agg(
@@ -59,12 +60,17 @@ def with_cell(
     rows: DataFrame, cells: DataFrame, keys: Sequence[str], features: Sequence[str]
 ) -> DataFrame:
     """Add each row's ``cell``. Rows whose key has no cells are dropped."""
-    placed = rows.withColumn("cell", F.lit(0).cast("bigint"))
+    placed = _at_root(rows, features[0])
     for level, feature in enumerate(features):
         placed = _descend(placed, cells.where(f"level = {level}"), keys, feature)
     return placed
 
 
+def _at_root(rows: DataFrame, feature: str) -> DataFrame:
+    """Put rows in cell 0, the parent of the top level, unless they cannot be placed at all."""
+    return rows.withColumn("cell", F.when(is_finite(feature), 0).cast("bigint"))
+
+
 def _group_bands(
     bands: DataFrame, keys: Sequence[str], parents: DataFrame | None, size: CellSize
 ) -> DataFrame:
@@ -88,7 +94,7 @@ def _group_bands(
     cells = bands.groupBy(
         *keys, "parent", "wanted_rows", "path", *named(cell=f"parent * {FAN_OUT} + {child}")
     ).agg(
-        *named(cell_rows="sum(cell_rows)", low="min(low)", share="sum(cell_rows) / max(parent_rows)")
+        *named(cell_rows="sum(cell_rows)", low="min(low)", share="sum(cell_rows / parent_rows)")
     )
     bounds = {
         "low": F.when(F.row_number().over(rising) > 1, F.col("low")).otherwise(float("-inf")),

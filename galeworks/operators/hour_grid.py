@@ -1,8 +1,8 @@
 """Which hours a series has, and which it lacks."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from galeworks.functions import named
@@ -16,57 +16,67 @@ from galeworks.functions.clock import (
 )
 from galeworks.operators.ordered import id_block, time_block, with_previous
 
-WORD_HOURS = 62
+WORD_HOURS = 64
+Total = tuple[Callable[[Column], Column], Column]
 
 
-def grid_coverage(frame: DataFrame, keys: Sequence[str], time: str = "date") -> DataFrame:
+def presence_words(
+    frame: DataFrame, keys: Sequence[str], time: str = "date", **totals: Total
+) -> DataFrame:
+    """Pack each key's instants into bit masks of 64 hours, before anything is shuffled.
+
+    A word has the hours from ``first_hour`` (counted from 1970) that share a ``phase``, the
+    offset into the hour. It also counts ``row_count`` and ``duplicate_rows``. Each keyword adds
+    a total, given as an aggregate function such as ``F.sum`` and the column to apply it to.
+    """
+    hours = frame.withColumn("_hour", F.floor(epoch_seconds(time) / HOUR_SECONDS))
+    phase = F.col(time) - from_epoch_seconds(f"_hour * {HOUR_SECONDS}")
+    mask = f"bit_or(shiftleft(1L, int(pmod(_hour, {WORD_HOURS}))))"
+    word = named(phase=phase, first_hour=f"_hour - pmod(_hour, {WORD_HOURS})")
+    return hours.groupBy(*keys, *word).agg(
+        *named(mask=mask, row_count="count(*)", duplicate_rows=f"count(*) - bit_count({mask})"),
+        *[function(column).alias(name) for name, (function, column) in totals.items()],
+    )
+
+
+def grid_coverage(
+    frame: DataFrame, keys: Sequence[str], time: str = "date", **totals: Total
+) -> DataFrame:
     """Per key: rows, repeats, bounds, and the holes in hourly steps from its first instant.
 
     Returns ``row_count``, ``duplicate_rows``, ``off_grid``, ``start_date``, ``end_date``,
-    ``missing_hours`` and ``gap_count``.
-
-    Nothing is sorted. Instants with the same offset into the hour (the phase) are packed into
-    bit masks of 62 hours before the shuffle. A word's first hour is repeated on top of the
-    word before, so two neighbouring hours always meet in some mask, and unbroken runs are
-    present hours minus neighbouring pairs.
+    ``missing_hours``, ``gap_count`` and the ``totals``, all from one pass. An unbroken run
+    begins at every present hour whose predecessor, in its own word or the one before, is absent.
     """
-    hours = frame.select(*keys, time, F.floor(epoch_seconds(time) / HOUR_SECONDS).alias("hour"))
-    bits = hours.select(
-        *keys,
-        time,
-        (F.col(time) - from_epoch_seconds(F.col("hour") * HOUR_SECONDS)).alias("phase"),
-        "hour",
-        F.expr(f"explode(sequence(pmod(hour, {WORD_HOURS}), {WORD_HOURS}, {WORD_HOURS})) AS bit"),
-    )
-    words = bits.groupBy(*keys, "phase", F.expr("hour - bit")).agg(
-        *named(
-            mask="bit_or(shiftleft(1L, int(bit)))",
-            row_count=f"count_if(bit < {WORD_HOURS})",
-            earliest=f"min({time})",
-            latest=f"max({time})",
+    totals |= {"start_date": (F.min, F.col(time)), "end_date": (F.max, F.col(time))}
+    merged = [
+        *named(row_count="sum(row_count)", duplicate_rows="sum(duplicate_rows)"),
+        *[function(F.col(name)).alias(name) for name, (function, _) in totals.items()],
+    ]
+    in_order = Window.partitionBy(*keys, "phase").orderBy("first_hour")
+    runs_into = F.expr(f"if(bit_get(mask, {WORD_HOURS - 1}) = 1, first_hour + {WORD_HOURS}, NULL)")
+    carry = F.lag(runs_into).over(in_order).eqNullSafe(F.col("first_hour")).cast("bigint")
+    phases = (
+        presence_words(frame, keys, time, **totals)
+        .withColumn("carry", carry)
+        .groupBy(*keys, "phase")
+        .agg(
+            *merged,
+            *named(
+                present="sum(bit_count(mask))",
+                runs="sum(bit_count(mask & ~(shiftleft(mask, 1) | carry)))",
+            ),
         )
     )
-    phases = words.groupBy(*keys, "phase").agg(
-        *named(
-            row_count="sum(row_count)",
-            present=f"sum(bit_count(mask) - bit_get(mask, {WORD_HOURS}))",
-            pairs="sum(bit_count(mask & shiftright(mask, 1)))",
-            earliest="min(earliest)",
-            latest="max(latest)",
-        )
-    )
-    start, end = F.min("earliest"), F.max("latest")
-    ends_in_gap = hours_between(F.min_by("latest", "earliest"), end) > 0
+    span = hours_between("min(start_date)", "max(end_date)") + 1
+    ends_in_gap = hours_between("min_by(end_date, start_date)", "max(end_date)") > 0
     return phases.groupBy(*keys).agg(
+        *merged,
         *named(
-            row_count="sum(row_count)",
-            duplicate_rows="sum(row_count - present)",
             off_grid="bool_or(phase != INTERVAL '0' SECOND)",
-            start_date=start,
-            end_date=end,
-            missing_hours=hours_between(start, end) + 1 - F.min_by("present", "earliest"),
-            gap_count=F.expr("min_by(present - pairs, earliest) - 1") + ends_in_gap.cast("int"),
-        )
+            missing_hours=span - F.min_by("present", "start_date"),
+            gap_count=F.min_by("runs", "start_date") - 1 + ends_in_gap.cast("int"),
+        ),
     )
 
 

@@ -55,110 +55,121 @@ class Tree(NamedTuple):
         """The leaf value for each row of a matrix of features."""
         is_leaf = self.feature == LEAF
         left = np.where(is_leaf, np.arange(len(is_leaf)), self.left)
-        threshold = np.where(is_leaf, np.inf, self.number)
+        feature, threshold = self.feature.astype(np.intp), np.where(is_leaf, np.inf, self.number)
         flat, row_start = values.ravel(), np.arange(0, values.size, values.shape[1])
-        node = np.zeros(len(values), np.intp)
+        node = left[0] + (values[:, feature[0]] > threshold[0])
         while not is_leaf[node].all():
-            node = left[node] + (flat[row_start + self.feature[node]] > threshold[node])
+            node = left[node] + (flat[row_start + feature[node]] > threshold[node])
         return self.number[node]
 
 
 class TrainingRows:
-    """A cell's rows with each feature binned at its quantiles, shared by all learners."""
+    """A cell's rows with each feature binned at its quantiles, shared by all learners.
+
+    The bins of all features are numbered consecutively. Rows are sorted first, so that the
+    trees don't depend on the order in which the shuffle delivered them.
+    """
 
     def __init__(self, values: np.ndarray, target: np.ndarray) -> None:
         order = np.lexsort([target, *values.T])
         self.values, self.target = values[order], target[order]
-        edges = [self._bin_edges(column) for column in self.values.T]
+        edges = [_bin_edges(column) for column in self.values.T]
         sizes = [len(upper) for upper in edges]
         self.bin_edge = np.concatenate(edges)
         self.bin_feature = np.repeat(np.arange(len(edges)), sizes)
         own_bins = np.column_stack([*map(np.searchsorted, edges, self.values.T)])
-        self.bins = own_bins + np.cumsum([0, *sizes[:-1]])
-
-    @staticmethod
-    def _bin_edges(column: np.ndarray) -> np.ndarray:
-        distinct = np.unique(column)
-        midpoints = np.append(distinct[:-1] + np.diff(distinct) / 2, np.inf)
-        quantiles = np.quantile(column, np.linspace(0, 1, BINS), method="lower")
-        return midpoints[np.unique(np.searchsorted(distinct, quantiles))]
+        self.bins = (own_bins + np.cumsum([0, *sizes[:-1]])).astype(np.int16)
 
     def fit(self, learner: Learner) -> Iterator[Tree]:
         """The learner's trees. A boosted learner starts with a constant one."""
         random = np.random.default_rng(learner.seed)
-        count, width = self.values.shape
-        residual = self.target
-        if learner.kind != "forest":
+        (count, width), residual = self.values.shape, self.target
+        is_boosted = learner.kind != "forest"
+        if is_boosted:
             centre = np.median(residual) if learner.kind == "absolute" else residual.mean()
             yield Tree(*(np.array([entry]) for entry in (LEAF, centre, 0, count)))
             residual = residual - centre
         for _ in range(learner.trees):
-            features = np.sort(random.permutation(width)[: _part_of(width, learner.feature_share)])
-            rows = random.choice(count, _part_of(count, learner.row_share), learner.kind == "forest")
-            tree = self._grow(learner, self.bins[rows][:, features], features, residual[rows])
+            offered = random.permutation(width) < max(1, round(width * learner.feature_share))
+            size = max(1, round(count * learner.row_share))
+            if is_boosted:
+                rows = np.argpartition(random.random(count), size - 1)[:size]
+            else:
+                rows = random.integers(count, size=size)
+            tree = self._grow(learner, self.bins.take(rows, 0), residual[rows], offered)
             yield tree
-            if learner.kind != "forest":
+            if is_boosted:
                 residual = residual - tree.predict(self.values)
 
     def _grow(
-        self, learner: Learner, bins: np.ndarray, features: np.ndarray, residual: np.ndarray
+        self, learner: Learner, bins: np.ndarray, residual: np.ndarray, offered: np.ndarray
     ) -> Tree:
-        """Grow one tree a level at a time, then give its leaves their values."""
+        """Grow one tree a level at a time, splitting only on the ``offered`` features."""
         signal = np.sign(residual) if learner.kind == "absolute" else residual
+        fewest_rows = max(learner.min_split_rows, 2 * learner.min_leaf_rows)
         rows, node = np.arange(len(bins)), np.zeros(len(bins), np.intp)
         leaf_of_row, levels, first = node.copy(), [], 0
         while len(rows):
             cover = np.bincount(node)
             chosen = np.full(len(cover), LEAF)
-            if len(levels) < learner.max_depth:
-                chosen = self._best_bins(learner, bins, features, signal, node, cover)
+            is_open = (cover >= fewest_rows) & (len(levels) < learner.max_depth)
+            if is_open.any():
+                centred = signal - (np.bincount(node, signal) / cover)[node]
+                totals = self._running_totals(bins, centred, node, is_open)
+                chosen[is_open] = self._best_bins(totals, cover[is_open], offered, learner)
             child = 2 * np.cumsum(chosen != LEAF) - 2
             leaf_of_row[rows] = first + node
             first += len(cover)
             levels.append((chosen, first + child, cover))
-            column = np.searchsorted(features, self.bin_feature[chosen])
-            going_on = np.flatnonzero(chosen[node] != LEAF)
-            if len(going_on) < len(rows):
-                rows, node, bins, signal = (part[going_on] for part in (rows, node, bins, signal))
-            node = child[node] + (bins[np.arange(len(node)), column[node]] > chosen[node])
+            if LEAF in chosen:
+                split = np.flatnonzero(chosen[node] != LEAF)
+                rows, node, signal = rows[split], node[split], signal[split]
+                bins = bins.take(split, 0)
+            row_start = np.arange(0, bins.size, bins.shape[1])
+            own_bin = bins.take(row_start + self.bin_feature[chosen][node])
+            node = child[node] + (own_bin > chosen[node])
         chosen, left, cover = map(np.concatenate, zip(*levels))
-        step = _leaf_steps(learner, leaf_of_row, residual, len(cover))
-        is_leaf = chosen == LEAF
-        feature = np.where(is_leaf, LEAF, self.bin_feature[chosen])
-        return Tree(feature, np.where(is_leaf, step, self.bin_edge[chosen]), left, cover)
+        steps = _leaf_steps(learner, leaf_of_row, residual, len(cover))
+        feature = np.where(chosen == LEAF, LEAF, self.bin_feature[chosen])
+        return Tree(feature, np.where(chosen == LEAF, steps, self.bin_edge[chosen]), left, cover)
+
+    def _running_totals(
+        self, bins: np.ndarray, centred: np.ndarray, node: np.ndarray, is_open: np.ndarray
+    ) -> np.ndarray:
+        """Per open node, running totals over the bins: signal as real part, rows as imaginary."""
+        slot = np.cumsum(is_open) * is_open * len(self.bin_edge)
+        totals = np.zeros((is_open.sum() + 1, len(self.bin_edge)), complex)
+        row_slot, amounts = slot[node], centred + 1j
+        for column in bins.T:
+            np.add.at(totals.ravel(), row_slot + column, amounts)
+        return np.cumsum(totals[1:], 1, out=totals[1:])
 
     def _best_bins(
-        self,
-        learner: Learner,
-        bins: np.ndarray,
-        features: np.ndarray,
-        signal: np.ndarray,
-        node: np.ndarray,
-        cover: np.ndarray,
+        self, totals: np.ndarray, cover: np.ndarray, offered: np.ndarray, learner: Learner
     ) -> np.ndarray:
         """For each node, the bin after which a split removes the most variance, or ``LEAF``."""
-        shape = (len(cover), len(self.bin_edge))
-        slots = (bins + (node * shape[1])[:, None]).ravel()
-        centred = (signal - (np.bincount(node, signal) / cover)[node]).repeat(len(features))
-        left_sum = np.bincount(slots, centred, shape[0] * shape[1]).reshape(shape).cumsum(1)
-        left_rows = np.bincount(slots, None, shape[0] * shape[1]).reshape(shape).cumsum(1)
-        left_rows -= np.outer(cover, np.searchsorted(features, self.bin_feature))
-        balance = left_rows * (cover[:, None] - left_rows)
-        least_balance = learner.min_leaf_rows * (cover - learner.min_leaf_rows)
-        gain = left_sum**2 / np.maximum(balance, 1) * (balance >= least_balance[:, None])
-        large_enough = cover >= max(learner.min_split_rows, 2 * learner.min_leaf_rows)
-        return np.where(large_enough & (gain.max(1) * cover > LEAST_GAIN), gain.argmax(1), LEAF)
+        rows = cover[:, None].astype(float)
+        balance = totals.imag - rows * self.bin_feature
+        balance *= rows - balance
+        too_uneven = balance < learner.min_leaf_rows * (rows - learner.min_leaf_rows)
+        balance[too_uneven | ~offered[self.bin_feature]] = np.inf
+        gain = np.divide(totals.real**2, balance, out=balance)
+        return np.where(gain.max(1) * cover > LEAST_GAIN, gain.argmax(1), LEAF)
 
 
-def _part_of(count: int, share: float) -> int:
-    return max(1, round(count * share))
+def _bin_edges(column: np.ndarray) -> np.ndarray:
+    """The upper edges of a feature's bins, midway between values that occur; the last is open."""
+    ordered = np.sort(column)
+    tops = np.unique(ordered[np.linspace(0, len(column) - 1, BINS).astype(int)])
+    return (tops + np.append(ordered, np.inf)[np.searchsorted(ordered, tops, "right")]) / 2
 
 
 def _leaf_steps(learner: Learner, leaf: np.ndarray, residual: np.ndarray, nodes: int) -> np.ndarray:
     """Each leaf's mean residual, or median under absolute error, scaled to the tree's share."""
     rows = np.bincount(leaf, minlength=nodes)
     if learner.kind == "absolute":
-        ordered, end = residual[np.lexsort([residual, leaf])], np.cumsum(rows) - 1
+        ordered = residual[np.argsort(leaf * (2 * np.ptp(residual)) + residual)]
+        end = np.cumsum(rows) - 1
         centre = (ordered[end - rows // 2] + ordered[end - np.maximum(rows - 1, 0) // 2]) / 2
     else:
         centre = np.bincount(leaf, residual, nodes) / np.maximum(rows, 1)

@@ -36,7 +36,7 @@ def require_rows(frame: DataFrame, message: str) -> None:
 
 def refuse_any(offenders: DataFrame, message: str) -> None:
     """Fail if there is an offending row, quoting the first few."""
-    examples = offenders.take(EXAMPLES_SHOWN)
+    examples = offenders.sort(offenders.columns[0]).take(EXAMPLES_SHOWN)
     if examples:
         raise DataQualityError(f"{message} For example: {[row.asDict() for row in examples]}")
 

@@ -45,13 +45,12 @@ def architecture_name(kinds: Sequence[str]) -> str:
 
 @dataclass(frozen=True)
 class Ensemble:
-    """Refitted learners and blend weights, for each value of ``by`` or for all rows together.
+    """Refitted learners and blend weights, for each key of ``models`` or for all rows.
 
-    ``weights`` has one row per ``model_key`` and ``blend``, with ``meta_rows``, the number of
+    ``weights`` has one row per model and ``blend``, with ``meta_rows``, the number of
     rows they were fitted on. A learner that a blend leaves out has a null weight and output.
     """
 
-    by: str | None
     blends: Blends
     models: FittedTrees
     weights: DataFrame
@@ -59,10 +58,10 @@ class Ensemble:
     def predict(self, rows: DataFrame) -> DataFrame:
         """Each row once per ``blend``, with outputs, weights and the unclipped ``predicted_fc``."""
         require_columns(rows, self.models.features)
-        scored = self.models.predict(materialize(rows.withColumn("model_key", _model_key(self.by))))
+        scored = _per_blend(self.models.predict(rows), self.blends)
         blended = " + ".join(f"coalesce({w} * {fc}, 0)" for w, fc in zip(WEIGHTS, LEARNER_OUTPUTS))
-        weighted = _per_blend(scored, self.blends).join(self.weights, ["model_key", "blend"])
-        return weighted.withColumn("predicted_fc", F.expr(blended)).drop("model_key")
+        weighted = scored.join(self.weights, [*self.models.keys, "blend"])
+        return weighted.withColumn("predicted_fc", F.expr(blended))
 
     def save(self, path: str) -> None:
         """Write the tables, then the manifest whose presence marks the ensemble as complete."""
@@ -72,7 +71,7 @@ class Ensemble:
             spark, *[partial(publish, rows, f"{path}/{name}") for name, rows in tables.items()]
         )
         manifest = {
-            "by": self.by,
+            "keys": list(self.models.keys),
             "features": list(self.models.features),
             "cut_features": list(self.models.cut_features),
             "blends": {name: [*map(asdict, learners)] for name, learners in self.blends.items()},
@@ -95,45 +94,43 @@ class Ensemble:
         cells, trees, weights = (
             StoredTable(spark, f"{path}/{name}").read() for name in ("cells", "trees", "weights")
         )
-        features, cut_features = manifest["features"], manifest["cut_features"]
-        models = FittedTrees(["model_key"], features, cut_features, _learners(blends), cells, trees)
-        return cls(manifest["by"], blends, models, weights)
+        layout = (manifest[name] for name in ("keys", "features", "cut_features"))
+        return cls(blends, FittedTrees(*layout, _learners(blends), cells, trees), weights)
 
 
 def fit_ensemble(
     train: DataFrame,
     inputs: Inputs,
     blends: Blends,
-    by: str | None = None,
+    keys: Sequence[str] = (),
     folds: int = STACKING_FOLDS,
     time: str = "date",
 ) -> Ensemble:
-    """Fit each blend on all rows together, or separately for each value of ``by``.
+    """Fit each blend on all rows together, or separately for each value of ``keys``.
 
-    Folds are cut over distinct instants. A model needs at least three of them, or it gets no
+    Folds are cut over distinct hours. A model needs at least three of them, or it gets no
     weights and predicts nothing.
     """
     for learners in blends.values():
         architecture_name([learner.kind for learner in learners])
     require_columns(train, [time, *inputs.features, inputs.label])
-    rows = materialize(
-        train.select(_model_key(by).alias("model_key"), time, *inputs.features, inputs.label)
-    )
-    layout = lookup_table(expanding_folds(rows, ["model_key"], folds, time, shrink=True))
-    by_fold = rows.join(layout, "model_key")
-    columns = [*rows.columns, "fold_no"]
-    training = by_fold.where(f"{time} <= train_end").select(*columns)
-    validation = by_fold.where(f"{time} > train_end AND {time} <= validation_end").select(*columns)
+    rows = materialize(train.select(*keys, time, *inputs.features, inputs.label))
+    by_fold = rows.withColumn("fold_no", F.explode(F.lit(list(range(REFIT, folds + 1)))))
+    layout = lookup_table(expanding_folds(rows, keys, folds, time, shrink=True))
+    bounded = by_fold.join(layout, [*keys, "fold_no"], "left")
+    training = bounded.where(f"fold_no = {REFIT} OR {time} <= train_end")
+    validation = bounded.where(f"{time} BETWEEN validation_start AND validation_end")
 
-    everything = training.unionByName(rows.withColumn("fold_no", F.lit(REFIT)))
-    models = fit_trees(everything, ["model_key", "fold_no"], inputs, _learners(blends))
-    weights = _fit_weights(_per_blend(models.predict(validation), blends), inputs.label)
-    return Ensemble(by, blends, models.only("fold_no", REFIT), lookup_table(weights))
+    fold_keys = [*keys, "fold_no"]
+    models = fit_trees(training.select(*by_fold.columns), fold_keys, inputs, _learners(blends))
+    out_of_fold = _per_blend(models.predict(validation.select(*by_fold.columns)), blends)
+    weights = lookup_table(_fit_weights(out_of_fold, keys, inputs.label))
+    return Ensemble(blends, models.only("fold_no", REFIT), weights)
 
 
-def _fit_weights(out_of_fold: DataFrame, label: str) -> DataFrame:
+def _fit_weights(out_of_fold: DataFrame, keys: Sequence[str], label: str) -> DataFrame:
     sums = product_sums([*[f"coalesce({output}, 0)" for output in LEARNER_OUTPUTS], label])
-    solved = out_of_fold.groupBy("model_key", "blend").agg(
+    solved = out_of_fold.groupBy(*keys, "blend").agg(
         *named(meta_rows="count(*)", solution=non_negative_blend(sums)),
         *[F.count(output).alias(output) for output in LEARNER_OUTPUTS],
     )
@@ -141,11 +138,7 @@ def _fit_weights(out_of_fold: DataFrame, label: str) -> DataFrame:
         f"if({output} > 0, solution[{at}], NULL) AS {weight}"
         for at, (output, weight) in enumerate(zip(LEARNER_OUTPUTS, WEIGHTS), 1)
     ]
-    return solved.selectExpr("model_key", "blend", "meta_rows", *weights)
-
-
-def _model_key(by: str | None) -> Column:
-    return F.col(by) if by else F.lit("all")
+    return solved.selectExpr(*keys, "blend", "meta_rows", *weights)
 
 
 def _learners(blends: Blends) -> list[Learner]:

@@ -22,7 +22,7 @@ from galeworks.runtime import lookup_table, materialize, ship_with_tasks, spread
 ship_with_tasks(__name__)
 
 SCORING_LANE_ROWS = 100_000
-TASKS_PER_CORE = 3
+TASKS_PER_CORE = 4
 TREE_COLUMNS = """
     learner int, tree_no int,
     feature array<tinyint>, number array<double>, left array<int>, cover array<int>"""

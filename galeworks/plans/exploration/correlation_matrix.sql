@@ -1,6 +1,10 @@
 -- uses: observed_hours
 WITH long AS (
-    SELECT state, date, name, value
+    SELECT
+        state, date, name, value,
+        list_position(
+            ['temperature_2m', 'wind_direction_100m', 'wind_speed_100m', 'wind_generation_mw'], name
+        ) AS place
     FROM observed_hours
     UNPIVOT (value FOR name IN (
         temperature_2m, wind_direction_100m, wind_speed_100m, wind_generation_mw
@@ -12,7 +16,7 @@ WITH long AS (
              THEN corr(a.value, b.value) END AS pearson,
         column_b = 'wind_generation_mw' AND pearson IS NOT NULL AS is_ranked
     FROM long a JOIN long b USING (state, date)
-    WHERE a.name < b.name
+    WHERE a.place < b.place
     GROUP BY state, a.name, b.name
 )
 SELECT

@@ -13,7 +13,7 @@ from galeworks.operators.quantiles import exact_quantiles
 from galeworks.operators.sampling import repeatable_sample
 from galeworks.plans.columns import HOUR_KEY, MEASURES
 from galeworks.plans.defaults import SEED
-from galeworks.plans.gold.features import labelled_features
+from galeworks.plans.gold.features import read_labelled
 from galeworks.plans.gold.history import clean, read_history, read_observed_hours
 from galeworks.runtime import materialize, spread
 
@@ -55,7 +55,8 @@ def profile_hours(observed: DataFrame) -> DataFrame:
             mean_generation_mw="avg(wind_generation_mw)",
         )
     )
-    falling = Window.partitionBy("state").orderBy(F.round("mean_generation_mw", 6).desc(), "utc_hour")
+    rounded_mean = F.round("mean_generation_mw", 6)
+    falling = Window.partitionBy("state").orderBy(rounded_mean.desc(), "utc_hour")
     return hours.withColumn("generation_rank", F.row_number().over(falling))
 
 
@@ -111,7 +112,8 @@ def wind_density(hours: DataFrame, points: int = DENSITY_POINTS) -> DataFrame:
     """
     keys = ["state", "season"]
     season = f"if({IS_WINDY_SEASON}, 'windy', 'other')"
-    speeds = materialize(hours.groupBy("state", *named(season=season, speed="wind_speed_100m")).count())
+    by_speed = hours.groupBy("state", *named(season=season, speed="wind_speed_100m"))
+    speeds = materialize(by_speed.count())
     extents = speeds.groupBy(*keys).agg(
         *named(
             total="sum(count)",
@@ -184,7 +186,7 @@ def power_curve_sample(
     spark: SparkSession, data_dir: str, size: int = POWER_CURVE_ROWS, seed: int = SEED
 ) -> DataFrame:
     """A repeatable random sample of labelled hours, to plot the empirical power curve."""
-    points = labelled_features(spark, data_dir).select(
+    points = read_labelled(spark, data_dir).select(
         *HOUR_KEY, "wind_speed_100m", "wind_generation_mw", "target_fc"
     )
     return repeatable_sample(points, HOUR_KEY, size, seed)

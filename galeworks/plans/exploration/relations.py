@@ -24,7 +24,8 @@ def correlate_columns(observed: DataFrame) -> DataFrame:
     """Pearson's correlation per state and pair of columns, ranking the pairs with generation."""
     pairs = [
         F.struct(
-            *named(column_a=F.lit(a), column_b=F.lit(b), row_count="count(*)", pearson=pearson(a, b))
+            *named(column_a=F.lit(a), column_b=F.lit(b)),
+            *named(row_count="count(*)", pearson=pearson(a, b)),
         )
         for a, b in combinations(CORRELATED, 2)
     ]

@@ -5,10 +5,16 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from galeworks.functions import first_that_applies, named
+from galeworks.functions import first_that_applies
 from galeworks.functions.clock import local_month, month_label, month_last_hour, month_start
 from galeworks.functions.numbers import finite
-from galeworks.operators.hour_grid import count_unordered, grid_coverage, missing_runs
+from galeworks.operators.hour_grid import (
+    Total,
+    count_unordered,
+    grid_coverage,
+    missing_runs,
+    presence_words,
+)
 from galeworks.operators.rules import (
     all_finite,
     count_violations,
@@ -16,7 +22,14 @@ from galeworks.operators.rules import (
     require_columns,
     require_rows,
 )
-from galeworks.plans.columns import DERIVED, GENERATION_RANGE, HOUR_KEY, MEASURES, TRUTH, WEATHER_RANGES
+from galeworks.plans.columns import (
+    DERIVED,
+    GENERATION_RANGE,
+    HOUR_KEY,
+    MEASURES,
+    TRUTH,
+    WEATHER_RANGES,
+)
 from galeworks.plans.gold.features import RATIO_DIVISOR, capacity_factor
 from galeworks.plans.gold.history import read_history
 from galeworks.plans.ingest.checkpoints import read_capacity_steps, with_capacity
@@ -35,7 +48,10 @@ FAULTS = [
 
 def describe_series(table: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Coverage of the hourly grid and, if the table records a load order, rows out of order."""
-    coverage = grid_coverage(table, keys)
+    return _with_unordered(grid_coverage(table, keys), table, keys)
+
+
+def _with_unordered(coverage: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
     if "row_id" not in table.columns:
         return coverage.selectExpr("*", "0L AS unordered_rows")
     return coverage.join(count_unordered(table, keys, "row_id"), list(keys))
@@ -55,43 +71,47 @@ def window_status() -> Column:
     )
 
 
-def audit(table: DataFrame, steps: DataFrame) -> DataFrame:
-    """Per state: extent, gaps, seven counts of faulty rows, and whether all of them are 0.
+def _with_row_faults(table: DataFrame, steps: DataFrame) -> tuple[DataFrame, dict[str, Total]]:
+    """The rows beside their known capacity, and the counts of the faults a row can have alone.
 
-    Gaps are reported but allowed. A comparison with a value that isn't finite is false, so
-    such a value counts only under ``null_rows``.
+    A comparison with a value that isn't finite is false, so such a value counts only under
+    ``null_rows``.
     """
     require_columns(table, [*HOUR_KEY, *MEASURES])
     numbers = [*MEASURES, *[name for name in DERIVED if name in table.columns]]
-    rows = with_capacity(table, steps, "known_mw").withColumns({name: finite(name) for name in TRUTH})
+    comparable = table.withColumns({name: finite(name) for name in TRUTH})
     target_error = F.abs(F.col("target_fc") - capacity_factor())
-    values = rows.groupBy("state").agg(
-        *named(
-            target_fc_min="min(target_fc)",
-            target_fc_max="max(target_fc)",
-            null_rows=F.count_if(~all_finite(numbers) | F.expr(f"{RATIO_DIVISOR} = 0")),
-            range_rows="""count_if(
-                wind_generation_mw < 0 OR capacidade_mw <= 0 OR target_fc NOT BETWEEN 0 AND 1)""",
-            target_rows=F.count_if(F.expr("capacidade_mw > 0") & (target_error > TOLERANCE)),
-            uncovered_rows="count_if(known_mw IS NULL)",
-            capacity_rows=f"count_if(abs(capacidade_mw - known_mw) > {TOLERANCE})",
-        )
+    faults = {
+        "null_rows": ~all_finite(numbers) | F.expr(f"{RATIO_DIVISOR} = 0"),
+        "range_rows": F.expr(
+            "wind_generation_mw < 0 OR capacidade_mw <= 0 OR target_fc NOT BETWEEN 0 AND 1"
+        ),
+        "target_rows": F.expr("capacidade_mw > 0") & (target_error > TOLERANCE),
+        "uncovered_rows": F.isnull("known_mw"),
+        "capacity_rows": F.expr(f"abs(capacidade_mw - known_mw) > {TOLERANCE}"),
+    }
+    counts = {name: (F.sum, F.when(test, 1).otherwise(0)) for name, test in faults.items()}
+    return with_capacity(comparable, steps, "known_mw"), counts
+
+
+def audit(table: DataFrame, steps: DataFrame) -> DataFrame:
+    """Per state: extent, gaps, seven counts of faulty rows, and whether all seven are 0."""
+    rows, faults = _with_row_faults(table, steps)
+    target = F.col("target_fc")
+    coverage = grid_coverage(
+        rows, ["state"], target_fc_min=(F.min, target), target_fc_max=(F.max, target), **faults
     )
-    return (
-        describe_series(table, ["state"])
-        .join(values, "state")
-        .selectExpr(
-            "state",
-            "row_count",
-            "start_date",
-            "end_date",
-            "target_fc_min",
-            "target_fc_max",
-            "missing_hours",
-            "gap_count",
-            *FAULTS,
-            f"{' + '.join(FAULTS)} = 0 AS passed",
-        )
+    return _with_unordered(coverage, table, ["state"]).selectExpr(
+        "state",
+        "row_count",
+        "start_date",
+        "end_date",
+        "target_fc_min",
+        "target_fc_max",
+        "missing_hours",
+        "gap_count",
+        *FAULTS,
+        f"{' + '.join(FAULTS)} = 0 AS passed",
     )
 
 
@@ -103,8 +123,11 @@ def audit_snapshot(table: DataFrame, steps: DataFrame) -> DataFrame:
 
 
 def require_passed_audit(table: DataFrame, steps: DataFrame) -> None:
-    """Fail unless every state of the table passes its audit."""
-    failed = audit(table, steps).where("NOT passed").select("state", *FAULTS)
+    """Fail unless Gold rows pass their audit. They have no load order, and gaps are allowed."""
+    rows, faults = _with_row_faults(table, steps)
+    counts = ["duplicate_rows", *faults]
+    stretches = presence_words(rows, ["state"], since=(F.min, F.col("date")), **faults)
+    failed = stretches.where(f"{' + '.join(counts)} > 0").select("state", "since", *counts)
     refuse_any(failed, "The rows fail their audit.")
 
 

@@ -42,9 +42,8 @@ def with_wind_mean(
     hours: DataFrame, keys: Sequence[str] = ("state",), count_name: str | None = None
 ) -> DataFrame:
     """Add the mean wind speed of the last three hours within each series."""
-    return with_trailing_mean(
-        hours, keys, "date", "wind_speed_100m", WIND_MEAN_SPAN, "wind_speed_roll_mean_3h", count_name
-    )
+    speed, mean = "wind_speed_100m", "wind_speed_roll_mean_3h"
+    return with_trailing_mean(hours, keys, "date", speed, WIND_MEAN_SPAN, mean, count_name)
 
 
 def with_row_features(hours: DataFrame) -> DataFrame:
@@ -93,6 +92,6 @@ def history_features(spark: SparkSession, data_dir: str, period: Period | None =
     return prepare_features(read_history(spark, data_dir), period)
 
 
-def labelled_features(spark: SparkSession, data_dir: str, period: Period | None = None) -> DataFrame:
+def read_labelled(spark: SparkSession, data_dir: str, period: Period | None = None) -> DataFrame:
     """The rows of ``history_features`` that have a target."""
     return history_features(spark, data_dir, period).where(IS_LABELLED)

@@ -14,3 +14,4 @@ SELECT
 FROM firsts
 WHERE date = date_trunc('hour', date) AND temperature_2m BETWEEN -50 AND 60
     AND wind_speed_100m BETWEEN 0 AND 200 AND wind_direction_100m BETWEEN 0 AND 360
+    AND isfinite(temperature_2m + wind_speed_100m + wind_direction_100m)

@@ -5,7 +5,8 @@ SELECT
     count(*) FILTER (NOT isfinite(value)) AS non_finite_values,
     count(*) FILTER (isfinite(value) AND value < low) AS below_range,
     count(*) FILTER (isfinite(value) AND value > high) AS above_range,
-    min(row_id) FILTER (value IS NULL OR value NOT BETWEEN low AND high) AS first_bad_row_id
+    min(row_id) FILTER (value IS NULL OR isnan(value) OR value NOT BETWEEN low AND high)
+        AS first_bad_row_id
 FROM hourly_history
 UNPIVOT INCLUDE NULLS (value FOR column_name IN (
     temperature_2m, wind_speed_100m, wind_direction_100m, wind_generation_mw

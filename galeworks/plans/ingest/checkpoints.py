@@ -111,6 +111,12 @@ def load_checkpoint_file(spark: SparkSession, path: str, output: str) -> DataFra
     return judged
 
 
+def read_checkpoint_file(spark: SparkSession, path: str) -> DataFrame:
+    """The capacity steps of a checkpoint CSV file."""
+    judged = load_checkpoint_file(spark, path, new_run_folder(spark, "checkpoints"))
+    return judged.where("status = 'VALID'").select(*STEP, "available_until")
+
+
 def checkpoint_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each checkpoint line's status and the interval in which its capacity applies.
 

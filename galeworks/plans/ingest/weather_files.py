@@ -42,10 +42,8 @@ def judge_files(files: DataFrame) -> DataFrame:
         .agg(*named(data_rows="count(fields)", good_rows=F.count_if(is_good)))
     )
     required = F.lit(FILE_COLUMNS)
-    unknown = F.filter(
-        "header",
-        lambda name, at: ~F.array_contains(required, name) | (F.array_position("header", name) <= at),
-    )
+    repeated = F.filter("header", lambda name, at: F.array_position("header", name) <= at)
+    unknown = F.concat(F.array_except("header", required), repeated)
     missing = F.array_except(required, "header")
 
     def listed(names: Column) -> Column:

@@ -1,6 +1,8 @@
 -- The data lines of the lake's CSV files. A file without any has one row with null fields.
 WITH files AS (
-    SELECT object_key, [x FOR x IN regexp_split_to_array(decode(content), '\r?\n') IF x <> ''] AS lines
+    SELECT
+        object_key,
+        [x FOR x IN regexp_split_to_array(decode(content), '\r?\n') IF x <> ''] AS lines
     FROM lake_objects
     WHERE site = 'source' AND bucket = 'lake' AND ends_with(object_key, '.csv')
 )

@@ -37,7 +37,8 @@ def daily_errors(scored: DataFrame) -> DataFrame:
     )
 
     def over_reference(aggregate: str, value: str) -> str:
-        return f"{aggregate}(if(window_role = 'reference', {value}, NULL)) OVER (PARTITION BY state)"
+        in_reference = f"if(window_role = 'reference', {value}, NULL)"
+        return f"{aggregate}({in_reference}) OVER (PARTITION BY state)"
 
     baseline = f"""try_divide(
         100 * {over_reference("sum", "mae_mw * valid_hours")},
@@ -112,7 +113,7 @@ def diagnose(catalog: Catalog, execution: Execution, output: str) -> DataFrame:
     days, _ = concurrently(
         spark,
         lambda: materialize(daily_errors(scored)),
-        lambda: refuse_any(_departures(summary, models, scored), "The replay differs from the run."),
+        lambda: refuse_any(_departures(summary, models, scored), "The run cannot be replayed."),
     )
     concurrently(
         spark,
@@ -124,7 +125,10 @@ def diagnose(catalog: Catalog, execution: Execution, output: str) -> DataFrame:
 
 
 def monitoring_diagnosis(
-    spark: SparkSession, data_dir: str, reference: Month = OOT_MONTH, current: Month = MONITORED_MONTH
+    spark: SparkSession,
+    data_dir: str,
+    reference: Month = OOT_MONTH,
+    current: Month = MONITORED_MONTH,
 ) -> DataFrame:
     """Run the monitoring, replay it, and set each day's error against the reference month."""
     catalog = Catalog(spark, data_dir)
@@ -133,7 +137,10 @@ def monitoring_diagnosis(
 
 
 def error_precedents(
-    spark: SparkSession, data_dir: str, reference: Month = OOT_MONTH, current: Month = MONITORED_MONTH
+    spark: SparkSession,
+    data_dir: str,
+    reference: Month = OOT_MONTH,
+    current: Month = MONITORED_MONTH,
 ) -> DataFrame:
     """Whether each monitored day's error has precedents among the reference month's days."""
     windows = materialize(read_windows(spark, data_dir, reference, current))

@@ -88,6 +88,8 @@ def approx_fleet_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return monthly_percentiles(history_features(spark, data_dir))
 
 
-def approx_fleet_drift(spark: SparkSession, data_dir: str, reference: Month = OOT_MONTH) -> DataFrame:
+def approx_fleet_drift(
+    spark: SparkSession, data_dir: str, reference: Month = OOT_MONTH
+) -> DataFrame:
     """How far every month's features lie from the reference month's, over all states."""
     return monthly_drift(history_features(spark, data_dir), reference)

@@ -14,16 +14,21 @@ from galeworks.operators.rules import require_columns
 from galeworks.operators.stacking import Ensemble
 from galeworks.plans.columns import FEATURES
 from galeworks.plans.registry.runs import VERSION_ORDER, merge_run_records, resolve_metrics
-from galeworks.runtime import materialize
-from galeworks.sources.landed import SCHEMAS, read_table
+from galeworks.runtime import materialize, small_frame
+from galeworks.sources.files import Files
+from galeworks.sources.landed import SCHEMAS, read_table, table_path
 from galeworks.sources.stored import StoredTable
 
 CHAMPION = "champion"
 MODEL = ["state", "version", "run_id", "training_end", "num_features", "scorable", "model"]
 
 
+def _latest_events(alias_events: DataFrame) -> DataFrame:
+    return keep_greatest(alias_events, ["state", "alias"], ["set_at", "event_id"])
+
+
 class Catalog:
-    """A read-only view of the landed model tables; without a data folder, an empty one."""
+    """A read-only view of the landed model tables."""
 
     def __init__(self, spark: SparkSession, data_dir: str | None) -> None:
         self.spark = spark
@@ -31,8 +36,6 @@ class Catalog:
 
     def table(self, name: str) -> DataFrame:
         """``model_versions``, ``alias_events`` or ``run_records``."""
-        if self._data_dir is None:
-            return self.spark.read.load([], "parquet", SCHEMAS[name])
         return read_table(self.spark, self._data_dir, name)
 
     def models(self) -> DataFrame:
@@ -59,7 +62,7 @@ class Catalog:
 
     def aliases(self) -> DataFrame:
         """The latest event of every state's aliases. A null version means "removed"."""
-        return keep_greatest(self.table("alias_events"), ["state", "alias"], ["set_at", "event_id"])
+        return _latest_events(self.table("alias_events"))
 
     def champions(self) -> DataFrame:
         """The model that each state's champion alias names. Earlier events never stand in."""
@@ -68,7 +71,8 @@ class Catalog:
 
     def scorable_champions(self) -> DataFrame:
         """The champions that can be applied, as ``model_version`` and ``model_run_id``."""
-        return self.champions().where("scorable").selectExpr(
+        scorable = self.champions().where("scorable")
+        return scorable.selectExpr(
             "state", "version AS model_version", "run_id AS model_run_id", "training_end", "model"
         )
 
@@ -92,9 +96,14 @@ class Registry(Catalog):
         return StoredTable(self.spark, f"{self.root}/{name}")
 
     def table(self, name: str) -> DataFrame:
-        """The landed rows of a table together with the stored ones."""
-        landed, stored = super().table(name), self.stored(name)
-        return landed.unionByName(stored.read(), True) if stored.exists() else landed
+        """The stored rows of a table together with the landed ones, if there are any."""
+        path = self._data_dir and table_path(self._data_dir, name)
+        is_landed = path and Files(self.spark, path).exists(path)
+        rows = super().table(name) if is_landed else small_frame(self.spark, [], SCHEMAS[name])
+        stored = self.stored(name)
+        if stored.exists():
+            rows = rows.unionByName(stored.read(), allowMissingColumns=True)
+        return rows
 
     def artifacts(self, run_id: str) -> str:
         """The folder for a run's files."""
@@ -127,8 +136,8 @@ class Registry(Catalog):
                 ),
             )
         )
-        layout = self.spark.read.load([], "parquet", f"{SCHEMAS['model_versions']}, artifact string")
-        self.stored("model_versions").append(layout.unionByName(numbered, True))
+        layout = small_frame(self.spark, [], f"{SCHEMAS['model_versions']}, artifact string")
+        self.stored("model_versions").append(layout.unionByName(numbered, allowMissingColumns=True))
         return self.models().join(trained, run_key, "left_semi").select(*MODEL)
 
     def promote(self, decisions: DataFrame, decided_at: datetime) -> None:
@@ -154,8 +163,7 @@ class Registry(Catalog):
                 ),
             )
         )
-        updated = keep_greatest(aliases.unionByName(moves), ["state", "alias"], ["set_at", "event_id"])
-        self.stored("alias_events").publish(updated)
+        self.stored("alias_events").publish(_latest_events(aliases.unionByName(moves)))
 
 
 def newest_versions(models: DataFrame, count: int) -> DataFrame:

@@ -10,7 +10,7 @@ from galeworks.functions.clock import Month
 from galeworks.operators.least_squares import linear_prediction, non_negative_blend, product_sums
 from galeworks.plans.columns import FEATURES, HOUR_KEY
 from galeworks.plans.defaults import OOT_MONTH
-from galeworks.plans.gold.features import history_features, labelled_features, with_row_features
+from galeworks.plans.gold.features import history_features, read_labelled, with_row_features
 from galeworks.plans.measures import measures
 from galeworks.plans.registry.catalog import Catalog, newest_versions, score
 from galeworks.runtime import lookup_table, materialize, new_run_folder
@@ -90,8 +90,10 @@ def attribute_linear(rows: DataFrame, models: DataFrame) -> DataFrame:
         linear_prediction("model.coefficients", FEATURES).alias("base_fc"),
     )
     at = F.array_position(F.lit(FEATURES), F.col("feature")).cast("int") - 1
-    terms = centred.selectExpr("*", "inline(arrays_zip(feature_names, weights)) AS (feature, weight)")
-    terms = terms.select("state", "feature", "weight", "base_fc", *named(at=at, mean=F.get("means", at)))
+    named_weights = "inline(arrays_zip(feature_names, weights)) AS (feature, weight)"
+    terms = centred.selectExpr("*", named_weights).select(
+        "state", "feature", "weight", "base_fc", *named(at=at, mean=F.get("means", at))
+    )
     return (
         rows.select(*HOUR_KEY, F.array(*FEATURES).alias("features"))
         .join(terms, "state")
@@ -111,8 +113,8 @@ def blend_newest(rows: DataFrame, models: DataFrame, count: int = BLENDED_VERSIO
     newest = newest_versions(models.where("scorable").select("state", "version", "model"), count)
     lineup = lookup_table(newest)
     for place in places:
-        one = lineup.where(f"recency = {place}").selectExpr("state", f"version AS version_{place}", "model")
-        rows = score(rows, one, f"fc_{place}")
+        one = lineup.where(f"recency = {place}").drop("recency")
+        rows = score(rows, one.withColumnRenamed("version", f"version_{place}"), f"fc_{place}")
     single_errors = ", ".join(f"avg(pow(fc_{place} - target_fc, 2))" for place in places)
     versions = [f"version_{place}" for place in places]
     solved = rows.groupBy("state", *versions).agg(
@@ -134,7 +136,7 @@ def blend_newest(rows: DataFrame, models: DataFrame, count: int = BLENDED_VERSIO
 
 def model_evaluation(spark: SparkSession, data_dir: str, month: Month = OOT_MONTH) -> DataFrame:
     """Every registered version's error measures on its state's out-of-time month."""
-    rows, models = labelled_features(spark, data_dir, month.period), Catalog(spark, data_dir).models()
+    rows, models = read_labelled(spark, data_dir, month.period), Catalog(spark, data_dir).models()
     return evaluate_versions(rows, models, new_run_folder(spark, "evaluation"))
 
 
@@ -153,5 +155,5 @@ def champion_attribution(spark: SparkSession, data_dir: str, month: Month = OOT_
 
 def stack_weights(spark: SparkSession, data_dir: str, month: Month = OOT_MONTH) -> DataFrame:
     """The best non-negative blend of each state's three newest models."""
-    rows = labelled_features(spark, data_dir, month.period)
+    rows = read_labelled(spark, data_dir, month.period)
     return blend_newest(rows, Catalog(spark, data_dir).models())

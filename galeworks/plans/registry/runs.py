@@ -63,11 +63,8 @@ def present_records(records: DataFrame) -> DataFrame:
 
 def run_values(records: DataFrame, **wanted: tuple[str, str, str]) -> DataFrame:
     """One row per run; each keyword picks a (kind, name, column) of its present records."""
-    tests = {alias: f"kind = '{kind}' AND name = '{name}'" for alias, (kind, name, _) in wanted.items()}
-    picks = {
-        alias: f"max({column}) FILTER (WHERE {tests[alias]})"
-        for alias, (_, _, column) in wanted.items()
-    }
+    tests = {key: f"kind = '{kind}' AND name = '{name}'" for key, (kind, name, _) in wanted.items()}
+    picks = {key: f"max(if({tests[key]}, {column}, NULL))" for key, (*_, column) in wanted.items()}
     relevant = records.where(" OR ".join(tests.values()))
     return present_records(relevant).groupBy("run_id").agg(*named(**picks))
 
@@ -79,6 +76,7 @@ def resolve_metrics(records: DataFrame, names: Sequence[str] = STANDARD_METRICS)
     with several, nothing is guessed.
     """
     is_metric = "kind = 'metric' AND value_num IS NOT NULL"
+    is_plain = "name = metric_name"
     is_legacy = r"regexp_extract(name, r'(?s)\A(.*)_\d{4}\z') = metric_name"
     found = (
         present_records(records)
@@ -86,7 +84,7 @@ def resolve_metrics(records: DataFrame, names: Sequence[str] = STANDARD_METRICS)
         .groupBy("run_id", "metric_name")
         .agg(
             *named(
-                plain=f"max(struct(name, value_num)) FILTER (WHERE {is_metric} AND name = metric_name)",
+                plain=f"max(struct(name, value_num)) FILTER (WHERE {is_metric} AND {is_plain})",
                 legacy=f"max(struct(name, value_num)) FILTER (WHERE {is_metric} AND {is_legacy})",
                 legacy_names=f"count_if({is_metric} AND {is_legacy})",
             )
@@ -102,7 +100,8 @@ def resolve_metrics(records: DataFrame, names: Sequence[str] = STANDARD_METRICS)
     return found.select(
         "run_id",
         "metric_name",
-        *named(resolution=resolution, source_name=f"{chosen}.name", metric_value=f"{chosen}.value_num"),
+        resolution.alias("resolution"),
+        *named(source_name=f"{chosen}.name", metric_value=f"{chosen}.value_num"),
     )
 
 

@@ -1,7 +1,7 @@
 WITH answers AS (
     SELECT DISTINCT
         *,
-        (date IS NOT NULL AND predicted_fc BETWEEN 0 AND 1
+        (date IS NOT NULL AND isfinite(predicted_fc) AND predicted_fc BETWEEN 0 AND 1
             AND isfinite(predicted_mw) AND predicted_mw >= 0) IS TRUE AS ok
     FROM probe_responses
 )

@@ -85,7 +85,8 @@ def compare_deployments(responses: DataFrame) -> DataFrame:
     return probes.selectExpr(
         "*",
         f"""(unpaired_items + invalid_rows + date_mismatches = 0
-            AND max_fc_diff <= {FC_TOLERANCE} AND max_mw_diff <= {MW_TOLERANCE}) IS TRUE AS passed""",
+            AND max_fc_diff <= {FC_TOLERANCE}
+            AND max_mw_diff <= {MW_TOLERANCE}) IS TRUE AS passed""",
     )
 
 
@@ -102,7 +103,8 @@ def scoring_request_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 def batch_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Request batches scored by each state's champion, as capacity factor and MW."""
     requests = read_table(spark, data_dir, "scoring_requests")
-    return score_requests(requests, landed_scorer(spark, data_dir), new_run_folder(spark, "scoring"))
+    output = new_run_folder(spark, "scoring")
+    return score_requests(requests, landed_scorer(spark, data_dir), output)
 
 
 def prediction_parity(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,10 +11,10 @@ from galeworks.functions.clock import Month, instant
 from galeworks.operators.folds import nested_folds
 from galeworks.plans.columns import GOLD, HOUR_KEY
 from galeworks.plans.defaults import OOT_MONTH
-from galeworks.plans.gold.features import labelled_features
+from galeworks.plans.gold.features import read_labelled
 from galeworks.runtime import concurrently, lookup_table, materialize, new_run_folder
 from galeworks.sources.landed import table_path
-from galeworks.sources.stored import StoredTable, publish
+from galeworks.sources.stored import Parts, StoredTable, publish
 
 # Training windows in months; None expands from a state's first hour.
 COMPARED_WINDOWS = (None, 24, 12)
@@ -62,8 +62,9 @@ class Split:
     @property
     def sources(self) -> dict[str, str]:
         """The addresses of all states' train and oot datasets together."""
+        train_labels = f"train_wind_energy_*_{self.treatment}_up_to_{self.month.slug}"
         return {
-            "training": f"{self.source}#train_wind_energy_*_{self.treatment}_up_to_{self.month.slug}",
+            "training": f"{self.source}#{train_labels}",
             "testing": f"{self.source}#{oot_label(self.month)}",
         }
 
@@ -151,7 +152,8 @@ def split_in_time(
     if not needs_own_past:
         status = "if(status = 'EMPTY' AND oot_rows > 0, 'OK', status)"
         layout = layout.withColumn("status", F.expr(status))
-    layout = lookup_table(layout.withColumn("train_label", F.when(F.col("train_rows") > 0, train_label)))
+    has_past = F.col("train_rows") > 0
+    layout = lookup_table(layout.withColumn("train_label", F.when(has_past, train_label)))
     is_oot = month.period.contains("date")
     rows = (
         labelled.where(is_oot | in_training_window(month, window_months))
@@ -170,7 +172,7 @@ def split_in_time(
 def store_split(split: Split, output: str) -> Split:
     """Write both datasets in folders named by their labels, and report the refused states."""
     spark, name = split.rows.sparkSession, f"{split.treatment}_up_to_{split.month.slug}"
-    table = StoredTable(spark, f"{output}/datasets/{name}", part_by=F.col("dataset_label"))
+    table = StoredTable(spark, f"{output}/datasets/{name}", Parts("label", F.col("dataset_label")))
     refused = split.layout.where("status != 'OK'").selectExpr("state", "status AS reason")
     rows, _ = concurrently(
         spark,
@@ -182,7 +184,7 @@ def store_split(split: Split, output: str) -> Split:
 
 def split_history(spark: SparkSession, data_dir: str, month: Month = OOT_MONTH) -> Split:
     """The expanding split of a data folder's stored history."""
-    labelled = materialize(labelled_features(spark, data_dir))
+    labelled = materialize(read_labelled(spark, data_dir))
     return split_in_time(labelled, month, table_path(data_dir, "hourly_history"))
 
 
@@ -199,10 +201,13 @@ def window_treatments(
     windows: Sequence[int | None] = COMPARED_WINDOWS,
 ) -> DataFrame:
     """Each state's expanding and rolling training windows, and whether its history covers them."""
-    return lay_out_windows(labelled_features(spark, data_dir), month, windows)
+    return lay_out_windows(read_labelled(spark, data_dir), month, windows)
 
 
 def temporal_folds(spark: SparkSession, data_dir: str, month: Month = OOT_MONTH) -> DataFrame:
     """Each state's training rows cut into nested expanding folds."""
-    train = split_history(spark, data_dir, month).train
-    return nested_folds(train, ["state"], OUTER_FOLDS, INNER_FOLDS)
+    hours = materialize(read_labelled(spark, data_dir).select(*HOUR_KEY))
+    splittable = lay_out_windows(hours, month, [None]).where("status = 'OK'")
+    train = hours.where(in_training_window(month, None))
+    folds = nested_folds(train, ["state"], OUTER_FOLDS, INNER_FOLDS)
+    return folds.join(splittable, "state", "left_semi")

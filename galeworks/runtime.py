@@ -56,11 +56,12 @@ def materialize(frame: DataFrame) -> DataFrame:
 def lookup_table(frame: DataFrame, row_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Materialize the narrow side of a join, and broadcast it only if its row count allows.
 
-    Above the limit the frame carries no hint, so the join shuffles and adaptive execution
-    splits its hot keys.
+    Counting stops at the limit. Above it the frame carries no hint, so the join shuffles and
+    adaptive execution splits its hot keys.
     """
     stored = materialize(frame)
-    return F.broadcast(stored) if stored.count() <= row_limit else stored
+    is_small = stored.coalesce(1).limit(row_limit + 1).count() <= row_limit
+    return F.broadcast(stored) if is_small else stored
 
 
 def spread(frame: DataFrame, by: Sequence[Column | str], tasks_per_core: int = 1) -> DataFrame:

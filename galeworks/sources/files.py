@@ -35,6 +35,11 @@ class Files:
         entries = self._system.listStatus(self._path(folder))
         return sorted(entry.getPath().getName() for entry in entries)
 
+    def last_match(self, pattern: str) -> str | None:
+        """The matching name that sorts last, without bringing a long listing into Python."""
+        matches = self._system.globStatus(self._path(pattern))
+        return matches[len(matches) - 1].getPath().getName() if matches else None
+
     def read_json(self, path: str) -> Any:
         """Read a small JSON document."""
         stream = self._system.open(self._path(path))

@@ -13,14 +13,30 @@ from dataclasses import asdict, dataclass, field
 from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from galeworks.errors import SnapshotError
-from galeworks.functions.clock import local_day, month_label
+from galeworks.functions import ColumnLike, as_column
+from galeworks.functions.clock import local_day
 from galeworks.runtime import materialize
 from galeworks.sources.files import Files
 
-PART = "part"
+LABEL_LENGTHS = {"month": len("yyyy-MM"), "day": len("yyyy-MM-dd")}
+
+
+class Parts(NamedTuple):
+    """How a table is divided: a name, and a text expression with few values, such as the day."""
+
+    name: str
+    label: Column
+
+
+def calendar_parts(grain: str, day: ColumnLike) -> Parts:
+    """One part per ``"day"`` or ``"month"`` of a date."""
+    if grain not in LABEL_LENGTHS:
+        raise ValueError(f"Unknown grain {grain!r}; choose from {', '.join(LABEL_LENGTHS)}.")
+    return Parts(grain, F.substring(as_column(day).cast("string"), 1, LABEL_LENGTHS[grain]))
 
 
 class Batch(NamedTuple):
@@ -47,15 +63,15 @@ class Version:
 class StoredTable:
     """A table at ``path``.
 
-    ``part_by`` is a text expression with few values, such as the month. Rows are stored in one
-    folder per value, and a merge reads and rewrites only the parts that its delivery touches.
+    With ``part_by``, rows are stored in one folder per label, and a merge reads and rewrites
+    only the parts that its delivery touches.
     """
 
     def __init__(
         self,
         spark: SparkSession,
         path: str,
-        part_by: Column | None = None,
+        part_by: Parts | None = None,
         file_format: str = "parquet",
     ) -> None:
         self.spark = spark
@@ -66,8 +82,7 @@ class StoredTable:
 
     def version(self) -> Version:
         """The latest version; number 0 if nothing was written yet."""
-        names = self._files.names(f"{self.path}/_versions")
-        latest = max((name for name in names if name.endswith(".json")), default=None)
+        latest = self._files.last_match(f"{self.path}/_versions/*.json")
         if latest is None:
             return Version()
         return Version(**self._files.read_json(f"{self.path}/_versions/{latest}"))
@@ -87,7 +102,7 @@ class StoredTable:
         """The parts in which the rows belong; ``None``, meaning all, for an undivided table."""
         if self._part_by is None:
             return None
-        return [row[0] for row in rows.select(self._part_by).distinct().collect()]
+        return [row[0] for row in rows.select(self._part_by.label).distinct().collect()]
 
     def publish(
         self, rows: DataFrame, check: Callable[[DataFrame], None] | None = None
@@ -137,6 +152,8 @@ class StoredTable:
     ) -> None:
         """Put the rows in place of the named parts, leaving the files of other parts alone."""
         previous = self.version()
+        if self._part_by and not all(f"/{self._part_by.name}=" in old for old in previous.folders):
+            raise SnapshotError(f"The table at {self.path} isn't divided by {self._part_by.name}.")
         kept = {
             folder: part
             for folder, part in previous.folders.items()
@@ -151,10 +168,11 @@ class StoredTable:
         if self._part_by is None:
             rows.write.save(target, self._format)
             return {folder: ""}
-        divided = rows.withColumn(PART, self._part_by).hint("rebalance", PART)
-        divided.write.save(target, self._format, partitionBy=PART)
-        names = [name for name in self._files.names(target) if name.startswith(f"{PART}=")]
-        return {f"{folder}/{name}": name.removeprefix(f"{PART}=") for name in names}
+        key, label = self._part_by
+        divided = rows.withColumn(key, label).hint("rebalance", key)
+        divided.write.save(target, self._format, partitionBy=key)
+        names = [name for name in self._files.names(target) if name.startswith(f"{key}=")]
+        return {f"{folder}/{name}": name.removeprefix(f"{key}=") for name in names}
 
     def _scan(
         self, schema: dict[str, Any], folders: dict[str, str], parts: Collection[str] | None = None
@@ -183,6 +201,9 @@ def publish(rows: DataFrame, path: str) -> DataFrame:
     return StoredTable(rows.sparkSession, path).publish(rows)
 
 
-def monthly_table(spark: SparkSession, path: str, time: str = "date") -> StoredTable:
-    """A table of hours in which a merge touches only the local months that were delivered."""
-    return StoredTable(spark, path, part_by=month_label(local_day(time)))
+def hourly_table(spark: SparkSession, path: str, grain: str) -> StoredTable:
+    """A table of hours in which a merge touches only the local days or months delivered.
+
+    Days suit small, frequent deliveries; months suit deliveries that span years.
+    """
+    return StoredTable(spark, path, calendar_parts(grain, local_day("date")))

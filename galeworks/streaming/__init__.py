@@ -2,6 +2,6 @@
 
 Readings arrive weeks late and must still count, so no watermark could ever release state. The
 jobs therefore keep no streaming state: each micro-batch is reduced and merged into a table
-stored by month, touching only the months it concerns. A table notes the last batch it took in
+stored by day or month, touching only those it concerns. A table notes the last batch it took in
 the same step that makes the rows visible, so a batch that is replayed after a stop is skipped.
 """

@@ -22,10 +22,9 @@ from galeworks.plans.ingest.generation import (
     unusable_readings,
 )
 from galeworks.plans.ingest.weather import rejected_responses, response_instants
-from galeworks.runtime import concurrently, materialize, new_run_folder
-from galeworks.sources.landed import stream_table
-from galeworks.sources.stored import Batch, StoredTable, monthly_table
-from galeworks.streaming.runner import replay, start_stream
+from galeworks.runtime import concurrently, materialize
+from galeworks.sources.stored import Batch
+from galeworks.streaming.runner import Stream, replay
 
 READINGS, RESPONSES = "plant_readings", "weather_responses"
 TALLIES = ("total_records", "missing_records", "sum_mw")
@@ -45,99 +44,85 @@ def _add_tallies(tallies: DataFrame) -> DataFrame:
     return _with_generation(tallies.groupBy(*HOUR_KEY).agg(*sums))
 
 
-def update_generation_hours(output: str, readings: DataFrame, batch: Batch) -> None:
+def _first_response(instants: DataFrame) -> DataFrame:
+    return keep_first(instants, HOUR_KEY, "response_id", response_count=F.sum("response_count"))
+
+
+def _combine_feeds(rows: DataFrame, **more: Column) -> DataFrame:
+    """Per hour, the first response's weather beside the sum of all tallies."""
+    sums = {name: F.sum(name) for name in TALLIES}
+    parts = rows.select(*HOUR_KEY, "response_id", *WEATHER, *TALLIES, *more)
+    return _with_generation(keep_first(parts, HOUR_KEY, "response_id", **sums, **more))
+
+
+def _combine_joined_hours(rows: DataFrame) -> DataFrame:
+    combined = _combine_feeds(rows, capacidade_mw=F.max("capacidade_mw"))
+    return combined.withColumn("target_fc", capacity_factor())
+
+
+def update_generation_hours(stream: Stream, readings: DataFrame, batch: Batch) -> None:
     """Add a batch of readings to the stored hours; a late missing value voids its hour."""
-    spark = readings.sparkSession
-    hours = monthly_table(spark, f"{output}/hours")
-    quarantine = StoredTable(spark, f"{output}/quarantine")
+    tallies = _with_generation(_wind_tallies(readings))
+    unusable = unusable_readings(select_readings(readings))
     concurrently(
-        spark,
-        lambda: hours.merge(_with_generation(_wind_tallies(readings)), reduce_with(_add_tallies), batch),
-        lambda: quarantine.append(unusable_readings(select_readings(readings)), batch),
+        stream.spark,
+        lambda: stream.hourly_table("hours").merge(tallies, reduce_with(_add_tallies), batch),
+        lambda: stream.table("quarantine").append(unusable, batch),
     )
 
 
-def update_weather_hours(output: str, responses: DataFrame, batch: Batch) -> None:
+def update_weather_hours(stream: Stream, responses: DataFrame, batch: Batch) -> None:
     """Merge a batch of responses into the stored hours; the lowest response id wins."""
-
-    def first_response(rows: DataFrame) -> DataFrame:
-        return keep_first(rows, HOUR_KEY, "response_id", response_count=F.sum("response_count"))
-
-    spark = responses.sparkSession
-    hours = monthly_table(spark, f"{output}/hours")
-    quarantine = StoredTable(spark, f"{output}/quarantine")
-    instants = response_instants(responses).selectExpr("*", "1L AS response_count")
+    hours = _first_response(response_instants(responses).selectExpr("*", "1L AS response_count"))
     concurrently(
-        spark,
-        lambda: hours.merge(first_response(instants), reduce_with(first_response), batch),
-        lambda: quarantine.append(rejected_responses(responses), batch),
+        stream.spark,
+        lambda: stream.hourly_table("hours").merge(hours, reduce_with(_first_response), batch),
+        lambda: stream.table("quarantine").append(rejected_responses(responses), batch),
     )
 
 
-def update_joined_hours(output: str, steps: DataFrame, arrivals: DataFrame, batch: Batch) -> None:
+def update_joined_hours(
+    stream: Stream, steps: DataFrame, arrivals: DataFrame, batch: Batch
+) -> None:
     """Merge a batch of both feeds into one row per hour, which waits for whichever is missing."""
-
-    def combine_feeds(rows: DataFrame, **more: Column) -> DataFrame:
-        sums = {name: F.sum(name) for name in TALLIES}
-        parts = rows.select(*HOUR_KEY, "response_id", *WEATHER, *TALLIES, *more)
-        return _with_generation(keep_first(parts, HOUR_KEY, "response_id", **sums, **more))
-
-    def combine_hours(rows: DataFrame) -> DataFrame:
-        combined = combine_feeds(rows, capacidade_mw=F.max("capacidade_mw"))
-        return combined.withColumn("target_fc", capacity_factor())
-
     weather = response_instants(arrivals.where("response_id IS NOT NULL"))
     generation = _wind_tallies(arrivals.where("response_id IS NULL"))
-    delivery = with_capacity(combine_feeds(weather.unionByName(generation, True)), steps)
-    monthly_table(arrivals.sparkSession, f"{output}/hours").merge(
-        delivery.withColumn("target_fc", capacity_factor()), reduce_with(combine_hours), batch
-    )
+    both = _combine_feeds(weather.unionByName(generation, allowMissingColumns=True))
+    hours = with_capacity(both, steps).withColumn("target_fc", capacity_factor())
+    stream.hourly_table("hours").merge(hours, reduce_with(_combine_joined_hours), batch)
 
 
-def start_generation_hours(
-    spark: SparkSession, inbox: str, output: str, every: str | None = None
-) -> StreamingQuery:
-    """Keep ``output/hours`` current from the readings that land in ``inbox/plant_readings``."""
-    readings = stream_table(spark, inbox, READINGS)
-    return start_stream(readings, output, partial(update_generation_hours, output), every)
+def start_generation_hours(stream: Stream) -> StreamingQuery:
+    """Keep the table ``hours`` current from the plant readings that land."""
+    return stream.start(stream.read(READINGS), partial(update_generation_hours, stream))
 
 
-def start_weather_hours(
-    spark: SparkSession, inbox: str, output: str, every: str | None = None
-) -> StreamingQuery:
-    """Keep ``output/hours`` current from the responses that land in ``inbox/weather_responses``."""
-    responses = stream_table(spark, inbox, RESPONSES)
-    return start_stream(responses, output, partial(update_weather_hours, output), every)
+def start_weather_hours(stream: Stream) -> StreamingQuery:
+    """Keep the table ``hours`` current from the weather responses that land."""
+    return stream.start(stream.read(RESPONSES), partial(update_weather_hours, stream))
 
 
-def start_truth_join(
-    spark: SparkSession, inbox: str, output: str, steps: DataFrame, every: str | None = None
-) -> StreamingQuery:
-    """Keep ``output/hours`` current from both feeds. One query reads both, so one job writes."""
-    readings, responses = (stream_table(spark, inbox, table) for table in (READINGS, RESPONSES))
-    arrivals = responses.unionByName(readings, allowMissingColumns=True)
-    return start_stream(arrivals, output, partial(update_joined_hours, output, steps), every)
+def start_truth_join(stream: Stream, steps: DataFrame) -> StreamingQuery:
+    """Keep the table ``hours`` current from both feeds. One query reads both, so one job writes."""
+    arrivals = stream.read(RESPONSES).unionByName(stream.read(READINGS), allowMissingColumns=True)
+    return stream.start(arrivals, partial(update_joined_hours, stream, steps))
 
 
 def stream_generation_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly wind generation and its completeness after all readings have streamed in."""
-    folder = new_run_folder(spark, "stream-generation")
-    replay(spark, data_dir, {READINGS: "published_at"}, folder, start_generation_hours)
-    return StoredTable(spark, f"{folder}/hours").read().drop("sum_mw")
+    stream = replay(spark, data_dir, {READINGS: "published_at"}, start_generation_hours)
+    return stream.table("hours").read().drop("sum_mw")
 
 
 def stream_weather_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     """One stored row per state and hour after all weather responses have streamed in."""
-    folder = new_run_folder(spark, "stream-weather")
-    replay(spark, data_dir, {RESPONSES: "fetched_at"}, folder, start_weather_hours)
-    hours = StoredTable(spark, f"{folder}/hours").read()
-    return hours.select(*HOUR_KEY, *WEATHER, "response_id", "response_count")
+    stream = replay(spark, data_dir, {RESPONSES: "fetched_at"}, start_weather_hours)
+    return stream.table("hours").read().select(*HOUR_KEY, *WEATHER, "response_id", "response_count")
 
 
 def stream_truth_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every weather hour with the truth that has arrived for it, after both feeds streamed in."""
-    folder = new_run_folder(spark, "stream-truth")
     start = partial(start_truth_join, steps=materialize(read_capacity_steps(spark, data_dir)))
-    replay(spark, data_dir, {RESPONSES: "fetched_at", READINGS: "published_at"}, folder, start)
-    hours = StoredTable(spark, f"{folder}/hours").read().where("response_id IS NOT NULL")
+    stream = replay(spark, data_dir, {RESPONSES: "fetched_at", READINGS: "published_at"}, start)
+    hours = stream.table("hours").read().where("response_id IS NOT NULL")
     return hours.select(*HOUR_KEY, "wind_speed_100m", *TRUTH)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from galeworks.functions import named
-from galeworks.functions.clock import Month, local_day, month_label, plus_hours
+from galeworks.functions.clock import local_day, plus_hours
 from galeworks.operators.dedupe import reduce_with
 from galeworks.plans.columns import HOUR_KEY
 from galeworks.plans.gold.features import gold_rows, with_wind_mean
@@ -21,10 +21,9 @@ from galeworks.plans.gold.history import first_loads, usable_hours
 from galeworks.plans.measures import measures
 from galeworks.plans.monitoring.comparison import IS_AFTER_TRAINING
 from galeworks.plans.registry.catalog import Catalog, score
-from galeworks.runtime import concurrently, lookup_table, new_run_folder
-from galeworks.sources.landed import stream_table
-from galeworks.sources.stored import Batch, StoredTable, monthly_table
-from galeworks.streaming.runner import replay, start_stream
+from galeworks.runtime import concurrently, lookup_table
+from galeworks.sources.stored import Batch, StoredTable, calendar_parts
+from galeworks.streaming.runner import Stream, replay
 
 HISTORY = "hourly_history"
 DAY_KEY = ["state", "local_day"]
@@ -32,38 +31,35 @@ HOURS_FED = 2
 
 
 def update_days(
-    output: str, derive: Callable[[DataFrame], DataFrame], arrivals: DataFrame, batch: Batch
+    stream: Stream, derive: Callable[[DataFrame], DataFrame], arrivals: DataFrame, batch: Batch
 ) -> None:
-    """Store a batch's first loads, then refresh the days it affects in ``output/results``.
+    """Merge a batch into the table ``loads``, then refresh the days it affects in ``results``.
 
     ``derive`` turns clean hours into result rows with a ``state`` and a ``local_day``.
     """
-    spark = arrivals.sparkSession
-    loads = monthly_table(spark, f"{output}/loads")
-    results = StoredTable(spark, f"{output}/results", part_by=month_label("local_day"))
+    loads = stream.hourly_table("loads")
+    by_time = calendar_parts(stream.grain, "local_day")
+    results = StoredTable(stream.spark, f"{stream.output}/results", by_time)
     if results.version().holds(batch):
         return
-    days_fed = F.explode(F.array(local_day("date"), local_day(plus_hours("date", HOURS_FED))))
+    days_fed = F.explode(F.sequence(local_day("date"), local_day(plus_hours("date", HOURS_FED))))
     affected, _ = concurrently(
-        spark,
+        stream.spark,
         lambda: lookup_table(arrivals.select("state", days_fed.alias("local_day")).distinct()),
         lambda: loads.merge(first_loads(arrivals), reduce_with(first_loads), batch),
     )
 
-    months = results.parts_of(affected)
-    with_months_before = {*months, *(str(Month.parse(month).shifted(-1)) for month in months)}
-    with_days_before = affected.selectExpr(
-        "state", "explode(array(local_day, local_day - 1)) AS local_day"
-    )
+    needed = affected.selectExpr("state", "explode(array(local_day, local_day - 1)) AS local_day")
     context = (
-        usable_hours(loads.read(with_months_before))
+        usable_hours(loads.read(results.parts_of(needed)))
         .withColumn("local_day", local_day("date"))
-        .join(with_days_before, DAY_KEY, "left_semi")
+        .join(needed, DAY_KEY, "left_semi")
     )
+    parts = results.parts_of(affected)
     refreshed = derive(context).join(affected, DAY_KEY, "left_semi")
     if results.exists():
-        refreshed = refreshed.unionByName(results.read(months).join(affected, DAY_KEY, "left_anti"))
-    results.replace_parts(refreshed, months, batch)
+        refreshed = refreshed.unionByName(results.read(parts).join(affected, DAY_KEY, "left_anti"))
+    results.replace_parts(refreshed, parts, batch)
 
 
 def wind_means(hours: DataFrame) -> DataFrame:
@@ -86,34 +82,26 @@ def errors_by_day(champions: DataFrame, hours: DataFrame) -> DataFrame:
     )
 
 
-def start_rolling_wind(
-    spark: SparkSession, inbox: str, output: str, every: str | None = None
-) -> StreamingQuery:
-    """Keep the wind means in ``output/results`` current from ``inbox/hourly_history``."""
-    update = partial(update_days, output, wind_means)
-    return start_stream(stream_table(spark, inbox, HISTORY), output, update, every)
+def start_rolling_wind(stream: Stream) -> StreamingQuery:
+    """Keep the wind means in the table ``results`` current from the hours that land."""
+    return stream.start(stream.read(HISTORY), partial(update_days, stream, wind_means))
 
 
-def start_daily_errors(
-    spark: SparkSession, inbox: str, output: str, champions: DataFrame, every: str | None = None
-) -> StreamingQuery:
-    """Keep the daily errors in ``output/results`` current from ``inbox/hourly_history``."""
-    update = partial(update_days, output, partial(errors_by_day, champions))
-    return start_stream(stream_table(spark, inbox, HISTORY), output, update, every)
+def start_daily_errors(stream: Stream, champions: DataFrame) -> StreamingQuery:
+    """Keep the daily errors in the table ``results`` current from the hours that land."""
+    derive = partial(errors_by_day, champions)
+    return stream.start(stream.read(HISTORY), partial(update_days, stream, derive))
 
 
 def stream_rolling_wind(spark: SparkSession, data_dir: str) -> DataFrame:
     """The causal three-hour wind mean after the whole history has streamed in."""
-    folder = new_run_folder(spark, "stream-wind")
-    replay(spark, data_dir, {HISTORY: "row_id"}, folder, start_rolling_wind)
-    return StoredTable(spark, f"{folder}/results").read().drop("local_day")
+    stream = replay(spark, data_dir, {HISTORY: "row_id"}, start_rolling_wind)
+    return stream.table("results").read().drop("local_day")
 
 
 def stream_daily_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each champion's daily error and truth coverage after the whole history has streamed in."""
-    folder = new_run_folder(spark, "stream-errors")
     champions = lookup_table(Catalog(spark, data_dir).scorable_champions())
     start = partial(start_daily_errors, champions=champions)
-    replay(spark, data_dir, {HISTORY: "row_id"}, folder, start)
-    days = StoredTable(spark, f"{folder}/results").read()
+    days = replay(spark, data_dir, {HISTORY: "row_id"}, start).table("results").read()
     return days.withColumn("local_day", F.col("local_day").cast("string"))

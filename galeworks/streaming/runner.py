@@ -1,51 +1,71 @@
 """Starting a streaming job, and replaying landed tables through one."""
 
 from collections.abc import Callable, Mapping
+from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from galeworks.runtime import concurrently
+from galeworks.runtime import concurrently, new_run_folder
 from galeworks.sources.deliveries import DELIVERIES, delivery_number
 from galeworks.sources.files import Files
-from galeworks.sources.landed import read_table
-from galeworks.sources.stored import Batch
+from galeworks.sources.landed import read_table, stream_table
+from galeworks.sources.stored import Batch, StoredTable, hourly_table
 
 
-def start_stream(
-    stream: DataFrame,
-    output: str,
-    update: Callable[[DataFrame, Batch], None],
-    every: str | None = None,
-) -> StreamingQuery:
-    """Call ``update`` for each micro-batch, resuming from the progress kept under ``output``.
+@dataclass(frozen=True)
+class Stream:
+    """Where a streaming job reads and writes, and how often.
 
-    With ``every``, such as ``"5 minutes"``, the job keeps running. Without, it takes what has
-    landed and stops.
+    Files of a table land below ``inbox/<table>``. With ``every``, such as ``"5 minutes"``, the
+    job keeps running; without, it takes what has landed and stops. ``grain`` is the unit of
+    time in which its tables are rewritten.
     """
-    trigger = {"processingTime": every} if every else {"availableNow": True}
-    return (
-        stream.writeStream.foreachBatch(lambda rows, number: update(rows, Batch("inbox", number)))
-        .option("checkpointLocation", f"{output}/progress")
-        .trigger(**trigger)
-        .start()
-    )
+
+    spark: SparkSession
+    inbox: str
+    output: str
+    every: str | None = None
+    grain: str = "day"
+
+    def read(self, table: str) -> DataFrame:
+        """A landed table as a stream, with its declared schema."""
+        return stream_table(self.spark, self.inbox, table)
+
+    def table(self, name: str) -> StoredTable:
+        """One of the job's tables, to read or append to."""
+        return StoredTable(self.spark, f"{self.output}/{name}")
+
+    def hourly_table(self, name: str) -> StoredTable:
+        """One of the job's tables of hours, to merge into."""
+        return hourly_table(self.spark, f"{self.output}/{name}", self.grain)
+
+    def start(self, rows: DataFrame, update: Callable[[DataFrame, Batch], None]) -> StreamingQuery:
+        """Call ``update`` for each micro-batch, resuming from the progress kept in the output."""
+        trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
+        return (
+            rows.writeStream.foreachBatch(lambda part, number: update(part, Batch("inbox", number)))
+            .option("checkpointLocation", f"{self.output}/progress")
+            .trigger(**trigger)
+            .start()
+        )
 
 
 def replay(
     spark: SparkSession,
     data_dir: str,
     arrivals: Mapping[str, str],
-    folder: str,
-    start: Callable[[SparkSession, str, str], StreamingQuery],
+    start: Callable[[Stream], StreamingQuery],
     deliveries: int = DELIVERIES,
-) -> None:
-    """Feed landed tables to a job in the order of their ``arrivals`` column, writing to ``folder``.
+) -> Stream:
+    """Feed landed tables to a job in a new folder, each in the order of its ``arrivals`` column.
 
-    ``start(spark, inbox, output)`` runs once per delivery, as under a scheduler, so every
-    delivery after the first is taken by a restarted job.
+    The job is started once per delivery, as under a scheduler, so every delivery after the
+    first is taken by a job that resumes. Such deliveries span years, hence the monthly grain.
     """
+    folder = new_run_folder(spark, "replay")
+    stream = Stream(spark, f"{folder}/inbox", f"{folder}/output", grain="month")
     files = Files(spark, folder)
 
     def stage(table: str) -> None:
@@ -60,5 +80,6 @@ def replay(
         for table in arrivals:
             staged = f"{folder}/staged/{table}/delivery={delivery}"
             if files.exists(staged):
-                files.rename(staged, f"{folder}/inbox/{table}/{delivery}")
-        start(spark, f"{folder}/inbox", folder).awaitTermination()
+                files.rename(staged, f"{stream.inbox}/{table}/{delivery}")
+        start(stream).awaitTermination()
+    return stream

@@ -8,31 +8,29 @@ from pyspark.sql.streaming import StreamingQuery
 from galeworks.functions import named
 from galeworks.plans.scoring.batches import Scorer, batch_verdicts
 from galeworks.plans.scoring.requests import RESPONSE, landed_scorer, request_items
-from galeworks.runtime import concurrently, materialize, new_run_folder
-from galeworks.sources.landed import stream_table
-from galeworks.sources.stored import Batch, StoredTable
-from galeworks.streaming.runner import replay, start_stream
+from galeworks.runtime import concurrently, materialize
+from galeworks.sources.stored import Batch
+from galeworks.streaming.runner import Stream, replay
 
 REQUESTS = "scoring_requests"
 
 
-def update_predictions(output: str, scorer: Scorer, requests: DataFrame, batch: Batch) -> None:
+def update_predictions(stream: Stream, scorer: Scorer, requests: DataFrame, batch: Batch) -> None:
     """Append the predictions of accepted requests, and the rejected requests with a reason."""
-    spark = requests.sparkSession
     judged = materialize(scorer.judge(request_items(requests), "batch_id"))
     predictions = scorer.predict(judged, "batch_id").selectExpr(*RESPONSE)
     reasons = batch_verdicts(judged, "batch_id").where("status != 'SCORED'")
     rejected = requests.join(reasons.selectExpr("batch_id", "status AS reason"), "batch_id")
     concurrently(
-        spark,
-        lambda: StoredTable(spark, f"{output}/predictions").append(predictions, batch),
-        lambda: StoredTable(spark, f"{output}/quarantine").append(rejected, batch),
+        stream.spark,
+        lambda: stream.table("predictions").append(predictions, batch),
+        lambda: stream.table("quarantine").append(rejected, batch),
     )
 
 
-def account_for_requests(spark: SparkSession, output: str) -> DataFrame:
+def account_for_requests(stream: Stream) -> DataFrame:
     """One row per request batch received: what was stored for it, or why nothing was."""
-    predictions = StoredTable(spark, f"{output}/predictions").read()
+    predictions = stream.table("predictions").read()
     scored = predictions.groupBy("batch_id", "state").agg(
         *named(
             status="'SCORED'",
@@ -41,22 +39,17 @@ def account_for_requests(spark: SparkSession, output: str) -> DataFrame:
             peak_mw="max(predicted_mw)",
         )
     )
-    quarantine = StoredTable(spark, f"{output}/quarantine").read()
+    quarantine = stream.table("quarantine").read()
     rejected = quarantine.selectExpr("batch_id", "state", "reason AS status", "0L AS stored_items")
     return scored.unionByName(rejected, allowMissingColumns=True)
 
 
-def start_scoring(
-    spark: SparkSession, inbox: str, output: str, scorer: Scorer, every: str | None = None
-) -> StreamingQuery:
-    """Score the requests that land in ``inbox/scoring_requests`` into ``output/predictions``."""
-    update = partial(update_predictions, output, scorer)
-    return start_stream(stream_table(spark, inbox, REQUESTS), output, update, every)
+def start_scoring(stream: Stream, scorer: Scorer) -> StreamingQuery:
+    """Score the requests that land into the table ``predictions``."""
+    return stream.start(stream.read(REQUESTS), partial(update_predictions, stream, scorer))
 
 
 def stream_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """What became of every request batch after all of them have streamed in."""
-    folder = new_run_folder(spark, "stream-scoring")
     start = partial(start_scoring, scorer=landed_scorer(spark, data_dir))
-    replay(spark, data_dir, {REQUESTS: "received_at"}, folder, start)
-    return account_for_requests(spark, folder)
+    return account_for_requests(replay(spark, data_dir, {REQUESTS: "received_at"}, start))

@@ -5,9 +5,10 @@ from pathlib import Path
 import duckdb
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import SparkSession
 
 from galeworks import plain_sql
+from galeworks.queries import Query
 from galeworks.sources.landed import SCHEMAS, table_path
 
 
@@ -21,10 +22,8 @@ def run_sql(name: str, data_dir: str) -> pa.Table:
     return connection.sql(plain_sql.statement(name)).to_arrow_table()
 
 
-def assert_same_rows(actual: DataFrame, expected: pa.Table | DataFrame) -> None:
+def assert_same_rows(got: pa.Table, wanted: pa.Table) -> None:
     """Same columns, types and rows in any order; doubles may differ by rounding."""
-    got = actual.toArrow()
-    wanted = expected.toArrow() if isinstance(expected, DataFrame) else expected
     assert [(f.name, f.type) for f in got.schema] == [(f.name, f.type) for f in wanted.schema]
     assert got.num_rows == wanted.num_rows
     assert {n: got[n].null_count for n in got.schema.names} == {
@@ -34,3 +33,10 @@ def assert_same_rows(actual: DataFrame, expected: pa.Table | DataFrame) -> None:
     pd.testing.assert_frame_equal(
         got.sort_by(order).to_pandas(), wanted.sort_by(order).to_pandas(), rtol=1e-9, atol=1e-10
     )
+
+
+def assert_matches_sql(spark: SparkSession, data_dir: str, query: Query) -> pa.Table:
+    """Run a query, compare it with the statement of the same name, and return its rows."""
+    rows = query(spark, data_dir).toArrow()
+    assert_same_rows(rows, run_sql(query.__name__, data_dir))
+    return rows
