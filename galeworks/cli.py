@@ -5,9 +5,11 @@ import logging
 from collections.abc import Callable, Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
+from galeworks.errors import NoRowsError
 from galeworks.functions.clock import Month
+from galeworks.operators.asof import StepFunction
 from galeworks.plans.gold.snapshots import Feeds, Ingestion, backfill, ingest_month, ingest_window
 from galeworks.plans.gold.upkeep import add_gold_rows
 from galeworks.plans.ingest.checkpoints import read_capacity_steps, read_checkpoint_file
@@ -21,7 +23,7 @@ from galeworks.plans.scoring.forecasts import forecast_day_ahead
 from galeworks.plans.scoring.requests import score_requests
 from galeworks.plans.training.continuous import TRAINERS, train_and_gate
 from galeworks.queries import all_queries
-from galeworks.runtime import lookup_table, materialize
+from galeworks.runtime import lookup_table
 from galeworks.session import build_session
 from galeworks.sources.landed import read_table
 from galeworks.sources.snapshots import load_snapshot
@@ -67,10 +69,10 @@ OPTIONS = {
 }
 
 
-def _steps(spark: SparkSession, args: Arguments) -> DataFrame:
+def _steps(spark: SparkSession, args: Arguments) -> StepFunction:
     if args.checkpoints:
         return read_checkpoint_file(spark, args.checkpoints)
-    return materialize(read_capacity_steps(spark, args.data))
+    return read_capacity_steps(spark, args.data)
 
 
 def _feeds(spark: SparkSession, args: Arguments) -> Feeds:
@@ -88,6 +90,8 @@ def _scorer(spark: SparkSession, args: Arguments) -> Scorer:
 
 def _show(ingestion: Ingestion) -> None:
     ingestion.refusals.groupBy("reason").count().show()
+    if ingestion.location is None:
+        raise NoRowsError("Nothing was published.")
     print(ingestion.location)
 
 

@@ -9,5 +9,9 @@ class SchemaError(DataQualityError):
     """Columns are missing or unknown."""
 
 
+class NoRowsError(DataQualityError):
+    """Nothing is left to work on."""
+
+
 class SnapshotError(ValueError):
     """A location does not hold what the job needs, or cannot take what the job writes."""

@@ -6,32 +6,40 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from galeworks.functions.clock import local_today
+from galeworks.runtime import lookup_table
 
 EARLIEST_BUCKET_YEAR = 1990
 
 
-def join_as_of(
-    rows: DataFrame, steps: DataFrame, keys: Sequence[str], time: str, start: str, end: str
-) -> DataFrame:
-    """Left-join each row to its key's step with ``start <= time < end``.
+class StepFunction:
+    """Per key, values that each hold from ``start`` up to but excluding ``end``.
 
     Steps of a key must not overlap; a null ``end`` means "until further notice". Each step is
-    listed under the months it covers, which makes this an equi-join on key and month: a row
-    meets only the few steps of its own month, and a hot key spreads over its months. Times
-    outside the usual range share the outermost month, which bounds the listing of an open
-    step without changing any result.
+    listed under the months it covers, which makes the as-of join an equi-join on key and month:
+    a row meets only the few steps of its own month, and a hot key spreads over its months.
+    Times outside the usual range share the outermost month, which bounds the listing of an
+    open step without changing any result.
     """
-    lowest, highest = EARLIEST_BUCKET_YEAR * 12, (local_today().year + 1) * 12
 
-    def bucket(moment: str) -> Column:
+    def __init__(self, steps: DataFrame, keys: Sequence[str], start: str, end: str) -> None:
+        self._keys, self._start, self._end = keys, start, end
+        self._months = EARLIEST_BUCKET_YEAR * 12, (local_today().year + 1) * 12
+        months = F.explode(F.sequence(self._month_of(start), self._month_of(end)))
+        own_keys = {key: f"_{key}" for key in keys}
+        self.listed = lookup_table(steps.withColumn("_month", months).withColumnsRenamed(own_keys))
+
+    def join(self, rows: DataFrame, time: str) -> DataFrame:
+        """Add the columns of the step that holds at each row's time, or nulls if none does."""
+        conditions = [
+            *[F.expr(f"{key} = _{key}") for key in self._keys],
+            self._month_of(time) == F.col("_month"),
+            F.expr(f"{time} >= {self._start} AND ({self._end} IS NULL OR {time} < {self._end})"),
+        ]
+        joined = rows.join(self.listed, conditions, "left")
+        return joined.drop("_month", *[f"_{key}" for key in self._keys])
+
+    def _month_of(self, moment: str) -> Column:
+        """The month's number within the usual range. ``least`` makes null the last month."""
+        lowest, highest = self._months
         month = f"year({moment}) * 12 + month({moment})"
         return F.expr(f"greatest(least({month}, {highest}), {lowest})")
-
-    listed = steps.withColumn("_month", F.explode(F.sequence(bucket(start), bucket(end))))
-    listed = listed.withColumnsRenamed({key: f"_{key}" for key in keys})
-    conditions = [
-        *[F.expr(f"{key} = _{key}") for key in keys],
-        bucket(time) == F.col("_month"),
-        F.expr(f"{time} >= {start} AND ({end} IS NULL OR {time} < {end})"),
-    ]
-    return rows.join(listed, conditions, "left").drop("_month", *[f"_{key}" for key in keys])

@@ -9,6 +9,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from galeworks.runtime import large_table
+
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
 
@@ -36,7 +38,7 @@ def insert_missing(keys: Sequence[str]) -> Combine:
     """A merge rule: stored rows stay, and delivered rows are added only under new keys."""
 
     def combine(stored: DataFrame, delivery: DataFrame) -> DataFrame:
-        return stored.unionByName(delivery.join(stored, list(keys), "left_anti"))
+        return stored.unionByName(delivery.join(large_table(stored), list(keys), "left_anti"))
 
     return combine
 

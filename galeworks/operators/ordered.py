@@ -6,12 +6,13 @@ in parallel, and blocks are then stitched together from one or two rows each.
 """
 
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from galeworks.functions import ColumnLike, as_column
-from galeworks.runtime import materialize
+from galeworks.runtime import large_table, materialize, small_frame
 
 BLOCKS_PER_DOUBLING = 32
 LOWEST_EXPONENT = -1075
@@ -85,7 +86,7 @@ def with_running_totals(
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     return (
-        rows.join(offsets, [*keys, "_block"])
+        rows.join(large_table(offsets), [*keys, "_block"])
         .withColumns({name: F.col(f"_{name}") + total.over(so_far) for name, total in sums.items()})
         .drop("_block", *[f"_{name}" for name in sums])
     )
@@ -100,13 +101,21 @@ def with_global_position(frame: DataFrame, order: Sequence[str]) -> DataFrame:
     """Add ``position``, from 1, over the whole frame in any sortable order.
 
     Range partitions serve as blocks. They are drawn from a sample, so they are materialized
-    before they are counted.
+    before they are counted. Their offsets are one row per shuffle partition.
     """
-    ranged = frame.repartitionByRange(*order).withColumn("_range", F.spark_partition_id())
-    numbered = with_running_totals(
-        materialize(ranged), [], order, F.col("_range"), position=F.lit(1)
+    ranged = materialize(
+        frame.repartitionByRange(*order).withColumn("_range", F.spark_partition_id())
     )
-    return numbered.drop("_range", "position_all")
+    counts = dict(sorted(ranged.groupBy("_range").count().collect()))
+    starts = zip(counts, accumulate(counts.values(), initial=0))
+    offsets = small_frame(
+        frame.sparkSession,
+        [{"_range": number, "position": start} for number, start in starts],
+        "_range int, position bigint",
+    )
+    within = F.row_number().over(Window.partitionBy("_range").orderBy(*order))
+    numbered = ranged.join(F.broadcast(offsets), "_range")
+    return numbered.withColumn("position", F.col("position") + within).drop("_range")
 
 
 def mid_ranks(counts: DataFrame, keys: Sequence[str], value: str, ties: str) -> DataFrame:

@@ -6,8 +6,9 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from galeworks.errors import DataQualityError, SchemaError
+from galeworks.errors import DataQualityError, NoRowsError, SchemaError
 from galeworks.functions import named
 
 Ranges = Mapping[str, tuple[float, float]]
@@ -31,7 +32,7 @@ def require_columns(frame: DataFrame, required: Iterable[str], allow_others: boo
 def require_rows(frame: DataFrame, message: str) -> None:
     """Refuse an empty frame."""
     if frame.isEmpty():
-        raise DataQualityError(message)
+        raise NoRowsError(message)
 
 
 def refuse_any(offenders: DataFrame, message: str) -> None:
@@ -41,6 +42,22 @@ def refuse_any(offenders: DataFrame, message: str) -> None:
         raise DataQualityError(f"{message} For example: {[row.asDict() for row in examples]}")
 
 
+def conform(frame: DataFrame, schema: str) -> DataFrame:
+    """The frame with exactly the declared columns and types, refusing what cannot be converted."""
+    declared = StructType.fromDDL(schema)
+    require_columns(frame, declared.names, allow_others=False)
+    present = dict(frame.dtypes)
+    converted = {
+        field.name: F.col(field.name).try_cast(field.dataType)
+        for field in declared
+        if field.dataType.simpleString() != present[field.name]
+    }
+    if converted:
+        kept = all_of(F.isnull(name) | value.isNotNull() for name, value in converted.items())
+        refuse_any(frame.where(~kept).select(*converted), "Values don't fit their declared types.")
+    return frame.withColumns(converted).select(*declared.names)
+
+
 def all_of(conditions: Iterable[Column]) -> Column:
     """The conjunction of at least one condition."""
     return reduce(operator.and_, conditions)

@@ -6,6 +6,7 @@ Lags are nested, so that one factor gives the residuals of every lag order.
 """
 
 from collections.abc import Sequence
+from statistics import NormalDist
 
 import numpy as np
 import pandas as pd
@@ -22,6 +23,19 @@ CRITICAL_VALUE = -2.8615
 BLOCK_POSITIONS = 8192
 RANK_TOLERANCE = 1e-9
 
+# The polynomials, lowest power first, that turn the statistic into a normal quantile below and
+# above -1.61, and the range in which they hold. From MacKinnon, "Approximate asymptotic
+# distribution functions for unit-root and cointegration tests", 1994, for a constant only.
+LOWER_TAIL = (2.1659, 1.4412, 0.038269)
+UPPER_TAIL = (1.7339, 0.93202, -0.12745, -0.010368)
+TAIL_BORDER, TABULATED_RANGE = -1.61, (-18.83, 2.74)
+
+
+def unit_root_p_value(statistic: float) -> float:
+    """The large-sample chance of so low a statistic if the series has a unit root."""
+    polynomial = np.polynomial.Polynomial(LOWER_TAIL if statistic <= TAIL_BORDER else UPPER_TAIL)
+    return NormalDist().cdf(polynomial(np.clip(statistic, *TABULATED_RANGE)))
+
 
 def _reduce_block(block: pd.DataFrame, block_positions: int) -> dict[str, np.ndarray]:
     """The factor of a block's rows with all lags, and the series' opening rows with fewer.
@@ -51,14 +65,15 @@ def _test_series(blocks: pd.DataFrame) -> dict[str, float | None]:
     )
     factor = np.linalg.qr(stacked, mode="r")
     if not np.all(np.abs(np.diag(factor)) > RANK_TOLERANCE * np.linalg.norm(factor, axis=0)):
-        return {"used_lag": None, "adf_statistic": None}
+        return dict.fromkeys(("used_lag", "adf_statistic", "p_value"))
     shared = count - 1 - max_lag
     squared_errors = np.cumsum(factor[::-1, -1] ** 2)[::-1][2:]
     lag = int(np.argmin(shared * np.log(squared_errors / shared) + 2 * np.arange(max_lag + 1)))
     level_last = [0, *range(2, 2 + lag), 1, -1]
     refit = np.linalg.qr(np.vstack([factor, opening[lag:]])[:, level_last], mode="r")
     deviation = abs(refit[-1, -1]) / np.sqrt(count - 1 - lag - (lag + 2))
-    return {"used_lag": lag, "adf_statistic": np.sign(refit[-2, -2]) * refit[-2, -1] / deviation}
+    statistic = np.sign(refit[-2, -2]) * refit[-2, -1] / deviation
+    return {"used_lag": lag, "adf_statistic": statistic, "p_value": unit_root_p_value(statistic)}
 
 
 def dickey_fuller(
@@ -104,6 +119,6 @@ def dickey_fuller(
         reduce_block, f"{about_schema}, _block bigint, factor array<double>, opening array<double>"
     )
     tested = factors.groupBy(*keys).applyInPandas(
-        test_series, f"{about_schema}, used_lag int, adf_statistic double"
+        test_series, f"{about_schema}, used_lag int, adf_statistic double, p_value double"
     )
     return tested.withColumn("stationary", F.col("adf_statistic") < CRITICAL_VALUE)

@@ -15,7 +15,7 @@ from galeworks.plans.columns import HOUR_KEY, MEASURES
 from galeworks.plans.defaults import SEED
 from galeworks.plans.gold.features import read_labelled
 from galeworks.plans.gold.history import clean, read_history, read_observed_hours
-from galeworks.runtime import materialize, spread
+from galeworks.runtime import lookup_table, materialize, spread
 
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 IS_WINDY_SEASON = "month(date) BETWEEN 8 AND 11"
@@ -124,7 +124,7 @@ def wind_density(hours: DataFrame, points: int = DENSITY_POINTS) -> DataFrame:
     )
     deviation = "sqrt(sum(count * pow(speed - mean, 2)) / (total - 1))"
     grids = (
-        speeds.join(extents.where("slowest < fastest"), keys)
+        speeds.join(lookup_table(extents.where("slowest < fastest")), keys)
         .groupBy(*keys, "total", "slowest", "fastest")
         .agg(*named(bandwidth=f"{deviation} * pow(total, -0.2)"))
         .selectExpr(
@@ -139,7 +139,7 @@ def wind_density(hours: DataFrame, points: int = DENSITY_POINTS) -> DataFrame:
     distance = f"(({at} - speed) / bandwidth)"
     kernel = f"exp(-{distance} * {distance} / 2) / (bandwidth * sqrt(2 * pi()))"
     return (
-        spread(speeds.join(grids, keys), [*keys, F.floor("speed")])
+        spread(speeds.join(lookup_table(grids), keys), [*keys, F.floor("speed")])
         .withColumn("point_no", F.explode(F.sequence(F.lit(0), F.lit(points - 1))))
         .groupBy(*keys, "point_no")
         .agg(

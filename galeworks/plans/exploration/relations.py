@@ -106,4 +106,4 @@ def quarter_rank_test(spark: SparkSession, data_dir: str) -> DataFrame:
 def stationarity_test(spark: SparkSession, data_dir: str) -> DataFrame:
     """The augmented Dickey-Fuller test of each state's generation series."""
     series = materialize(read_observed_hours(spark, data_dir).select(*HOUR_KEY, GENERATION))
-    return dickey_fuller(series, ["state"], "date", GENERATION)
+    return dickey_fuller(series, ["state"], "date", GENERATION).drop("p_value")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from galeworks.functions import first_that_applies
 from galeworks.functions.clock import local_month, month_label, month_last_hour, month_start
 from galeworks.functions.numbers import finite
+from galeworks.operators.asof import StepFunction
 from galeworks.operators.hour_grid import (
     Total,
     count_unordered,
@@ -71,7 +72,7 @@ def window_status() -> Column:
     )
 
 
-def _with_row_faults(table: DataFrame, steps: DataFrame) -> tuple[DataFrame, dict[str, Total]]:
+def _with_row_faults(table: DataFrame, steps: StepFunction) -> tuple[DataFrame, dict[str, Total]]:
     """The rows beside their known capacity, and the counts of the faults a row can have alone.
 
     A comparison with a value that isn't finite is false, so such a value counts only under
@@ -94,7 +95,7 @@ def _with_row_faults(table: DataFrame, steps: DataFrame) -> tuple[DataFrame, dic
     return with_capacity(comparable, steps, "known_mw"), counts
 
 
-def audit(table: DataFrame, steps: DataFrame) -> DataFrame:
+def audit(table: DataFrame, steps: StepFunction) -> DataFrame:
     """Per state: extent, gaps, seven counts of faulty rows, and whether all seven are 0."""
     rows, faults = _with_row_faults(table, steps)
     target = F.col("target_fc")
@@ -115,14 +116,14 @@ def audit(table: DataFrame, steps: DataFrame) -> DataFrame:
     )
 
 
-def audit_snapshot(table: DataFrame, steps: DataFrame) -> DataFrame:
+def audit_snapshot(table: DataFrame, steps: StepFunction) -> DataFrame:
     """The audit of a snapshot, which must not be empty."""
     report = audit(table, steps)
     require_rows(table, "The snapshot has no rows.")
     return report
 
 
-def require_passed_audit(table: DataFrame, steps: DataFrame) -> None:
+def require_passed_audit(table: DataFrame, steps: StepFunction) -> None:
     """Fail unless Gold rows pass their audit. They have no load order, and gaps are allowed."""
     rows, faults = _with_row_faults(table, steps)
     counts = ["duplicate_rows", *faults]

@@ -13,7 +13,7 @@ from galeworks.functions.numbers import finite
 from galeworks.operators.dedupe import keep_first
 from galeworks.operators.rules import all_in_range, require_columns
 from galeworks.plans.columns import HOUR_KEY, MEASURES, WEATHER, WEATHER_RANGES
-from galeworks.runtime import concurrently, new_run_folder
+from galeworks.runtime import concurrently, lookup_table, materialize, new_run_folder
 from galeworks.sources.landed import read_table
 from galeworks.sources.stored import publish
 
@@ -50,27 +50,24 @@ def clean(history: DataFrame) -> DataFrame:
     return usable_hours(first_loads(history) if "row_id" in history.columns else history)
 
 
-def dropped_rows(history: DataFrame) -> DataFrame:
-    """The rows that ``clean`` leaves out, with a ``reason``.
-
-    They are matched by their unique ``row_id``, so an hour with countless copies is no hot key.
-    """
-    firsts = first_loads(history).selectExpr("row_id", "true AS is_first")
-    reason = first_that_applies(
-        REPEATED_LOAD="is_first IS NULL",
-        OFF_GRID=~is_full_hour("date"),
-        BAD_WEATHER=~all_in_range(WEATHER_RANGES),
-    )
-    judged = history.join(firsts, "row_id", "left").withColumn("reason", reason)
-    return judged.where("reason IS NOT NULL").drop("is_first")
+def clean_and_quarantine(history: DataFrame, output: str) -> DataFrame:
+    """Store the clean rows and, with a reason, the dropped ones; return the clean ones."""
+    require_columns(history, LOAD)
+    firsts = materialize(keep_first(history, HOUR_KEY, "row_id", loads=F.count("*")))
 
+    def dropped_rows() -> DataFrame:
+        fault = first_that_applies(
+            OFF_GRID=~is_full_hour("date"), BAD_WEATHER=~all_in_range(WEATHER_RANGES)
+        )
+        faulty = firsts.select(*history.columns, fault.alias("reason")).where("reason IS NOT NULL")
+        reloaded = firsts.where("loads > 1").selectExpr(*HOUR_KEY, "row_id AS first_row_id")
+        repeats = history.join(lookup_table(reloaded), HOUR_KEY).where("row_id > first_row_id")
+        return faulty.unionByName(repeats.selectExpr(*history.columns, "'REPEATED_LOAD' AS reason"))
 
-def clean_and_quarantine(history: DataFrame, output: str) -> DataFrame:
-    """Store the clean rows and the dropped ones under ``output``; return the clean ones."""
     kept, _ = concurrently(
         history.sparkSession,
-        lambda: publish(clean(history), f"{output}/history"),
-        lambda: publish(dropped_rows(history), f"{output}/quarantine/history"),
+        lambda: publish(usable_hours(firsts.select(*LOAD)), f"{output}/history"),
+        lambda: publish(dropped_rows(), f"{output}/quarantine/history"),
     )
     return kept
 

@@ -118,7 +118,7 @@ def extract_events(pages: DataFrame, output: str) -> EventExtract:
 
 
 def monthly_totals(events: DataFrame) -> DataFrame:
-    """Capacity released per state and month, and its running total over the months."""
+    """Capacity released per state and month, and its running total over those few rows."""
     months = events.groupBy("state", month_label("effective_date").alias("event_month")).agg(
         *named(
             event_count="count(*)",

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from galeworks.functions import first_that_applies, named
 from galeworks.functions.numbers import finite
 from galeworks.functions.text import matches
-from galeworks.operators.asof import join_as_of
+from galeworks.operators.asof import StepFunction
 from galeworks.operators.dedupe import keep_first
 from galeworks.operators.ordered import time_block, with_previous
 from galeworks.operators.rules import all_of, require_rows
@@ -59,7 +59,7 @@ def valid_lines(lines: DataFrame) -> DataFrame:
     return wins.where(F.col("count") == len(UNIQUE_PER_STATE)).drop("count")
 
 
-def capacity_steps(lines: DataFrame) -> DataFrame:
+def valid_intervals(lines: DataFrame) -> DataFrame:
     """The valid lines with ``available_until``, which is null for a state's last one."""
     return with_previous(
         valid_lines(lines).select(*STEP),
@@ -71,20 +71,25 @@ def capacity_steps(lines: DataFrame) -> DataFrame:
     )
 
 
-def read_capacity_steps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The capacity steps of a data folder's checkpoint table."""
-    return capacity_steps(read_table(spark, data_dir, "capacity_checkpoints"))
+def _as_steps(intervals: DataFrame) -> StepFunction:
+    steps = intervals.select(*STEP, "available_until")
+    return StepFunction(steps, ["state"], "available_from", "available_until")
+
 
+def capacity_steps(lines: DataFrame) -> StepFunction:
+    """Each state's capacity over time, from the valid lines."""
+    return _as_steps(valid_intervals(lines))
 
-def with_checkpoint(hours: DataFrame, steps: DataFrame) -> DataFrame:
-    """Add the columns of the step that applies at each row's state and date, or nulls."""
-    return join_as_of(hours, steps, ["state"], "date", "available_from", "available_until")
+
+def read_capacity_steps(spark: SparkSession, data_dir: str) -> StepFunction:
+    """The capacity steps of a data folder's checkpoint table."""
+    return capacity_steps(read_table(spark, data_dir, "capacity_checkpoints"))
 
 
-def with_capacity(hours: DataFrame, steps: DataFrame, name: str = "capacidade_mw") -> DataFrame:
+def with_capacity(hours: DataFrame, steps: StepFunction, name: str = "capacidade_mw") -> DataFrame:
     """Set ``name`` to the capacity known at each row's date; null before the first checkpoint."""
     kept = [column for column in hours.columns if column != name]
-    return with_checkpoint(hours, steps).select(*kept, F.col("capacity_mw").alias(name))
+    return steps.join(hours, "date").select(*kept, F.col("capacity_mw").alias(name))
 
 
 def uncovered_ranges(hours: DataFrame) -> DataFrame:
@@ -98,9 +103,9 @@ def uncovered_ranges(hours: DataFrame) -> DataFrame:
 
 def judge_lines(lines: DataFrame) -> DataFrame:
     """Every line with its ``status`` and, if it is valid, ``available_until``."""
-    steps = capacity_steps(lines).selectExpr("line_id", "available_until", "'VALID' AS status")
+    valid = valid_intervals(lines).selectExpr("line_id", "available_until", "'VALID' AS status")
     status = F.coalesce(_own_fault(lines), "status", F.lit("REPEATED"))
-    return lines.join(steps, "line_id", "left").withColumn("status", status)
+    return lines.join(valid, "line_id", "left").withColumn("status", status)
 
 
 def load_checkpoint_file(spark: SparkSession, path: str, output: str) -> DataFrame:
@@ -111,10 +116,10 @@ def load_checkpoint_file(spark: SparkSession, path: str, output: str) -> DataFra
     return judged
 
 
-def read_checkpoint_file(spark: SparkSession, path: str) -> DataFrame:
+def read_checkpoint_file(spark: SparkSession, path: str) -> StepFunction:
     """The capacity steps of a checkpoint CSV file."""
     judged = load_checkpoint_file(spark, path, new_run_folder(spark, "checkpoints"))
-    return judged.where("status = 'VALID'").select(*STEP, "available_until")
+    return _as_steps(judged.where("status = 'VALID'"))
 
 
 def checkpoint_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -134,10 +139,10 @@ def checkpoint_load(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def attach_known_capacity(hours: DataFrame, steps: DataFrame, output: str) -> DataFrame:
+def attach_known_capacity(hours: DataFrame, steps: StepFunction, output: str) -> DataFrame:
     """Attach each hour's checkpoint, and report each state's range of hours without one."""
     attached = materialize(
-        with_checkpoint(hours, steps).selectExpr(
+        steps.join(hours, "date").selectExpr(
             *hours.columns,
             "edition",
             "available_from",

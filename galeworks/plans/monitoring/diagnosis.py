@@ -145,5 +145,5 @@ def error_precedents(
     """Whether each monitored day's error has precedents among the reference month's days."""
     windows = materialize(read_windows(spark, data_dir, reference, current))
     states = admit_states(windows, Catalog(spark, data_dir).scorable_champions())
-    scored = score(windows, states.where("reason IS NULL").select("state", "model"))
+    scored = score(windows, lookup_table(states.where("reason IS NULL").select("state", "model")))
     return find_precedents(daily_errors(scored))

@@ -3,6 +3,7 @@
 from datetime import UTC, datetime
 from functools import reduce
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -119,7 +120,7 @@ class Registry(Catalog):
         """Give each state's new model the next version number, and return the registered models.
 
         ``trained`` has one row per state: ``run_id``, ``training_end``, ``feature_names``, and
-        either ``weights`` and ``intercept`` or the ``artifact`` path of an ensemble. A run that
+        either ``weights`` and ``intercept`` or the ``artifact`` path of a saved model. A run that
         is registered already keeps its version.
         """
         versions, run_key = self.table("model_versions"), ["state", "run_id"]
@@ -181,8 +182,8 @@ def score(
 ) -> DataFrame:
     """Join rows to their state's scorable models and add the unclipped prediction as ``name``.
 
-    Linear models are applied as an expression. Ensembles are applied one artifact at a time;
-    a training run saves one artifact for all its states, so there are few.
+    Linear models are applied as an expression. Ensembles and MLlib pipelines are applied one
+    artifact at a time; a training run saves one artifact for all its states, so there are few.
     """
     require_columns(rows, FEATURES)
     joined = rows.join(models, "state", how)
@@ -192,7 +193,10 @@ def score(
     parts = [scored.where("model.artifact IS NULL").drop("model")]
     for (path,) in models.select("model.artifact").dropna().distinct().collect():
         served = joined.where(F.col("model.artifact") == path).drop("model")
-        predicted = Ensemble.load(rows.sparkSession, path).predict(served)
+        if Ensemble.is_saved(rows.sparkSession, path):
+            predicted = Ensemble.load(rows.sparkSession, path).predict(served)
+        else:
+            predicted = PipelineModel.load(path).transform(served)
         parts.append(predicted.select(*served.columns, F.col("predicted_fc").alias(name)))
     return reduce(DataFrame.unionByName, parts)
 

@@ -39,7 +39,7 @@ def unscorable_versions(models: DataFrame) -> DataFrame:
 def evaluate_versions(rows: DataFrame, models: DataFrame, output: str) -> DataFrame:
     """Measure every scorable version on its state's labelled rows, and report the others."""
     publish(unscorable_versions(models), f"{output}/reports/unscorable_versions")
-    scored = score(rows, models.where("scorable").select("state", "version", "model"))
+    scored = score(rows, lookup_table(models.where("scorable").select("state", "version", "model")))
     return scored.groupBy("state", "version").agg(
         *named(oot_rows="count(*)"), *measures("mae_mw", "nmae_pct", "mae_fc_pct", "r2")
     )
@@ -96,7 +96,7 @@ def attribute_linear(rows: DataFrame, models: DataFrame) -> DataFrame:
     )
     return (
         rows.select(*HOUR_KEY, F.array(*FEATURES).alias("features"))
-        .join(terms, "state")
+        .join(lookup_table(terms), "state")
         .selectExpr(
             *HOUR_KEY,
             "feature",

@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 from galeworks.errors import SnapshotError
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
-BROADCAST_ROW_LIMIT = 200_000
+BROADCAST_ROW_LIMIT = 500_000
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -56,12 +56,20 @@ def materialize(frame: DataFrame) -> DataFrame:
 def lookup_table(frame: DataFrame, row_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Materialize the narrow side of a join, and broadcast it only if its row count allows.
 
-    Counting stops at the limit. Above it the frame carries no hint, so the join shuffles and
-    adaptive execution splits its hot keys.
+    Counting stops at the limit. Above it the join shuffles, and adaptive execution splits its
+    hot keys.
     """
     stored = materialize(frame)
     is_small = stored.coalesce(1).limit(row_limit + 1).count() <= row_limit
-    return F.broadcast(stored) if is_small else stored
+    return F.broadcast(stored) if is_small else large_table(stored)
+
+
+def large_table(frame: DataFrame) -> DataFrame:
+    """Mark a join side that grows with the data, so that neither side is broadcast.
+
+    Spark guesses sizes from compressed files, and underrates rows that were unpacked from them.
+    """
+    return frame.hint("merge")
 
 
 def spread(frame: DataFrame, by: Sequence[Column | str], tasks_per_core: int = 1) -> DataFrame:

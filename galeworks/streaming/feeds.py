@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from galeworks.operators.asof import StepFunction
 from galeworks.operators.dedupe import keep_first, reduce_with
 from galeworks.plans.columns import HOUR_KEY, TRUTH, WEATHER
 from galeworks.plans.gold.features import capacity_factor
@@ -18,11 +19,11 @@ from galeworks.plans.ingest.generation import (
     IS_PLACED,
     hour_status,
     select_readings,
+    tally_and_sift,
     tally_hours,
-    unusable_readings,
 )
 from galeworks.plans.ingest.weather import rejected_responses, response_instants
-from galeworks.runtime import concurrently, materialize
+from galeworks.runtime import concurrently
 from galeworks.sources.stored import Batch
 from galeworks.streaming.runner import Stream, replay
 
@@ -35,8 +36,8 @@ def _with_generation(tallies: DataFrame) -> DataFrame:
     return tallies.withColumn("wind_generation_mw", generation)
 
 
-def _wind_tallies(readings: DataFrame) -> DataFrame:
-    return tally_hours(select_readings(readings)).where(IS_PLACED).select(*HOUR_KEY, *TALLIES)
+def _placed(tallies: DataFrame) -> DataFrame:
+    return tallies.where(IS_PLACED).select(*HOUR_KEY, *TALLIES)
 
 
 def _add_tallies(tallies: DataFrame) -> DataFrame:
@@ -62,11 +63,11 @@ def _combine_joined_hours(rows: DataFrame) -> DataFrame:
 
 def update_generation_hours(stream: Stream, readings: DataFrame, batch: Batch) -> None:
     """Add a batch of readings to the stored hours; a late missing value voids its hour."""
-    tallies = _with_generation(_wind_tallies(readings))
-    unusable = unusable_readings(select_readings(readings))
+    tallies, unusable = tally_and_sift(select_readings(readings))
+    hours = _with_generation(_placed(tallies))
     concurrently(
         stream.spark,
-        lambda: stream.hourly_table("hours").merge(tallies, reduce_with(_add_tallies), batch),
+        lambda: stream.hourly_table("hours").merge(hours, reduce_with(_add_tallies), batch),
         lambda: stream.table("quarantine").append(unusable, batch),
     )
 
@@ -82,11 +83,11 @@ def update_weather_hours(stream: Stream, responses: DataFrame, batch: Batch) ->
 
 
 def update_joined_hours(
-    stream: Stream, steps: DataFrame, arrivals: DataFrame, batch: Batch
+    stream: Stream, steps: StepFunction, arrivals: DataFrame, batch: Batch
 ) -> None:
     """Merge a batch of both feeds into one row per hour, which waits for whichever is missing."""
     weather = response_instants(arrivals.where("response_id IS NOT NULL"))
-    generation = _wind_tallies(arrivals.where("response_id IS NULL"))
+    generation = _placed(tally_hours(select_readings(arrivals.where("response_id IS NULL"))))
     both = _combine_feeds(weather.unionByName(generation, allowMissingColumns=True))
     hours = with_capacity(both, steps).withColumn("target_fc", capacity_factor())
     stream.hourly_table("hours").merge(hours, reduce_with(_combine_joined_hours), batch)
@@ -102,7 +103,7 @@ def start_weather_hours(stream: Stream) -> StreamingQuery:
     return stream.start(stream.read(RESPONSES), partial(update_weather_hours, stream))
 
 
-def start_truth_join(stream: Stream, steps: DataFrame) -> StreamingQuery:
+def start_truth_join(stream: Stream, steps: StepFunction) -> StreamingQuery:
     """Keep the table ``hours`` current from both feeds. One query reads both, so one job writes."""
     arrivals = stream.read(RESPONSES).unionByName(stream.read(READINGS), allowMissingColumns=True)
     return stream.start(arrivals, partial(update_joined_hours, stream, steps))
@@ -122,7 +123,7 @@ def stream_weather_hours(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_truth_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every weather hour with the truth that has arrived for it, after both feeds streamed in."""
-    start = partial(start_truth_join, steps=materialize(read_capacity_steps(spark, data_dir)))
+    start = partial(start_truth_join, steps=read_capacity_steps(spark, data_dir))
     stream = replay(spark, data_dir, {RESPONSES: "fetched_at", READINGS: "published_at"}, start)
     hours = stream.table("hours").read().where("response_id IS NOT NULL")
     return hours.select(*HOUR_KEY, "wind_speed_100m", *TRUTH)

@@ -114,10 +114,12 @@ def test_ablation_leaves_out_exactly_the_named_learner(spark, small_data):
 
 
 def test_training_windows_are_compared_on_the_same_hours(spark, medium_data):
-    expanding, two_years, year = experiments.training_window_comparison(spark, medium_data).collect()
+    arms = experiments.training_window_comparison(spark, medium_data)
+    expanding, two_years, year = arms.collect()
     assert expanding.train_rows > two_years.train_rows > year.train_rows > 0
     assert expanding.oot_rows == two_years.oot_rows == year.oot_rows
-    assert year.row_reduction_pct == pytest.approx(100 - 100 * year.train_rows / expanding.train_rows)
+    kept = year.train_rows / expanding.train_rows
+    assert year.row_reduction_pct == pytest.approx(100 * (1 - kept))
     assert min(expanding.oot_r2, two_years.oot_r2, year.oot_r2) >= 0.6
 
 
@@ -141,7 +143,7 @@ def test_wind_matters_most_to_the_boosted_learner(spark, small_data):
 def test_shapley_values_add_up_to_each_prediction(spark, mixed_data):
     explained = importance.tree_attribution(spark, mixed_data).toArrow().to_pandas()
     total = explained.groupby(["state", "date"])["shapley_value"].transform("sum")
-    np.testing.assert_allclose(explained["base_value"] + total, explained["predicted_fc"], atol=1e-9)
+    np.testing.assert_allclose(explained.base_value + total, explained.predicted_fc, atol=1e-9)
 
 
 @pytest.mark.parametrize(

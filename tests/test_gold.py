@@ -10,7 +10,6 @@ from galeworks.functions.clock import Month
 from galeworks.plans.columns import FEATURES
 from galeworks.plans.gold import audit, features, history, snapshots, upkeep
 from galeworks.plans.ingest.checkpoints import capacity_steps
-from galeworks.runtime import materialize
 from galeworks.sources.landed import table_path
 from galeworks.sources.stored import StoredTable
 from tests.building import (
@@ -49,7 +48,7 @@ FAULTY_HISTORY = numbered(
 @pytest.fixture(scope="module")
 def steps(spark):
     lines = [checkpoint(1), checkpoint(2, "ABERTO"), checkpoint(3, "NOVO", NOVEMBER - HOUR)]
-    return materialize(capacity_steps(frame(spark, "capacity_checkpoints", lines)))
+    return capacity_steps(frame(spark, "capacity_checkpoints", lines))
 
 
 @pytest.fixture(scope="module")
@@ -88,8 +87,10 @@ def test_features_use_only_first_loads_and_never_bridge_a_gap(spark):
         features.prepare_features(rows.drop("temperature_2m"))
 
 
-def test_dropped_history_rows_get_a_reason(spark):
-    dropped = history.dropped_rows(frame(spark, "hourly_history", FAULTY_HISTORY))
+def test_dropped_history_rows_get_a_reason(spark, tmp_path):
+    stored = frame(spark, "hourly_history", FAULTY_HISTORY)
+    assert history.clean_and_quarantine(stored, str(tmp_path)).count() == 5
+    dropped = StoredTable(spark, f"{tmp_path}/quarantine/history").read()
     reasons = dict(tuples(dropped, "row_id", "reason"))
     assert reasons == {4: "BAD_WEATHER", 5: "REPEATED_LOAD", 7: "OFF_GRID"}
 
@@ -138,6 +139,12 @@ def test_a_month_falls_back_and_a_failed_audit_publishes_nothing(feeds, tmp_path
     assert tuples(published) == tuples(result.rows)
 
 
+def test_a_month_that_no_state_can_serve_publishes_nothing(feeds, tmp_path):
+    result = snapshots.ingest_month(feeds, Month(2026, 12), [str(tmp_path)])
+    assert result.location is None and result.rows.isEmpty()
+    assert not list(tmp_path.glob("gold/*/_versions"))
+
+
 def test_a_backfill_crosses_month_borders_and_reports_what_it_leaves_out(feeds, tmp_path):
     months = Month(2026, 10), Month(2027, 3)
     result = snapshots.backfill(feeds, *months, [str(tmp_path)], today=date(2026, 11, 30))

@@ -113,9 +113,10 @@ def test_blend_weights_are_optimal_even_for_identical_models(spark, tmp_path):
     slope = {"wind_speed_100m": 0.01}
     versions = [model("A", "10", 0.0, slope), model("A", "9", 0.0, slope), model("A", "8", 0.5)]
     versions += [model("A", "7"), model("A", "11", terms={"retired": 1.0}), model("B", "1")]
+    history = windy_series("A", AUGUST, 99) + windy_series("B", AUGUST, 9)
     folder = data_folder(
         tmp_path,
-        hourly_history=numbered(windy_series("A", AUGUST, 99) + windy_series("B", AUGUST, 9), "row_id"),
+        hourly_history=numbered(history, "row_id"),
         model_versions=numbered(versions, "model_id"),
     )
     (blend,) = stack_weights(spark, folder).collect()

@@ -116,7 +116,7 @@ def training_data(spark, tmp_path_factory):
 
 
 def train(spark, folder, registry, **choices):
-    steps = materialize(read_capacity_steps(spark, folder))
+    steps = read_capacity_steps(spark, folder)
     snapshot = table_path(folder, "hourly_history")
     return train_and_gate(registry, snapshot, steps, OOT_MONTH, **choices)
 
@@ -156,6 +156,12 @@ def test_a_tuned_model_can_be_traced_to_its_search(spark, training_data, tmp_pat
     assert tuples(lineage, "state", "same_training_data") == [("NORTE", True), ("SUL", True)]
 
 
+def test_an_mllib_pipeline_passes_through_the_same_gate(spark, training_data, tmp_path):
+    registry = Registry(spark, training_data, str(tmp_path))
+    decisions = train(spark, training_data, registry, trainer="mllib", search="none")
+    assert tuples(decisions, "reason") == [("FIRST_CHAMPION",), ("MAE_IMPROVED_SAME_OOT",)]
+
+
 @pytest.mark.parametrize("choice", [{"trainer": "neural"}, {"search": "ridge"}])
 def test_unknown_trainers_and_searches_are_refused(spark, tmp_path, choice):
     with pytest.raises(ValueError, match="Unknown"):

@@ -8,7 +8,7 @@ import pandas as pd
 import pytest
 
 from galeworks.operators.sampling import repeatable_sample
-from galeworks.operators.unit_root import dickey_fuller
+from galeworks.operators.unit_root import dickey_fuller, unit_root_p_value
 from galeworks.plans.columns import FEATURES, HOUR_KEY
 from galeworks.plans.defaults import MONITORED_MONTH, OOT_MONTH
 from galeworks.plans.exploration import profiles, relations
@@ -33,7 +33,7 @@ def fleet_values(medium_data):
 def share_gaps(first, second):
     """The differences between two samples' cumulative shares, at every value."""
     points = np.concatenate([first, second])
-    below = [np.searchsorted(np.sort(side), points, "right") / len(side) for side in (first, second)]
+    below = [np.sort(side).searchsorted(points, "right") / len(side) for side in (first, second)]
     return below[0] - below[1]
 
 
@@ -63,6 +63,11 @@ def test_unit_root_test_is_the_same_however_the_series_is_cut(spark, mixed_data,
     by_hand.assert_close(in_small_blocks, expected, ["state"])
 
 
+def test_unit_root_p_values_match_the_published_critical_points():
+    p_values = map(unit_root_p_value, (-50, -3.4304, -2.8615, -2.5668, -0.44, 50))
+    assert list(p_values) == pytest.approx([0, 0.01, 0.05, 0.1, 0.9, 1], abs=0.004)
+
+
 def test_rank_test_skips_states_with_one_quarter(spark, mixed_data, observed):
     rows = observed.query("state == 'LONGO'")
     count, ties = len(rows), rows["mw"].value_counts()
@@ -84,8 +89,8 @@ def test_a_constant_series_is_described_as_plain_sql_does(spark, mixed_data, que
 
 def test_the_sample_is_repeatable_and_representative(spark, medium_data, fleet_values):
     drawn = profiles.power_curve_sample(spark, medium_data)
-    shuffled = repeatable_sample(read_labelled(spark, medium_data).repartition(5), HOUR_KEY, 2000, 42)
-    assert tuples(drawn, *HOUR_KEY) == tuples(shuffled, *HOUR_KEY)
+    again = repeatable_sample(read_labelled(spark, medium_data).repartition(5), HOUR_KEY, 2000, 42)
+    assert tuples(drawn, *HOUR_KEY) == tuples(again, *HOUR_KEY)
     sample, everything = drawn.toArrow().to_pandas(), fleet_values.dropna(subset="target_fc")
     assert len(sample.drop_duplicates(HOUR_KEY)) == 2000
     for name in ("wind_speed_100m", "target_fc", "date", "state"):

@@ -10,7 +10,6 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from galeworks.plans.ingest.checkpoints import capacity_steps
-from galeworks.runtime import materialize
 from galeworks.streaming import feeds, observations
 from galeworks.streaming.runner import Stream
 from tests.building import (
@@ -75,7 +74,7 @@ def test_the_lowest_response_wins_whenever_it_arrives(stream):
 
 
 def test_truth_may_come_before_its_weather_and_be_voided_later(spark, stream):
-    steps = materialize(capacity_steps(frame(spark, "capacity_checkpoints", [checkpoint(1)])))
+    steps = capacity_steps(frame(spark, "capacity_checkpoints", [checkpoint(1)]))
     run = partial(deliver, stream, partial(feeds.start_truth_join, steps=steps))
     early = [reading(MIDNIGHT, "10"), reading(MIDNIGHT + HOUR, "10")]
     run(plant_readings=early, weather_responses=[])
