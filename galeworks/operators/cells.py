@@ -7,6 +7,7 @@ counts, so the same rows always give the same boxes, however they are partitione
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
+from typing import Self
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -25,22 +26,53 @@ class CellSize:
     """The rows wanted per cell. It grows with the root of the row count, within these bounds."""
 
     smallest: int = 8192
-    largest: int = 500_000
+    largest: int = 200_000
 
     def for_rows(self, rows: str) -> str:
         """SQL for the cell size of a model that has so many rows."""
         return f"least(greatest(32 * sqrt({rows}), {self.smallest}), {self.largest})"
 
 
-def divide_into_cells(
-    rows: DataFrame, keys: Sequence[str], features: Sequence[str], size: CellSize
-) -> tuple[DataFrame, list[str]]:
-    """Cut each key's rows by one feature after another until no cell is oversized.
+@dataclass(frozen=True)
+class Cells:
+    """Each key's boxes, as one table per level; level ``i`` is cut by ``features[i]``.
 
-    Returns the cells of all levels and the features that were needed. A cell spans ``low`` up
-    to but excluding ``high`` within its ``parent``. Its ``path`` lists those bounds from the
-    top, with the share of the parent's rows at each step.
+    A cell spans ``low`` up to but excluding ``high`` within its ``parent``. Its ``path`` lists
+    those bounds from the top, with the share of the parent's rows at each step. The top levels
+    are small enough to broadcast, and the others have enough parents to shuffle evenly.
     """
+
+    keys: Sequence[str]
+    features: Sequence[str]
+    levels: Sequence[DataFrame]
+
+    @classmethod
+    def from_table(cls, table: DataFrame, keys: Sequence[str], features: Sequence[str]) -> Self:
+        """The cells that ``as_table`` gave."""
+        levels = [lookup_table(table.where(f"level = {at}")) for at in range(len(features))]
+        return cls(keys, features, levels)
+
+    def as_table(self) -> DataFrame:
+        """All levels together."""
+        return reduce(DataFrame.unionByName, self.levels)
+
+    def only(self, key: str, value: int) -> "Cells":
+        """The cells with that value of a key, without that key."""
+        levels = [level.where(F.col(key) == value).drop(key) for level in self.levels]
+        return Cells([other for other in self.keys if other != key], self.features, levels)
+
+    def place(self, rows: DataFrame) -> DataFrame:
+        """Add each row's ``cell`` of the last level. Rows whose key has no cells are dropped."""
+        placed = _at_root(rows, self.features[0])
+        for level, feature in zip(self.levels, self.features):
+            placed = _descend(placed, level, self.keys, feature)
+        return placed
+
+
+def divide_into_cells(
+    rows: DataFrame, keys: Sequence[str], features: Sequence[str], size: CellSize
+) -> Cells:
+    """Cut each key's rows by one feature after another until no cell is oversized."""
     placed = _at_root(rows, features[0])
     levels: list[DataFrame] = []
     for feature in features:
@@ -52,18 +84,7 @@ def divide_into_cells(
         if levels[-1].where(f"cell_rows > {OVERSIZE_FACTOR} * wanted_rows").isEmpty():
             break
         placed = _descend(placed, levels[-1], keys, feature)
-    all_cells = lookup_table(reduce(DataFrame.unionByName, levels)) if levels[1:] else levels[0]
-    return all_cells, list(features[: len(levels)])
-
-
-def with_cell(
-    rows: DataFrame, cells: DataFrame, keys: Sequence[str], features: Sequence[str]
-) -> DataFrame:
-    """Add each row's ``cell``. Rows whose key has no cells are dropped."""
-    placed = _at_root(rows, features[0])
-    for level, feature in enumerate(features):
-        placed = _descend(placed, cells.where(f"level = {level}"), keys, feature)
-    return placed
+    return Cells(keys, list(features[: len(levels)]), levels)
 
 
 def _at_root(rows: DataFrame, feature: str) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from galeworks.functions import named
+from galeworks.operators.cells import Cells
 from galeworks.operators.folds import expanding_folds
 from galeworks.operators.learners import KINDS, Learner
 from galeworks.operators.least_squares import non_negative_blend, product_sums
@@ -47,8 +48,8 @@ def architecture_name(kinds: Sequence[str]) -> str:
 class Ensemble:
     """Refitted learners and blend weights, for each key of ``models`` or for all rows.
 
-    ``weights`` has one row per model and ``blend``, with ``meta_rows``, the number of
-    rows they were fitted on. A learner that a blend leaves out has a null weight and output.
+    ``weights`` has one row per model and ``blend``, with ``meta_rows``, the number of rows they
+    were fitted on. A learner that a blend leaves out has a null weight and output.
     """
 
     blends: Blends
@@ -60,20 +61,20 @@ class Ensemble:
         require_columns(rows, self.models.features)
         scored = _per_blend(self.models.predict(rows), self.blends)
         blended = " + ".join(f"coalesce({w} * {fc}, 0)" for w, fc in zip(WEIGHTS, LEARNER_OUTPUTS))
-        weighted = scored.join(self.weights, [*self.models.keys, "blend"])
+        weighted = scored.join(self.weights, [*self.models.cells.keys, "blend"])
         return weighted.withColumn("predicted_fc", F.expr(blended))
 
     def save(self, path: str) -> None:
         """Write the tables, then the manifest whose presence marks the ensemble as complete."""
-        spark = self.weights.sparkSession
-        tables = {"cells": self.models.cells, "trees": self.models.trees, "weights": self.weights}
+        spark, cells = self.weights.sparkSession, self.models.cells
+        tables = {"cells": cells.as_table(), "trees": self.models.trees, "weights": self.weights}
         concurrently(
             spark, *[partial(publish, rows, f"{path}/{name}") for name, rows in tables.items()]
         )
         manifest = {
-            "keys": list(self.models.keys),
+            "keys": list(cells.keys),
             "features": list(self.models.features),
-            "cut_features": list(self.models.cut_features),
+            "cut_features": list(cells.features),
             "blends": {name: [*map(asdict, learners)] for name, learners in self.blends.items()},
         }
         Files(spark, path).write_json(f"{path}/{MANIFEST}", manifest)
@@ -94,8 +95,9 @@ class Ensemble:
         cells, trees, weights = (
             StoredTable(spark, f"{path}/{name}").read() for name in ("cells", "trees", "weights")
         )
-        layout = (manifest[name] for name in ("keys", "features", "cut_features"))
-        return cls(blends, FittedTrees(*layout, _learners(blends), cells, trees), weights)
+        boxes = Cells.from_table(cells, manifest["keys"], manifest["cut_features"])
+        models = FittedTrees(manifest["features"], _learners(blends), boxes, trees)
+        return cls(blends, models, lookup_table(weights))
 
 
 def fit_ensemble(

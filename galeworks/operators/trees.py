@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from galeworks.operators.cells import CellSize, divide_into_cells, with_cell
+from galeworks.operators.cells import CellSize, Cells, divide_into_cells
 from galeworks.operators.learners import Learner, TrainingRows, Tree
 from galeworks.runtime import lookup_table, materialize, ship_with_tasks, spread
 
@@ -41,23 +41,17 @@ class Inputs:
 
 @dataclass(frozen=True)
 class FittedTrees:
-    """One model per value of ``keys`` and learner, as a table with one row per tree."""
+    """One model per key of ``cells`` and learner, as a table with one row per tree."""
 
-    keys: Sequence[str]
     features: Sequence[str]
-    cut_features: Sequence[str]
     learners: Sequence[Learner]
-    cells: DataFrame
+    cells: Cells
     trees: DataFrame
 
     def only(self, key: str, value: int) -> "FittedTrees":
         """The models with that value of a key, which is then no longer needed to apply them."""
-        return replace(
-            self,
-            keys=[other for other in self.keys if other != key],
-            cells=self.cells.where(F.col(key) == value).drop(key),
-            trees=self.trees.where(F.col(key) == value).drop(key),
-        )
+        trees = self.trees.where(F.col(key) == value).drop(key)
+        return replace(self, cells=self.cells.only(key, value), trees=trees)
 
     def predict(self, rows: DataFrame, lane_rows: int = SCORING_LANE_ROWS) -> DataFrame:
         """Add ``predictions``, one per learner. Features must be finite; rows are read twice.
@@ -65,8 +59,8 @@ class FittedTrees:
         New rows may crowd into a single cell, so each cell is scored in as many lanes as its
         row count calls for, and each lane gets a copy of the cell's trees.
         """
-        cell_keys = [*self.keys, "cell"]
-        placed = with_cell(rows, self.cells, self.keys, self.cut_features)
+        cell_keys = [*self.cells.keys, "cell"]
+        placed = self.cells.place(rows)
         lanes = lookup_table(
             placed.groupBy(*cell_keys).agg(F.ceil(F.count("*") / lane_rows).alias("_lanes"))
         )
@@ -101,9 +95,9 @@ def fit_trees(
     rows: DataFrame, keys: Sequence[str], inputs: Inputs, learners: Sequence[Learner]
 ) -> FittedTrees:
     """Fit every learner to every key's rows. One key's rows never affect another's model."""
-    cells, cut_features = divide_into_cells(rows, keys, inputs.cut_order, inputs.cell_size)
+    cells = divide_into_cells(rows, keys, inputs.cut_order, inputs.cell_size)
     groups, features, label = [*keys, "cell"], inputs.features, inputs.label
-    placed = with_cell(rows, cells, keys, cut_features).select(*groups, *features, label)
+    placed = cells.place(rows).select(*groups, *features, label)
 
     def fit_cell(cell: pa.Table) -> pa.Table:
         training = TrainingRows(feature_matrix(cell, features), cell[label].to_numpy())
@@ -125,7 +119,7 @@ def fit_trees(
 
     schema = f"{placed.select(*groups).schema.toDDL()}, {TREE_COLUMNS}"
     trees = materialize(spread_groups(placed, groups).applyInArrow(fit_cell, schema))
-    return FittedTrees(keys, features, cut_features, learners, cells, trees)
+    return FittedTrees(features, learners, cells, trees)
 
 
 def spread_groups(

@@ -16,13 +16,7 @@ from galeworks.operators.hour_grid import (
     missing_runs,
     presence_words,
 )
-from galeworks.operators.rules import (
-    all_finite,
-    count_violations,
-    refuse_any,
-    require_columns,
-    require_rows,
-)
+from galeworks.operators.rules import all_finite, count_violations, refuse_any, require_columns
 from galeworks.plans.columns import (
     DERIVED,
     GENERATION_RANGE,
@@ -34,6 +28,8 @@ from galeworks.plans.columns import (
 from galeworks.plans.gold.features import RATIO_DIVISOR, capacity_factor
 from galeworks.plans.gold.history import read_history
 from galeworks.plans.ingest.checkpoints import read_capacity_steps, with_capacity
+from galeworks.sources.landed import table_path
+from galeworks.sources.snapshots import load_snapshot
 
 TOLERANCE = 1e-12
 FAULTS = [
@@ -116,13 +112,6 @@ def audit(table: DataFrame, steps: StepFunction) -> DataFrame:
     )
 
 
-def audit_snapshot(table: DataFrame, steps: StepFunction) -> DataFrame:
-    """The audit of a snapshot, which must not be empty."""
-    report = audit(table, steps)
-    require_rows(table, "The snapshot has no rows.")
-    return report
-
-
 def require_passed_audit(table: DataFrame, steps: StepFunction) -> None:
     """Fail unless Gold rows pass their audit. They have no load order, and gaps are allowed."""
     rows, faults = _with_row_faults(table, steps)
@@ -147,8 +136,12 @@ def describe_months(history: DataFrame) -> DataFrame:
 
 
 def gold_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each state's audit for order, repeats, gaps, nulls, limits, target and causal capacity."""
-    return audit_snapshot(read_history(spark, data_dir), read_capacity_steps(spark, data_dir))
+    """Each state's audit for order, repeats, gaps, nulls, limits, target and causal capacity.
+
+    An empty history is refused, and so is one that lacks a required column.
+    """
+    snapshot = load_snapshot(spark, table_path(data_dir, "hourly_history"))
+    return audit(snapshot.rows, read_capacity_steps(spark, data_dir))
 
 
 def history_column_checks(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,6 +16,7 @@ from galeworks.operators.rolling import with_trailing_mean
 from galeworks.operators.rules import require_columns
 from galeworks.plans.columns import FEATURES, GOLD, HOUR_KEY, WEATHER
 from galeworks.plans.gold.history import clean, read_history, with_valid_truth
+from galeworks.sources.landed import table_path
 
 WIND_MEAN_SPAN = timedelta(hours=3)
 IS_LABELLED = "target_fc IS NOT NULL"
@@ -87,11 +88,20 @@ def select_features(rows: DataFrame, order: Sequence[str] = tuple(FEATURES)) ->
     return rows.select(*order)
 
 
-def history_features(spark: SparkSession, data_dir: str, period: Period | None = None) -> DataFrame:
-    """The nine features and the target of every stored hour."""
+def read_features(spark: SparkSession, data_dir: str, period: Period | None = None) -> DataFrame:
+    """The Gold rows of a data folder's stored history."""
     return prepare_features(read_history(spark, data_dir), period)
 
 
 def read_labelled(spark: SparkSession, data_dir: str, period: Period | None = None) -> DataFrame:
-    """The rows of ``history_features`` that have a target."""
-    return history_features(spark, data_dir, period).where(IS_LABELLED)
+    """The rows of ``read_features`` that have a target."""
+    return read_features(spark, data_dir, period).where(IS_LABELLED)
+
+
+def history_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The nine features and the target of every stored hour.
+
+    The table is read with the columns it has, so that missing ones are refused by name and
+    ready-made features are kept.
+    """
+    return prepare_features(spark.read.parquet(table_path(data_dir, "hourly_history")))

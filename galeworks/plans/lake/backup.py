@@ -1,8 +1,8 @@
 """Verified backup and restore of the object store.
 
-A backup folder holds three tables: ``objects`` with the bytes, ``summary``, and ``manifest``.
-The manifest is published last, and only after the bytes were read back and found to match it,
-so a backup without one is incomplete and can simply be run again.
+A backup folder holds three tables: ``objects`` with the bytes, ``manifest`` and ``summary``.
+The latest note under ``status`` says INCOMPLETE until the bytes have been read back and found to
+match the manifest. An incomplete backup cannot be restored, and can simply be run again.
 
 Like the source, a restored store is a table of objects keyed by bucket and key. That keeps
 keys exact, whatever a file system would make of them, and avoids a file per small object.
@@ -24,7 +24,7 @@ from galeworks.plans.lake.objects import (
     fingerprints,
     objects_of,
 )
-from galeworks.runtime import concurrently, materialize, new_run_folder
+from galeworks.runtime import concurrently, materialize, new_execution_id, new_run_folder
 from galeworks.sources.files import Files
 from galeworks.sources.landed import read_table
 from galeworks.sources.stored import StoredTable, publish
@@ -32,6 +32,17 @@ from galeworks.sources.stored import StoredTable, publish
 BUCKET_SIZES = {"object_count": "count(*)", "total_bytes": "sum(size_bytes)"}
 
 
+def _mark(spark: SparkSession, backup: str, status: str) -> None:
+    Files(spark, backup).write_json(f"{backup}/status/{new_execution_id()}.json", status)
+
+
+def is_complete(spark: SparkSession, backup: str) -> bool:
+    """Whether the folder holds a backup that was finished and verified."""
+    files = Files(spark, backup)
+    latest = files.last_match(f"{backup}/status/*.json")
+    return latest is not None and files.read_json(f"{backup}/status/{latest}") == "COMPLETE"
+
+
 def _repeated_keys(listing: DataFrame) -> DataFrame:
     return listing.groupBy(*OBJECT_KEY).count().where("count > 1")
 
@@ -41,9 +52,9 @@ def back_up(spark: SparkSession, read_source: Callable[[], DataFrame], backup: s
 
     ``read_source`` is called again after the copy, to prove that the store did not change.
     """
-    manifest_table = StoredTable(spark, f"{backup}/manifest")
-    if manifest_table.exists():
+    if is_complete(spark, backup):
         raise SnapshotError(f"{backup} already holds a complete backup.")
+    _mark(spark, backup, "INCOMPLETE")
     source = read_source().select(*OBJECT_KEY, "last_modified", "content")
     listing, copied = concurrently(
         spark,
@@ -61,19 +72,20 @@ def back_up(spark: SparkSession, read_source: Callable[[], DataFrame], backup: s
         lambda: publish(listing.groupBy("bucket").agg(*named(**BUCKET_SIZES)), f"{backup}/summary"),
     )
     entry = F.format_string("objects/%08d", F.col("position") - 1).alias("entry")
-    return manifest_table.publish(
-        numbered.select(*OBJECT_KEY, entry, "size_bytes", "sha256", "last_modified")
-    )
+    entries = numbered.select(*OBJECT_KEY, entry, "size_bytes", "sha256", "last_modified")
+    manifest = publish(entries, f"{backup}/manifest")
+    _mark(spark, backup, "COMPLETE")
+    return manifest
 
 
 def restore(spark: SparkSession, backup: str, destination: str) -> DataFrame:
     """Restore a backup into an empty destination; return what each bucket holds afterwards."""
-    manifest_table = StoredTable(spark, f"{backup}/manifest")
-    if not manifest_table.exists():
+    if not is_complete(spark, backup):
         raise SnapshotError(f"The backup at {backup} is incomplete.")
     if Files(spark, destination).names(destination):
         raise SnapshotError(f"The destination {destination} is not empty.")
-    manifest, objects = manifest_table.read(), StoredTable(spark, f"{backup}/objects").read()
+    manifest = StoredTable(spark, f"{backup}/manifest").read()
+    objects = StoredTable(spark, f"{backup}/objects").read()
     damage = differences(manifest, fingerprints(objects))
     concurrently(
         spark,

@@ -15,7 +15,7 @@ from galeworks.functions.numbers import round_to
 from galeworks.operators.two_sample import distribution_steps
 from galeworks.plans.columns import FEATURES
 from galeworks.plans.defaults import OOT_MONTH
-from galeworks.plans.gold.features import history_features
+from galeworks.plans.gold.features import read_features
 from galeworks.plans.monitoring.drift import LINEAR_WEATHER, PERCENTILES, TIE_DECIMALS
 from galeworks.runtime import materialize, spread
 
@@ -85,11 +85,11 @@ def monthly_drift(rows: DataFrame, reference: Month) -> DataFrame:
 
 def approx_fleet_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated monthly percentiles of weather and capacity factor over all states."""
-    return monthly_percentiles(history_features(spark, data_dir))
+    return monthly_percentiles(read_features(spark, data_dir))
 
 
 def approx_fleet_drift(
     spark: SparkSession, data_dir: str, reference: Month = OOT_MONTH
 ) -> DataFrame:
     """How far every month's features lie from the reference month's, over all states."""
-    return monthly_drift(history_features(spark, data_dir), reference)
+    return monthly_drift(read_features(spark, data_dir), reference)

@@ -10,7 +10,7 @@ from galeworks.functions.clock import Month
 from galeworks.operators.least_squares import linear_prediction, non_negative_blend, product_sums
 from galeworks.plans.columns import FEATURES, HOUR_KEY
 from galeworks.plans.defaults import OOT_MONTH
-from galeworks.plans.gold.features import history_features, read_labelled, with_row_features
+from galeworks.plans.gold.features import read_features, read_labelled, with_row_features
 from galeworks.plans.measures import measures
 from galeworks.plans.registry.catalog import Catalog, newest_versions, score
 from galeworks.runtime import lookup_table, materialize, new_run_folder
@@ -149,7 +149,7 @@ def champion_attribution(spark: SparkSession, data_dir: str, month: Month = OOT_
     """Every out-of-time prediction of each champion, broken into feature contributions."""
     catalog = Catalog(spark, data_dir)
     champions = catalog.models().join(catalog.champions(), ["state", "version"], "left_semi")
-    rows = materialize(history_features(spark, data_dir, month.period))
+    rows = materialize(read_features(spark, data_dir, month.period))
     return attribute_linear(rows, champions.where("scorable"))
 
 

@@ -19,6 +19,7 @@ from galeworks.errors import SnapshotError
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 BROADCAST_ROW_LIMIT = 500_000
+ACTIONS_AT_ONCE = 5
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -93,7 +94,7 @@ def small_frame(spark: SparkSession, rows: Sequence[Mapping[str, Any]], schema:
 
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions side by side and return their results in order."""
-    with ThreadPoolExecutor(len(actions)) as pool:
+    with ThreadPoolExecutor(ACTIONS_AT_ONCE) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in running]
 

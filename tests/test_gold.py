@@ -5,7 +5,7 @@ from datetime import date, datetime
 import pytest
 from pyspark.sql import functions as F
 
-from galeworks.errors import DataQualityError, SchemaError
+from galeworks.errors import DataQualityError, SchemaError, SnapshotError
 from galeworks.functions.clock import Month
 from galeworks.plans.columns import FEATURES
 from galeworks.plans.gold import audit, features, history, snapshots, upkeep
@@ -105,12 +105,14 @@ def test_faulty_history_is_reported_as_plain_sql_does(spark, tmp_path, query):
     assert assert_matches_sql(spark, data_folder(tmp_path, **tables), query).num_rows
 
 
-def test_an_audit_refuses_an_empty_or_incomplete_snapshot(spark, steps):
-    empty = frame(spark, "hourly_history", [])
-    with pytest.raises(DataQualityError, match="no rows"):
-        audit.audit_snapshot(empty, steps)
+def test_an_audit_refuses_an_empty_or_incomplete_snapshot(spark, tmp_path):
+    with pytest.raises(SnapshotError, match="no rows"):
+        audit.gold_audit(spark, data_folder(tmp_path / "empty", hourly_history=[]))
+    folder = data_folder(tmp_path / "incomplete", capacity_checkpoints=[checkpoint(1)])
+    incomplete = frame(spark, "hourly_history", FAULTY_HISTORY).drop("target_fc")
+    incomplete.write.parquet(table_path(folder, "hourly_history"))
     with pytest.raises(SchemaError, match="target_fc"):
-        audit.audit_snapshot(empty.drop("target_fc"), steps)
+        audit.gold_audit(spark, folder)
 
 
 def test_restating_twice_changes_nothing(spark, steps, tmp_path):

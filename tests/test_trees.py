@@ -74,8 +74,8 @@ def test_a_single_row_and_size_limits_are_respected(kind):
 
 
 def test_cells_hold_every_row_and_none_is_oversized(model):
-    assert model.cut_features == ["a", "b"]
-    sizes = [size for (size,) in tuples(model.cells.where("level = 1"), "cell_rows")]
+    assert model.cells.features == ["a", "b"]
+    sizes = [size for (size,) in tuples(model.cells.levels[-1], "cell_rows")]
     assert sum(sizes) == 1000 and max(sizes) <= OVERSIZE_FACTOR * 150
 
 
@@ -98,7 +98,7 @@ def test_cells_are_as_accurate_as_one_mllib_model(rows, model):
 
 
 def test_shapley_values_equal_the_sum_over_all_coalitions(rows, model):
-    paths = {cell.cell: cell.path for cell in model.cells.where("level = 1").collect()}
+    paths = {cell.cell: cell.path for cell in model.cells.levels[-1].collect()}
     trees = model.trees.collect()
 
     def descend(tree, node, row, known):
@@ -115,7 +115,7 @@ def test_shapley_values_equal_the_sum_over_all_coalitions(rows, model):
             descend(tree, 0, row, known)
             * math.prod(
                 step.low <= row[name] < step.high if name in known else step.share
-                for name, step in zip(model.cut_features, paths[tree.cell])
+                for name, step in zip(model.cells.features, paths[tree.cell])
             )
             for tree in trees
         )
