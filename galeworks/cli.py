@@ -35,8 +35,16 @@ from galeworks.streaming.scoring import start_scoring
 
 log = logging.getLogger("galeworks")
 
+
+def _month(text: str) -> Month:
+    try:
+        return Month.parse(text)
+    except ValueError as error:
+        raise argparse.ArgumentTypeError(f"{text!r} is not a real month written YYYY-MM") from error
+
+
 Arguments = argparse.Namespace
-MONTH = {"type": Month.parse, "metavar": "YYYY-MM"}
+MONTH = {"type": _month, "metavar": "YYYY-MM"}
 DAY = {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"}
 OPTIONS = {
     "data": {"help": "folder of landed tables"},

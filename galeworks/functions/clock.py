@@ -51,6 +51,19 @@ class Period:
     start: datetime
     end: datetime
 
+    @property
+    def local_days(self) -> tuple[date, date]:
+        """The first and the last local day that the period touches."""
+        first, last = (
+            moment.replace(tzinfo=UTC).astimezone(ZoneInfo(LOCAL_ZONE)).date()
+            for moment in (self.start, self.end - timedelta.resolution)
+        )
+        return first, last
+
+    def with_lead_in(self, span: timedelta) -> "Period":
+        """The period, begun so much earlier."""
+        return Period(self.start - span, self.end)
+
     def contains(self, moment: ColumnLike) -> Column:
         """Whether the instant lies in the period."""
         moment = as_column(moment)

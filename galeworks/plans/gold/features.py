@@ -71,7 +71,7 @@ def prepare_features(table: DataFrame, period: Period | None = None) -> DataFram
     only its own hours and the three before it are read.
     """
     if period:
-        table = table.where(Period(period.start - WIND_MEAN_SPAN, period.end).contains("date"))
+        table = table.where(period.with_lead_in(WIND_MEAN_SPAN).contains("date"))
     if "wind_generation_mw" not in table.columns:
         table = table.withColumn("wind_generation_mw", F.lit(None).cast("double"))
     require_columns(table, [*HOUR_KEY, *WEATHER, "capacidade_mw"])

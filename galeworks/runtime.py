@@ -57,12 +57,10 @@ def materialize(frame: DataFrame) -> DataFrame:
 def lookup_table(frame: DataFrame, row_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Materialize the narrow side of a join, and broadcast it only if its row count allows.
 
-    Counting stops at the limit. Above it the join shuffles, and adaptive execution splits its
-    hot keys.
+    Above the limit the join shuffles, and adaptive execution splits its hot keys.
     """
     stored = materialize(frame)
-    is_small = stored.coalesce(1).limit(row_limit + 1).count() <= row_limit
-    return F.broadcast(stored) if is_small else large_table(stored)
+    return F.broadcast(stored) if stored.count() <= row_limit else large_table(stored)
 
 
 def large_table(frame: DataFrame) -> DataFrame:

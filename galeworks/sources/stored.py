@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 
 from galeworks.errors import SnapshotError
 from galeworks.functions import ColumnLike, as_column
-from galeworks.functions.clock import local_day
+from galeworks.functions.clock import Period, local_day
 from galeworks.runtime import materialize
 from galeworks.sources.files import Files
 
@@ -98,6 +98,18 @@ class StoredTable:
             raise SnapshotError(f"No table has been published at {self.path}.")
         return self._scan(version.schema, version.folders, parts)
 
+    def read_around(self, period: Period) -> DataFrame:
+        """At least the rows of a period. A table divided by time skips its other parts."""
+        version = self.version()
+        first, last = (str(day) for day in period.local_days)
+        folders = {
+            folder: part
+            for folder, part in version.folders.items()
+            if not any(f"/{grain}=" in folder for grain in LABEL_LENGTHS)
+            or first[: len(part)] <= part <= last
+        }
+        return self._scan(version.schema, folders)
+
     def parts_of(self, rows: DataFrame) -> list[str] | None:
         """The parts in which the rows belong; ``None``, meaning all, for an undivided table."""
         if self._part_by is None:
