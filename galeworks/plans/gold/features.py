@@ -83,7 +83,7 @@ def prepare_features(table: DataFrame, period: Period | None = None) -> DataFram
 
 
 def select_features(rows: DataFrame, order: Sequence[str] = tuple(FEATURES)) -> DataFrame:
-    """Only the features, in the fixed order or a model's own; missing ones are refused by name."""
+    """The feature matrix for an outside model, in the fixed order or in that model's own."""
     require_columns(rows, order)
     return rows.select(*order)
 

@@ -14,7 +14,7 @@ from galeworks.operators.least_squares import linear_prediction
 from galeworks.operators.rules import require_columns
 from galeworks.operators.stacking import Ensemble
 from galeworks.plans.columns import FEATURES
-from galeworks.plans.registry.runs import VERSION_ORDER, merge_run_records, resolve_metrics
+from galeworks.plans.registry.runs import VERSION_ORDER, resolve_metrics
 from galeworks.runtime import materialize, small_frame
 from galeworks.sources.files import Files
 from galeworks.sources.landed import SCHEMAS, read_table, table_path
@@ -111,10 +111,10 @@ class Registry(Catalog):
         return f"{self.root}/runs/{run_id}"
 
     def record(self, *records: DataFrame) -> None:
-        """Log records made by ``as_records``; logging a name again replaces its value."""
+        """Log records made by ``as_records``; of a name logged twice, the later one counts."""
         stamps = named(record_id="0L", logged_at=instant(datetime.now(UTC)))
         delivery = reduce(DataFrame.unionByName, records).select("*", *stamps)
-        merge_run_records(self.stored("run_records"), delivery)
+        self.stored("run_records").append(delivery)
 
     def register(self, trained: DataFrame) -> DataFrame:
         """Give each state's new model the next version number, and return the registered models.
