@@ -5,10 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from galeworks.functions.clock import local_today
 from galeworks.runtime import lookup_table
 
-EARLIEST_BUCKET_YEAR = 1990
+
+def _month_number(moment: str) -> Column:
+    return F.expr(f"year({moment}) * 12 + month({moment})")
 
 
 class StepFunction:
@@ -16,30 +17,29 @@ class StepFunction:
 
     Steps of a key must not overlap; a null ``end`` means "until further notice". Each step is
     listed under the months it covers, which makes the as-of join an equi-join on key and month:
-    a row meets only the few steps of its own month, and a hot key spreads over its months.
-    Times outside the usual range share the outermost month, which bounds the listing of an
-    open step without changing any result.
+    a row meets only the steps of its own month, and a hot key spreads over its months. The
+    open step is listed only under its first month, where all later rows look for it.
     """
 
     def __init__(self, steps: DataFrame, keys: Sequence[str], start: str, end: str) -> None:
-        self._keys, self._start, self._end = keys, start, end
-        self._months = EARLIEST_BUCKET_YEAR * 12, (local_today().year + 1) * 12
-        months = F.explode(F.sequence(self._month_of(start), self._month_of(end)))
+        self._keys, self._start, self._end = list(keys), start, end
+        months = F.sequence(_month_number(start), _month_number(f"coalesce({end}, {start})"))
         own_keys = {key: f"_{key}" for key in keys}
-        self.listed = lookup_table(steps.withColumn("_month", months).withColumnsRenamed(own_keys))
+        listed = steps.withColumn("_month", F.explode(months)).withColumnsRenamed(own_keys)
+        self.listed = lookup_table(listed)
 
     def join(self, rows: DataFrame, time: str) -> DataFrame:
         """Add the columns of the step that holds at each row's time, or nulls if none does."""
+        open_steps = self.listed.where(F.isnull(self._end)).selectExpr(
+            *[f"_{key} AS {key}" for key in self._keys], "_month AS _open_month"
+        )
+        addressed = rows.join(open_steps, self._keys, "left").select(
+            *rows.columns, F.least(_month_number(time), "_open_month").alias("_address")
+        )
         conditions = [
             *[F.expr(f"{key} = _{key}") for key in self._keys],
-            self._month_of(time) == F.col("_month"),
+            F.expr("_address = _month"),
             F.expr(f"{time} >= {self._start} AND ({self._end} IS NULL OR {time} < {self._end})"),
         ]
-        joined = rows.join(self.listed, conditions, "left")
-        return joined.drop("_month", *[f"_{key}" for key in self._keys])
-
-    def _month_of(self, moment: str) -> Column:
-        """The month's number within the usual range. ``least`` makes null the last month."""
-        lowest, highest = self._months
-        month = f"year({moment}) * 12 + month({moment})"
-        return F.expr(f"greatest(least({month}, {highest}), {lowest})")
+        joined = addressed.join(self.listed, conditions, "left")
+        return joined.drop("_address", "_month", *[f"_{key}" for key in self._keys])

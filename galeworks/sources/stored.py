@@ -22,6 +22,7 @@ from galeworks.functions.clock import Period, local_day
 from galeworks.runtime import materialize
 from galeworks.sources.files import Files
 
+FEW_PARTS = 12
 LABEL_LENGTHS = {"month": len("yyyy-MM"), "day": len("yyyy-MM-dd")}
 
 
@@ -171,17 +172,23 @@ class StoredTable:
             for folder, part in previous.folders.items()
             if parts is not None and part not in parts
         }
-        self._commit(previous, rows, kept | self._write(rows), batch)
+        self._commit(previous, rows, kept | self._write(rows, parts), batch)
 
-    def _write(self, rows: DataFrame) -> dict[str, str]:
-        """Write to a new folder and return the part held by each folder that was made."""
+    def _write(self, rows: DataFrame, parts: Collection[str] | None = None) -> dict[str, str]:
+        """Write to a new folder and return the part held by each folder that was made.
+
+        Rows known to lie in few ``parts`` are written from where they are. Others are shuffled
+        into ranges, which spread a large part over many tasks and leave a small one in one file.
+        """
         folder = f"data/{uuid.uuid4().hex}"
         target = f"{self.path}/{folder}"
         if self._part_by is None:
             rows.write.save(target, self._format)
             return {folder: ""}
         key, label = self._part_by
-        divided = rows.withColumn(key, label).hint("rebalance", key)
+        divided = rows.withColumn(key, label)
+        if parts is None or len(parts) > FEW_PARTS:
+            divided = divided.repartitionByRange(key, *rows.columns)
         divided.write.save(target, self._format, partitionBy=key)
         names = [name for name in self._files.names(target) if name.startswith(f"{key}=")]
         return {f"{folder}/{name}": name.removeprefix(f"{key}=") for name in names}
