@@ -16,6 +16,7 @@ ship_with_tasks(__name__)
 
 EDGE = 0
 BATCH_TOKENS = 2048
+LARGEST_LOGIT = 60
 
 
 @dataclass(frozen=True)
@@ -36,14 +37,14 @@ class Architecture:
         """The arrays of weights, in the order in which they lie in one flat vector."""
         return {
             "embed": (self.tokens, self.embedding),
-            "mix": (self.hidden, 2 * self.radius * self.embedding),
-            "mix_bias": (self.hidden, 1),
-            "group": (self.classes, self.hidden + 1),
-            "member": (self.classes, self.class_size, self.hidden + 1),
+            "mix": (2 * self.radius * self.embedding, self.hidden),
+            "mix_bias": (self.hidden,),
+            "group": (self.hidden + 1, self.classes),
+            "member": (self.classes, self.hidden + 1, self.class_size),
         }
 
     def views(self, vector: np.ndarray) -> dict[str, np.ndarray]:
-        """A flat vector as named arrays that share its memory. Output biases are a last column."""
+        """A flat vector as named arrays that share its memory. Output biases are a last row."""
         shapes = self.shapes()
         parts = np.split(vector, np.cumsum([math.prod(shape) for shape in shapes.values()]))
         return {name: part.reshape(shape) for (name, shape), part in zip(shapes.items(), parts)}
@@ -55,62 +56,59 @@ class Architecture:
         for name in ("embed", "mix"):
             weights[name][:] = random.normal(0, 0.15, weights[name].shape)
         table = (counts + 0.5).reshape(self.classes, self.class_size)
-        weights["group"][:, -1] = np.log(table.sum(1) / table.sum())
-        weights["member"][:, :, -1] = np.log(table / table.sum(1, keepdims=True))
+        weights["group"][-1] = np.log(table.sum(1) / table.sum())
+        weights["member"][:, -1] = np.log(table / table.sum(1, keepdims=True))
         return vector
 
 
 def _softmax(logits: np.ndarray) -> np.ndarray:
-    """Turn each column into probabilities, in place."""
-    logits -= logits.max(axis=0)
-    np.exp(logits, out=logits)
-    logits *= 1 / logits.sum(axis=0)
+    """Turn each row into probabilities, in place."""
+    np.exp(logits.clip(-LARGEST_LOGIT, LARGEST_LOGIT, out=logits), out=logits)
+    logits *= 1 / (logits @ np.ones((logits.shape[1], 1), logits.dtype))
     return logits
 
 
 class _Pass:
-    """One batch through the network. Tokens are columns, sorted so that a class is a slice."""
+    """One batch through the network. Its tokens are sorted, so that each class is a slice."""
 
     def __init__(self, shape: Architecture, weights: dict, stream: np.ndarray, at: np.ndarray):
         self.weights = weights
         self.at = at[np.argsort(stream[at], kind="stable")]
         groups, members = np.divmod(stream[self.at], shape.class_size)
-        self.targets = (groups, np.arange(len(at))), (members, np.arange(len(at)))
+        self.targets = (np.arange(len(at)), groups), (np.arange(len(at)), members)
         edges = np.searchsorted(groups, np.arange(shape.classes + 1)).tolist()
         self.slices = [(c, slice(a, b)) for c, (a, b) in enumerate(pairwise(edges)) if a < b]
 
-        around = np.setdiff1d(np.arange(-shape.radius, shape.radius + 1), 0)
-        self.window = stream.take(self.at[:, None] + around).astype(np.intp)
+        around = np.array([*range(-shape.radius, 0), *range(1, shape.radius + 1)])
+        self.window = stream.take(around[:, None] + self.at).T.astype(np.intp, order="C")
         self.inputs = weights["embed"].take(self.window, axis=0).reshape(len(at), -1)
-        self.hidden = np.ones((shape.hidden + 1, len(at)), self.inputs.dtype)
-        np.tanh(weights["mix"] @ self.inputs.T + weights["mix_bias"], out=self.hidden[:-1])
-        within = np.empty((shape.class_size, len(at)), self.inputs.dtype)
+        self.active = np.tanh(self.inputs @ weights["mix"] + weights["mix_bias"])
+        self.hidden = np.column_stack([self.active, np.ones(len(at), self.active.dtype)])
+        within = np.empty((len(at), shape.class_size), self.active.dtype)
         for group, part in self.slices:
-            np.matmul(weights["member"][group], self.hidden[:, part], out=within[:, part])
-        self.outputs = _softmax(weights["group"] @ self.hidden), _softmax(within)
+            np.dot(self.hidden[part], weights["member"][group], out=within[part])
+        self.outputs = _softmax(self.hidden @ weights["group"]), _softmax(within)
 
     def log_probabilities(self) -> np.ndarray:
         chances = (output[target] for output, target in zip(self.outputs, self.targets))
-        return sum(np.log(np.maximum(chance, 1e-30), dtype=np.float64) for chance in chances)
+        return sum(np.log(np.maximum(chance, 1e-30)) for chance in chances)
 
     def fill_gradient(self, gradient: dict) -> None:
         """Write the gradient of the summed negative log-probability into zeroed arrays."""
         for output, target in zip(self.outputs, self.targets):
             output[target] -= 1
         between, within = self.outputs
-        gradient["group"][:] = between @ self.hidden.T
-        back = self.weights["group"].T @ between
+        back = np.empty_like(self.active)
         for group, part in self.slices:
-            gradient["member"][group] = within[:, part] @ self.hidden[:, part].T
-            back[:, part] += self.weights["member"][group].T @ within[:, part]
-        back = back[:-1] * (1 - self.hidden[:-1] ** 2)
-        gradient["mix"][:] = back @ self.inputs
-        gradient["mix_bias"][:] = back.sum(axis=1, keepdims=True)
-        tokens, width = gradient["embed"].shape
-        by_slot = (self.weights["mix"].T @ back).reshape(-1, width, len(self.at))
-        rows = self.window.T.ravel()
-        for column in range(width):
-            gradient["embed"][:, column] = np.bincount(rows, by_slot[:, column].ravel(), tokens)
+            np.dot(self.hidden[part].T, within[part], out=gradient["member"][group])
+            np.dot(within[part], self.weights["member"][group, :-1].T, out=back[part])
+        back = (back + between @ self.weights["group"][:-1].T) * (1 - self.active**2)
+        gradient["group"][:] = self.hidden.T @ between
+        gradient["mix"][:] = self.inputs.T @ back
+        gradient["mix_bias"][:] = np.ones(len(back), back.dtype) @ back
+        cells = np.arange(gradient["embed"].size).reshape(gradient["embed"].shape)
+        pulls = back @ self.weights["mix"].T
+        np.add.at(gradient["embed"].ravel(), cells.take(self.window, axis=0).ravel(), pulls.ravel())
 
 
 def _stream(tokens: np.ndarray, bounds: np.ndarray, radius: int) -> tuple[np.ndarray, np.ndarray]:

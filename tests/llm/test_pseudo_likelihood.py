@@ -44,10 +44,10 @@ def by_hand(model, text):
     padded = [0, 0, *tokens, 0, 0]
     for at, (word, token) in enumerate(zip(words, tokens)):
         around = weights["embed"][padded[at : at + 2] + padded[at + 3 : at + 5]].ravel()
-        hidden = np.append(np.tanh(weights["mix"] @ around + weights["mix_bias"][:, 0]), 1)
+        hidden = np.append(np.tanh(around @ weights["mix"] + weights["mix_bias"]), 1)
         group, member = divmod(token, model.shape.class_size)
         for layer, target in ((weights["group"], group), (weights["member"][group], member)):
-            total += (layer @ hidden)[target] - np.log(np.exp(layer @ hidden).sum())
+            total += (hidden @ layer)[target] - np.log(np.exp(hidden @ layer).sum())
         if word not in known:
             total += sum(model.spelling[256 * a + b] for a, b in zip(word, word[1:] + b" "))
     return total
