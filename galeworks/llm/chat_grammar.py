@@ -82,7 +82,8 @@ class Grammar:
     def __init__(self, costs: Costs) -> None:
         shape = (len(ROLES),) * 3
         self.repairs = {
-            move: min(_repairs(*move, costs), default=Repair(math.inf)) for move in np.ndindex(shape)
+            move: min(_repairs(*move, costs), default=Repair(math.inf))
+            for move in np.ndindex(shape)
         }
         self.matrices = np.reshape([repair.cost for repair in self.repairs.values()], shape)
         self.closing = np.array([len(closing_messages(s)) for s in FOLLOWERS]) * costs.insert

@@ -34,8 +34,10 @@ def jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's counts, boilerplate lines and verdict, with ``source`` as its host."""
-    return judge_documents(read_corpus(spark, data_dir))
+    """Every document's counts, boilerplate and verdict, with ``source`` as its host."""
+    judged = judge_documents(read_corpus(spark, data_dir))
+    n_removed = F.size("removed_lines").cast("bigint")
+    return judged.withColumn("n_removed_lines", n_removed).drop("removed_lines")
 
 
 def decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
