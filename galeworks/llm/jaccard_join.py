@@ -3,8 +3,8 @@
 1. Documents with the same words become one weighted representative.
 2. Spark cuts every tree of the forest at the safe prefix and finds the nodes that hold several
    representatives. All other texts have no candidate and take no further part.
-3. Each representative joins one block of bounded size, at its most crowded node. Two blocks form
-   a tile if they meet under any node. So a pair of texts lies in one tile at most.
+3. Each representative joins one block of bounded size, at the most crowded node near it. Two
+   blocks form a tile if they meet under any node. So a pair of texts lies in one tile at most.
 4. A task searches a tile's tries and verifies the candidates exactly. It reports a link count and
    a local root per text, never the pairs, and the roots are merged into classes.
 
@@ -62,6 +62,17 @@ def _representatives(sketches: DataFrame) -> DataFrame:
     return materialize(wordings.agg(F.min("doc").alias("doc"), F.count("*").alias("copies")))
 
 
+def _homes(shared: DataFrame) -> DataFrame:
+    """Per text, the most crowded node of any text with which it shares a node.
+
+    Looking that one step further gathers the fringe of a group of near copies into full blocks.
+    Scattered over many small ones, it would make every full block travel to each of them.
+    """
+    own = shared.groupBy("doc").agg(F.max(F.struct("crowd", "node")).alias("own"))
+    near = with_totals(materialize(shared.join(own, "doc")), "node", "doc", {"hub": (F.max, "own")})
+    return near.groupBy("doc").agg(F.max("hub")["node"].alias("home"))
+
+
 def _search_tiles(
     docs: DataFrame,
     representatives: DataFrame,
@@ -74,8 +85,8 @@ def _search_tiles(
     crowd = {"crowd": (F.sum, F.lit(1))}
     shared = materialize(with_totals(entries, "node", "doc", crowd, F.col("crowd") > 1))
 
-    homes = shared.groupBy("doc").agg(F.max(F.struct("crowd", "node"))["node"].alias("home"))
-    housed = materialize(homes.join(representatives.select("doc", "n_words", "copies"), "doc"))
+    sizes = representatives.select("doc", "n_words", "copies")
+    housed = materialize(_homes(shared).join(sizes, "doc"))
     load = {"load": (F.sum, F.greatest("n_words", F.lit(WORDS_PER_TEXT)))}
     share = F.pmod(F.xxhash64("doc"), F.ceil(F.col("load") / (block_texts * WORDS_PER_TEXT)))
     placed = materialize(
