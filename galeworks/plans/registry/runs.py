@@ -3,6 +3,7 @@
 import hashlib
 import json
 from collections.abc import Mapping, Sequence
+from functools import partial
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,22 +11,30 @@ from pyspark.sql import functions as F
 
 from galeworks.functions import first_that_applies, named
 from galeworks.functions.numbers import finite
-from galeworks.operators.dedupe import keep_greatest, reduce_with
+from galeworks.operators.dedupe import keep_greatest
 from galeworks.runtime import new_run_folder
 from galeworks.sources.deliveries import cut_into_deliveries
 from galeworks.sources.landed import read_table
 from galeworks.sources.stored import StoredTable
 
 RECORD_KEY = ["run_id", "kind", "name"]
+DELIVERIES_PER_COMPACTION = 64
 STANDARD_METRICS = ("oot_mae_mw", "oot_nmae_pct", "oot_r2_score")
 
 # Versions are digits without leading zeros, so this sorts them as numbers of any length.
 VERSION_ORDER = "struct(length(version), version)"
 
 
+def _described(part: Any) -> Any:
+    """A function by its name and bound settings, and anything else as text."""
+    if isinstance(part, partial):
+        return [part.func, part.args, part.keywords]
+    return getattr(part, "__qualname__", None) or str(part)
+
+
 def run_id_for(*identity: Any) -> str:
     """A run id that follows from what the run does, so that a restart continues the same run."""
-    return hashlib.sha256(json.dumps(identity, default=str).encode()).hexdigest()[:32]
+    return hashlib.sha256(json.dumps(identity, default=_described).encode()).hexdigest()[:32]
 
 
 def state_run_id(run_id: str) -> Column:
@@ -167,9 +176,17 @@ def compare_treatments(records: DataFrame) -> DataFrame:
     )
 
 
-def merge_run_records(table: StoredTable, delivery: DataFrame) -> None:
-    """Merge log records into the table of present ones, in any order and any number of times."""
-    table.merge(present_records(delivery), reduce_with(present_records))
+def merge_run_records(
+    table: StoredTable, delivery: DataFrame, compact_every: int = DELIVERIES_PER_COMPACTION
+) -> None:
+    """Add log records to a table that is read through ``present_records``.
+
+    Deliveries may come in any order and any number of times. Each is appended, which leaves the
+    stored files alone; now and then the table is rewritten without its superseded records.
+    """
+    table.append(present_records(delivery))
+    if table.version().number % (compact_every + 1) == compact_every:
+        table.publish(present_records(table.read()))
 
 
 def run_records_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -177,7 +194,7 @@ def run_records_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     table = StoredTable(spark, new_run_folder(spark, "run-records"))
     for delivery in cut_into_deliveries(read_table(spark, data_dir, "run_records"), "record_id"):
         merge_run_records(table, delivery)
-    return table.read()
+    return present_records(table.read())
 
 
 def metric_resolution(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,13 +3,15 @@
 Every write goes to a new folder under ``data/``. It becomes visible when a numbered JSON file
 under ``_versions/`` names the folders that now make up the table. A job that stops halfway
 therefore leaves the previous version intact, and a merge can read the rows it is replacing.
-Old versions stay until the lake's retention policy removes them. A table has one writer at a
-time.
+Old data folders stay until the lake's retention policy removes them; the version files must be
+kept. A table has one writer at a time.
 """
 
 import uuid
+from bisect import bisect_left
 from collections.abc import Callable, Collection
 from dataclasses import asdict, dataclass, field
+from itertools import count
 from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -83,10 +85,17 @@ class StoredTable:
 
     def version(self) -> Version:
         """The latest version; number 0 if nothing was written yet."""
-        latest = self._files.last_match(f"{self.path}/_versions/*.json")
-        if latest is None:
-            return Version()
-        return Version(**self._files.read_json(f"{self.path}/_versions/{latest}"))
+
+        def is_free(number: int) -> bool:
+            return not self._files.exists(self._version_path(number))
+
+        # Numbers have no gaps, so the last is found by bisection and the folder is never listed.
+        beyond = next(2**power for power in count() if is_free(2**power))
+        latest = bisect_left(range(1, beyond), True, key=is_free)
+        return Version(**self._files.read_json(self._version_path(latest))) if latest else Version()
+
+    def _version_path(self, number: int) -> str:
+        return f"{self.path}/_versions/{number:010d}.json"
 
     def exists(self) -> bool:
         """Whether a complete version has been written."""
@@ -118,14 +127,18 @@ class StoredTable:
         return [row[0] for row in rows.select(self._part_by.label).distinct().collect()]
 
     def publish(
-        self, rows: DataFrame, check: Callable[[DataFrame], None] | None = None
+        self,
+        rows: DataFrame,
+        check: Callable[[DataFrame], None] | None = None,
+        parts: Collection[str] | None = None,
     ) -> DataFrame:
         """Replace the table and return its rows as written.
 
-        ``check`` sees the written rows first; if it raises, the table stays as it was.
+        ``check`` sees the written rows first; if it raises, the table stays as it was. Naming the
+        few ``parts`` in which the rows lie spares a shuffle.
         """
         previous = self.version()
-        folders = self._write(rows)
+        folders = self._write(rows, parts)
         written = self._scan(rows.schema.jsonValue(), folders)
         if check:
             check(written)
@@ -133,30 +146,43 @@ class StoredTable:
         return written
 
     def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
-        """Add rows without reading the stored ones. A repeated batch is skipped."""
+        """Add rows without reading the stored ones. A repeated or empty batch is skipped.
+
+        The written folder is moved into a log that the version names as a whole, so the version
+        file stays as small as it is however many batches follow.
+        """
         previous = self.version()
-        if not previous.holds(batch):
-            self._commit(previous, rows, previous.folders | self._write(rows), batch)
+        if previous.holds(batch) or (previous.number and rows.isEmpty()):
+            return
+        logs = (folder.removesuffix("/*") for folder in previous.folders if folder.endswith("/*"))
+        log = next(logs, f"data/{uuid.uuid4().hex}")
+        name = f"{batch.stream}-{batch.number}" if batch else uuid.uuid4().hex
+        if not self._files.exists(target := f"{self.path}/{log}/{name}"):
+            draft = f"{self.path}/data/{uuid.uuid4().hex}"
+            rows.write.save(draft, self._format)
+            self._files.rename(draft, target)
+        self._commit(previous, rows, previous.folders | {f"{log}/*": ""}, batch)
 
     def merge(
         self,
         delivery: DataFrame,
         combine: Callable[[DataFrame, DataFrame], DataFrame],
         batch: Batch | None = None,
+        parts: Collection[str] | None = None,
     ) -> None:
-        """Replace the parts that a delivery touches by ``combine(stored, delivery)``.
+        """Replace the ``parts`` that a delivery touches by ``combine(stored, delivery)``.
 
         The first delivery is stored as it is. A repeated batch is skipped, which makes merges
-        that add up counts safe to retry.
+        that add up counts safe to retry. Parts that aren't named are looked up.
         """
         previous = self.version()
         if previous.holds(batch):
             return
         if not previous.number:
-            self._commit(previous, delivery, self._write(delivery), batch)
+            self._commit(previous, delivery, self._write(delivery, parts), batch)
             return
         delivery = materialize(delivery)
-        parts = self.parts_of(delivery)
+        parts = parts or self.parts_of(delivery)
         stored = self._scan(previous.schema, previous.folders, parts)
         self.replace_parts(combine(stored, delivery), parts, batch)
 
@@ -212,7 +238,7 @@ class StoredTable:
     ) -> None:
         last_batches = previous.last_batches | ({batch.stream: batch.number} if batch else {})
         version = Version(previous.number + 1, rows.schema.jsonValue(), folders, last_batches)
-        self._files.write_json(f"{self.path}/_versions/{version.number:010d}.json", asdict(version))
+        self._files.write_json(self._version_path(version.number), asdict(version))
 
 
 def publish(rows: DataFrame, path: str) -> DataFrame:

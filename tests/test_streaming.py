@@ -10,17 +10,23 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from galeworks.plans.ingest.checkpoints import capacity_steps
-from galeworks.streaming import feeds, observations
+from galeworks.plans.scoring.requests import landed_scorer
+from galeworks.streaming import feeds, observations, scoring
 from galeworks.streaming.runner import Stream
 from tests.building import (
     HOUR,
     NAN,
     OCTOBER,
+    champion,
     checkpoint,
+    data_folder,
     frame,
     hour,
+    item,
+    model,
     numbered,
     reading,
+    request,
     response,
     tuples,
     write_rows,
@@ -93,3 +99,37 @@ def test_a_late_hour_corrects_the_next_month_but_a_reload_changes_nothing(stream
     run(hourly_history=numbered(late[1:], "row_id", 20))
     means = tuples(stream.table("results").read(), "window_rows", "wind_speed_roll_mean_3h")
     assert means == [(1, 60.0), (2, 35.0), (3, 30.0)]
+
+
+@pytest.fixture(scope="module")
+def scorer(spark, tmp_path_factory):
+    """NORTE's champion always predicts 50 MW."""
+    folder = data_folder(
+        tmp_path_factory.mktemp("champion"),
+        model_versions=[model("NORTE", "1")],
+        alias_events=numbered([champion("NORTE", "1")], "event_id"),
+        capacity_checkpoints=[checkpoint(1)],
+    )
+    return landed_scorer(spark, folder)
+
+
+def test_each_request_is_stored_once_across_a_stop(stream, scorer):
+    run = partial(deliver, stream, partial(scoring.start_scoring, scorer=scorer))
+    noon, night = item("2026-10-01T12:00:00Z"), item("2026-10-01T23:00:00Z")
+    run(scoring_requests=[request(1, [noon])])
+    run(stop=True, scoring_requests=[request(2, [noon, night]), request(3, [noon], "SUL")])
+    accounts = scoring.account_for_requests(stream)
+    assert tuples(accounts, "batch_id", "status", "stored_items", "total_mw") == [
+        (1, "SCORED", 1, 50.0),
+        (2, "SCORED", 2, 100.0),
+        (3, "NO_MODEL", 0, None),
+    ]
+
+
+def test_daily_errors_count_each_hour_once_across_a_stop(stream, scorer):
+    start = partial(observations.start_daily_errors, champions=scorer.champions)
+    deliver(stream, start, hourly_history=numbered([hour("NORTE", OCTOBER)], "row_id"))
+    later = [hour("NORTE", OCTOBER + n * HOUR, generation=mw) for n, mw in enumerate([0, 80, None])]
+    deliver(stream, start, stop=True, hourly_history=numbered(later, "row_id", 10))
+    days = stream.table("results").read()
+    assert tuples(days, "weather_hours", "valid_hours", "mae_mw", "bias_mw") == [(3, 2, 20, -10)]
