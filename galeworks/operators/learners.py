@@ -1,19 +1,37 @@
-"""The three base learners, as they are fitted to the rows of one cell inside a task."""
+"""The three base learners: their settings, and the MLlib estimators that fit them."""
 
-from collections.abc import Iterator
+import math
+from collections.abc import Sequence
 from dataclasses import dataclass
-from typing import NamedTuple
 
-import numpy as np
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.regression import (
+    GBTRegressionModel,
+    GBTRegressor,
+    RandomForestRegressionModel,
+    RandomForestRegressor,
+)
+from pyspark.sql import DataFrame
 
+from galeworks.operators.rules import require_columns
 from galeworks.runtime import ship_with_tasks
 
 ship_with_tasks(__name__)
 
+TreeModel = GBTRegressionModel | RandomForestRegressionModel
+
 KINDS = ("squared", "absolute", "forest")
-BINS = 48
-LEAF = -1
-LEAST_GAIN = 1e-14
+VECTOR = "_features"
+BINS = 64
+
+
+@dataclass(frozen=True)
+class Inputs:
+    """The columns that a model learns from, the one it learns, and the one that orders the rows."""
+
+    features: Sequence[str]
+    label: str
+    time: str = "date"
 
 
 @dataclass(frozen=True)
@@ -38,139 +56,36 @@ class Learner:
         if min(counts) < 1 or not all(0 < share <= 1 for share in shares):
             raise ValueError(f"Counts must be positive, and rates and shares in (0, 1]: {self}")
 
-
-class Tree(NamedTuple):
-    """Nodes as parallel arrays. A learner's prediction is the sum of its trees'.
-
-    ``number`` is a leaf's value or a split's threshold. Rows above the threshold go to
-    ``left + 1``. ``cover`` counts the training rows that reached the node.
-    """
-
-    feature: np.ndarray
-    number: np.ndarray
-    left: np.ndarray
-    cover: np.ndarray
-
-    def predict(self, values: np.ndarray) -> np.ndarray:
-        """The leaf value for each row of a matrix of features."""
-        is_leaf = self.feature == LEAF
-        left = np.where(is_leaf, np.arange(len(is_leaf)), self.left)
-        feature, threshold = self.feature.astype(np.intp), np.where(is_leaf, np.inf, self.number)
-        flat, row_start = values.ravel(), np.arange(0, values.size, values.shape[1])
-        node = left[0] + (values[:, feature[0]] > threshold[0])
-        while not is_leaf[node].all():
-            node = left[node] + (flat[row_start + feature[node]] > threshold[node])
-        return self.number[node]
-
-
-class TrainingRows:
-    """A cell's rows with each feature binned at its quantiles, shared by all learners.
-
-    The bins of all features are numbered consecutively. Rows are sorted first, so that the
-    trees don't depend on the order in which the shuffle delivered them.
-    """
-
-    def __init__(self, values: np.ndarray, target: np.ndarray) -> None:
-        order = np.lexsort([target, *values.T])
-        self.values, self.target = values[order], target[order]
-        edges = [_bin_edges(column) for column in self.values.T]
-        sizes = [len(upper) for upper in edges]
-        self.bin_edge = np.concatenate(edges)
-        self.bin_feature = np.repeat(np.arange(len(edges)), sizes)
-        own_bins = np.column_stack([*map(np.searchsorted, edges, self.values.T)])
-        self.bins = (own_bins + np.cumsum([0, *sizes[:-1]])).astype(np.int16)
-
-    def fit(self, learner: Learner) -> Iterator[Tree]:
-        """The learner's trees. A boosted learner starts with a constant one."""
-        random = np.random.default_rng(learner.seed)
-        (count, width), residual = self.values.shape, self.target
-        is_boosted = learner.kind != "forest"
-        if is_boosted:
-            centre = np.median(residual) if learner.kind == "absolute" else residual.mean()
-            yield Tree(*(np.array([entry]) for entry in (LEAF, centre, 0, count)))
-            residual = residual - centre
-        for _ in range(learner.trees):
-            offered = random.permutation(width) < max(1, round(width * learner.feature_share))
-            size = max(1, round(count * learner.row_share))
-            if is_boosted:
-                rows = np.argpartition(random.random(count), size - 1)[:size]
-            else:
-                rows = random.integers(count, size=size)
-            tree = self._grow(learner, self.bins.take(rows, 0), residual[rows], offered)
-            yield tree
-            if is_boosted:
-                residual = residual - tree.predict(self.values)
-
-    def _grow(
-        self, learner: Learner, bins: np.ndarray, residual: np.ndarray, offered: np.ndarray
-    ) -> Tree:
-        """Grow one tree a level at a time, splitting only on the ``offered`` features."""
-        signal = np.sign(residual) if learner.kind == "absolute" else residual
-        fewest_rows = max(learner.min_split_rows, 2 * learner.min_leaf_rows)
-        rows, node = np.arange(len(bins)), np.zeros(len(bins), np.intp)
-        leaf_of_row, levels, first = node.copy(), [], 0
-        while len(rows):
-            cover = np.bincount(node)
-            chosen = np.full(len(cover), LEAF)
-            is_open = (cover >= fewest_rows) & (len(levels) < learner.max_depth)
-            if is_open.any():
-                centred = signal - (np.bincount(node, signal) / cover)[node]
-                totals = self._running_totals(bins, centred, node, is_open)
-                chosen[is_open] = self._best_bins(totals, cover[is_open], offered, learner)
-            child = 2 * np.cumsum(chosen != LEAF) - 2
-            leaf_of_row[rows] = first + node
-            first += len(cover)
-            levels.append((chosen, first + child, cover))
-            if LEAF in chosen:
-                split = np.flatnonzero(chosen[node] != LEAF)
-                rows, node, signal = rows[split], node[split], signal[split]
-                bins = bins.take(split, 0)
-            row_start = np.arange(0, bins.size, bins.shape[1])
-            own_bin = bins.take(row_start + self.bin_feature[chosen][node])
-            node = child[node] + (own_bin > chosen[node])
-        chosen, left, cover = map(np.concatenate, zip(*levels))
-        steps = _leaf_steps(learner, leaf_of_row, residual, len(cover))
-        feature = np.where(chosen == LEAF, LEAF, self.bin_feature[chosen])
-        return Tree(feature, np.where(chosen == LEAF, steps, self.bin_edge[chosen]), left, cover)
-
-    def _running_totals(
-        self, bins: np.ndarray, centred: np.ndarray, node: np.ndarray, is_open: np.ndarray
-    ) -> np.ndarray:
-        """Per open node, running totals over the bins: signal as real part, rows as imaginary."""
-        slot = np.cumsum(is_open) * is_open * len(self.bin_edge)
-        totals = np.zeros((is_open.sum() + 1, len(self.bin_edge)), complex)
-        row_slot, amounts = slot[node], centred + 1j
-        for column in bins.T:
-            np.add.at(totals.ravel(), row_slot + column, amounts)
-        return np.cumsum(totals[1:], 1, out=totals[1:])
-
-    def _best_bins(
-        self, totals: np.ndarray, cover: np.ndarray, offered: np.ndarray, learner: Learner
-    ) -> np.ndarray:
-        """For each node, the bin after which a split removes the most variance, or ``LEAF``."""
-        rows = cover[:, None].astype(float)
-        balance = totals.imag - rows * self.bin_feature
-        balance *= rows - balance
-        too_uneven = balance < learner.min_leaf_rows * (rows - learner.min_leaf_rows)
-        balance[too_uneven | ~offered[self.bin_feature]] = np.inf
-        gain = np.divide(totals.real**2, balance, out=balance)
-        return np.where(gain.max(1) * cover > LEAST_GAIN, gain.argmax(1), LEAF)
-
-
-def _bin_edges(column: np.ndarray) -> np.ndarray:
-    """The upper edges of a feature's bins, midway between values that occur; the last is open."""
-    ordered = np.sort(column)
-    tops = np.unique(ordered[np.linspace(0, len(column) - 1, BINS).astype(int)])
-    return (tops + np.append(ordered, np.inf)[np.searchsorted(ordered, tops, "right")]) / 2
-
-
-def _leaf_steps(learner: Learner, leaf: np.ndarray, residual: np.ndarray, nodes: int) -> np.ndarray:
-    """Each leaf's mean residual, or median under absolute error, scaled to the tree's share."""
-    rows = np.bincount(leaf, minlength=nodes)
-    if learner.kind == "absolute":
-        ordered = residual[np.argsort(leaf * (2 * np.ptp(residual)) + residual)]
-        end = np.cumsum(rows) - 1
-        centre = (ordered[end - rows // 2] + ordered[end - np.maximum(rows - 1, 0) // 2]) / 2
-    else:
-        centre = np.bincount(leaf, residual, nodes) / np.maximum(rows, 1)
-    return centre / learner.trees if learner.kind == "forest" else centre * learner.learning_rate
+    def fit(self, vectors: DataFrame, label: str) -> TreeModel:
+        """Fit one model on all rows of ``with_vector``. It predicts into ``fc_<kind>``.
+
+        MLlib limits only the size of leaves, so a smallest split becomes leaves of half its size.
+        Its squared-error gradient is twice the residual, so that learner takes half the step.
+        """
+        settings = {
+            "featuresCol": VECTOR,
+            "labelCol": label,
+            "predictionCol": f"fc_{self.kind}",
+            "maxDepth": self.max_depth,
+            "maxBins": BINS,
+            "minInstancesPerNode": max(self.min_leaf_rows, math.ceil(self.min_split_rows / 2)),
+            "subsamplingRate": self.row_share,
+            "featureSubsetStrategy": str(float(self.feature_share)),
+            "seed": self.seed,
+        }
+        if self.kind == "forest":
+            return RandomForestRegressor(numTrees=self.trees, **settings).fit(vectors)
+        step = self.learning_rate / 2 if self.kind == "squared" else self.learning_rate
+        boosting = GBTRegressor(lossType=self.kind, maxIter=self.trees, stepSize=step, **settings)
+        return boosting.fit(vectors)
+
+    def load(self, path: str) -> TreeModel:
+        """Read a model of this learner that was saved at ``path``."""
+        saved = RandomForestRegressionModel if self.kind == "forest" else GBTRegressionModel
+        return saved.load(path)
+
+
+def with_vector(rows: DataFrame, features: Sequence[str]) -> DataFrame:
+    """Add the features, taken by name and in this order, as the vector that MLlib reads."""
+    require_columns(rows, features)
+    return VectorAssembler(inputCols=list(features), outputCol=VECTOR).transform(rows)

@@ -1,7 +1,7 @@
 """Linear models for many groups at once, from sums that Spark aggregates.
 
 A least-squares fit needs only the sums of products of its columns. Those are added up before
-the shuffle, so a group of any size ends as one short row, and each row is solved on its own.
+the shuffle, so a group of any size ends as one short row, and a batch of rows is solved at once.
 """
 
 from collections.abc import Sequence
@@ -9,6 +9,8 @@ from itertools import combinations, combinations_with_replacement
 
 import numpy as np
 import pandas as pd
+from numpy.linalg import diagonal
+from numpy.typing import ArrayLike
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -46,28 +48,36 @@ def earlier_product_sums(
     return frame.withColumn(sums, F.expr(f"array({totals})")).where(f"{sums}[0] > 0")
 
 
-def as_matrix(sums: Sequence[float]) -> np.ndarray:
-    """The symmetric matrix whose upper triangle ``product_sums`` returned."""
-    size = int(np.sqrt(2 * len(sums)))
-    matrix = np.zeros((size, size))
-    matrix[np.triu_indices(size)] = sums
-    return matrix + np.triu(matrix, 1).T
+def as_matrix(sums: ArrayLike) -> np.ndarray:
+    """The symmetric matrix whose upper triangle ``product_sums`` returned, or a stack of them."""
+    sums = np.asarray(sums, float)
+    size = int(np.sqrt(2 * sums.shape[-1]))
+    rows, columns = np.triu_indices(size)
+    matrix = np.zeros((*sums.shape[:-1], size, size))
+    matrix[..., rows, columns] = matrix[..., columns, rows] = sums
+    return matrix
 
 
-def solve_ridge(products: np.ndarray, alpha: float) -> np.ndarray:
+def _outer(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    return first[..., :, None] * second[..., None, :]
+
+
+def solve_ridge(products: np.ndarray, alpha: ArrayLike) -> np.ndarray:
     """The intercept and weights minimising squared error plus ``alpha`` times squared weights.
 
     The intercept isn't penalised, and a constant feature gets exactly 0.
     """
-    rows, totals = products[0, 0], products[0, 1:]
-    means = totals / rows
-    centred = products[1:, 1:] - np.outer(totals, means)
-    varies = np.diag(centred) > CONSTANT_TOLERANCE * np.diag(products)[1:]
-    centred *= np.outer(varies, varies)
-    system = centred[:-1, :-1] + alpha * np.eye(len(means) - 1)
-    scale = np.sqrt(np.diag(system))
-    weights = np.linalg.solve(system / np.outer(scale, scale), centred[:-1, -1] / scale) / scale
-    return np.concatenate([[means[-1] - weights @ means[:-1]], weights]) + 0.0
+    totals = products[..., 0, 1:]
+    means = totals / products[..., 0, :1]
+    centred = products[..., 1:, 1:] - _outer(totals, means)
+    varies = diagonal(centred) > CONSTANT_TOLERANCE * diagonal(products)[..., 1:]
+    centred *= _outer(varies, varies)
+    system = centred[..., :-1, :-1] + np.multiply.outer(alpha, np.eye(means.shape[-1] - 1))
+    scale = np.sqrt(diagonal(system))
+    moment = (centred[..., :-1, -1] / scale)[..., None]
+    weights = np.linalg.solve(system / _outer(scale, scale), moment)[..., 0] / scale
+    intercept = means[..., -1] - np.vecdot(weights, means[..., :-1])
+    return np.concatenate([intercept[..., None], weights], axis=-1) + 0.0
 
 
 def solve_non_negative(products: np.ndarray) -> np.ndarray:
@@ -76,17 +86,17 @@ def solve_non_negative(products: np.ndarray) -> np.ndarray:
     The optimum is the plain fit on some subset of the columns, so all subsets are tried. That
     is meant for a handful of columns, and stays exact when they are nearly alike.
     """
-    gram, moment, target_square = products[1:-1, 1:-1], products[1:-1, -1], products[-1, -1]
-    count = len(moment)
-    best, least = np.zeros(count), target_square
+    gram, moment = products[..., 1:-1, 1:-1], products[..., 1:-1, -1:]
+    count, target_square = gram.shape[-1], products[..., -1:, -1:]
+    best, least = np.zeros(moment.shape), target_square
     for size in range(1, count + 1):
         for subset in map(list, combinations(range(count), size)):
-            weights = np.zeros(count)
-            weights[subset] = np.linalg.lstsq(gram[np.ix_(subset, subset)], moment[subset])[0]
-            error = target_square - 2 * weights @ moment + weights @ gram @ weights
-            if weights.min() >= 0 and error < least:
-                best, least = weights, error
-    return np.concatenate([[max(least, 0.0) / products[0, 0]], best])
+            weights, system = np.zeros(moment.shape), gram[..., subset, :][..., subset]
+            weights[..., subset, :] = np.linalg.pinv(system) @ moment[..., subset, :]
+            error = target_square - 2 * weights.mT @ moment + weights.mT @ gram @ weights
+            wins = (weights.min(axis=-2, keepdims=True) >= 0) & (error < least)
+            best, least = np.where(wins, weights, best), np.where(wins, error, least)
+    return np.concatenate([least.clip(0) / products[..., :1, :1], best], axis=-2)[..., 0]
 
 
 def ridge_coefficients(sums: ColumnLike, alpha: ColumnLike) -> Column:
@@ -94,7 +104,7 @@ def ridge_coefficients(sums: ColumnLike, alpha: ColumnLike) -> Column:
 
     @F.pandas_udf("array<double>")
     def solve(all_sums: pd.Series, alphas: pd.Series) -> pd.Series:
-        return pd.Series(map(solve_ridge, map(as_matrix, all_sums), alphas), dtype=object)
+        return pd.Series(list(solve_ridge(as_matrix(all_sums.tolist()), alphas.to_numpy(float))))
 
     return solve(as_column(sums), as_column(alpha))
 
@@ -104,7 +114,7 @@ def non_negative_blend(sums: ColumnLike) -> Column:
 
     @F.pandas_udf("array<double>")
     def solve(all_sums: pd.Series) -> pd.Series:
-        return pd.Series(map(solve_non_negative, map(as_matrix, all_sums)), dtype=object)
+        return pd.Series(list(solve_non_negative(as_matrix(all_sums.tolist()))))
 
     return solve(as_column(sums))
 

@@ -1,36 +1,38 @@
 """Stacking for time series, without leakage.
 
 The weights of a blend are fitted only on predictions that its learners made for hours later
-than any they had seen. The learners are then refitted on all rows. All folds, keys and blends
-share one fitting job, and a learner that several blends use is fitted once.
+than any they had seen. The learners are then refitted on all rows. Every fit is one MLlib model
+over all of its rows, and the fits of all folds run side by side. A fitted ensemble has the size
+that its settings state, however many rows it saw, and scores in the scan.
 """
 
-from collections.abc import Mapping, Sequence
-from dataclasses import asdict, dataclass
-from functools import partial
+import math
+from collections.abc import Iterable, Sequence
+from dataclasses import asdict, dataclass, replace
+from datetime import datetime
+from functools import cached_property, partial, reduce
+from itertools import product
 from typing import Self
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from galeworks.functions import named
-from galeworks.operators.cells import Cells
+from galeworks.errors import DataQualityError
+from galeworks.functions.clock import instant
 from galeworks.operators.folds import expanding_folds
-from galeworks.operators.learners import KINDS, Learner
-from galeworks.operators.least_squares import non_negative_blend, product_sums
+from galeworks.operators.learners import KINDS, VECTOR, Inputs, Learner, TreeModel, with_vector
+from galeworks.operators.least_squares import as_matrix, product_sums, solve_non_negative
 from galeworks.operators.rules import require_columns
-from galeworks.operators.trees import FittedTrees, Inputs, fit_trees
-from galeworks.runtime import concurrently, lookup_table, materialize
+from galeworks.runtime import concurrently, materialize, new_execution_id
 from galeworks.sources.files import Files
-from galeworks.sources.stored import StoredTable, publish
-
-Blends = Mapping[str, Sequence[Learner]]
 
 STACKING_FOLDS = 5
-REFIT = 0
+ROWS_PER_TASK = 250_000
+FITS_AT_ONCE = 18
 MANIFEST = "ensemble.json"
 LEARNER_OUTPUTS = [f"fc_{kind}" for kind in KINDS]
 WEIGHTS = [f"weight_{kind}" for kind in KINDS]
+BLEND = " + ".join(f"coalesce({w} * {fc}, 0)" for w, fc in zip(WEIGHTS, LEARNER_OUTPUTS))
 
 
 def architecture_name(kinds: Sequence[str]) -> str:
@@ -45,37 +47,85 @@ def architecture_name(kinds: Sequence[str]) -> str:
 
 
 @dataclass(frozen=True)
-class Ensemble:
-    """Refitted learners and blend weights, for each key of ``models`` or for all rows.
+class TrainingSet:
+    """Rows that are stored once and cut into ``fold_count`` folds once, for any number of fits."""
 
-    ``weights`` has one row per model and ``blend``, with ``meta_rows``, the number of rows they
-    were fitted on. A learner that a blend leaves out has a null weight and output.
-    """
+    rows: DataFrame
+    inputs: Inputs
+    fold_count: int = STACKING_FOLDS
+
+    @classmethod
+    def of(cls, train: DataFrame, inputs: Inputs, keep: Sequence[str] = ()) -> Self:
+        """Store the rows in an order that follows from their values, so that fits repeat.
+
+        MLlib runs a job per level of every tree, so tasks are made large enough to be worth one.
+        """
+        columns = [inputs.time, *inputs.features, inputs.label]
+        require_columns(train, columns)
+        tasks = max(1, math.ceil(train.count() / ROWS_PER_TASK))
+        dealt = train.select(*columns, *keep).repartition(tasks, *columns)
+        stored = materialize(dealt.sortWithinPartitions(*columns))
+        return cls(with_vector(stored, inputs.features), inputs)
+
+    @cached_property
+    def folds(self) -> list[Row]:
+        """The expanding folds over the distinct hours. Too short a history is refused."""
+        folds = expanding_folds(self.rows, [], self.fold_count, self.inputs.time).collect()
+        if not folds:
+            raise DataQualityError(
+                f"{self.fold_count} folds need at least {self.fold_count + 1} training hours."
+            )
+        return sorted(folds, key=lambda fold: fold.fold_no)
+
+    def through(self, last: datetime) -> "TrainingSet":
+        """The rows up to and including that hour."""
+        return replace(self, rows=self.rows.where(F.col(self.inputs.time) <= instant(last)))
+
+    def validation(self, fold: Row) -> DataFrame:
+        """The rows that a fold holds out."""
+        bounds = instant(fold.validation_start), instant(fold.validation_end)
+        return self.rows.where(F.col(self.inputs.time).between(*bounds)).drop(VECTOR)
+
+
+def _outputs(rows: DataFrame, features: Sequence[str], models: Iterable[TreeModel]) -> DataFrame:
+    vectors = with_vector(rows, features)
+    return reduce(lambda scored, model: model.transform(scored), models, vectors).drop(VECTOR)
 
-    blends: Blends
-    models: FittedTrees
-    weights: DataFrame
+
+@dataclass(frozen=True)
+class Ensemble:
+    """Refitted learners, their weights by kind, and on how many rows those were fitted."""
+
+    features: Sequence[str]
+    models: dict[Learner, TreeModel]
+    weights: dict[str, float]
+    meta_rows: int
 
     def predict(self, rows: DataFrame) -> DataFrame:
-        """Each row once per ``blend``, with outputs, weights and the unclipped ``predicted_fc``."""
-        require_columns(rows, self.models.features)
-        scored = _per_blend(self.models.predict(rows), self.blends)
-        blended = " + ".join(f"coalesce({w} * {fc}, 0)" for w, fc in zip(WEIGHTS, LEARNER_OUTPUTS))
-        weighted = scored.join(self.weights, [*self.models.cells.keys, "blend"])
-        return weighted.withColumn("predicted_fc", F.expr(blended))
-
-    def save(self, path: str) -> None:
-        """Write the tables, then the manifest whose presence marks the ensemble as complete."""
-        spark, cells = self.weights.sparkSession, self.models.cells
-        tables = {"cells": cells.as_table(), "trees": self.models.trees, "weights": self.weights}
-        concurrently(
-            spark, *[partial(publish, rows, f"{path}/{name}") for name, rows in tables.items()]
+        """Add outputs, weights, ``meta_rows`` and the unclipped ``predicted_fc``.
+
+        A learner that the ensemble leaves out has a null weight and output.
+        """
+        weights = {f"weight_{kind}": self.weights.get(kind) for kind in KINDS}
+        absent = {f"fc_{kind}": None for kind in KINDS if kind not in self.weights}
+        return (
+            _outputs(rows, self.features, self.models.values())
+            .withColumns({name: F.lit(x).cast("double") for name, x in (absent | weights).items()})
+            .withColumn("meta_rows", F.lit(self.meta_rows).cast("bigint"))
+            .withColumn("predicted_fc", F.expr(BLEND))
         )
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the models, then the manifest whose presence marks the ensemble as complete."""
+        folder = new_execution_id()
+        targets = {f"{path}/{folder}/{each.kind}": model for each, model in self.models.items()}
+        concurrently(spark, *[partial(model.save, target) for target, model in targets.items()])
         manifest = {
-            "keys": list(cells.keys),
-            "features": list(self.models.features),
-            "cut_features": list(cells.features),
-            "blends": {name: [*map(asdict, learners)] for name, learners in self.blends.items()},
+            "features": list(self.features),
+            "learners": [*map(asdict, self.models)],
+            "weights": self.weights,
+            "meta_rows": self.meta_rows,
+            "folder": folder,
         }
         Files(spark, path).write_json(f"{path}/{MANIFEST}", manifest)
 
@@ -84,76 +134,45 @@ class Ensemble:
         """Whether a complete ensemble lies at the path."""
         return Files(spark, path).exists(f"{path}/{MANIFEST}")
 
+    @staticmethod
+    def learner_path(spark: SparkSession, path: str, kind: str) -> str:
+        """Where a saved ensemble keeps the MLlib model of one learner."""
+        return f"{path}/{Files(spark, path).read_json(f'{path}/{MANIFEST}')['folder']}/{kind}"
+
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Self:
         """Read a saved ensemble, which takes its features by name."""
         manifest = Files(spark, path).read_json(f"{path}/{MANIFEST}")
-        blends = {
-            name: [Learner(**settings) for settings in learners]
-            for name, learners in manifest["blends"].items()
-        }
-        cells, trees, weights = (
-            StoredTable(spark, f"{path}/{name}").read() for name in ("cells", "trees", "weights")
+        learners = [Learner(**settings) for settings in manifest["learners"]]
+        loads = [partial(each.load, cls.learner_path(spark, path, each.kind)) for each in learners]
+        models = dict(zip(learners, concurrently(spark, *loads)))
+        return cls(manifest["features"], models, manifest["weights"], manifest["meta_rows"])
+
+
+def fit_ensembles(training: TrainingSet, *blends: Sequence[Learner]) -> list[Ensemble]:
+    """Fit an ensemble for each set of learners. A learner that several use is fitted once."""
+    for blend in blends:
+        architecture_name([learner.kind for learner in blend])
+    spark, inputs = training.rows.sparkSession, training.inputs
+    stretches = [*(training.through(fold.train_end) for fold in training.folds), training]
+    learners = dict.fromkeys(learner for blend in blends for learner in blend)
+    fits = list(product(range(len(stretches)), learners))
+    actions = [partial(learner.fit, stretches[at].rows, inputs.label) for at, learner in fits]
+    models = dict(zip(fits, concurrently(spark, *actions, at_once=FITS_AT_ONCE)))
+
+    def weigh(blend: Sequence[Learner]) -> Ensemble:
+        out_of_fold = [
+            _outputs(training.validation(fold), inputs.features, [models[at, one] for one in blend])
+            for at, fold in enumerate(training.folds)
+        ]
+        sums = product_sums([*(f"fc_{learner.kind}" for learner in blend), inputs.label])
+        products = as_matrix(reduce(DataFrame.union, out_of_fold).agg(sums).first()[0])
+        _, *weights = solve_non_negative(products).tolist()
+        return Ensemble(
+            inputs.features,
+            {learner: models[len(training.folds), learner] for learner in blend},
+            {learner.kind: weight for learner, weight in zip(blend, weights)},
+            int(products[0, 0]),
         )
-        boxes = Cells.from_table(cells, manifest["keys"], manifest["cut_features"])
-        models = FittedTrees(manifest["features"], _learners(blends), boxes, trees)
-        return cls(blends, models, lookup_table(weights))
-
-
-def fit_ensemble(
-    train: DataFrame,
-    inputs: Inputs,
-    blends: Blends,
-    keys: Sequence[str] = (),
-    folds: int = STACKING_FOLDS,
-    time: str = "date",
-) -> Ensemble:
-    """Fit each blend on all rows together, or separately for each value of ``keys``.
-
-    Folds are cut over distinct hours. A model needs at least three of them, or it gets no
-    weights and predicts nothing.
-    """
-    for learners in blends.values():
-        architecture_name([learner.kind for learner in learners])
-    require_columns(train, [time, *inputs.features, inputs.label])
-    rows = materialize(train.select(*keys, time, *inputs.features, inputs.label))
-    by_fold = rows.withColumn("fold_no", F.explode(F.lit(list(range(REFIT, folds + 1)))))
-    layout = lookup_table(expanding_folds(rows, keys, folds, time, shrink=True))
-    bounded = by_fold.join(layout, [*keys, "fold_no"], "left")
-    training = bounded.where(f"fold_no = {REFIT} OR {time} <= train_end")
-    validation = bounded.where(f"{time} BETWEEN validation_start AND validation_end")
-
-    fold_keys = [*keys, "fold_no"]
-    models = fit_trees(training.select(*by_fold.columns), fold_keys, inputs, _learners(blends))
-    out_of_fold = _per_blend(models.predict(validation.select(*by_fold.columns)), blends)
-    weights = lookup_table(_fit_weights(out_of_fold, keys, inputs.label))
-    return Ensemble(blends, models.only("fold_no", REFIT), weights)
-
-
-def _fit_weights(out_of_fold: DataFrame, keys: Sequence[str], label: str) -> DataFrame:
-    sums = product_sums([*[f"coalesce({output}, 0)" for output in LEARNER_OUTPUTS], label])
-    solved = out_of_fold.groupBy(*keys, "blend").agg(
-        *named(meta_rows="count(*)", solution=non_negative_blend(sums)),
-        *[F.count(output).alias(output) for output in LEARNER_OUTPUTS],
-    )
-    weights = [
-        f"if({output} > 0, solution[{at}], NULL) AS {weight}"
-        for at, (output, weight) in enumerate(zip(LEARNER_OUTPUTS, WEIGHTS), 1)
-    ]
-    return solved.selectExpr(*keys, "blend", "meta_rows", *weights)
-
-
-def _learners(blends: Blends) -> list[Learner]:
-    return list(dict.fromkeys(learner for learners in blends.values() for learner in learners))
-
-
-def _per_blend(scored: DataFrame, blends: Blends) -> DataFrame:
-    """Repeat each row per blend, with the predictions of that blend's learners."""
-    fitted = _learners(blends)
-
-    def outputs(name: str) -> Column:
-        picked = {learner.kind: f"predictions[{fitted.index(learner)}]" for learner in blends[name]}
-        columns = {f"fc_{kind}": picked.get(kind, "double(NULL)") for kind in KINDS}
-        return F.struct(*named(blend=F.lit(name), **columns))
-
-    return scored.select("*", F.inline(F.array(*map(outputs, blends)))).drop("predictions")
+
+    return concurrently(spark, *[partial(weigh, blend) for blend in blends])

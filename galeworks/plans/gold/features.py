@@ -82,10 +82,12 @@ def prepare_features(table: DataFrame, period: Period | None = None) -> DataFram
     return rows.where(period.contains("date")) if period else rows
 
 
-def select_features(rows: DataFrame, order: Sequence[str] = tuple(FEATURES)) -> DataFrame:
-    """The feature matrix for an outside model, in the fixed order or in that model's own."""
+def select_features(
+    rows: DataFrame, order: Sequence[str] = tuple(FEATURES), keep: Sequence[str] = ()
+) -> DataFrame:
+    """The columns in ``keep``, then the features in the fixed order or in a model's own."""
     require_columns(rows, order)
-    return rows.select(*order)
+    return rows.select(*keep, *order)
 
 
 def read_features(spark: SparkSession, data_dir: str, period: Period | None = None) -> DataFrame:

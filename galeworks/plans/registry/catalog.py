@@ -1,33 +1,34 @@
 """Registered models and their aliases: looking them up, applying them and adding to them."""
 
+from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
-from functools import reduce
+from functools import partial, reduce
+from typing import Self
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from galeworks.errors import SnapshotError
 from galeworks.functions import named
 from galeworks.functions.clock import instant
 from galeworks.operators.dedupe import keep_greatest
+from galeworks.operators.keyed_stacking import KeyedEnsemble
 from galeworks.operators.least_squares import linear_prediction
+from galeworks.operators.ordered import with_global_position
 from galeworks.operators.rules import require_columns
 from galeworks.operators.stacking import Ensemble
 from galeworks.plans.columns import FEATURES
-from galeworks.plans.registry.runs import VERSION_ORDER, resolve_metrics
-from galeworks.runtime import materialize, small_frame
+from galeworks.plans.registry.runs import RECORD_KEY, VERSION_ORDER, resolve_metrics
+from galeworks.runtime import concurrently, materialize, small_frame
 from galeworks.sources.files import Files
 from galeworks.sources.landed import SCHEMAS, read_table, table_path
-from galeworks.sources.stored import StoredTable
+from galeworks.sources.stored import Parts, StoredTable
 
 CHAMPION = "champion"
 MODEL = ["state", "version", "run_id", "training_end", "num_features", "scorable", "model"]
 
 
-def _latest_events(alias_events: DataFrame) -> DataFrame:
-    return keep_greatest(alias_events, ["state", "alias"], ["set_at", "event_id"])
-
-
 class Catalog:
     """A read-only view of the landed model tables."""
 
@@ -63,7 +64,7 @@ class Catalog:
 
     def aliases(self) -> DataFrame:
         """The latest event of every state's aliases. A null version means "removed"."""
-        return _latest_events(self.table("alias_events"))
+        return keep_greatest(self.table("alias_events"), ["state", "alias"], ["set_at", "event_id"])
 
     def champions(self) -> DataFrame:
         """The model that each state's champion alias names. Earlier events never stand in."""
@@ -86,15 +87,31 @@ class Catalog:
 
 
 class Registry(Catalog):
-    """A catalog that jobs add to. Additions are stored under ``root``; landed tables stay as is."""
+    """A catalog that jobs add to. Additions are stored under ``root``; landed tables stay as is.
+
+    Saved models are noted relative to the root, so a copy of the folder is a working registry.
+    """
 
     def __init__(self, spark: SparkSession, data_dir: str | None, root: str) -> None:
         super().__init__(spark, data_dir)
         self.root = root
 
-    def stored(self, name: str) -> StoredTable:
+    @classmethod
+    def started_from(cls, spark: SparkSession, data_dir: str, root: str) -> Self:
+        """A new registry that holds its own copy of the landed tables, and so stands alone."""
+        registry = cls(spark, None, root)
+        if Files(spark, root).names(root):
+            raise SnapshotError(f"There is a registry at {root} already.")
+        copies = [
+            partial(registry.stored(name).publish, read_table(spark, data_dir, name))
+            for name in ("model_versions", "alias_events", "run_records")
+        ]
+        concurrently(spark, *copies)
+        return registry
+
+    def stored(self, name: str, part_by: Parts | None = None) -> StoredTable:
         """One of the registry's own tables."""
-        return StoredTable(self.spark, f"{self.root}/{name}")
+        return StoredTable(self.spark, f"{self.root}/{name}", part_by)
 
     def table(self, name: str) -> DataFrame:
         """The stored rows of a table together with the landed ones, if there are any."""
@@ -104,24 +121,36 @@ class Registry(Catalog):
         stored = self.stored(name)
         if stored.exists():
             rows = rows.unionByName(stored.read(), allowMissingColumns=True)
+        if "artifact" in rows.columns:
+            rows = rows.withColumn("artifact", F.concat(F.lit(f"{self.root}/"), "artifact"))
         return rows
 
+    def _append(self, name: str, rows: DataFrame, id_column: str, order: Sequence[str]) -> None:
+        """Add rows to a table under ids that continue from its highest."""
+        highest, numbered = concurrently(
+            self.spark,
+            lambda: self.table(name).agg(F.max(id_column)).first()[0] or 0,
+            lambda: with_global_position(materialize(rows), order),
+        )
+        identified = numbered.withColumn(id_column, F.col("position") + highest)
+        self.stored(name).append(identified.drop("position"))
+
     def artifacts(self, run_id: str) -> str:
         """The folder for a run's files."""
         return f"{self.root}/runs/{run_id}"
 
     def record(self, *records: DataFrame) -> None:
         """Log records made by ``as_records``; of a name logged twice, the later one counts."""
-        stamps = named(record_id="0L", logged_at=instant(datetime.now(UTC)))
-        delivery = reduce(DataFrame.unionByName, records).select("*", *stamps)
-        self.stored("run_records").append(delivery)
+        now = instant(datetime.now(UTC))
+        delivery = reduce(DataFrame.unionByName, records).withColumn("logged_at", now)
+        self._append("run_records", delivery, "record_id", RECORD_KEY)
 
     def register(self, trained: DataFrame) -> DataFrame:
         """Give each state's new model the next version number, and return the registered models.
 
         ``trained`` has one row per state: ``run_id``, ``training_end``, ``feature_names``, and
-        either ``weights`` and ``intercept`` or the ``artifact`` path of a saved model. A run that
-        is registered already keeps its version.
+        either ``weights`` and ``intercept`` or the ``artifact`` path of a model saved below the
+        root. A run that is registered already keeps its version.
         """
         versions, run_key = self.table("model_versions"), ["state", "run_id"]
         highest = versions.groupBy("state").agg(*named(highest="max(CAST(version AS decimal(37)))"))
@@ -138,7 +167,10 @@ class Registry(Catalog):
             )
         )
         layout = small_frame(self.spark, [], f"{SCHEMAS['model_versions']}, artifact string")
-        self.stored("model_versions").append(layout.unionByName(numbered, allowMissingColumns=True))
+        added = layout.unionByName(numbered, allowMissingColumns=True).withColumn(
+            "artifact", F.substr("artifact", F.lit(len(self.root) + 2))
+        )
+        self._append("model_versions", added, "model_id", ["state"])
         return self.models().join(trained, run_key, "left_semi").select(*MODEL)
 
     def promote(self, decisions: DataFrame, decided_at: datetime) -> None:
@@ -147,7 +179,7 @@ class Registry(Catalog):
         An alias moves only while it still names the champion that the challenger beat. Applying
         decisions twice, or after a newer promotion, therefore changes nothing.
         """
-        aliases = materialize(self.aliases())
+        aliases = self.aliases()
         reigning = self.scorable_champions().select("state", "model_version")
         moves = (
             decisions.where("decision = 'PROMOTE'")
@@ -157,14 +189,13 @@ class Registry(Catalog):
             .select(
                 "state",
                 *named(
-                    event_id="coalesce(event_id, 0) + 1",
                     alias=F.lit(CHAMPION),
                     version="challenger_version",
                     set_at=F.greatest("set_at", instant(decided_at)),
                 ),
             )
         )
-        self.stored("alias_events").publish(_latest_events(aliases.unionByName(moves)))
+        self._append("alias_events", moves, "event_id", ["state"])
 
 
 def newest_versions(models: DataFrame, count: int) -> DataFrame:
@@ -177,6 +208,21 @@ def newest_versions(models: DataFrame, count: int) -> DataFrame:
     return ranked.where(F.col("recency") <= count)
 
 
+def artifacts_of(models: DataFrame) -> list[str]:
+    """The paths of the saved models among these: one per training run, not one per state."""
+    if "artifact" not in models.schema["model"].dataType.names:
+        return []
+    return sorted(path for (path,) in models.select("model.artifact").dropna().distinct().collect())
+
+
+def load_model(spark: SparkSession, path: str) -> Callable[[DataFrame], DataFrame]:
+    """A saved ensemble or MLlib pipeline, as a function that adds ``predicted_fc`` to rows."""
+    for kind in (Ensemble, KeyedEnsemble):
+        if kind.is_saved(spark, path):
+            return kind.load(spark, path).predict
+    return PipelineModel.load(path).transform
+
+
 def score(
     rows: DataFrame, models: DataFrame, name: str = "predicted_fc", how: str = "inner"
 ) -> DataFrame:
@@ -188,16 +234,14 @@ def score(
     require_columns(rows, FEATURES)
     joined = rows.join(models, "state", how)
     scored = joined.withColumn(name, linear_prediction("model.coefficients", FEATURES))
-    if "artifact" not in models.schema["model"].dataType.names:
+    spark, paths = rows.sparkSession, artifacts_of(models)
+    if not paths:
         return scored.drop("model")
     parts = [scored.where("model.artifact IS NULL").drop("model")]
-    for (path,) in models.select("model.artifact").dropna().distinct().collect():
+    loaded = concurrently(spark, *[partial(load_model, spark, path) for path in paths])
+    for path, predict in zip(paths, loaded):
         served = joined.where(F.col("model.artifact") == path).drop("model")
-        if Ensemble.is_saved(rows.sparkSession, path):
-            predicted = Ensemble.load(rows.sparkSession, path).predict(served)
-        else:
-            predicted = PipelineModel.load(path).transform(served)
-        parts.append(predicted.select(*served.columns, F.col("predicted_fc").alias(name)))
+        parts.append(predict(served).select(*served.columns, F.col("predicted_fc").alias(name)))
     return reduce(DataFrame.unionByName, parts)
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from galeworks.functions import named
 from galeworks.functions.clock import Month
 from galeworks.operators.least_squares import linear_prediction, non_negative_blend, product_sums
+from galeworks.operators.rules import refuse_any
 from galeworks.plans.columns import FEATURES, HOUR_KEY
 from galeworks.plans.defaults import OOT_MONTH
 from galeworks.plans.gold.features import read_features, read_labelled, with_row_features
@@ -79,8 +80,13 @@ def attribute_linear(rows: DataFrame, models: DataFrame) -> DataFrame:
     """Each row's contribution per feature of its state's linear model.
 
     A contribution is the weight times the feature's distance from its mean over the state's
-    rows, which is its Shapley value. ``base_fc`` is the prediction at those means.
+    rows, which is its Shapley value. ``base_fc`` is the prediction at those means. A model of
+    trees is refused; its training run wrote its Shapley values.
     """
+    refuse_any(
+        models.where("weights IS NULL").select("state", "version"),
+        "Only linear models are attributed here; see the explanations in an ensemble's run folder.",
+    )
     background = rows.groupBy("state").agg(*[F.avg(name).alias(name) for name in FEATURES])
     centred = background.join(models, "state").select(
         "state",

@@ -68,6 +68,11 @@ class Split:
             "testing": f"{self.source}#{oot_label(self.month)}",
         }
 
+    def fingerprint(self) -> str:
+        """An order-free digest of which states were split, and into how many rows."""
+        share = "CAST(xxhash64(state, train_rows, oot_rows) AS decimal(20))"
+        return str(self.states.agg(F.expr(f"sum({share})")).first()[0])
+
     def restricted_to(self, states: DataFrame) -> "Split":
         """The split of only those states."""
         wanted = states.select("state")

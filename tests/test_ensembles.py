@@ -1,26 +1,38 @@
 """Stacking, its search and the experiments around it."""
 
+import inspect
 import json
 from dataclasses import replace
 
 import numpy as np
+import pandas as pd
 import pytest
+from pyspark.errors import PythonException
+from pyspark.ml import Pipeline
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.regression import GBTRegressor
 
 from galeworks.errors import DataQualityError
-from galeworks.operators.learners import TrainingRows
+from galeworks.operators.keyed_stacking import KeyedEnsemble, fit_keyed_ensemble
+from galeworks.operators.learners import Learner
+from galeworks.operators.small_trees import TrainingRows
 from galeworks.operators.stacking import (
     LEARNER_OUTPUTS,
     WEIGHTS,
     Ensemble,
+    TrainingSet,
     architecture_name,
-    fit_ensemble,
+    fit_ensembles,
 )
 from galeworks.plans.columns import FEATURES
 from galeworks.plans.registry.catalog import Registry
-from galeworks.plans.training import ensembles, experiments, importance, search
+from galeworks.plans.training import continuous, ensembles, experiments, importance, search
+from galeworks.plans.training.settings import INPUTS, LEARNERS, settings_json
 from galeworks.plans.training.split import split_history
+from galeworks.runtime import materialize
 from tests import by_hand
 from tests.building import tuples
+from tests.small_models import SMALL_LEARNERS, SMALL_SEARCH
 
 
 @pytest.fixture(scope="module")
@@ -28,40 +40,85 @@ def split(spark, mixed_data):
     return split_history(spark, mixed_data)
 
 
+def assert_best_non_negative(predicted, target, weights):
+    gradient = predicted.T @ (predicted @ weights - target)
+    assert min(weights) >= 0 and gradient.min() > -1e-8 and abs(gradient @ weights) < 1e-8
+
+
 def test_weights_come_from_out_of_fold_predictions_and_survive_saving(
     spark, mixed_data, split, tmp_path
 ):
+    """The expected values come from plain MLlib pipelines, on folds that are cut here."""
+    names, settings = ["fc_squared", "fc_absolute"], {"maxIter": 2, "maxDepth": 2, "maxBins": 64}
+    boosters = [
+        GBTRegressor(labelCol="target_fc", predictionCol=name, lossType=name[3:], **settings)
+        for name in names
+    ]
+    assembler = VectorAssembler(inputCols=FEATURES, outputCol="features")
+    pipeline = Pipeline(stages=[assembler, *boosters])
+    stored = materialize(split.train.coalesce(1).sortWithinPartitions("date", *FEATURES))
+
+    def outputs(seen, rows):
+        fitted = pipeline.fit(stored.where(f"date <= '{pd.Timestamp(seen[-1])}'"))
+        scored = fitted.transform(rows).sort("state", "date").select("date", "target_fc", *names)
+        return scored.toArrow().to_pandas()
+
+    dates = np.unique(by_hand.labelled_rows(mixed_data).query("dataset_role == 'train'")["date"])
+    folds = ((outputs(earlier, stored), later) for earlier, later in by_hand.folds(dates, 5))
+    held_out = pd.concat(scored[scored["date"].isin(later)] for scored, later in folds)
+
+    learners = Learner("squared", 2, 2, 0.2), Learner("absolute", 2, 2, 0.1)
+    (ensemble,) = fit_ensembles(TrainingSet.of(split.train.repartition(5), INPUTS), learners)
+    weights = list(ensemble.weights.values())
+    assert ensemble.meta_rows == len(held_out)
+    assert_best_non_negative(held_out[names].to_numpy(), held_out["target_fc"].to_numpy(), weights)
+
+    ensemble.save(spark, str(tmp_path))
+    scored = Ensemble.load(spark, str(tmp_path)).predict(split.oot).sort("state", "date")
+    scored = scored.toArrow().to_pandas()
+    np.testing.assert_allclose(scored[names], outputs(dates, split.oot)[names], atol=1e-12)
+    np.testing.assert_allclose(scored["predicted_fc"], scored[names] @ weights)
+
+
+def test_a_state_is_stacked_from_its_own_rows_however_it_is_scored(spark, split, tmp_path):
     def outputs(train, rows):
         training = TrainingRows(train[FEATURES].to_numpy(), train["target_fc"].to_numpy())
         values = rows[FEATURES].to_numpy()
-        fitted = (training.fit(learner) for learner in ensembles.LEARNERS)
+        fitted = (training.fit(learner) for learner in SMALL_LEARNERS)
         return np.column_stack([sum(tree.predict(values) for tree in trees) for trees in fitted])
 
-    rows = by_hand.labelled_rows(mixed_data)
-    train = split.train.toArrow().to_pandas()
-    assert len(train) == (rows["dataset_role"] == "train").sum()
+    train = split.train.where("state = 'LONGO'").toArrow().to_pandas()
     folds = [
         (train[train["date"].isin(earlier)], train[train["date"].isin(later)])
         for earlier, later in by_hand.folds(np.unique(train["date"]), 5)
     ]
-    predicted = np.vstack([outputs(*fold) for fold in folds])
+    fitted = fit_keyed_ensemble(split.train.where("state != 'UM'"), "state", INPUTS, SMALL_LEARNERS)
+    fitted.save(spark, str(tmp_path))
+    ensemble = KeyedEnsemble.load(spark, str(tmp_path))
+    own_hours = split.oot.where("state = 'LONGO'")
+    scored = ensemble.predict(own_hours, task_rows=100).toArrow().to_pandas()
+    weights = scored[WEIGHTS].to_numpy()[0]
     target = np.concatenate([later["target_fc"] for _, later in folds])
-
-    ensemble = fit_ensemble(split.train, ensembles.INPUTS, {"all": ensembles.LEARNERS})
-    ((meta_rows, *weights),) = tuples(ensemble.weights, "meta_rows", *WEIGHTS)
-    gradient = predicted.T @ (predicted @ weights - target)
-    assert meta_rows == len(target) and min(weights) >= 0
-    assert gradient.min() > -1e-8 and abs(gradient @ weights) < 1e-8
-
-    ensemble.save(str(tmp_path))
-    scored = Ensemble.load(spark, str(tmp_path)).predict(split.oot).toArrow().to_pandas()
+    assert len(scored) == 744 and set(scored["meta_rows"]) == {len(target)}
+    assert_best_non_negative(np.vstack([outputs(*fold) for fold in folds]), target, weights)
     np.testing.assert_allclose(scored[LEARNER_OUTPUTS], outputs(train, scored), atol=1e-12)
     np.testing.assert_allclose(scored["predicted_fc"], scored[LEARNER_OUTPUTS] @ weights)
+    with pytest.raises(PythonException, match="no model for UM"):
+        ensemble.predict(split.oot).collect()
+
+
+def test_too_short_a_history_is_refused(split):
+    short = split.train.where("state = 'SEIS'").sort("date").limit(5)
+    with pytest.raises(DataQualityError, match="at least 6 training hours"):
+        fit_ensembles(TrainingSet.of(short, INPUTS), SMALL_LEARNERS)
+    with pytest.raises(DataQualityError, match="over 5 hours.*SEIS"):
+        fit_keyed_ensemble(short, "state", INPUTS, SMALL_LEARNERS)
 
 
 def test_the_pooled_ensemble_halves_the_naive_error(spark, small_data):
     rows = by_hand.labelled_rows(small_data)
-    scored = ensembles.temporal_stacking(spark, small_data).toArrow().to_pandas()
+    predicted = ensembles.temporal_stacking(spark, small_data, learners=SMALL_LEARNERS)
+    scored = predicted.toArrow().to_pandas()
     naive = (scored["target_fc"] - rows.query("dataset_role == 'train'")["target_fc"].mean()).abs()
     assert len(scored) == (rows["dataset_role"] == "oot").sum()
     assert (scored["predicted_fc"] - scored["target_fc"]).abs().mean() <= naive.mean() / 2
@@ -78,7 +135,7 @@ def test_each_state_with_six_rows_gets_its_own_ensemble(spark, mixed_data):
 
 def test_a_search_records_its_best_trial_for_training_to_read(spark, small_data, tmp_path):
     split, registry = split_history(spark, small_data), Registry(spark, None, str(tmp_path))
-    plan = replace(search.QUICK_SEARCH, trials=3, kinds=("squared", "forest"))
+    plan = replace(SMALL_SEARCH, trials=3)
     trials = search.run_trials(split, registry, "run", plan).collect()
     (best,) = [trial for trial in trials if trial.is_best]
     assert best.nmae_pct_mean == min(trial.nmae_pct_mean for trial in trials)
@@ -88,13 +145,26 @@ def test_a_search_records_its_best_trial_for_training_to_read(spark, small_data,
     validated = sum(dates.isin(later).sum() for _, later in by_hand.folds(np.unique(dates), 3))
     assert {trial.validation_rows for trial in trials} == {validated}
     tuning = search.search_ensemble(split, registry, "run", plan)
-    assert ensembles.settings_json(tuning.settings) == best.settings
+    assert settings_json(tuning.settings) == best.settings
     logged = dict(tuples(registry.table("run_records"), "name", "value_num"))
     assert logged["best_cv_nmae_pct_mean"] == best.nmae_pct_mean and "training" in logged
 
 
-def test_proposals_are_repeatable_and_within_their_ranges():
-    proposals = search.SearchPlan().propose()
+def test_the_search_query_returns_a_row_per_trial(spark, mixed_data):
+    trials = search.stacking_search(spark, mixed_data, plan=replace(SMALL_SEARCH, trials=1))
+    assert tuples(trials, "trial_no", "is_best") == [(1, True)]
+
+
+def test_the_jobs_own_default_settings_are_repeatable_and_within_their_ranges():
+    def default(job, name):
+        return inspect.signature(job).parameters[name].default
+
+    method = continuous.TRAINERS[default(continuous.continuous_training, "trainer")]
+    plan = default(search.stacking_search, "plan")
+    tune = method.searches[default(continuous.continuous_training, "search")]
+    assert default(tune, "plan") == plan and default(method.train, "learners") == LEARNERS
+    assert min(learner.trees for learner in LEARNERS) >= 100
+    proposals = plan.propose()
     assert len(proposals) == 10 and proposals == search.SearchPlan().propose()
     for squared, absolute, forest in proposals:
         for boosted in (squared, absolute):
@@ -104,7 +174,7 @@ def test_proposals_are_repeatable_and_within_their_ranges():
 
 
 def test_ablation_leaves_out_exactly_the_named_learner(spark, small_data):
-    arms = experiments.ensemble_ablation(spark, small_data).collect()
+    arms = experiments.ensemble_ablation(spark, small_data, learners=SMALL_LEARNERS).collect()
     assert {arm.architecture: [arm[weight] is None for weight in WEIGHTS] for arm in arms} == {
         "squared_absolute_forest": [False, False, False],
         "squared_forest": [False, True, False],
@@ -114,7 +184,7 @@ def test_ablation_leaves_out_exactly_the_named_learner(spark, small_data):
 
 
 def test_training_windows_are_compared_on_the_same_hours(spark, medium_data):
-    arms = experiments.training_window_comparison(spark, medium_data)
+    arms = experiments.training_window_comparison(spark, medium_data, learners=SMALL_LEARNERS)
     expanding, two_years, year = arms.collect()
     assert expanding.train_rows > two_years.train_rows > year.train_rows > 0
     assert expanding.oot_rows == two_years.oot_rows == year.oot_rows
@@ -136,12 +206,15 @@ def test_unequal_datasets_are_refused(split):
 def test_wind_matters_most_to_the_boosted_learner(spark, small_data):
     ranking = importance.tree_feature_importance(spark, small_data).collect()
     assert [row.importance_rank for row in ranking] == list(range(1, 10))
-    assert ranking[0].feature in ensembles.WIND_FEATURES and ranking[-1].is_dead_feature
+    assert ranking[0].feature.startswith(("wind_speed", "wind_temp"))
+    assert ranking[-1].is_dead_feature
     assert {row.explained_rows for row in ranking} == {1000}
 
 
 def test_shapley_values_add_up_to_each_prediction(spark, mixed_data):
-    explained = importance.tree_attribution(spark, mixed_data).toArrow().to_pandas()
+    choices = {"learner": SMALL_LEARNERS[0], "sample_rows": 50}
+    explained = importance.tree_attribution(spark, mixed_data, **choices).toArrow().to_pandas()
+    assert len(explained) == 50 * 9
     total = explained.groupby(["state", "date"])["shapley_value"].transform("sum")
     np.testing.assert_allclose(explained.base_value + total, explained.predicted_fc, atol=1e-9)
 

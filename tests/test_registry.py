@@ -1,5 +1,6 @@
 """Champions, metric names, the promotion gate and the whole training job."""
 
+import json
 from datetime import UTC, datetime
 
 import pytest
@@ -12,10 +13,16 @@ from galeworks.plans.measures import measures
 from galeworks.plans.registry import gate
 from galeworks.plans.registry.catalog import Catalog, Registry, score
 from galeworks.plans.registry.evaluation import unscorable_versions
-from galeworks.plans.registry.runs import resolve_metrics, trace_versions
+from galeworks.plans.registry.runs import (
+    merge_run_records,
+    present_records,
+    resolve_metrics,
+    trace_versions,
+)
 from galeworks.plans.training.continuous import continuous_training, train_and_gate
 from galeworks.runtime import materialize, small_frame
 from galeworks.sources.landed import table_path
+from galeworks.sources.stored import StoredTable
 from tests.building import (
     AUGUST,
     HOUR,
@@ -31,6 +38,12 @@ from tests.building import (
     tuples,
     windy_series,
 )
+from tests.small_models import use_small_trainers
+
+
+@pytest.fixture(autouse=True)
+def small_trainers(monkeypatch):
+    use_small_trainers(monkeypatch)
 
 
 def test_a_metric_is_never_guessed_from_several_old_names(spark):
@@ -92,6 +105,24 @@ def test_the_gate_gives_each_reason_and_a_rerun_changes_nothing(spark, tmp_path)
     assert [reigning[state] for state in states] == ["10", "10", "10", "9", "9", "9"]
     assert stored[0] == stored[1] and len(stored[0][0]) == 6 * 26
 
+    kept = {name: registry.stored(name).read().inputFiles() for name in ("governance", "decisions")}
+    gate.gate_newest_versions(registry, oot, OOT_MONTH.shifted(1), DECIDED_AT)
+    for name, files in kept.items():
+        assert set(files) < set(registry.stored(name).read().inputFiles())
+    assert gate.present_tags(registry).count() == 6 * 26
+
+
+def test_a_delivery_of_records_leaves_other_files_alone_until_compaction(spark, tmp_path):
+    table, files = StoredTable(spark, str(tmp_path)), []
+    logged = {"run_id": "r", "kind": "tag", "name": "n", "logged_at": AUGUST}
+    for number in range(4):
+        delivery = frame(spark, "run_records", [logged | {"record_id": number}])
+        merge_run_records(table, delivery, compact_every=3)
+        files.append(set(table.read().inputFiles()))
+    assert files[0] < files[1] and not files[1] & files[2] and files[2] < files[3]
+    assert table.read().count() == 2
+    assert tuples(present_records(table.read()), "record_id") == [(3,)]
+
 
 def test_an_unknown_decision_or_a_time_without_zone_is_refused(spark, tmp_path):
     registry = Registry(spark, None, str(tmp_path))
@@ -110,7 +141,7 @@ def training_data(spark, tmp_path_factory):
         tmp_path_factory.mktemp("training"),
         hourly_history=numbered(sum(series, []), "row_id"),
         capacity_checkpoints=[checkpoint(1), checkpoint(2, "SUL")],
-        model_versions=[model("NORTE", "9")],
+        model_versions=numbered([model("NORTE", "9")], "model_id"),
         alias_events=numbered([champion("NORTE", "9")], "event_id"),
     )
 
@@ -149,6 +180,31 @@ def test_a_restart_registers_once_and_the_new_champion_scores(
     assert errors == pytest.approx(dict(tuples(decisions, "state", "challenger_mae_mw")))
 
 
+def test_a_state_that_passes_its_audit_later_gets_a_model_that_saw_it(
+    spark, training_data, tmp_path
+):
+    registry = Registry(spark, training_data, f"{tmp_path}/registry")
+    snapshot, lines = table_path(training_data, "hourly_history"), [checkpoint(1)]
+    steps = read_capacity_steps(spark, data_folder(tmp_path, capacity_checkpoints=lines))
+    train_and_gate(registry, snapshot, steps, OOT_MONTH, search="none")
+    train(spark, training_data, registry, search="none")
+    manifests = tmp_path.glob("registry/runs/*/model/ensemble.json")
+    assert sorted(json.loads(path.read_text())["meta_rows"] for path in manifests) == [250, 500]
+
+    for name in ("model_versions", "alias_events", "run_records"):
+        ids = [row[0] for row in registry.table(name).collect()]
+        assert sorted(ids) == list(range(1, len(ids) + 1)) and len(ids) > 2
+
+
+def test_nothing_is_trained_if_no_state_passes_its_audit(spark, training_data, tmp_path):
+    lines = [checkpoint(1, "OUTRO")]
+    steps = read_capacity_steps(spark, data_folder(tmp_path, capacity_checkpoints=lines))
+    registry = Registry(spark, training_data, f"{tmp_path}/registry")
+    snapshot = table_path(training_data, "hourly_history")
+    assert train_and_gate(registry, snapshot, steps, OOT_MONTH).isEmpty()
+    assert tuples(registry.champions(), "version") == [("9",)]
+
+
 def test_a_tuned_model_can_be_traced_to_its_search(spark, training_data, tmp_path):
     registry = Registry(spark, None, str(tmp_path))
     train(spark, training_data, registry, trainer="ridge", search="ridge")

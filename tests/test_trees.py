@@ -1,4 +1,4 @@
-"""The tree learners, their distribution over cells, and their Shapley values."""
+"""The tree learners, pooled in MLlib and per key in tasks, and their Shapley values."""
 
 import math
 from dataclasses import replace
@@ -6,39 +6,31 @@ from itertools import combinations
 
 import numpy as np
 import pytest
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import functions as F
 
-from galeworks.operators.cells import OVERSIZE_FACTOR, CellSize
-from galeworks.operators.learners import KINDS, LEAF, Learner, TrainingRows
+from galeworks.operators.learners import KINDS, Learner, with_vector
 from galeworks.operators.shapley import shapley_values
-from galeworks.operators.trees import Inputs, fit_trees
-from galeworks.runtime import small_frame
-from tests.building import tuples
+from galeworks.operators.small_trees import LEAF, TrainingRows
+from galeworks.runtime import materialize
 
 NAMES = ["a", "b", "c", "unused"]
-INPUTS = Inputs(NAMES, NAMES, "y", CellSize(smallest=150, largest=150))
-BOOSTED = Learner("squared", trees=12, max_depth=3, learning_rate=0.3)
+ROWS = 30_000
+BOOSTED = Learner("squared", trees=6, max_depth=3, learning_rate=0.5)
 
 
 @pytest.fixture(scope="module")
 def rows(spark):
-    """Half the rows share one value of ``a``, so that cells must also be cut by ``b``."""
-    random = np.random.default_rng(3)
-    a, b, c = random.uniform(0, 1, (3, 1200))
-    a[::2] = 0
-    y = np.sin(3 * a) + b * c + random.normal(0, 0.02, 1200)
-    records = [
-        dict(zip(["id", *NAMES, "y"], values))
-        for values in zip(range(1200), a, b, c, np.ones(1200), y)
-    ]
-    return small_frame(spark, records, f"id int, {' double, '.join(NAMES)} double, y double")
+    """Half the rows share one value of ``a``, and one feature never varies."""
+    features = ["id % 2 * rand(1) AS a", "rand(2) AS b", "rand(3) AS c", "1D AS unused"]
+    drawn = spark.range(ROWS, numPartitions=2).selectExpr("id", *features)
+    return materialize(drawn.withColumn("y", F.expr("sin(3 * a) + b * c + randn(4) / 50")))
 
 
 @pytest.fixture(scope="module")
-def model(rows):
-    return fit_trees(rows.where("id < 1000"), [], INPUTS, [BOOSTED])
+def saved(rows, tmp_path_factory):
+    path = f"{tmp_path_factory.mktemp('boosted')}/model"
+    BOOSTED.fit(with_vector(rows, NAMES), "y").save(path)
+    return path
 
 
 def fit_and_predict(learner, values, target):
@@ -73,59 +65,50 @@ def test_a_single_row_and_size_limits_are_respected(kind):
         assert all(tree.cover[tree.feature != LEAF] >= 40)
 
 
-def test_cells_hold_every_row_and_none_is_oversized(model):
-    assert model.cells.features == ["a", "b"]
-    sizes = [size for (size,) in tuples(model.cells.levels[-1], "cell_rows")]
-    assert sum(sizes) == 1000 and max(sizes) <= OVERSIZE_FACTOR * 150
-
+@pytest.mark.parametrize("kind", KINDS)
+def test_a_model_of_many_rows_has_the_stated_trees_and_depth(rows, kind):
+    model = replace(BOOSTED, kind=kind, trees=4).fit(with_vector(rows, NAMES), "y")
+    assert [tree.depth for tree in model.trees] == [3] * 4
 
-def test_partitioning_and_scoring_lanes_change_no_prediction(rows, model):
-    again = fit_trees(rows.where("id < 1000").repartition(7), [], INPUTS, [BOOSTED])
-    predictions = tuples(model.predict(rows), "id", "predictions")
-    assert tuples(again.predict(rows, lane_rows=40), "id", "predictions") == predictions
-    assert len(predictions) == 1200
 
+@pytest.mark.parametrize("size", [100, ROWS])
+def test_one_stump_gives_two_predictions_at_any_size(rows, size):
+    vectors = with_vector(rows.where(F.col("id") < size), NAMES)
+    predicted = Learner("squared", 1, 1).fit(vectors, "y").transform(vectors)
+    assert predicted.select("fc_squared").distinct().count() == 2
 
-def test_cells_are_as_accurate_as_one_mllib_model(rows, model):
-    def error(predicted, column):
-        return predicted.agg(F.avg(F.abs(F.expr(f"{column} - y")))).first()[0]
 
-    vectors = VectorAssembler(inputCols=NAMES, outputCol="features").transform(rows).coalesce(1)
-    estimator = GBTRegressor(labelCol="y", maxIter=12, maxDepth=3, stepSize=0.3)
-    held_out = estimator.fit(vectors.where("id < 1000")).transform(vectors.where("id >= 1000"))
-    own = model.predict(rows.where("id >= 1000"))
-    assert error(own, "predictions[0]") <= error(held_out, "prediction")
+def test_trees_fitted_in_a_task_are_about_as_accurate_as_mllib(rows, saved):
+    scored = BOOSTED.load(saved).transform(with_vector(rows, NAMES))
+    table = scored.select(*NAMES, "y", "fc_squared").toArrow().to_pandas()
+    own = fit_and_predict(BOOSTED, table[NAMES].to_numpy(), table.y.to_numpy())
+    assert (own - table.y).abs().mean() <= 1.1 * (table.fc_squared - table.y).abs().mean()
 
 
-def test_shapley_values_equal_the_sum_over_all_coalitions(rows, model):
-    paths = {cell.cell: cell.path for cell in model.cells.levels[-1].collect()}
-    trees = model.trees.collect()
+def test_shapley_values_equal_the_sum_over_all_coalitions(spark, rows, saved):
+    nodes = {(tree, node.id): node for tree, node in spark.read.parquet(f"{saved}/data").collect()}
+    weights = BOOSTED.load(saved).treeWeights
 
-    def descend(tree, node, row, known):
-        if tree.feature[node] == LEAF:
-            return tree.number[node]
-        name, left = NAMES[tree.feature[node]], tree.left[node]
+    def descend(tree, at, row, known):
+        node = nodes[tree, at]
+        if node.leftChild < 0:
+            return node.prediction
+        name, children = NAMES[node.split.featureIndex], (node.leftChild, node.rightChild)
         if name in known:
-            return descend(tree, left + (row[name] > tree.number[node]), row, known)
-        branches = (tree.cover[at] * descend(tree, at, row, known) for at in (left, left + 1))
-        return sum(branches) / tree.cover[node]
+            goes_right = row[name] > node.split.leftCategoriesOrThreshold[0]
+            return descend(tree, children[goes_right], row, known)
+        branches = (nodes[tree, to].rawCount * descend(tree, to, row, known) for to in children)
+        return sum(branches) / node.rawCount
 
     def worth(row, known):
-        return sum(
-            descend(tree, 0, row, known)
-            * math.prod(
-                step.low <= row[name] < step.high if name in known else step.share
-                for name, step in zip(model.cells.features, paths[tree.cell])
-            )
-            for tree in trees
-        )
+        return sum(weight * descend(tree, 0, row, known) for tree, weight in enumerate(weights))
 
     sample = rows.where("id IN (1, 1000, 1001)")
-    scored = {row.id: row for row in model.predict(sample).collect()}
-    explanations = shapley_values(model, sample, ["id"]).collect()
+    by_id = {row.id: row for row in sample.collect()}
+    explanations = shapley_values(saved, sample, ["id"], NAMES).collect()
     assert len(explanations) == 12
     for explained in explanations:
-        row, others = scored[explained.id], set(NAMES) - {explained.feature}
+        row, others = by_id[explained.id], set(NAMES) - {explained.feature}
         expected = sum(
             (worth(row, {*known, explained.feature}) - worth(row, known)) / 4 / math.comb(3, size)
             for size in range(4)
@@ -133,10 +116,17 @@ def test_shapley_values_equal_the_sum_over_all_coalitions(rows, model):
         )
         assert explained.shapley_value == pytest.approx(expected, abs=1e-12)
         assert explained.base_value == pytest.approx(worth(row, ()))
-        assert row.predictions[0] == pytest.approx(worth(row, NAMES))
+        assert explained.predicted_fc == pytest.approx(worth(row, NAMES))
     assert {each.shapley_value for each in explanations if each.feature == "unused"} == {0}
 
 
+def test_any_number_of_rows_is_explained_and_adds_up(rows, saved):
+    gap = "abs(sum(shapley_value) + max(base_value) - max(predicted_fc)) AS gap"
+    gaps = shapley_values(saved, rows, ["id"], NAMES).groupBy("id").agg(F.expr(gap))
+    count, largest = gaps.agg(F.count("*"), F.max("gap")).first()
+    assert count == ROWS and largest < 1e-9
+
+
 @pytest.mark.parametrize("change", [{"kind": "linear"}, {"trees": 0}, {"row_share": 1.5}])
 def test_impossible_settings_are_refused(change):
     with pytest.raises(ValueError):
