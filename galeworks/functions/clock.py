@@ -99,6 +99,11 @@ class Month:
         """All instants of the months from this one to ``last``."""
         return Period(self.start, last.shifted(1).start)
 
+    def up_to(self, last: "Month") -> list["Month"]:
+        """The months from this one to ``last``; none if that is earlier."""
+        count = (last.year - self.year) * 12 + last.month - self.month + 1
+        return [*map(self.shifted, range(count))]
+
     @property
     def slug(self) -> str:
         """The month as it appears in dataset names."""

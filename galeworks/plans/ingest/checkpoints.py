@@ -81,6 +81,11 @@ def capacity_steps(lines: DataFrame) -> StepFunction:
     return _as_steps(valid_intervals(lines))
 
 
+def steps_of(judged: DataFrame) -> StepFunction:
+    """The capacity steps of lines that ``judge_lines`` has judged."""
+    return _as_steps(judged.where("status = 'VALID'"))
+
+
 def read_capacity_steps(spark: SparkSession, data_dir: str) -> StepFunction:
     """The capacity steps of a data folder's checkpoint table."""
     return capacity_steps(read_table(spark, data_dir, "capacity_checkpoints"))
@@ -118,8 +123,7 @@ def load_checkpoint_file(spark: SparkSession, path: str, output: str) -> DataFra
 
 def read_checkpoint_file(spark: SparkSession, path: str) -> StepFunction:
     """The capacity steps of a checkpoint CSV file."""
-    judged = load_checkpoint_file(spark, path, new_run_folder(spark, "checkpoints"))
-    return _as_steps(judged.where("status = 'VALID'"))
+    return steps_of(load_checkpoint_file(spark, path, new_run_folder(spark, "checkpoints")))
 
 
 def checkpoint_load(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ from galeworks.plans.columns import FEATURES
 from galeworks.plans.gold import audit, features, history, snapshots, upkeep
 from galeworks.plans.ingest.checkpoints import capacity_steps
 from galeworks.sources.landed import table_path
+from galeworks.sources.snapshots import load_snapshot
 from galeworks.sources.stored import StoredTable
 from tests.building import (
     HOUR,
@@ -46,13 +47,18 @@ FAULTY_HISTORY = numbered(
 
 
 @pytest.fixture(scope="module")
-def steps(spark):
-    lines = [checkpoint(1), checkpoint(2, "ABERTO"), checkpoint(3, "NOVO", NOVEMBER - HOUR)]
-    return capacity_steps(frame(spark, "capacity_checkpoints", lines))
+def lines(spark):
+    sound = [checkpoint(1), checkpoint(2, "ABERTO"), checkpoint(3, "NOVO", NOVEMBER - HOUR)]
+    return frame(spark, "capacity_checkpoints", [*sound, checkpoint(4, capacity=0.0)])
 
 
 @pytest.fixture(scope="module")
-def feeds(spark, steps):
+def steps(lines):
+    return capacity_steps(lines)
+
+
+@pytest.fixture(scope="module")
+def feeds(spark, lines):
     """October's last two hours, of which ABERTO's second is void.
 
     NORTE also has October's first hour, and generation in November's first and last.
@@ -64,11 +70,11 @@ def feeds(spark, steps):
     readings += [reading(last_local + n * HOUR, "70") for n in (1, 720)]
     responses = [response(n, NOVEMBER - 2 * HOUR, [10.0, 20.0], s) for n, s in enumerate(states)]
     responses += [response(7, NOVEMBER, [60.0]), response(8, OCTOBER, [12.0, 15.0])]
-    responses += [response(9, OCTOBER, [12.0], "ABERTO")]
+    responses += [response(9, OCTOBER, [12.0], "ABERTO"), response(10, OCTOBER, [NAN])]
     return snapshots.Feeds(
         frame(spark, "plant_readings", readings),
         frame(spark, "weather_responses", responses),
-        steps,
+        lines,
     )
 
 
@@ -141,6 +147,19 @@ def test_a_month_falls_back_and_a_failed_audit_publishes_nothing(feeds, tmp_path
     assert tuples(published) == tuples(result.rows)
 
 
+def test_every_hour_of_a_month_is_accounted_for_beside_its_snapshot(spark, feeds, tmp_path):
+    location = snapshots.ingest_month(feeds, Month(2026, 10), [str(tmp_path)]).location
+    snapshot = load_snapshot(spark, location)
+    assert tuples(snapshot.report("losses").read().drop("local_month")) == [
+        ("ABERTO", 0, 3, 1, 744, 742, 1, 0, 1, 0, 0, 0, 0),
+        ("NORTE", 1, 3, 0, 744, 741, 0, 0, 0, 0, 0, 0, 3),
+        ("NOVO", 0, 2, 0, 744, 742, 0, 0, 0, 0, 2, 0, 0),
+    ]
+    reasons = {"readings": "MISSING_VALUE", "responses": "BAD_VALUE", "checkpoints": "BAD_VALUE"}
+    for feed, reason in reasons.items():
+        assert tuples(snapshot.report(f"quarantine/{feed}").read(), "reason") == [(reason,)]
+
+
 def test_a_month_that_no_state_can_serve_publishes_nothing(feeds, tmp_path):
     result = snapshots.ingest_month(feeds, Month(2026, 12), [str(tmp_path)])
     assert result.location is None and result.rows.isEmpty()
@@ -158,6 +177,8 @@ def test_a_backfill_crosses_month_borders_and_reports_what_it_leaves_out(feeds,
         ("NOVO", "2026-10", "BEFORE_FIRST_CHECKPOINT", 1),
         ("NOVO", "2026-11", "NO_GENERATION", 0),
     ]
+    november = load_snapshot(result.rows.sparkSession, result.location, Month(2026, 11).period).rows
+    assert {path.split("/")[-2] for path in november.inputFiles()} == {"month=2026-11"}
     with pytest.raises(DataQualityError, match="No closed month"):
         snapshots.backfill(feeds, *months, [str(tmp_path)], today=date(2026, 9, 30))
 
