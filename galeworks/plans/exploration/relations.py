@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from galeworks.functions import named
 from galeworks.functions.statistics import chi_squared_tail, pearson
-from galeworks.operators.ordered import mid_ranks
+from galeworks.operators.ordered import mid_ranks, value_block, with_running_totals
 from galeworks.operators.unit_root import dickey_fuller
 from galeworks.plans.columns import HOUR_KEY
 from galeworks.plans.gold.history import read_observed_hours
@@ -42,22 +42,29 @@ def correlate_columns(observed: DataFrame) -> DataFrame:
 def correlate_ranks(observed: DataFrame, first: str = SPEED, second: str = GENERATION) -> DataFrame:
     """Pearson's and Spearman's correlation of two columns per state.
 
-    Ranks are found for distinct values and joined back, so a much-repeated value such as zero
-    generation is never sorted row by row.
+    Hours are first reduced to counts of distinct pairs, so a much-repeated value such as zero
+    generation is never sorted or joined row by row. Both columns are ranked in one pass.
     """
-    rows = materialize(observed.select("state", first, second))
-    ranked = rows
-    for name in (first, second):
-        ranks = mid_ranks(rows.groupBy("state", name).count(), ["state"], name, "count")
-        ranks = ranks.selectExpr("state", name, f"mid_rank AS {name}_rank")
-        ranked = ranked.join(ranks, ["state", name])
-    return ranked.groupBy("state").agg(
-        *named(
-            row_count="count(*)",
-            pearson=pearson(first, second),
-            spearman=pearson(f"{first}_rank", f"{second}_rank"),
-        )
+    pairs = materialize(observed.groupBy("state", first, second).agg(F.count("*").alias("n")))
+    values = pairs.unpivot(["state", "n"], [first, second], "name", "value")
+    distinct = materialize(values.groupBy("state", "name", "value").agg(F.sum("n").alias("n")))
+    totals = with_running_totals(
+        distinct, ["state", "name"], ["value"], value_block("value"), rows="n", total="n * value"
     )
+    deviations = "value - total_all / rows_all AS pearson, rows - (n + rows_all) / 2 AS spearman"
+    centred = materialize(totals.selectExpr("state", "name", "value", f"struct({deviations}) off"))
+    for name, side in ((first, "a"), (second, "b")):
+        own = centred.where(F.col("name") == name).drop("name").toDF("state", name, side)
+        pairs = pairs.join(own, ["state", name])
+
+    def correlation(kind: str) -> str:
+        both, a, b = (f"sum(n * {x}.{kind} * {y}.{kind})" for x, y in ("ab", "aa", "bb"))
+        ratio = f"try_divide({both}, sqrt({a}) * sqrt({b}))"
+        both_vary = f"min({first}) < max({first}) AND min({second}) < max({second})"
+        return f"CASE WHEN {both_vary} THEN signum({ratio}) * least(abs({ratio}), 1) END"
+
+    figures = {kind: correlation(kind) for kind in ("pearson", "spearman")}
+    return pairs.groupBy("state").agg(*named(row_count="sum(n)", **figures))
 
 
 def kruskal_wallis(observed: DataFrame) -> DataFrame:
