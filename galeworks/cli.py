@@ -14,13 +14,17 @@ from galeworks.plans.gold.snapshots import Feeds, Ingestion, backfill, ingest_mo
 from galeworks.plans.gold.upkeep import add_gold_rows
 from galeworks.plans.ingest.checkpoints import read_capacity_steps, read_checkpoint_file
 from galeworks.plans.lake.backup import lake_backup, restore
+from galeworks.plans.lake.recovery import REGISTRY, back_up_folder, restore_folder
 from galeworks.plans.monitoring.diagnosis import diagnose
+from galeworks.plans.monitoring.evidence import export_evidence
 from galeworks.plans.monitoring.execution import Execution, WindowSource, monitor
 from galeworks.plans.monitoring.retraining import retrain_drifted
+from galeworks.plans.monitoring.reviews import follow_month
 from galeworks.plans.registry.catalog import Catalog, Registry
 from galeworks.plans.scoring.batches import Scorer
 from galeworks.plans.scoring.forecasts import forecast_day_ahead
 from galeworks.plans.scoring.requests import score_requests
+from galeworks.plans.scoring.rollout import reload_champions, served_table
 from galeworks.plans.training.continuous import TRAINERS, train_and_gate
 from galeworks.queries import all_queries
 from galeworks.runtime import lookup_table
@@ -63,7 +67,7 @@ OPTIONS = {
     "weather-only": {"action": "store_true", "help": "leave generation out"},
     "window-months": {"type": int, "help": "length of a rolling window; expanding if absent"},
     "trainer": {"default": "stacking", "help": f"one of {', '.join(TRAINERS)}"},
-    "search": {"default": "stacking", "help": "stacking, quick, ridge, or none to skip it"},
+    "search": {"default": "stacking", "help": "stacking, ridge, or none to skip it"},
     "reference": {"help": "snapshot of the reference window"},
     "current": {"help": "snapshot of the current window"},
     "reference-month": MONTH,
@@ -71,6 +75,11 @@ OPTIONS = {
     "retrain-from": {"help": "snapshot on which to retrain the states that drifted"},
     "execution": {"help": "folder of a monitoring run"},
     "backup": {"help": "folder of a backup"},
+    "source": {"help": "folder to back up"},
+    "registry-folder": {"default": REGISTRY, "help": "where the registry lies in that folder"},
+    "reports": {"help": "folder of monitoring runs"},
+    "day": DAY,
+    "service": {"help": "folder that records which models are served"},
     "inbox": {"help": "folder in which files land, with a subfolder per table"},
     "every": {"help": "keep running at this interval, such as '5 minutes'"},
     "grain": {"default": "day", "choices": ("day", "month")},
@@ -84,8 +93,7 @@ def _steps(spark: SparkSession, args: Arguments) -> StepFunction:
 
 
 def _feeds(spark: SparkSession, args: Arguments) -> Feeds:
-    readings = read_table(spark, args.data, "plant_readings")
-    return Feeds(readings, read_table(spark, args.data, "weather_responses"), _steps(spark, args))
+    return Feeds.landed(spark, args.data, args.checkpoints)
 
 
 def _catalog(spark: SparkSession, args: Arguments) -> Catalog:
@@ -93,6 +101,8 @@ def _catalog(spark: SparkSession, args: Arguments) -> Catalog:
 
 
 def _scorer(spark: SparkSession, args: Arguments) -> Scorer:
+    if args.service:
+        return Scorer(lookup_table(served_table(spark, args.service).read()), _steps(spark, args))
     return Scorer.pinned(_catalog(spark, args), _steps(spark, args))
 
 
@@ -157,6 +167,24 @@ def run_diagnose(spark: SparkSession, args: Arguments) -> None:
     diagnose(_catalog(spark, args), Execution(spark, args.execution), args.output)
 
 
+def run_export_evidence(spark: SparkSession, args: Arguments) -> None:
+    """Check and package the newest finished monitoring run, and show its hours."""
+    export_evidence(spark, args.reports, args.output, args.day).show(truncate=False)
+
+
+def run_review(spark: SparkSession, args: Arguments) -> None:
+    """Hold the reviews that are due after 7 and 14 complete days of a month, and at its close."""
+    reference = WindowSource(args.reference, args.reference_month)
+    catalog, feeds = _catalog(spark, args), _feeds(spark, args)
+    findings = follow_month(catalog, feeds, reference, args.month, args.reports)
+    findings.groupBy("review", "data_drift", "performance_drift").count().show()
+
+
+def run_reload(spark: SparkSession, args: Arguments) -> None:
+    """Take the present champions into service; one that fails to load leaves its predecessor."""
+    print(f"{reload_champions(_catalog(spark, args), args.service).count()} states are served.")
+
+
 def run_score(spark: SparkSession, args: Arguments) -> None:
     """Score the landed request batches with the champions."""
     requests = read_table(spark, args.data, "scoring_requests")
@@ -181,6 +209,17 @@ def run_restore(spark: SparkSession, args: Arguments) -> None:
     restore(spark, args.backup, args.output).show()
 
 
+def run_backup_folder(spark: SparkSession, args: Arguments) -> None:
+    """Copy a lake, its artifacts and its registry into a verified snapshot."""
+    unbacked = back_up_folder(spark, args.source, args.backup, args.registry_folder, args.data)
+    print(f"{unbacked.count()} champions have no artifact in the snapshot.")
+
+
+def run_restore_folder(spark: SparkSession, args: Arguments) -> None:
+    """Restore such a snapshot into an empty folder, and show its champions."""
+    restore_folder(spark, args.backup, args.output, args.registry_folder, args.data).show()
+
+
 STREAMS = {
     "generation-hours": lambda stream, args: start_generation_hours(stream),
     "weather-hours": lambda stream, args: start_weather_hours(stream),
@@ -232,11 +271,16 @@ def build_parser() -> argparse.ArgumentParser:
         "reference-month current-month registry retrain-from",
     )
     add(run_diagnose, "data execution output", "registry")
-    add(run_score, "data output", "registry checkpoints")
-    add(run_forecast, "data output", "registry checkpoints")
+    add(run_export_evidence, "reports output", "day")
+    add(run_review, "data reference month reports", "reference-month registry checkpoints")
+    add(run_reload, "data service", "registry")
+    add(run_score, "data output", "registry service checkpoints")
+    add(run_forecast, "data output", "registry service checkpoints")
     add(run_backup, "data backup")
     add(run_restore, "backup output")
-    stream = add(run_stream, "data inbox output", "every grain registry checkpoints")
+    add(run_backup_folder, "source backup", "registry-folder data")
+    add(run_restore_folder, "backup output", "registry-folder data")
+    stream = add(run_stream, "data inbox output", "every grain registry service checkpoints")
     stream.add_argument("name", choices=STREAMS)
     query = add(run_query, "data", "output")
     query.add_argument("name", choices=sorted(all_queries()), metavar="NAME", help="%(choices)s")

@@ -32,7 +32,8 @@ from galeworks.sources.stored import StoredTable, publish
 BUCKET_SIZES = {"object_count": "count(*)", "total_bytes": "sum(size_bytes)"}
 
 
-def _mark(spark: SparkSession, backup: str, status: str) -> None:
+def mark(spark: SparkSession, backup: str, status: str) -> None:
+    """Note that a backup is ``INCOMPLETE`` or ``COMPLETE``."""
     Files(spark, backup).write_json(f"{backup}/status/{new_execution_id()}.json", status)
 
 
@@ -54,7 +55,7 @@ def back_up(spark: SparkSession, read_source: Callable[[], DataFrame], backup: s
     """
     if is_complete(spark, backup):
         raise SnapshotError(f"{backup} already holds a complete backup.")
-    _mark(spark, backup, "INCOMPLETE")
+    mark(spark, backup, "INCOMPLETE")
     source = read_source().select(*OBJECT_KEY, "last_modified", "content")
     listing, copied = concurrently(
         spark,
@@ -74,7 +75,7 @@ def back_up(spark: SparkSession, read_source: Callable[[], DataFrame], backup: s
     entry = F.format_string("objects/%08d", F.col("position") - 1).alias("entry")
     entries = numbered.select(*OBJECT_KEY, entry, "size_bytes", "sha256", "last_modified")
     manifest = publish(entries, f"{backup}/manifest")
-    _mark(spark, backup, "COMPLETE")
+    mark(spark, backup, "COMPLETE")
     return manifest
 
 

@@ -1,5 +1,7 @@
 """The object store as a table: sizes, hashes, copies, and the text files among the objects."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -48,13 +50,13 @@ def fingerprints(objects: DataFrame) -> DataFrame:
     return hashed.drop("content")
 
 
-def differences(source: DataFrame, restored: DataFrame) -> DataFrame:
+def differences(
+    source: DataFrame, restored: DataFrame, key: Sequence[str] = tuple(OBJECT_KEY)
+) -> DataFrame:
     """The objects whose fingerprints aren't the same on both sides, with the ``problem``."""
 
     def side(listing: DataFrame, name: str) -> DataFrame:
-        return listing.selectExpr(
-            *OBJECT_KEY, f"size_bytes AS {name}_bytes", f"sha256 AS {name}_sha256"
-        )
+        return listing.selectExpr(*key, f"size_bytes AS {name}_bytes", f"sha256 AS {name}_sha256")
 
     problem = first_that_applies(
         MISSING="restored_bytes IS NULL",
@@ -62,9 +64,9 @@ def differences(source: DataFrame, restored: DataFrame) -> DataFrame:
         SIZE_CHANGED="source_bytes != restored_bytes",
         CONTENT_CHANGED="source_sha256 != restored_sha256",
     )
-    paired = side(source, "source").join(side(restored, "restored"), OBJECT_KEY, "full")
+    paired = side(source, "source").join(side(restored, "restored"), list(key), "full")
     return paired.select(
-        *OBJECT_KEY,
+        *key,
         problem.alias("problem"),
         "source_bytes",
         "restored_bytes",

@@ -27,7 +27,7 @@ def test_a_window_is_ingested_monitored_and_diagnosed(spark, run, small_data, tm
     run(f"diagnose {data} --execution {execution} --output {tmp_path}/diagnosis")
     errors = spark.read.csv(f"{tmp_path}/diagnosis/current_days.csv", header=True)
     assert errors.select("local_day").distinct().count() == 4
-    assert list(Path(execution).glob("report/*/*.htm"))
+    assert Path(execution, "report/index.html").exists()
 
 
 def test_an_ingested_month_is_consolidated_once(spark, run, small_data, tmp_path):
