@@ -24,6 +24,8 @@ CHARACTER_CLASSES = ("[0-9]", "[A-Z]", "[a-z]", "[+/]")
 # P-values are rounded up to this many steps per halving, down to 2 ** -40.
 STEPS_PER_HALVING = 8
 LAST_STEP = 40 * STEPS_PER_HALVING
+# Hardly any token that isn't random has a p-value above this.
+SURELY_RANDOM = 0.25
 
 
 def _total(values: Column) -> Column:
@@ -118,13 +120,37 @@ def combined(p_values: Column) -> Column:
     return bind(scaled, lambda values: F.array_min(values) * F.size(values))
 
 
+def _cut_offs(counts: DataFrame, level: float) -> DataFrame:
+    """Per family, the step from which on tokens are dismissed; null if none is.
+
+    Two rules can dismiss a step, and with it all smaller p-values. Benjamini and Hochberg's finds
+    the tokens that are shown not to be random. Storey's estimates from the large p-values how many
+    tokens are random, and stops before those reported would hold too many others. Its estimate is
+    a generous one, so that chance alone costs a small family nothing.
+    """
+    family = Window.partitionBy("encoding", "band")
+    p_value = F.pow(2, -F.col("step") / STEPS_PER_HALVING)
+    share_below = F.sum("count").over(family.orderBy(F.desc("step"))) / F.sum("count").over(family)
+    not_random = p_value <= share_below * level / F.pow(2, "band")
+
+    sure = F.sum(F.when(p_value > SURELY_RANDOM, F.col("count")).otherwise(0)).over(family)
+    random_tokens = (sure + 3 * F.sqrt(sure) + 5) / (1 - SURELY_RANDOM)
+    reported = F.sum("count").over(family.orderBy("step"))
+    too_many_false = (p_value <= SURELY_RANDOM) & (
+        1 - random_tokens * (1 - p_value) / reported > level
+    )
+    dismissed = F.when(not_random | too_many_false, F.col("step")).alias("step")
+    families = counts.select("encoding", "band", dismissed).groupBy("encoding", "band")
+    return families.agg(F.min("step").alias("cut_off"))
+
+
 def still_random(tested: DataFrame, level: float, shortest: int) -> DataFrame:
-    """The rows, with ``encoding``, ``length`` and ``p_value``, that aren't found to be non-random.
+    """The rows, with ``encoding``, ``length`` and ``p_value``, that pass for random.
 
-    The Benjamini-Hochberg procedure runs over the whole corpus, apart for each encoding and each
-    doubling of length. It keeps the expected share of random tokens among the dismissed ones below
-    ``level``, and below half of that with each doubling, since longer tokens are easier to judge.
-    It works on counts per step of p-value, so its cut-offs are at most 5 times 32 rows.
+    Tokens are judged over the whole corpus, in a family per encoding and doubling of length. About
+    ``level`` of those returned may be false discoveries. No more than that share of those shown to
+    be non-random are really random, and half as many with each doubling, since longer tokens are
+    easier to judge. Only counts per step of p-value are gathered, for at most 5 times 32 families.
     """
     stepped = -STEPS_PER_HALVING * F.log2(F.greatest("p_value", F.lit(1e-300)))
     rows = tested.withColumns(
@@ -133,16 +159,7 @@ def still_random(tested: DataFrame, level: float, shortest: int) -> DataFrame:
             "step": F.least(F.floor(stepped), F.lit(LAST_STEP)),
         }
     )
-    family = Window.partitionBy("encoding", "band")
-    share = F.sum("count").over(family.orderBy(F.desc("step"))) / F.sum("count").over(family)
-    rejects = F.pow(2, -F.col("step") / STEPS_PER_HALVING) <= share * level / F.pow(2, "band")
-    cut_offs = (
-        rows.groupBy("encoding", "band", "step")
-        .count()
-        .select("encoding", "band", F.when(rejects, F.col("step")).alias("step"))
-        .groupBy("encoding", "band")
-        .agg(F.min("step").alias("cut_off"))
-    )
+    cut_offs = _cut_offs(rows.groupBy("encoding", "band", "step").count(), level)
     judged = rows.join(F.broadcast(cut_offs), ["encoding", "band"])
     kept = F.col("cut_off").isNull() | (F.col("step") < F.col("cut_off"))
     return judged.where(kept).select(*tested.columns)

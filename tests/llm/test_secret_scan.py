@@ -88,3 +88,12 @@ def test_dismissals_step_up_within_each_family_and_tighten_with_length(spark):
     tested = small_frame(spark, rows, "encoding string, length int, p_value double")
     kept = still_random(tested, level=0.2, shortest=20).drop("encoding")
     assert in_order(kept.collect()) == [(39, 0.9), *((40, p) for p in p_values)]
+
+
+def test_many_nearly_random_names_do_not_flood_the_report(spark):
+    """Each name alone could pass. So many of them, beside so few large p-values, cannot."""
+    keys = spark.range(1000).selectExpr("(id + 0.5) / 1000D AS p_value", "true AS is_key")
+    names = spark.range(20_000).selectExpr("0.03D + id / 2e6 AS p_value", "false AS is_key")
+    tested = keys.union(names).selectExpr("*", "'base62' AS encoding", "24 AS length")
+    kept = dict(still_random(tested, level=0.02, shortest=20).groupBy("is_key").count().collect())
+    assert kept[True] > 950 and kept.get(False, 0) <= 20
