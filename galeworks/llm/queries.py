@@ -17,6 +17,46 @@ from galeworks.llm.piece_sampling import encode, load_vocabulary
 from galeworks.llm.pseudo_likelihood import fit_masked_model, score_documents
 from galeworks.llm.secret_scan import RULES, find_secrets
 
+# What ``decontamination`` returns, stated for DuckDB by sliding over all windows.
+CONTAMINATION_SQL = r"""
+WITH words AS (
+    SELECT doc_id, item_id, regexp_extract_all(
+        translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+'
+    ) AS words
+    FROM (
+        SELECT doc_id, NULL AS item_id, text FROM documents
+        UNION ALL
+        SELECT NULL, coalesce(item_id::VARCHAR, ''), text FROM benchmark
+    )
+), windows AS (
+    SELECT item_id, size, array_to_string(words[start:start + size - 1], ' ') AS wording
+    FROM (SELECT *, least(len(words), 10) AS size FROM words WHERE item_id IS NOT NULL),
+        unnest(range(1, len(words) - size + 2)) AS starts(start)
+    WHERE size > 0
+), places AS (
+    SELECT doc_id, size, unnest(range(1, len(words) - size + 2)) AS start, unnest([
+        array_to_string(words[i:i + size - 1], ' ') FOR i IN range(1, len(words) - size + 2)
+    ]) AS wording
+    FROM words, (SELECT DISTINCT size FROM windows)
+    WHERE item_id IS NULL
+), hits AS (
+    SELECT
+        doc_id, count(DISTINCT word) AS n_hit, count(DISTINCT item_id) AS n_items,
+        string_agg(DISTINCT item_id, ',' ORDER BY item_id) AS items
+    FROM (
+        SELECT doc_id, item_id, unnest(range(start, start + size)) AS word
+        FROM places JOIN windows USING (size, wording)
+    )
+    GROUP BY doc_id
+)
+SELECT
+    doc_id, len(words) AS n_words, coalesce(n_hit, 0) AS n_hit, coalesce(n_items, 0) AS n_items,
+    sha256(coalesce(items, '')) AS items_sha256, items IS NOT NULL AS contaminated
+FROM words LEFT JOIN hits USING (doc_id)
+WHERE item_id IS NULL
+"""
+
 
 def _joined(items: Column, spell: Callable[[Column], Column]) -> Column:
     return F.array_join(F.transform(items, spell), ",")

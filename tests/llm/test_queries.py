@@ -3,6 +3,7 @@
 import zlib
 from hashlib import sha256
 
+import duckdb
 import pyarrow.parquet as pq
 import pytest
 
@@ -43,6 +44,10 @@ def test_contamination_digests(spark, medium_data):
     expected = [(*doc, len(hit), len(ids), digest(ids), bool(hit)) for *doc, hit, ids in found]
     assert in_order(queries.decontamination(spark, medium_data).collect()) == in_order(expected)
     assert any(row[-1] for row in expected)
+    connection = duckdb.connect()
+    for table in ("documents", "benchmark"):
+        connection.read_parquet(f"{medium_data}/{table}.parquet").create_view(table)
+    assert in_order(connection.sql(queries.CONTAMINATION_SQL).fetchall()) == in_order(expected)
 
 
 def test_secret_digests(spark, medium_data):
