@@ -1,7 +1,7 @@
 """From raw documents to token ids: filter by language, remove repeats and leaks, and encode.
 
-Each stage takes ``(spark, docs, sf_dir)``. All but the last return the columns they were given.
-The operators' docstrings say what becomes of null, blank and repeated rows.
+Each stage takes ``(spark, docs, sf_dir)``. All but the last return the columns they were given,
+whatever their names. Texts are processed whole, and no documents give no documents.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,27 +16,42 @@ from galeworks.runtime import new_run_folder
 
 
 def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the languages from the labelled documents; drop texts without one clear language."""
+    """Learn the languages from the labelled documents; drop texts without one clear language.
+
+    Null and blank texts go. Other null columns and repeated rows make no difference.
+    """
     return drop_unidentified(docs, fit_languages(docs))
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Delete runs of lines that occurred before, and the documents of which nothing is left."""
+    """Delete runs of lines that occurred before, and the documents of which nothing is left.
+
+    The smallest ``doc_id`` keeps a run, null last. Null and blank texts and repeated rows stay.
+    """
     return drop_repeated_lines(docs)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each class of near duplicates."""
+    """Keep the first document of each class of near duplicates.
+
+    The smallest ``doc_id`` wins, null last. Null and blank texts stay, and one of repeated rows.
+    """
     return drop_near_duplicates(docs)
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that share a passage with the folder's ``benchmark`` table."""
+    """Drop the documents that share a passage with the folder's ``benchmark`` table.
+
+    Null and blank texts stay, and repeated rows stay or go together.
+    """
     return drop_contaminated(docs, read_corpus(spark, sf_dir, "benchmark"))
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Turn each document into sampled SentencePiece ids, and check that they decode to it."""
+    """Turn each document into sampled SentencePiece ids, and check that they decode to it.
+
+    A null text gives null ids and an empty one none. Repeated rows get the same ids.
+    """
     return encode(docs, load_vocabulary())
 
 
