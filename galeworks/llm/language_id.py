@@ -18,7 +18,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from galeworks.errors import DataQualityError
-from galeworks.llm.batches import bounds_of, chunks, owners_of, part_sums, to_bytes
+from galeworks.llm.batches import (
+    Words,
+    bounds_of,
+    chunks,
+    owners_of,
+    part_sums,
+    row_codes,
+    to_bytes,
+)
 from galeworks.llm.corpus import text_column
 from galeworks.runtime import ship_with_tasks, small_frame
 
@@ -29,13 +37,16 @@ MAX_LANGUAGES = 500
 CELL_BITS = 17
 GRAM_BYTES = 4
 SNIPPET_CHARS = 120
+PASSAGE_WORDS = 16
+SURE_MARGIN = 3.0
 BYTES_AT_ONCE = 1 << 14
 BATCH_SNIPPETS = 256
 EPOCHS = 2
+LEARNING_RATE = 0.3
 SPACE = ord(" ")
 # 2^32 divided by the golden ratio: an odd multiplier that spreads bits well.
 GOLDEN = np.uint32(0x9E3779B1)
-LETTERS_ONLY = np.array([b if b > 127 or bytes([b]).isalpha() else SPACE for b in range(256)], "u1")
+LETTER_BYTES = np.array([value > 127 or bytes([value]).isalpha() for value in range(256)])
 
 
 @dataclass(frozen=True)
@@ -66,61 +77,86 @@ def codewords(languages: int, seed: int = 1) -> np.ndarray:
     return min(drawn, key=lambda code: (code @ code.T)[closest].max()).astype(int)
 
 
-def _endings(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The last four bytes at every place of the lower-cased, single-spaced letters of each text."""
-    data, bounds = to_bytes(pc.utf8_lower(texts))
-    letters = np.insert(LETTERS_ONLY.take(data), bounds[1:], SPACE)
-    bounds = bounds + np.arange(len(bounds))
-    wanted = (letters != SPACE) | (np.roll(letters, 1) != SPACE)
-    wanted[bounds[:-1]] = True
-    letters, bounds = letters[wanted], bounds_of(part_sums(wanted, bounds))
-    endings, earlier = letters.astype(np.uint32), letters
-    for back in range(1, GRAM_BYTES):
-        earlier = np.roll(earlier, 1)
-        earlier[bounds[:-1]] = SPACE
-        endings |= earlier.astype(np.uint32) << 8 * back
-    return endings, bounds
-
-
-def _cells(endings: np.ndarray) -> np.ndarray:
-    """The hashed cell of each n-gram, with a row per length of gram."""
-    masks = np.array([(1 << 8 * size) - 1 for size in range(1, GRAM_BYTES + 1)], np.uint32)
-    return ((endings & masks[:, None]) * GOLDEN >> 32 - CELL_BITS).astype(np.intp)
-
-
-def _scales(bounds: np.ndarray) -> np.ndarray:
-    """Evidence grows with the root of a short text's length; a long one counts as its average."""
-    sizes = np.diff(bounds)
-    return (np.sqrt(np.minimum(sizes, SNIPPET_CHARS)) / sizes)[:, None]
+def _words(texts: pa.Array) -> Words:
+    """The lower-cased words of each text. A pair of words counts once, however often it recurs."""
+    words = Words.split(pc.utf8_lower(texts), LETTER_BYTES)
+    owners = owners_of(words.bounds)
+    before = np.where(np.diff(owners, prepend=-1) > 0, -1, np.roll(words.codes, 1))
+    pairs = row_codes(np.column_stack([owners, before, words.codes]).astype(np.int32))
+    fresh = np.zeros(len(pairs), bool)
+    fresh[np.unique(pairs, return_index=True)[1]] = True
+    return Words(words.codes[fresh], words.lexicon, bounds_of(part_sums(fresh, words.bounds)))
+
+
+class _Grams:
+    """The n-grams of some words, each word between spaces, as the last four bytes at each place."""
+
+    def __init__(self, lexicon: pa.Array) -> None:
+        data, bounds = to_bytes(lexicon)
+        earlier = np.insert(data, bounds[1:], SPACE)
+        self.bounds, self.endings = bounds + np.arange(len(bounds)), earlier.astype(np.uint32)
+        self.sizes = np.diff(self.bounds)
+        for back in range(1, GRAM_BYTES):
+            earlier = np.roll(earlier, 1)
+            earlier[self.bounds[:-1]] = SPACE
+            self.endings |= earlier.astype(np.uint32) << 8 * back
+
+    def cells(self, places: slice = slice(None)) -> np.ndarray:
+        """The hashed cell of each n-gram, with a row per length of gram."""
+        masks = np.array([[(1 << 8 * size) - 1] for size in range(1, GRAM_BYTES + 1)], np.uint32)
+        return ((self.endings[places] & masks) * GOLDEN >> 32 - CELL_BITS).astype(np.intp)
+
+    def sums(self, weights: np.ndarray) -> np.ndarray:
+        """Per word and classifier, the total weight of the word's n-grams."""
+        sums = np.zeros((len(self.sizes), weights.shape[1]))
+        for start in range(0, len(self.endings), BYTES_AT_ONCE):
+            found = weights.take(self.cells(slice(start, start + BYTES_AT_ONCE)), axis=0).sum(0)
+            first, last = np.searchsorted(self.bounds, [start, start + len(found) - 1], "right") - 1
+            inside = np.clip(self.bounds[first : last + 2] - start, 0, len(found))
+            sums[first : last + 1] += part_sums(found, inside)
+        return sums
+
+    def scales(self, codes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        """What turns the total of each run of words into log-odds: evidence grows as a root."""
+        return 1 / np.sqrt(np.maximum(part_sums(self.sizes[codes], bounds), 1))[:, None]
+
+    def log_odds(self, weights: np.ndarray, codes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        """Every classifier's log-odds for each run of words."""
+        return part_sums(self.sums(weights)[codes], bounds) * self.scales(codes, bounds)
 
 
 def _margins(weights: np.ndarray, texts: pa.Array) -> np.ndarray:
-    """Every classifier's log-odds for every text."""
-    endings, bounds = _endings(texts)
-    sums = np.zeros((len(texts), weights.shape[1]))
-    for start in range(0, len(endings), BYTES_AT_ONCE):
-        some = endings[start : start + BYTES_AT_ONCE]
-        first, last = np.searchsorted(bounds, [start, start + len(some) - 1], "right") - 1
-        inside = np.clip(bounds[first : last + 2] - start, 0, len(some))
-        sums[first : last + 1] += part_sums(weights.take(_cells(some), axis=0).sum(axis=0), inside)
-    return sums * _scales(bounds)
+    """Every classifier's margin for every text: the mean over its passages, by their words.
+
+    No passage counts for more than being sure, so in a mixed text the language of most words wins
+    rather than the one that is easiest to recognise.
+    """
+    words = _words(texts)
+    offsets = np.arange(len(words.codes)) - np.repeat(words.bounds[:-1], words.sizes)
+    passages = np.append(np.flatnonzero(offsets % PASSAGE_WORDS == 0), len(offsets))
+    odds = _Grams(words.lexicon).log_odds(weights, words.codes, passages)
+    votes = odds.clip(-SURE_MARGIN, SURE_MARGIN) * np.diff(passages)[:, None]
+    totals = part_sums(votes, np.searchsorted(passages, words.bounds))
+    return totals / np.maximum(words.sizes, 1)[:, None]
 
 
 def _fit_bits(snippets: pa.Array, bits: np.ndarray) -> np.ndarray:
     """One logistic classifier per column of ``bits``, by AdaGrad."""
     weights = np.zeros((1 << CELL_BITS, bits.shape[1]), np.float32)
-    squares = np.full_like(weights, 0.1)
+    squares = np.ones_like(weights)
     for start in [*range(0, len(snippets), BATCH_SNIPPETS)] * EPOCHS:
         some = slice(start, start + BATCH_SNIPPETS)
-        endings, bounds = _endings(snippets[some])
-        wrong = np.exp(-np.logaddexp(0, bits[some] * _margins(weights, snippets[some])))
-        pull = bits[some] * wrong * _scales(bounds)
-        cells = pa.array(_cells(endings).ravel()).dictionary_encode()
-        touched, owners = cells.dictionary.to_numpy(), np.tile(owners_of(bounds), GRAM_BYTES)
-        for bit, column in enumerate(pull.T):
-            step = np.bincount(cells.indices, column[owners])
+        words = _words(snippets[some])
+        grams = _Grams(words.lexicon)
+        odds = grams.log_odds(weights, words.codes, words.bounds)
+        wrong = np.exp(-np.logaddexp(0, bits[some] * odds))
+        pull = bits[some] * wrong * grams.scales(words.codes, words.bounds)
+        touched, cells = np.unique(grams.cells().ravel(), return_inverse=True)
+        for bit, by_snippet in enumerate(pull.T):
+            by_word = np.bincount(words.codes, np.repeat(by_snippet, words.sizes))
+            step = np.bincount(cells, np.tile(np.repeat(by_word, grams.sizes), GRAM_BYTES))
             squares[touched, bit] += step * step
-            weights[touched, bit] += 0.5 * step / np.sqrt(squares[touched, bit])
+            weights[touched, bit] += LEARNING_RATE * step / np.sqrt(squares[touched, bit])
     return weights
 
 
@@ -145,6 +181,7 @@ def _sample(labelled: DataFrame, sample_rows: int, sample_snippets: int) -> pa.T
         .withColumn("rank", rank)
         .where(F.col("rank") <= rows)
         .select("lang", F.explode(pieces).alias("text"))
+        .distinct()
         .withColumn("rank", rank)
         .where(F.col("rank") <= snippets)
         .withColumn("order", F.xxhash64("lang", "rank"))
@@ -159,8 +196,8 @@ def fit_languages(
     """Learn from the rows that have both ``text`` and ``lang``.
 
     At most ``sample_rows`` distinct texts are cut into snippets of 120 characters, and at most
-    ``sample_snippets`` of these are used; the languages share both bounds equally. Every eighth
-    snippet is set aside to measure how far each bit can be trusted for each language.
+    ``sample_snippets`` distinct ones are used; the languages share both bounds equally. Every
+    eighth snippet is set aside to measure how far each bit can be trusted for each language.
     """
     labelled = docs.where(F.col("lang").isNotNull() & F.col("text").isNotNull())
     sample = _sample(labelled.select("doc_id", "text", "lang"), sample_rows, sample_snippets)

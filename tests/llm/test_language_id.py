@@ -31,6 +31,17 @@ def test_unseen_short_texts_get_their_language(spark, model):
     assert all(0.5 < row.score <= 1 and not row.ambiguous for row in found)
 
 
+def test_most_words_win_a_repeated_phrase_does_not_and_an_even_mix_is_ambiguous(spark, model):
+    texts = [
+        f"{prose(112, 1)} {prose(48, 2, 'fr')}",
+        prose(40, 1) + f" {prose(3, 2, 'de')}" * 500,
+        f"{prose(80, 1)} {prose(80, 2, 'fr')}",
+    ]
+    most, repeated, even = sorted(identify_languages(documents(spark, texts), model).collect())
+    assert most.lang_pred == repeated.lang_pred == "en"
+    assert (most.ambiguous, repeated.ambiguous, even.ambiguous) == (False, False, True)
+
+
 def test_odd_rows_each_get_a_result(spark, model):
     rows = odd_rows()
     found = identify_languages(documents(spark, rows, clashing=True), model).collect()
