@@ -17,6 +17,19 @@ from galeworks.llm.piece_sampling import encode, load_vocabulary
 from galeworks.llm.pseudo_likelihood import fit_masked_model, score_documents
 from galeworks.llm.secret_scan import RULES, find_secrets
 
+__all__ = [
+    "chat_format",
+    "decontamination",
+    "jaccard_join",
+    "language_id",
+    "license_scan",
+    "line_dedup",
+    "masked_lm_scores",
+    "quality_rules",
+    "sampled_pieces",
+    "secret_scan",
+]
+
 # What ``decontamination`` returns, stated for DuckDB by sliding over all windows.
 CONTAMINATION_SQL = r"""
 WITH words AS (

@@ -9,6 +9,7 @@ import pytest
 
 import corpus_pipeline
 from galeworks.llm import queries
+from galeworks.llm.__main__ import main
 from galeworks.llm.corpus import read_corpus
 from galeworks.llm.piece_sampling import decode, load_vocabulary
 from galeworks.runtime import concurrently, materialize
@@ -86,6 +87,12 @@ def test_held_out_languages_are_right_and_their_labels_are_never_read(spark, med
     assert sum(right) >= 0.99 * len(right) and "leak" not in {row.lang_pred for row in found}
 
 
+def test_the_command_line_writes_a_row_per_conversation(spark, small_data, tmp_path):
+    main(["chat_format", "--data", small_data, "--output", f"{tmp_path}/chats"], spark)
+    written = sorted(row.conv_id for row in spark.read.parquet(f"{tmp_path}/chats").collect())
+    assert written == sorted(dict(pairs_in(small_data, "conversations")))
+
+
 def test_an_empty_corpus_gives_empty_results(spark, tmp_path):
     folder = folder_of(spark, tmp_path, documents(spark, []))
     jobs = [
