@@ -23,6 +23,8 @@ TreeModel = GBTRegressionModel | RandomForestRegressionModel
 KINDS = ("squared", "absolute", "forest")
 VECTOR = "_features"
 BINS = 64
+# Many fits run side by side, so each task gets far less room for histograms than MLlib's default.
+HISTOGRAM_MB = 16
 
 
 @dataclass(frozen=True)
@@ -68,6 +70,7 @@ class Learner:
             "predictionCol": f"fc_{self.kind}",
             "maxDepth": self.max_depth,
             "maxBins": BINS,
+            "maxMemoryInMB": HISTOGRAM_MB,
             "minInstancesPerNode": max(self.min_leaf_rows, math.ceil(self.min_split_rows / 2)),
             "subsamplingRate": self.row_share,
             "featureSubsetStrategy": str(float(self.feature_share)),

@@ -97,25 +97,33 @@ def with_time_position(frame: DataFrame, keys: Sequence[str], time: str) -> Data
     return with_running_totals(frame, keys, [time], time_block(time), position=F.lit(1))
 
 
-def with_global_position(frame: DataFrame, order: Sequence[str]) -> DataFrame:
+def _numbered_across_partitions(frame: DataFrame) -> DataFrame:
+    """Add ``position``, from 1, in the order of the partitions and of the rows within them.
+
+    That order can change when a task is run again, so it is materialized before it is counted.
+    The offsets are one row per partition.
+    """
+    places = {"_partition": F.spark_partition_id(), "position": F.monotonically_increasing_id()}
+    placed = materialize(frame.withColumns(places))
+    sizes = sorted(placed.groupBy("_partition").agg(F.min("position"), F.count("*")).collect())
+    starts = accumulate((count for *_, count in sizes), initial=1)
+    shifts = [
+        {"_partition": number, "_shift": start - first}
+        for (number, first, _), start in zip(sizes, starts)
+    ]
+    offsets = small_frame(frame.sparkSession, shifts, "_partition int, _shift bigint")
+    numbered = placed.join(F.broadcast(offsets), "_partition")
+    return numbered.withColumn("position", F.expr("position + _shift")).drop(*offsets.columns)
+
+
+def with_global_position(frame: DataFrame, order: Sequence[str] = ()) -> DataFrame:
     """Add ``position``, from 1, over the whole frame in any sortable order.
 
-    Range partitions serve as blocks. They are drawn from a sample, so they are materialized
-    before they are counted. Their offsets are one row per shuffle partition.
+    Range partitions serve as blocks. Without an order, rows are numbered where they lie.
     """
-    ranged = materialize(
-        frame.repartitionByRange(*order).withColumn("_range", F.spark_partition_id())
-    )
-    counts = dict(sorted(ranged.groupBy("_range").count().collect()))
-    starts = zip(counts, accumulate(counts.values(), initial=0))
-    offsets = small_frame(
-        frame.sparkSession,
-        [{"_range": number, "position": start} for number, start in starts],
-        "_range int, position bigint",
-    )
-    within = F.row_number().over(Window.partitionBy("_range").orderBy(*order))
-    numbered = ranged.join(F.broadcast(offsets), "_range")
-    return numbered.withColumn("position", F.col("position") + within).drop("_range")
+    if order:
+        frame = frame.repartitionByRange(*order).sortWithinPartitions(*order)
+    return _numbered_across_partitions(frame)
 
 
 def mid_ranks(counts: DataFrame, keys: Sequence[str], value: str, ties: str) -> DataFrame:

@@ -104,7 +104,7 @@ def back_up_folder(
     """
     if is_complete(spark, snapshot):
         raise SnapshotError(f"{snapshot} already holds a complete backup.")
-    if is_inside(snapshot, source):
+    if is_inside(spark, snapshot, source):
         raise SnapshotError("A snapshot cannot lie inside its source.")
     mark(spark, snapshot, "INCOMPLETE")
     champions = _champions(spark, source, registry, data_dir)

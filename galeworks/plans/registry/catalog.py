@@ -1,8 +1,9 @@
 """Registered models and their aliases: looking them up, applying them and adding to them."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from datetime import UTC, datetime
 from functools import partial, reduce
+from itertools import batched
 from typing import Self
 
 from pyspark.ml import PipelineModel
@@ -19,13 +20,14 @@ from galeworks.operators.ordered import with_global_position
 from galeworks.operators.rules import require_columns
 from galeworks.operators.stacking import Ensemble
 from galeworks.plans.columns import FEATURES
-from galeworks.plans.registry.runs import RECORD_KEY, VERSION_ORDER, resolve_metrics
+from galeworks.plans.registry.runs import VERSION_ORDER, resolve_metrics
 from galeworks.runtime import concurrently, materialize, small_frame
 from galeworks.sources.files import Files
 from galeworks.sources.landed import SCHEMAS, read_table, table_path
 from galeworks.sources.stored import Parts, StoredTable
 
 CHAMPION = "champion"
+ARTIFACTS_AT_ONCE = 8
 MODEL = ["state", "version", "run_id", "training_end", "num_features", "scorable", "model"]
 
 
@@ -125,12 +127,12 @@ class Registry(Catalog):
             rows = rows.withColumn("artifact", F.concat(F.lit(f"{self.root}/"), "artifact"))
         return rows
 
-    def _append(self, name: str, rows: DataFrame, id_column: str, order: Sequence[str]) -> None:
+    def _append(self, name: str, rows: DataFrame, id_column: str) -> None:
         """Add rows to a table under ids that continue from its highest."""
         highest, numbered = concurrently(
             self.spark,
             lambda: self.table(name).agg(F.max(id_column)).first()[0] or 0,
-            lambda: with_global_position(materialize(rows), order),
+            lambda: with_global_position(rows),
         )
         identified = numbered.withColumn(id_column, F.col("position") + highest)
         self.stored(name).append(identified.drop("position"))
@@ -143,7 +145,7 @@ class Registry(Catalog):
         """Log records made by ``as_records``; of a name logged twice, the later one counts."""
         now = instant(datetime.now(UTC))
         delivery = reduce(DataFrame.unionByName, records).withColumn("logged_at", now)
-        self._append("run_records", delivery, "record_id", RECORD_KEY)
+        self._append("run_records", delivery, "record_id")
 
     def register(self, trained: DataFrame) -> DataFrame:
         """Give each state's new model the next version number, and return the registered models.
@@ -170,7 +172,7 @@ class Registry(Catalog):
         added = layout.unionByName(numbered, allowMissingColumns=True).withColumn(
             "artifact", F.substr("artifact", F.lit(len(self.root) + 2))
         )
-        self._append("model_versions", added, "model_id", ["state"])
+        self._append("model_versions", added, "model_id")
         return self.models().join(trained, run_key, "left_semi").select(*MODEL)
 
     def promote(self, decisions: DataFrame, decided_at: datetime) -> None:
@@ -195,7 +197,7 @@ class Registry(Catalog):
                 ),
             )
         )
-        self._append("alias_events", moves, "event_id", ["state"])
+        self._append("alias_events", moves, "event_id")
 
 
 def newest_versions(models: DataFrame, count: int) -> DataFrame:
@@ -228,20 +230,28 @@ def score(
 ) -> DataFrame:
     """Join rows to their state's scorable models and add the unclipped prediction as ``name``.
 
-    Linear models are applied as an expression. Ensembles and MLlib pipelines are applied one
-    artifact at a time; a training run saves one artifact for all its states, so there are few.
+    Linear models are applied as an expression. A training run saves one artifact for all its
+    states. If many runs have models here, a few artifacts are loaded and applied at a time.
     """
     require_columns(rows, FEATURES)
     joined = rows.join(models, "state", how)
-    scored = joined.withColumn(name, linear_prediction("model.coefficients", FEATURES))
+    linear = linear_prediction("model.coefficients", FEATURES)
     spark, paths = rows.sparkSession, artifacts_of(models)
     if not paths:
-        return scored.drop("model")
-    parts = [scored.where("model.artifact IS NULL").drop("model")]
-    loaded = concurrently(spark, *[partial(load_model, spark, path) for path in paths])
-    for path, predict in zip(paths, loaded):
+        return joined.withColumn(name, linear).drop("model")
+    in_turns = len(paths) > ARTIFACTS_AT_ONCE
+    joined = materialize(joined) if in_turns else joined
+
+    def scored_by(path: str) -> DataFrame:
         served = joined.where(F.col("model.artifact") == path).drop("model")
-        parts.append(predict(served).select(*served.columns, F.col("predicted_fc").alias(name)))
+        predicted = load_model(spark, path)(served)
+        return predicted.select(*served.columns, F.col("predicted_fc").alias(name))
+
+    parts = [joined.where("model.artifact IS NULL").withColumn(name, linear).drop("model")]
+    for some in batched(paths, ARTIFACTS_AT_ONCE):
+        scored = concurrently(spark, *[partial(scored_by, path) for path in some])
+        together = reduce(DataFrame.unionByName, scored)
+        parts.append(materialize(together) if in_turns else together)
     return reduce(DataFrame.unionByName, parts)
 
 

@@ -152,7 +152,7 @@ class StoredTable:
         file stays as small as it is however many batches follow.
         """
         previous = self.version()
-        if previous.holds(batch) or (previous.number and rows.isEmpty()):
+        if previous.holds(batch) or (batch and previous.number and rows.isEmpty()):
             return
         logs = (folder.removesuffix("/*") for folder in previous.folders if folder.endswith("/*"))
         log = next(logs, f"data/{uuid.uuid4().hex}")

@@ -12,6 +12,7 @@ from galeworks.plans.gold.features import read_labelled
 from galeworks.plans.lake import recovery
 from galeworks.plans.lake.backup import is_complete
 from galeworks.plans.lake.recovery import back_up_folder, export_objects, restore_folder
+from galeworks.plans.registry import catalog
 from galeworks.plans.registry.catalog import Catalog, Registry, score
 from galeworks.plans.registry.evaluation import attribute_linear
 from galeworks.plans.scoring import rollout
@@ -149,7 +150,7 @@ def test_an_ensemble_is_refused_by_name_where_only_linear_models_fit(spark, tabl
 
 
 def test_a_restored_ensemble_predicts_the_same_and_a_broken_one_is_not_served(
-    spark, tables, rolled_out, tmp_path
+    spark, tables, rolled_out, tmp_path, monkeypatch
 ):
     source, restored, snapshot = rolled_out[0], f"{tmp_path}/restored", f"{tmp_path}/snapshot"
     unbacked = back_up_folder(spark, source, snapshot, data_dir=tables)
@@ -157,8 +158,11 @@ def test_a_restored_ensemble_predicts_the_same_and_a_broken_one_is_not_served(
     restore_folder(spark, snapshot, restored, data_dir=tables)
     rows = materialize(read_labelled(spark, tables, OOT_MONTH.period))
     first, copy = (Registry(spark, tables, f"{root}/registry") for root in (source, restored))
-    scored = (score(rows, materialize(each.scorable_champions())) for each in (first, copy))
-    assert tuples(next(scored)) == tuples(next(scored))
+    expected = tuples(score(rows, materialize(first.scorable_champions())))
+    assert tuples(score(rows, materialize(copy.scorable_champions()))) == expected
+    monkeypatch.setattr(catalog, "ARTIFACTS_AT_ONCE", 1)
+    both = materialize(first.scorable_champions().union(copy.scorable_champions()))
+    assert tuples(score(rows, both)) == [row for row in expected for _ in range(2)]
 
     (manifest,) = Path(restored).glob("registry/runs/*/model/ensemble.json")
     manifest.write_text(json.dumps({"cut": "off"}))

@@ -137,9 +137,11 @@ def test_each_feature_gets_the_test_that_suits_it(spark, mixed_data):
         assert sum(json.loads(row.current_shares)) == pytest.approx(1)
 
 
-def test_the_report_is_one_escaped_page_per_state(spark, mixed_data, tmp_path):
+def test_the_report_escapes_a_state_on_its_page_and_in_the_index(spark, mixed_data, tmp_path):
     windows = drift.read_windows(spark, mixed_data, OOT_MONTH, MONITORED_MONTH)
     report.write_drift_report(windows.replace("LONGO", '<b>"SÃO"/\n'), f"{tmp_path}/report")
-    (page,) = [path.read_text(encoding="utf-8") for path in tmp_path.glob("report/*/*.htm")]
-    assert page.startswith("<!doctype html>") and page.count("<h2>") == 9
-    assert "<h1>&lt;b&gt;&quot;SÃO&quot;/ </h1>" in page
+    index, page = (path.read_text(encoding="utf-8") for path in sorted(tmp_path.rglob("*.html")))
+    assert page.startswith("<!doctype html>") and page.count("<h3>") == 9
+    assert page.count("Second opinion") == 5
+    for html in (index, page):
+        assert "&lt;b&gt;&quot;SÃO&quot;/ " in html and "<b>" not in html
