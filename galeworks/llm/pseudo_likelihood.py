@@ -94,11 +94,25 @@ def _count_pairs(rows: pa.RecordBatch) -> dict:
     return {"pair": np.flatnonzero(counts), "n": counts[counts > 0]}
 
 
+def _most_frequent(counts: DataFrame, wanted: int) -> pa.Table:
+    """The commonest words, ties by spelling.
+
+    A histogram of the counts first shows how common a word must be to have a chance, so that not
+    every partition has to send its own best words to the one task that merges them.
+    """
+    bands = counts.groupBy(F.length(F.bin("n")).alias("bits")).count().collect()
+    least, reached = 1, 0
+    for bits, words in sorted(bands, reverse=True):
+        if reached < wanted:
+            least, reached = 1 << bits - 1, reached + words
+    return counts.where(F.col("n") >= least).orderBy(F.desc("n"), "text").limit(wanted).toArrow()
+
+
 def _counted_model(texts: DataFrame, shape: Architecture, seed: int) -> tuple[MaskedModel, int]:
     """The model that the corpus's counts give before any descent, and its number of words."""
     partial = map_texts(texts, _count_words, "text binary, n bigint", chunk_bytes=COUNTING_BYTES)
     counts = materialize(partial.groupBy("text").agg(F.sum("n").alias("n")))
-    top = counts.orderBy(F.desc("n"), "text").limit(shape.tokens - FIRST_WORD).toArrow()
+    top = _most_frequent(counts, shape.tokens - FIRST_WORD)
     words, frequent = top["text"].combine_chunks().cast(pa.large_binary()), top["n"].to_numpy()
 
     summed = map_texts(counts, _count_pairs, "pair bigint, n bigint").groupBy("pair").sum("n")

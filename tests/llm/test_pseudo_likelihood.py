@@ -1,6 +1,7 @@
 """The masked model is a proper distribution, learns from both sides and scores every token."""
 
 import random
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -70,6 +71,13 @@ def test_a_step_follows_the_numerical_gradient():
     assert step == pytest.approx(slope / np.sqrt(100 + slope**2), abs=1e-6)
 
 
+def test_the_vocabulary_holds_the_commonest_words_of_all_rows(spark, model):
+    texts = (row.text or "" for row in corpus(spark).collect())
+    counts = Counter(word for text in texts for word in text.encode().split())
+    ranked = sorted(counts, key=lambda word: (-counts[word], word))
+    assert model.words.to_pylist() == ranked[: model.shape.tokens - FIRST_WORD]
+
+
 def test_scores_match_a_word_by_word_computation(spark, model):
     texts = [counting("unseen", 40), "w1", "w3 Ünseen! w5\nw6"]
     found = sorted(score_documents(documents(spark, texts), model).collect())
