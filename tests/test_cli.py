@@ -5,8 +5,10 @@ from pathlib import Path
 import pytest
 
 from galeworks.cli import main
+from galeworks.plans.scoring.forecasts import day_ahead_forecast
 from galeworks.sources.landed import table_path
 from galeworks.sources.stored import StoredTable
+from tests.building import tuples
 
 
 @pytest.fixture
@@ -28,6 +30,18 @@ def test_a_window_is_ingested_monitored_and_diagnosed(spark, run, small_data, tm
     errors = spark.read.csv(f"{tmp_path}/diagnosis/current_days.csv", header=True)
     assert errors.select("local_day").distinct().count() == 4
     assert Path(execution, "report/index.html").exists()
+    run(f"export-evidence --reports {tmp_path}/runs --output {tmp_path}/out --day 2026-10-02")
+    assert Path(tmp_path, "out", Path(execution).name, "report/index.html").exists()
+
+
+def test_a_restored_service_forecasts_with_the_reloaded_champions(spark, run, small_data, tmp_path):
+    data, backup = f"--data {small_data}", f"--backup {tmp_path}/backup"
+    run(f"reload {data} --service {tmp_path}/service")
+    run(f"backup-folder --source {tmp_path}/service {backup}")
+    run(f"restore-folder {backup} --output {tmp_path}/copy")
+    run(f"forecast {data} --service {tmp_path}/copy --output {tmp_path}/out")
+    served = StoredTable(spark, f"{tmp_path}/out/predictions").read().drop("issued_at")
+    assert tuples(served) == tuples(day_ahead_forecast(spark, small_data))
 
 
 def test_an_ingested_month_is_consolidated_once(spark, run, small_data, tmp_path):
