@@ -2,13 +2,14 @@
 
 The forward pass sums the weight of all paths to each byte position. The backward pass walks from
 the end and draws each piece in proportion to its share of that sum, which samples a whole path
-exactly by its weight. No piece runs from a word into the next space, so a text's lattice is a
-chain of word lattices: those are built once per distinct word and walked once per occurrence.
+exactly by its weight. A text is cut into words wherever no piece can join two characters, as
+before a space, so its lattice is a chain of word lattices: those are built once per distinct word
+and walked once per occurrence.
 """
 
-import re
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
@@ -30,7 +31,8 @@ class Vocabulary:
     """Pieces by id, and a byte trie of them.
 
     Trie node ``i + 1`` is reached by ``edges[i]``, which is 256 times its parent plus a byte.
-    ``node_pieces`` names the piece that ends at each node, or -1.
+    ``node_pieces`` names the piece that ends at each node, or -1. ``joins`` tells for each pair of
+    bytes whether it lies inside any piece or character.
     """
 
     spellings: pa.Array
@@ -38,6 +40,7 @@ class Vocabulary:
     byte_pieces: np.ndarray
     edges: pd.Index
     node_pieces: np.ndarray
+    joins: np.ndarray
 
     @classmethod
     def of(
@@ -50,17 +53,16 @@ class Vocabulary:
         spellings, scores = [b""] * size, np.zeros(size)
         for value, piece in enumerate(byte_pieces):
             spellings[piece] = bytes([value])
-        nodes, ending = {}, {}
+        nodes, ending, joins = {}, {}, np.tile(np.arange(256) >> 6 == 2, 256)
         for piece, (text, score) in pieces.items():
-            if re.search("[^ ] ", text):
-                raise ValueError(f"The piece {text!r} runs from one word into the next.")
             spellings[piece], scores[piece], node = text.encode(), score, 0
             for value in spellings[piece]:
                 node = nodes.setdefault(256 * node + value, len(nodes) + 1)
             ending[node] = piece
+            joins[[256 * first + second for first, second in pairwise(spellings[piece])]] = True
         node_pieces = np.array([ending.get(node, -1) for node in range(len(nodes) + 1)], np.int32)
-        spelled = pa.array(spellings, pa.large_binary())
-        return cls(spelled, scores, np.array(byte_pieces), pd.Index(list(nodes)), node_pieces)
+        spelled, edges = pa.array(spellings, pa.large_binary()), pd.Index(list(nodes))
+        return cls(spelled, scores, np.array(byte_pieces), edges, node_pieces, joins)
 
 
 def _matches(
@@ -132,7 +134,7 @@ def sample(vocabulary: Vocabulary, texts: pa.Array, keys: np.ndarray, alpha: flo
     data, bounds = to_bytes(texts)
     filled = np.diff(bounds) > 0
     data, bounds = np.insert(data, bounds[:-1][filled], SPACE), bounds + bounds_of(filled)
-    begins = (data == SPACE) & (np.roll(data, 1) != SPACE)
+    begins = ~vocabulary.joins.take(np.roll(data, 1).astype(np.uint16) << 8 | data)
     begins[bounds[:-1][filled]] = True
     word_bounds = np.append(np.flatnonzero(begins), len(data))
     words = from_bytes(data, word_bounds).dictionary_encode()

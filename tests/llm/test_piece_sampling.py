@@ -51,7 +51,7 @@ def test_any_texts_survive_the_round_trip(vocabulary, texts):
 
 
 def test_odd_rows_decode_exactly_here_and_in_the_sentencepiece_library(spark, vocabulary):
-    rows = [*odd_rows(), (1, "  two▁marks  <s> ﬁ\t"), (2, "a" * 20_000)]
+    rows = [*odd_rows(), (1, "  two▁marks  <s> ﬁ\t"), (2, "a" * 20_000), (3, "梦想" * 150_000)]
     encoded = encode(documents(spark, rows, clashing=True), vocabulary)
     expected, found = in_order(row[:2] for row in rows), encoded.collect()
     assert in_order(decode(encoded, vocabulary).collect()) == expected
