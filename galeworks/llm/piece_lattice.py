@@ -4,9 +4,11 @@ The forward pass sums the weight of all paths to each byte position. The backwar
 the end and draws each piece in proportion to its share of that sum, which samples a whole path
 exactly by its weight. A text is cut into words wherever no piece can join two characters, as
 before a space, so its lattice is a chain of word lattices: those are built once per distinct word
-and walked once per occurrence.
+and walked once per occurrence. Words advance together, a byte per step. The rare very long one,
+such as a gene sequence, would leave those steps nearly empty and is followed on its own.
 """
 
+import math
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import pairwise
@@ -22,6 +24,8 @@ from galeworks.runtime import ship_with_tasks
 ship_with_tasks(__name__)
 
 SPACE = ord(" ")
+LONG_WORD = 1 << 10
+NO_PATH = -1e30
 # The increment and the two multipliers of the SplitMix64 generator.
 SPLIT_MIX = (0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB)
 
@@ -97,26 +101,68 @@ def _lattice(vocabulary: Vocabulary, data: np.ndarray, bounds: np.ndarray) -> np
     return pieces
 
 
+def _sum_along(pieces: np.ndarray, weights: np.ndarray, before: np.ndarray) -> list[float]:
+    """The log-weight of all paths to each byte of a stretch, given that of the bytes ``before``."""
+    at, extra = np.nonzero(pieces.T >= 0)
+    arcs = list(zip((-1 - extra).tolist(), weights[pieces[extra, at]].tolist()))
+    totals = before.tolist()
+    for first, last in pairwise(np.searchsorted(at, np.arange(pieces.shape[1] + 1)).tolist()):
+        paths = [totals[back] + weight for back, weight in arcs[first:last]] or [NO_PATH]
+        best = max(paths)
+        totals.append(best + math.log(sum([math.exp(path - best) for path in paths])))
+    return totals[len(before) :]
+
+
 def _filter_forward(pieces: np.ndarray, bounds: np.ndarray, weights: np.ndarray) -> np.ndarray:
     """``[k, i]`` is the chance that a path through the end of byte ``i`` came by ``k + 1`` or
-    fewer bytes. All words advance together, one byte at a time."""
+    fewer bytes."""
     by_size = np.argsort(np.diff(bounds))
     starts, sizes = bounds[:-1][by_size], np.diff(bounds)[by_size]
-    weights = np.append(weights, -1e30)
+    weights = np.append(weights, NO_PATH)
     totals, chances = np.zeros(pieces.shape[1]), np.ones(pieces.shape, np.float32)
-    for offset in range(sizes.max(initial=0)):
-        at = starts[np.searchsorted(sizes, offset, "right") :] + offset
+
+    def weigh(at: np.ndarray, offset: int) -> np.ndarray:
         width = min(offset + 1, len(pieces))
         paths = weights.take(pieces[:width].take(at, axis=1))
         paths[:offset] += totals.take(at - np.arange(1, min(offset, width) + 1)[:, None])
         best = paths.max(axis=0)
         paths -= best
         shares = np.cumsum(np.exp(np.maximum(paths, -60), dtype=np.float32) * (paths > -60), axis=0)
-        totals[at] = best + np.log(shares[-1])
         chances[:width, at] = shares / shares[-1]
+        return best + np.log(shares[-1])
+
+    together = max(LONG_WORD, len(pieces))
+    for offset in range(min(sizes.max(initial=0), together)):
+        at = starts[np.searchsorted(sizes, offset, "right") :] + offset
+        totals[at] = weigh(at, offset)
+    for start, size in zip(starts[sizes > together], sizes[sizes > together]):
+        for offset in range(together, size, LONG_WORD):
+            at = start + np.arange(offset, min(offset + LONG_WORD, size))
+            totals[at] = _sum_along(pieces[:, at], weights, totals[at[0] - len(pieces) : at[0]])
+            weigh(at, offset)
     return chances
 
 
+def _choose(chances: np.ndarray, letters: np.ndarray, draws: np.ndarray) -> np.ndarray:
+    """For each letter, the bytes beyond the first of the piece that is drawn to end there."""
+    extra, undecided = np.zeros(len(letters), np.int64), np.arange(len(letters))
+    for row in chances:
+        undecided = undecided[row[letters[undecided]] <= draws[undecided]]
+        if not len(undecided):
+            break
+        extra[undecided] += 1
+    return extra
+
+
+def _walk_back(extra: np.ndarray) -> np.ndarray:
+    """The bytes of a stretch at which pieces end, from its last byte backwards."""
+    steps, at, ends = extra.tolist(), len(extra) - 1, []
+    while at >= 0:
+        ends.append(at)
+        at -= steps[at] + 1
+    return np.array(ends)
+
+
 def _uniform(keys: np.ndarray, places: np.ndarray) -> np.ndarray:
     """A number in [0, 1) that depends only on a row's key and a place in its text."""
     increment, first, second = map(np.uint64, SPLIT_MIX)
@@ -146,18 +192,25 @@ def sample(vocabulary: Vocabulary, texts: pa.Array, keys: np.ndarray, alpha: flo
     owners = owners_of(np.searchsorted(word_bounds, bounds))
     first_letters = letter_bounds[words.indices.to_numpy()]
     chosen = np.full(len(data), -1, np.int32)
-    active, left = np.arange(len(owners)), np.diff(word_bounds)
+
+    def draw(word: np.ndarray | int, offsets: np.ndarray) -> np.ndarray:
+        draws = _uniform(keys[owners[word]], word_bounds[word] + offsets - bounds[owners[word]])
+        return _choose(chances, first_letters[word] + offsets, draws)
+
+    def take(word: np.ndarray | int, offsets: np.ndarray, extra: np.ndarray) -> np.ndarray:
+        chosen[word_bounds[word] + offsets] = pieces[extra, first_letters[word] + offsets]
+        return offsets - extra
+
+    left = np.diff(word_bounds)
+    for word in np.flatnonzero(left > LONG_WORD):
+        while left[word] > LONG_WORD:
+            offsets = np.arange(left[word] - LONG_WORD, left[word])
+            extra = draw(word, offsets)
+            path = _walk_back(extra)
+            left[word] = take(word, offsets[path], extra[path])[-1]
+    active, left = np.flatnonzero(left), left[left > 0]
     while len(active):
-        letter, place = first_letters[active] + left - 1, word_bounds[active] + left - 1
-        draws = _uniform(keys[owners[active]], place - bounds[owners[active]])
-        extra, undecided = np.zeros(len(active), np.int64), np.arange(len(active))
-        for row in chances:
-            undecided = undecided[row[letter[undecided]] <= draws[undecided]]
-            if not len(undecided):
-                break
-            extra[undecided] += 1
-        chosen[place] = pieces[extra, letter]
-        left = left - extra - 1
+        left = take(active, left - 1, draw(active, left - 1))
         active, left = active[left > 0], left[left > 0]
 
     ends = np.flatnonzero(chosen >= 0)

@@ -2,6 +2,7 @@
 
 import math
 import os
+import random
 from collections import Counter
 
 import numpy as np
@@ -11,6 +12,7 @@ import sentencepiece
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from galeworks.llm import piece_lattice
 from galeworks.llm.piece_lattice import Vocabulary, sample, spell
 from galeworks.llm.piece_sampling import DEFAULT_MODEL, decode, encode, load_vocabulary
 from tests.llm.corpora import documents, in_order, odd_rows, prose
@@ -43,6 +45,16 @@ def test_draws_follow_the_exact_distribution_over_all_segmentations():
         assert abs(seen[segmentation] - expected) < 4.5 * math.sqrt(expected)
 
 
+@pytest.mark.parametrize("long_word", [1, 5, 100])
+def test_a_word_followed_on_its_own_gets_the_same_pieces(vocabulary, monkeypatch, long_word):
+    letters = "".join(random.Random(1).choices("acgt", k=900))
+    texts = pa.array(["a" * 700, "-" * 501, None, letters, "на" * 200, "", f"梦😀 {prose(9, 1)}"])
+    keys = np.arange(len(texts), dtype=np.uint64)
+    together = sample(vocabulary, texts, keys, 0.5)
+    monkeypatch.setattr(piece_lattice, "LONG_WORD", long_word)
+    assert sample(vocabulary, texts, keys, 0.5) == together
+
+
 @settings(max_examples=150, deadline=None, database=None)
 @given(st.lists(st.none() | st.text() | st.text(" \n▁ab梦😀<s>"), min_size=1))
 def test_any_texts_survive_the_round_trip(vocabulary, texts):
