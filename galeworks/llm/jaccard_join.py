@@ -3,21 +3,26 @@
 1. Documents with the same words become one weighted representative.
 2. Spark cuts every tree of the forest at the safe prefix and finds the nodes that hold several
    representatives. All other texts have no candidate and take no further part.
-3. Each representative joins one block of bounded size, at the most crowded node near it. Two
-   blocks form a tile if they meet under any node. So a pair of texts lies in one tile at most.
-4. A task searches a tile's tries and verifies the candidates exactly. It reports a link count and
+3. Each representative joins one block of bounded size, at the most crowded node near it.
+4. Where a node fills many blocks, each text is verified against the crowd's centre. Those near
+   enough to it are a clique: all of them are provably linked, so their links follow from a sum.
+5. Two blocks form a tile if they meet under any node and aren't of one clique. So a pair of texts
+   lies in one tile at most.
+6. A task searches a tile's tries and verifies the candidates exactly. It reports a link count and
    a local root per text, never the pairs, and the roots are merged into classes.
 
-Exact copies cost linear work. Different texts that all resemble each other have quadratically
-many links to count; that work is spread over tiles, and no task holds more than two blocks.
+Exact copies and cliques cost linear work. Texts that resemble each other only about as much as the
+threshold must be verified pair by pair; that work is spread over tiles of two blocks each.
 """
 
 from collections.abc import Callable
+from dataclasses import dataclass, replace
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -26,13 +31,17 @@ from galeworks.llm.batches import map_texts
 from galeworks.llm.components import component_roots
 from galeworks.llm.corpus import DOC_TYPE, doc_key, one_row_each, spare_name, text_column
 from galeworks.llm.hot_keys import join_salted, with_totals
-from galeworks.llm.lsh_forest import GOLDEN, Forest, Shingles, search
-from galeworks.runtime import materialize, ship_with_tasks, spread
+from galeworks.llm.lsh_forest import GOLDEN, Forest, Shingles, mutually_similar, search
+from galeworks.runtime import lookup_table, materialize, ship_with_tasks, spread
 
 ship_with_tasks(__name__)
 
 BLOCK_TEXTS = 500
 WORDS_PER_TEXT = 500
+# Up to this many blocks, searching all of a node's tiles costs less than looking for a clique.
+FEW_BLOCKS = 8
+WITNESSES = 7
+NO_CLIQUE = 0
 
 
 def _sketches(docs: DataFrame, forest: Forest) -> DataFrame:
@@ -73,42 +82,101 @@ def _homes(shared: DataFrame) -> DataFrame:
     return near.groupBy("doc").agg(F.max("hub")["node"].alias("home"))
 
 
-def _search_tiles(
-    docs: DataFrame,
-    representatives: DataFrame,
-    block_texts: int,
-    report: Callable[[pa.Table], pa.Table],
-    columns: str,
-) -> DataFrame:
-    """Lay out the tiles and apply ``report`` to the texts of each."""
-    entries = representatives.select("doc", F.explode("nodes").alias("node"))
-    crowd = {"crowd": (F.sum, F.lit(1))}
-    shared = materialize(with_totals(entries, "node", "doc", crowd, F.col("crowd") > 1))
-
-    sizes = representatives.select("doc", "n_words", "copies")
-    housed = materialize(_homes(shared).join(sizes, "doc"))
+def _in_blocks(housed: DataFrame, block_texts: int) -> DataFrame:
+    """Deal the texts of each ``home`` over as many ``blocks`` as they fill; add each ``block``."""
     load = {"load": (F.sum, F.greatest("n_words", F.lit(WORDS_PER_TEXT)))}
-    share = F.pmod(F.xxhash64("doc"), F.ceil(F.col("load") / (block_texts * WORDS_PER_TEXT)))
-    placed = materialize(
-        with_totals(housed, "home", "doc", load).select(
-            "doc", "copies", F.xxhash64("home", share).alias("block")
-        )
+    return materialize(
+        with_totals(materialize(housed), "home", "doc", load)
+        .withColumn("blocks", F.ceil(F.col("load") / (block_texts * WORDS_PER_TEXT)))
+        .withColumn("block", F.xxhash64("home", F.pmod(F.xxhash64("doc"), F.col("blocks"))))
+        .drop("load")
     )
 
-    present = shared.join(placed, "doc").select("node", "block").distinct()
-    tiles = (
-        present.toDF("node", "left")
-        .join(present.toDF("node", "right"), "node")
-        .where(F.col("left") <= F.col("right"))
-        .select("left", "right")
-        .distinct()
-        .withColumn("block", F.explode(F.array_distinct(F.array("left", "right"))))
-    )
-    texts = one_row_each(docs.select("doc_id", "text"), "doc").select("doc", text_column())
-    members = texts.join(placed.hint("shuffle_hash"), "doc").join(tiles, "block")
+
+@dataclass(frozen=True)
+class Layout:
+    """The texts that have a candidate: their ``shared`` nodes, and where they are ``placed``."""
+
+    texts: DataFrame
+    shared: DataFrame
+    placed: DataFrame
+    block_texts: int
+
+    @classmethod
+    def of(cls, docs: DataFrame, representatives: DataFrame, block_texts: int) -> Self:
+        """Put every representative that shares a node into a block, none in a clique yet."""
+        entries = representatives.select("doc", F.explode("nodes").alias("node"))
+        crowd = {"crowd": (F.sum, F.lit(1))}
+        shared = materialize(with_totals(entries, "node", "doc", crowd, F.col("crowd") > 1))
+        sizes = representatives.select("doc", "n_words", "copies", F.lit(NO_CLIQUE).alias("clique"))
+        texts = one_row_each(docs.select("doc_id", "text"), "doc").select("doc", text_column())
+        placed = _in_blocks(_homes(shared).join(sizes, "doc"), block_texts)
+        return cls(texts, shared, placed, block_texts)
+
+    def with_cliques(self, forest: Forest) -> Self:
+        """Move the mutually similar texts of each crowded home to blocks of their own."""
+        crowded = self.placed.where(F.col("blocks") > FEW_BLOCKS).select("doc", "home", "block")
+        if crowded.isEmpty():
+            return self
+
+        def near_centre(block: pa.Table) -> pa.Table:
+            is_witness = block["is_witness"].to_numpy()
+            near = mutually_similar(block["text"].combine_chunks(), is_witness, forest)
+            return block.select(["doc", "home"]).filter(pa.array(near & ~is_witness))
+
+        rank = F.row_number().over(Window.partitionBy("home").orderBy(F.xxhash64("doc"), "doc"))
+        witnesses = crowded.withColumn("rank", rank).where(F.col("rank") <= WITNESSES)
+        visits = witnesses.select("doc", "home").join(crowded.drop("doc").distinct(), "home")
+        seats = crowded.withColumn("is_witness", F.lit(False)).unionByName(
+            visits.withColumn("is_witness", F.lit(True))
+        )
+        texts = self.texts.join(lookup_table(crowded.select("doc")), "doc", "left_semi")
+        seated = texts.join(seats.hint("shuffle_hash"), "doc")
+        members = _apply_by(seated, ["block"], near_centre, f"doc {DOC_TYPE}, home bigint")
+        housed = (
+            self.placed.drop("clique")
+            .join(members.toDF("doc", "clique"), "doc", "left")
+            .fillna({"clique": NO_CLIQUE})
+            .withColumn("home", F.xxhash64("home", "clique"))
+        )
+        return replace(self, placed=_in_blocks(housed, self.block_texts))
+
+    def clique_links(self) -> DataFrame:
+        """Per ``node`` of a clique: its first text as ``root``, and the ``links`` inside it."""
+        members = self.placed.where(F.col("clique") != NO_CLIQUE)
+        totals = {"root": (F.min, "doc"), "documents": (F.sum, "copies")}
+        links = (F.col("documents") - F.col("copies")).alias("links")
+        counted = with_totals(members, "clique", "doc", totals)
+        return counted.select(F.col("doc").alias("node"), "root", links)
+
+    def tiles(self) -> DataFrame:
+        """The ``left`` and ``right`` blocks to search. Those of one clique are never paired."""
+        present = self.shared.join(self.placed, "doc").select("node", "clique", "block").distinct()
+        return (
+            present.toDF("node", "own", "left")
+            .join(present.select("node", "clique").distinct(), "node")
+            .where((F.col("own") != F.col("clique")) | (F.col("own") == NO_CLIQUE))
+            .join(present.toDF("node", "clique", "right"), ["node", "clique"])
+            .where(F.col("left") <= F.col("right"))
+            .select("left", "right")
+            .distinct()
+        )
+
+    def search_tiles(self, report: Callable[[pa.Table], pa.Table], columns: str) -> DataFrame:
+        """Apply ``report`` to the texts of each tile."""
+        block = F.explode(F.array_distinct(F.array("left", "right")))
+        placed = self.placed.select("doc", "copies", "block").hint("shuffle_hash")
+        tiles = self.tiles().withColumn("block", block)
+        members = self.texts.join(placed, "doc").join(tiles, "block")
+        return _apply_by(members, ["left", "right"], report, columns)
+
+
+def _apply_by(
+    rows: DataFrame, keys: list[str], report: Callable[[pa.Table], pa.Table], columns: str
+) -> DataFrame:
     schema = to_arrow_schema(StructType.fromDDL(columns))
-    by_tile = spread(members, ["left", "right"]).groupBy("left", "right")
-    return by_tile.applyInArrow(lambda tile: report(tile).cast(schema), columns)
+    groups = spread(rows, keys).groupBy(*keys)
+    return groups.applyInArrow(lambda group: report(group).cast(schema), columns)
 
 
 def _links_in(tile: pa.Table, forest: Forest) -> tuple[pa.Table, tuple[np.ndarray, ...]]:
@@ -144,7 +212,8 @@ def _classes(docs: DataFrame, sketches: DataFrame, forest: Forest, block_texts:
 
     representatives = _representatives(sketches)
     columns = f"node {DOC_TYPE}, root {DOC_TYPE}, links bigint"
-    found = materialize(_search_tiles(docs, representatives, block_texts, summarise, columns))
+    layout = Layout.of(docs, representatives, block_texts).with_cliques(forest)
+    found = materialize(layout.search_tiles(summarise, columns).union(layout.clique_links()))
     roots = component_roots(found.where(F.col("node") != F.col("root"))).toDF("doc", "root")
     links = found.groupBy(F.col("node").alias("doc")).agg(F.sum("links").alias("links"))
     return (
@@ -199,7 +268,7 @@ def similar_pairs(
 
     representatives = _representatives(_sketches(docs, forest))
     columns = "doc_id bigint, other_id bigint, jaccard double"
-    return _search_tiles(docs, representatives, block_texts, list_pairs, columns)
+    return Layout.of(docs, representatives, block_texts).search_tiles(list_pairs, columns)
 
 
 def drop_near_duplicates(docs: DataFrame, forest: Forest = Forest()) -> DataFrame:

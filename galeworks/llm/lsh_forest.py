@@ -59,6 +59,12 @@ class Shingles:
         parts = np.split(self.word_hashes[self.words.codes], self.words.bounds[1:-1])
         return [xxhash.xxh3_128_digest(part) for part in parts]
 
+    def distinct(self) -> tuple[np.ndarray, np.ndarray]:
+        """Each text's shingles once: a number that exactly the equal ones share, and the text."""
+        texts = len(self.bounds) - 1
+        held = np.sort(row_codes(self.windows) * np.int64(texts) + owners_of(self.bounds))
+        return np.divmod(held[np.diff(held, prepend=-1) > 0], texts)
+
     def labels(self, digits: int) -> np.ndarray:
         """The first ``digits`` 16-bit digits of each text's label in each tree."""
         forest = self.forest
@@ -107,8 +113,7 @@ class ShingleSets:
 
     def __init__(self, shingles: Shingles) -> None:
         texts = len(shingles.bounds) - 1
-        held = np.sort(row_codes(shingles.windows) * np.int64(texts) + owners_of(shingles.bounds))
-        codes, owners = np.divmod(held[np.diff(held, prepend=-1) > 0], texts)
+        codes, owners = shingles.distinct()
         self.sizes = np.bincount(owners, minlength=texts)
         common = np.bincount(codes) > 1
         shared = common[codes]
@@ -126,6 +131,21 @@ class ShingleSets:
         return both / (self.sizes[first] + self.sizes[second] - both)
 
 
+def mutually_similar(texts: pa.Array, is_witness: np.ndarray, forest: Forest) -> np.ndarray:
+    """Which texts lie so near a centre that any two such texts provably reach the threshold.
+
+    The centre is the ``c`` shingles that most witnesses hold. If two texts lack ``m`` of them and
+    add ``e`` others between them, their similarity is at least ``(c - m) / (c + e)``. Each text
+    may use half of the room that this leaves, so the proof also holds between texts that were
+    judged apart, beside the same witnesses.
+    """
+    codes, owners = Shingles(texts, forest).distinct()
+    centre = 2 * np.bincount(codes, is_witness[owners]) > is_witness.sum()
+    lacking = centre.sum() - np.bincount(owners, centre[codes], len(texts))
+    added = np.bincount(owners, ~centre[codes], len(texts))
+    return 2 * (lacking + forest.threshold * added) < (1 - forest.threshold) * centre.sum()
+
+
 def search(
     texts: pa.Array, on_left: np.ndarray, forest: Forest
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -9,8 +9,13 @@ import pytest
 
 from galeworks.llm import lsh_forest
 from galeworks.llm.components import component_roots
-from galeworks.llm.jaccard_join import drop_near_duplicates, similar_pairs, similarity_classes
-from galeworks.llm.lsh_forest import Forest, Tries, search
+from galeworks.llm.jaccard_join import (
+    Layout,
+    drop_near_duplicates,
+    similar_pairs,
+    similarity_classes,
+)
+from galeworks.llm.lsh_forest import Forest, Tries, mutually_similar, search
 from galeworks.runtime import small_frame
 from tests.llm.corpora import documents, in_order, odd_rows, prose
 
@@ -68,6 +73,45 @@ def test_classes_and_link_counts_match_brute_force_across_many_small_tiles(spark
     assert in_order(found.collect()) == in_order(classes_by_brute_force(rows))
 
 
+def test_cliques_with_copies_and_a_fringe_match_brute_force(spark):
+    bases = prose(300, "first"), prose(120, "second")
+    texts = [edited(base, seed % 6, seed) for base in bases for seed in range(70)]
+    rows = list(enumerate(texts + texts[::9]))
+    rows += [rows[1], (None, edited(bases[0], 1, "no id")), (2, edited(bases[0], 1, "same id"))]
+    found = similarity_classes(documents(spark, rows, clashing=True), block_texts=4)
+    assert in_order(found.collect()) == in_order(classes_by_brute_force(rows))
+
+
+def test_a_crowd_of_close_copies_is_counted_without_any_tile(spark, monkeypatch):
+    tiles, lay_out = [], Layout.tiles
+
+    def watched(layout):
+        tiles.append(lay_out(layout))
+        return tiles[-1]
+
+    monkeypatch.setattr(Layout, "tiles", watched)
+    docs = documents(spark, [edited(prose(200, "base"), 1, seed) for seed in range(400)])
+    found = similarity_classes(docs, block_texts=10).collect()
+    assert {(row.class_id, row.n_links) for row in found} == {(0, 399)}
+    assert [frame.count() for frame in tiles] == [0]
+
+
+@pytest.mark.parametrize("words", [60, 94, 95, 150, 400])
+def test_texts_that_are_judged_apart_beside_the_same_witnesses_are_all_linked(words):
+    base = prose(words, "base")
+    texts = [edited(base, 1 + seed % 5, seed) for seed in range(60)]
+    texts += [f"{base} {prose(more, more)}" for more in range(1, 60, 3)]
+    texts += [base.rsplit(" ", fewer)[0] for fewer in range(1, 50, 3)]
+    is_witness = np.arange(8) > 0
+    clique = [
+        text
+        for text in texts
+        if mutually_similar(pa.array([text, *texts[:7]]), is_witness, Forest())[0]
+    ]
+    assert 1 < len(clique) < len(texts)
+    assert len(all_pairs(list(enumerate(clique)))) == len(clique) * (len(clique) - 1) // 2
+
+
 def test_a_pair_exactly_at_the_threshold_is_linked_and_one_just_below_is_not(spark):
     words, other = prose(104, 1).split(), prose(104, 2).split()
     texts = [" ".join(each) for each in (words, words[:84], other, other[:83])]
