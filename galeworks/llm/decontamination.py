@@ -1,15 +1,18 @@
 """Finding benchmark passages in training documents by winnowing (Schleimer et al., 2003).
 
 Of every ``w`` consecutive ``k``-gram hashes the smallest is a fingerprint, so two texts that share
-``w + k - 1`` words share a fingerprint inside them. Matching fingerprints are extended word by
-word in both directions, and only spans that reach the wanted length count. Hashes only propose;
-the words decide.
+``w + k - 1`` words share a fingerprint inside them. A matching fingerprint is extended backwards
+and forwards to each window that an item has around it, and that window is looked up by its
+wording. Hashes only propose; the words decide.
 
 The corpus is read once and its text is never shuffled. A bit set of fixed size, made from the
 benchmark's fingerprints, holds back nearly all document fingerprints at the scan; the rest take
-their few surrounding words into the join. Everything here is Spark SQL.
+their few surrounding words into the join. Items are named only after a window is confirmed, so a
+stock phrase of many items and many documents never pairs them. Everything here is Spark SQL.
 """
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -65,18 +68,6 @@ def _fingerprints(texts: DataFrame, guarantees: dict[int, int]) -> DataFrame:
     )
 
 
-def _surroundings(span_words: int) -> Column:
-    """A fingerprint's words, and those a span could reach on either side, nearest first."""
-    start, gram = F.col("start"), F.col("gram")
-    reach = span_words - gram
-    back = F.least(reach, start)
-    return F.struct(
-        F.slice("words", start + 1, gram).alias("gram"),
-        F.reverse(F.slice("words", start - back + 1, back)).alias("before"),
-        F.slice("words", start + gram + 1, reach).alias("after"),
-    )
-
-
 def _sieve_address() -> tuple[Column, Column]:
     """The cell of the bit set that a fingerprint falls in, and its two bits there."""
     bits = F.expr(
@@ -86,43 +77,63 @@ def _sieve_address() -> tuple[Column, Column]:
     return F.pmod("fingerprint", F.lit(SIEVE_CELLS)), bits
 
 
-def _agreeing(side: str) -> Column:
-    """For how many words a document and an item go on alike on one side of a fingerprint."""
-    same = F.zip_with(f"in_doc.{side}", f"in_item.{side}", lambda a, b: (a == b).eqNullSafe(True))
-    return (F.array_position(F.array_append(same, False), False) - 1).cast("int")
+def _wording(first: Column) -> Column:
+    """The ``needed`` words from this position on, as one text."""
+    return F.array_join(F.slice("words", first + 1, F.col("needed")), " ").alias("wording")
+
 
+class Index(NamedTuple):
+    """The benchmark's ``windows``, and per gram length the fewest words that must hold a gram.
 
-def _scan(
-    docs: DataFrame, benchmark: DataFrame, span_words: int, gram_words: int
-) -> tuple[DataFrame, DataFrame]:
-    """The word count of every row, and the hit ``positions`` and ``item_ids`` per hit document."""
+    A window has a row for each fingerprint in it, and begins ``back`` words before that.
+    """
+
+    windows: DataFrame
+    guarantees: dict[int, int]
+    span_words: int
+
+
+def _index(benchmark: DataFrame, span_words: int, gram_words: int) -> Index:
     if not 1 <= gram_words <= span_words:
         raise ValueError("A gram needs at least one word, and no more than a span.")
+    start, needed = F.col("start"), F.col("needed")
     items = materialize(
         benchmark.select(
             F.coalesce(F.col("item_id").cast("string"), F.lit("")).alias("item_id"),
             folded_words(F.col("text")).alias("words"),
         ).withColumn("needed", F.least(F.size("words"), F.lit(span_words)))
-    ).where(F.col("needed") > 0)
+    ).where(needed > 0)
 
     # Short items need shorter grams and windows: one scheme per gram length, at most gram_words.
-    own_gram = F.least("needed", F.lit(gram_words))
-    schemes = items.groupBy(own_gram).agg(F.min("needed")).collect()
+    own_gram = F.least(needed, F.lit(gram_words))
+    schemes = items.groupBy(own_gram).agg(F.min(needed)).collect()
     guarantees = dict(map(tuple, schemes)) or {gram_words: span_words}
-    known = materialize(
+    backs = F.sequence(
+        F.greatest(start + needed - F.size("words"), F.lit(0)), F.least(start, needed - own_gram)
+    )
+    windows = (
         _fingerprints(items, guarantees)
         .where(F.col("gram") == own_gram)
-        .select("fingerprint", "item_id", "needed", _surroundings(span_words).alias("in_item"))
-        .distinct()
+        .withColumn("back", F.explode(backs))
+        .select("fingerprint", "back", "needed", "item_id", _wording(start - F.col("back")))
     )
+    return Index(materialize(windows), guarantees, span_words)
+
 
+def _sift(docs: DataFrame, index: Index) -> DataFrame:
+    """Each row's ``n_words``, once, and the fingerprints that the benchmark may have too.
+
+    Only those have ``words``: all that a window around them could reach, their own from ``at`` on.
+    """
     cell, bits = _sieve_address()
-    sieve = known.groupBy(cell.alias("cell")).agg(F.bit_or(bits).alias("set_bits"))
+    sieve = index.windows.groupBy(cell.alias("cell")).agg(F.bit_or(bits).alias("set_bits"))
     passes = F.col("nth").isNotNull() & F.col("set_bits").bitwiseAND(bits).eqNullSafe(bits)
     leads = F.coalesce("nth", F.lit(0)) == 0
+    at = F.least(index.span_words - F.col("gram"), "start")
+    near = F.slice("words", F.col("start") - at + 1, at + index.span_words)
     words = docs.select(doc_key(), folded_words(F.col("text")).alias("words"))
-    sifted = materialize(
-        _fingerprints(words, guarantees)
+    return materialize(
+        _fingerprints(words, index.guarantees)
         .join(F.broadcast(sieve), cell == F.col("cell"), "left")
         .where(leads | passes)
         .select(
@@ -130,27 +141,28 @@ def _scan(
             F.when(leads, F.size("words").cast("bigint")).alias("n_words"),
             "fingerprint",
             "start",
-            F.when(passes, _surroundings(span_words)).alias("in_doc"),
+            at.alias("at"),
+            F.when(passes, near).alias("words"),
         )
     )
 
-    candidates = sifted.where(F.col("in_doc").isNotNull()).drop("n_words")
-    span = F.struct(
-        (F.col("start") - _agreeing("before")).alias("start"),
-        (F.col("start") + F.size("in_doc.gram") + _agreeing("after")).alias("end"),
-    )
-    hits = (
-        join_salted(candidates, known, "fingerprint", "doc")
-        .where(F.col("in_doc.gram") == F.col("in_item.gram"))
-        .select("doc", "item_id", "needed", span.alias("span"))
-        .where(F.col("span.end") - F.col("span.start") >= F.col("needed"))
-        .groupBy("doc")
-        .agg(
-            covered(F.collect_set("span")).alias("positions"),
-            F.sort_array(F.collect_set("item_id")).alias("item_ids"),
-        )
+
+def _occurrences(sifted: DataFrame, index: Index) -> DataFrame:
+    """The ``wording`` and ``span`` of every benchmark window that stands in a ``doc``.
+
+    However many items hold a fingerprint, it is extended just once to each start and length.
+    """
+    back, needed = F.col("back"), F.col("needed")
+    first, start = F.col("at") - back, F.col("start") - back
+    span = F.struct(start.alias("start"), (start + needed).alias("end"))
+    reaches = index.windows.select("fingerprint", "back", "needed").distinct()
+    extended = (
+        join_salted(sifted.where(F.col("words").isNotNull()), reaches, "fingerprint", "doc")
+        .where((first >= 0) & (first + needed <= F.size("words")))
+        .select("doc", _wording(first), span.alias("span"))
     )
-    return sifted.where(F.col("n_words").isNotNull()).select("doc", "n_words"), hits
+    wordings = index.windows.select("wording").distinct()
+    return join_salted(materialize(extended), wordings, "wording", "doc")
 
 
 def find_contamination(
@@ -169,8 +181,18 @@ def find_contamination(
     Null and empty texts have no words, in either table, and long ones are searched whole. A null
     ``item_id`` is reported as the empty string, and repeated items are named once.
     """
-    counts, hits = _scan(docs, benchmark, span_words, gram_words)
-    return counts.join(hits, "doc", "left").select(
+    index = _index(benchmark, span_words, gram_words)
+    sifted = _sift(docs, index)
+    found = materialize(_occurrences(sifted, index))
+    places = found.groupBy("doc").agg(covered(F.collect_set("span")).alias("positions"))
+    holders = index.windows.select("wording", "item_id").distinct()
+    named = (
+        join_salted(found.select("doc", "wording").distinct(), holders, "wording", "doc")
+        .groupBy("doc")
+        .agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
+    )
+    counts = sifted.where(F.col("n_words").isNotNull()).select("doc", "n_words")
+    return counts.join(places.join(named, "doc"), "doc", "left").select(
         "doc.doc_id",
         "n_words",
         maximal_spans(F.coalesce("positions", F.array())).alias("spans"),
@@ -185,5 +207,5 @@ def drop_contaminated(
     gram_words: int = GRAM_WORDS,
 ) -> DataFrame:
     """The rows in which :func:`find_contamination` finds nothing, with all their columns."""
-    _, hits = _scan(docs, benchmark, span_words, gram_words)
-    return without(docs, hits)
+    index = _index(benchmark, span_words, gram_words)
+    return without(docs, _occurrences(_sift(docs, index), index).select("doc").distinct())

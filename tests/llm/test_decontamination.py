@@ -5,7 +5,9 @@ import re
 
 import pytest
 
+from galeworks.llm import decontamination
 from galeworks.llm.decontamination import drop_contaminated, find_contamination
+from galeworks.llm.hot_keys import join_salted
 from tests.llm.corpora import documents, in_order, items, odd_rows, prose
 
 
@@ -71,3 +73,19 @@ def test_ten_shared_words_are_found_at_every_offset_and_nine_are_not(spark):
 def test_an_empty_benchmark_hits_nothing(spark):
     found = find_contamination(documents(spark, [prose(30, 1)]), items(spark, []))
     assert unfolded(found) == [(0, 30, [], [])]
+
+
+def test_a_stock_phrase_of_all_items_and_all_documents_does_not_pair_them(spark, monkeypatch):
+    joins = []
+
+    def watched(*sides):
+        joins.append(join_salted(*sides))
+        return joins[-1]
+
+    monkeypatch.setattr(decontamination, "join_salted", watched)
+    stock, size = prose(9, "stock"), 300
+    benchmark = [(n, f"q{n} {stock} a{n}") for n in range(size)]
+    rows = [(n, f"x{n} {stock} y{n}") for n in range(size)] + [(size, f"x {stock} a7")]
+    found = find_contamination(documents(spark, rows), items(spark, benchmark))
+    assert unfolded(found) == in_order(by_brute_force(rows, benchmark))
+    assert size <= max(joined.count() for joined in joins) < 20 * size
