@@ -11,6 +11,7 @@ their few surrounding words into the join. Items are named only after a window i
 stock phrase of many items and many documents never pairs them. Everything here is Spark SQL.
 """
 
+from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -27,8 +28,16 @@ SIEVE_CELLS = 1 << 21
 POSITION_MASK = (1 << 30) - 1
 
 
-def _gram_hash(words: Column, start: Column, gram: Column | int) -> Column:
-    return F.xxhash64(F.slice(words, start + 1, gram))
+def _sliding(values: Column, width: int, combine: Callable[..., Column]) -> Column:
+    """``combine(start, *members)`` of every ``width`` consecutive values, without copying them."""
+
+    def slide(bound: Column) -> Column:
+        return F.transform(
+            count_up(F.size(bound) - width + 1),
+            lambda start: combine(start, *(F.get(bound, start + step) for step in range(width))),
+        )
+
+    return bind(values, slide)
 
 
 def winnow(words: Column, gram: int, guarantee: int) -> Column:
@@ -37,20 +46,15 @@ def winnow(words: Column, gram: int, guarantee: int) -> Column:
     A gram's position replaces the low bits of its hash. The minimum of a window then names its
     gram, and is the leftmost of equal ones.
     """
-    window = guarantee - gram + 1
-    ranked = F.transform(
-        count_up(F.size(words) - gram + 1),
-        lambda start: _gram_hash(words, start, gram).bitwiseAND(~POSITION_MASK).bitwiseOR(start),
-    )
 
-    def minima(hashes: Column) -> Column:
-        return F.transform(
-            count_up(F.size(hashes) - window + 1),
-            lambda start: F.array_min(F.slice(hashes, start + 1, window)),
-        )
+    def rank(start: Column, *hashes: Column) -> Column:
+        return F.xxhash64(*hashes).bitwiseAND(~POSITION_MASK).bitwiseOR(start)
 
+    window = guarantee - gram + 1
+    ranks = _sliding(F.transform(words, lambda word: F.xxhash64(word)), gram, rank)
+    minima = _sliding(ranks, window, lambda _, *some: F.least(*some)) if window > 1 else ranks
     return F.transform(
-        F.array_distinct(bind(ranked, minima)),
+        F.array_distinct(minima),
         lambda least: F.struct(
             least.bitwiseAND(POSITION_MASK).cast("int").alias("start"), F.lit(gram).alias("gram")
         ),
@@ -64,7 +68,7 @@ def _fingerprints(texts: DataFrame, guarantees: dict[int, int]) -> DataFrame:
         texts.withColumn("picks", picks)
         .select(*texts.columns, F.posexplode_outer("picks").alias("nth", "pick"))
         .select(*texts.columns, "nth", "pick.*")
-        .withColumn("fingerprint", _gram_hash(F.col("words"), F.col("start"), F.col("gram")))
+        .withColumn("fingerprint", F.xxhash64(F.slice("words", F.col("start") + 1, F.col("gram"))))
     )
 
 

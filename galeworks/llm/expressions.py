@@ -6,8 +6,8 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# ASCII digits and small letters, and every character beyond ASCII.
-WORD_PATTERN = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# Every ASCII character but letters and digits. All characters beyond ASCII belong to words.
+SEPARATORS = "".join(char for char in map(chr, range(128)) if not char.isalnum())
 
 
 def bind(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -24,11 +24,16 @@ def count_up(count: Column) -> Column:
 
 
 def folded_words(text: Column) -> Column:
-    """The words of a text with A-Z in lower case. A null text has none."""
-    folded = F.translate(
-        F.coalesce(text, F.lit("")), string.ascii_uppercase, string.ascii_lowercase
+    """The words of a text with A-Z in lower case. A null text has none.
+
+    One pass folds the case and turns separators into spaces, which is far cheaper than a pattern.
+    """
+    spaced = F.translate(
+        F.coalesce(text, F.lit("")),
+        string.ascii_uppercase + SEPARATORS,
+        string.ascii_lowercase + " " * len(SEPARATORS),
     )
-    return F.regexp_extract_all(folded, F.lit(WORD_PATTERN), 0)
+    return F.array_remove(F.split(spaced, " "), "")
 
 
 def covered(spans: Column) -> Column:

@@ -4,9 +4,11 @@ import random
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from galeworks.llm import decontamination
 from galeworks.llm.decontamination import drop_contaminated, find_contamination
+from galeworks.llm.expressions import folded_words
 from galeworks.llm.hot_keys import join_salted
 from tests.llm.corpora import documents, in_order, items, odd_rows, prose
 
@@ -89,3 +91,10 @@ def test_a_stock_phrase_of_all_items_and_all_documents_does_not_pair_them(spark,
     found = find_contamination(documents(spark, rows), items(spark, benchmark))
     assert unfolded(found) == in_order(by_brute_force(rows, benchmark))
     assert size <= max(joined.count() for joined in joins) < 20 * size
+
+
+def test_only_ascii_punctuation_and_controls_part_words_and_only_ascii_is_folded(spark):
+    characters = [*map(chr, range(0x250)), "\N{KELVIN SIGN}", "\N{LINE SEPARATOR}", "😀"]
+    texts = [f"{char}A{char}{char}b{char}" for char in characters] + [None, "", "  "]
+    found = documents(spark, texts).select("doc_id", folded_words(F.col("text")))
+    assert dict(found.collect()) == dict(enumerate(map(words_of, texts)))
