@@ -186,7 +186,8 @@ def score_documents(docs: DataFrame, model: MaskedModel) -> DataFrame:
     """Per row: ``doc_id``, ``n_tokens``, ``pseudo_log_likelihood`` and ``pseudo_perplexity``.
 
     The log-likelihood is in nats and covers the whole text; the perplexity is per token. A null
-    or blank text has no tokens, a log-likelihood of 0 and a null perplexity.
+    or blank text has no tokens, a log-likelihood of 0 and a null perplexity. A text that is little
+    but one long run of junk has an infinite perplexity; its log-likelihood is still finite.
     """
 
     def score(rows: pa.RecordBatch) -> dict:

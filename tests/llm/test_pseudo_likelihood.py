@@ -111,3 +111,9 @@ def test_odd_rows_are_scored_whole_and_blank_ones_have_no_perplexity(spark, mode
     assert in_order(row[:2] for row in found) == in_order(sizes)
     for _, tokens, likelihood, perplexity in found:
         assert likelihood < 0 < perplexity if tokens else (likelihood, perplexity) == (0, None)
+
+
+def test_one_long_run_of_junk_has_an_infinite_perplexity_but_a_finite_likelihood(spark, model):
+    junk = random.Random(1).randbytes(5000).hex()
+    (row,) = score_documents(documents(spark, [junk]), model).collect()
+    assert np.isfinite(row.pseudo_log_likelihood) and row.pseudo_perplexity == np.inf
