@@ -144,13 +144,18 @@ def _cut_offs(counts: DataFrame, level: float) -> DataFrame:
     return families.agg(F.min("step").alias("cut_off"))
 
 
-def still_random(tested: DataFrame, level: float, shortest: int) -> DataFrame:
+def still_random(
+    tested: DataFrame, level: float, shortest: int, identity: str | None = None
+) -> DataFrame:
     """The rows, with ``encoding``, ``length`` and ``p_value``, that pass for random.
 
     Tokens are judged over the whole corpus, in a family per encoding and doubling of length. About
     ``level`` of those returned may be false discoveries. No more than that share of those shown to
     be non-random are really random, and half as many with each doubling, since longer tokens are
     easier to judge. Only counts per step of p-value are gathered, for at most 5 times 32 families.
+
+    Rows that agree in the column ``identity`` are copies of one token. Copies are no new evidence,
+    so they count once and share a verdict. Without that column, every row is a different token.
     """
     stepped = -STEPS_PER_HALVING * F.log2(F.greatest("p_value", F.lit(1e-300)))
     rows = tested.withColumns(
@@ -159,7 +164,9 @@ def still_random(tested: DataFrame, level: float, shortest: int) -> DataFrame:
             "step": F.least(F.floor(stepped), F.lit(LAST_STEP)),
         }
     )
-    cut_offs = _cut_offs(rows.groupBy("encoding", "band", "step").count(), level)
+    cell = ["encoding", "band", "step"]
+    tokens = rows.select(*cell, identity).distinct() if identity else rows
+    cut_offs = _cut_offs(tokens.groupBy(*cell).count(), level)
     judged = rows.join(F.broadcast(cut_offs), ["encoding", "band"])
     kept = F.col("cut_off").isNull() | (F.col("step") < F.col("cut_off"))
     return judged.where(kept).select(*tested.columns)

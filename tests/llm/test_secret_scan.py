@@ -97,3 +97,18 @@ def test_many_nearly_random_names_do_not_flood_the_report(spark):
     tested = keys.union(names).selectExpr("*", "'base62' AS encoding", "24 AS length")
     kept = dict(still_random(tested, level=0.02, shortest=20).groupBy("is_key").count().collect())
     assert kept[True] > 950 and kept.get(False, 0) <= 20
+
+
+def test_thousands_of_copies_of_a_key_change_no_verdict(spark):
+    draw = random.Random(1)
+    # Made up for the test.
+    keys = ["".join(draw.choices(BASE62, k=32)) for _ in range(1000)]
+    alone = dict(find_secrets(documents(spark, keys)).collect())
+    assert sum(map(bool, alone.values())) >= 990
+    copied = min(n for n, spans in alone.items() if spans and 0.18 < spans[0].p_value < 0.22)
+    texts = [*keys, *[keys[copied]] * 3000, f"{keys[copied]} " * 500]
+    found = dict(find_secrets(documents(spark, texts)).collect())
+    assert sum(bool(found[n]) for n in alone) == sum(map(bool, alone.values()))
+    assert [found[n] for n in alone] == list(alone.values())
+    assert all(found[n] == alone[copied] for n in range(1000, 4000))
+    assert len(found[4000]) == 500
