@@ -2,7 +2,8 @@
 
 A run counts once it has enough lines or enough words. From every line, the shortest run that
 counts is a window, and the window's line of smallest hash is a fingerprint. That choice depends
-on the window's lines alone, so all occurrences of a run share a fingerprint.
+on the window's lines alone, so all occurrences of a run share a fingerprint. By default a single
+line counts, however short, and so every line is a fingerprint.
 
 The positions of a fingerprint are joined, and each is extended backwards and forwards in every
 way that gives a run that counts. Equal extensions are matched against the earliest of them rather
@@ -33,9 +34,12 @@ FINGERPRINTS = """
 
 @dataclass(frozen=True)
 class RunRule:
-    """A run counts if it has at least ``lines`` lines or at least ``words`` words."""
+    """A run counts if it has at least ``lines`` lines or at least ``words`` words.
 
-    lines: int = 3
+    By default one line is enough, so no repeat stays. Ask for more lines to spare short repeats.
+    """
+
+    lines: int = 1
     words: int = 50
 
 
@@ -57,7 +61,8 @@ def winnow_lines(text: bytes | None, rule: RunRule) -> list[tuple]:
                 break
     fingerprints = []
     for line in sorted(chosen):
-        near = slice(max(0, line - rule.lines + 1), line + rule.lines)
+        # Even where one line counts, it takes a match of two to enclose the blank lines between.
+        near = slice(max(0, line - rule.lines + 1), line + max(rule.lines, 2))
         fingerprints.append(
             (ranks[line], line - near.start, numbers[near], hashes[near], words[near])
         )
@@ -74,10 +79,10 @@ def _fingerprints(docs: DataFrame, rule: RunRule) -> DataFrame:
 
 
 def _extensions(matched: DataFrame, rule: RunRule) -> DataFrame:
-    """Every run that counts, holds a matched fingerprint and is no longer than a window."""
+    """Every run that counts, holds a matched fingerprint and fits in a window or two lines."""
     reaches = [
         F.struct(F.lit(back).alias("back"), F.lit(length).alias("length"))
-        for length in range(1, rule.lines + 1)
+        for length in range(1, max(rule.lines, 2) + 1)
         for back in range(length)
     ]
     first, length = F.col("at") - F.col("back"), F.col("length")
@@ -85,7 +90,7 @@ def _extensions(matched: DataFrame, rule: RunRule) -> DataFrame:
     fits = (first >= 0) & (first + length <= F.size("numbers"))
     return (
         matched.select("*", F.inline(F.array(*reaches)))
-        .where(F.when(fits, (length == rule.lines) | (words >= rule.words)))
+        .where(F.when(fits, (length >= rule.lines) | (words >= rule.words)))
         .select(
             F.struct("fingerprint", F.xxhash64(F.slice("hashes", first + 1, length))).alias("run"),
             F.struct(

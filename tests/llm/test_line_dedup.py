@@ -26,7 +26,7 @@ def by_brute_force(rows, rule):
     return [left[row[:2]] for row in rows]
 
 
-@pytest.mark.parametrize("rule", [RunRule(), RunRule(lines=5, words=35)])
+@pytest.mark.parametrize("rule", [RunRule(), RunRule(lines=3), RunRule(lines=5, words=35)])
 def test_deletions_match_brute_force(spark, rule):
     draw = random.Random(1)
     pool = [prose(words, words) for words in (2, 3, 4, 20, 30, 55)] + ["", "  "]
@@ -38,7 +38,7 @@ def test_deletions_match_brute_force(spark, rule):
 
 def test_a_match_is_extended_to_the_whole_run_and_the_first_occurrence_stays(spark):
     texts = ["a\nb\nc\nd\ne", "x\n a\nb\r\n\nc\nd\ne\ny", "a\nb\nz", "r\nr\nr\nr\nr\nr\nr"]
-    assert in_order(dedupe_lines(documents(spark, texts)).collect()) == [
+    assert in_order(dedupe_lines(documents(spark, texts), RunRule(lines=3)).collect()) == [
         (0, texts[0], 0, []),
         (1, "x\ny", 6, [(1, 7)]),
         (2, texts[2], 0, []),
@@ -46,6 +46,20 @@ def test_a_match_is_extended_to_the_whole_run_and_the_first_occurrence_stays(spa
     ]
 
 
+def test_by_default_no_repeat_stays_however_short(spark):
+    texts = ["Menu\na\nb", "x\n Menu\ny", "a\nb\nz", "r\n\nr\nr", "Menu"]
+    docs = documents(spark, texts)
+    assert in_order(dedupe_lines(docs).collect()) == [
+        (0, texts[0], 0, []),
+        (1, "x\ny", 1, [(1, 2)]),
+        (2, "z", 2, [(0, 2)]),
+        (3, "r\n", 2, [(2, 4)]),
+        (4, "", 1, [(0, 1)]),
+    ]
+    kept = drop_repeated_lines(docs).select("doc_id", "text")
+    assert in_order(kept.collect()) == [(0, texts[0]), (1, "x\ny"), (2, "z"), (3, "r\n")]
+
+
 def test_the_filter_drops_emptied_documents_and_recounts_characters(spark):
     passage = prose(51, 1)
     docs = documents(spark, [passage, passage, f"own\n{passage}", None, " "], clashing=True)
