@@ -26,11 +26,22 @@ PATTERNS = {
 
 def spans_by_regex(text):
     spans = [
-        (*match.span(match.lastindex or 0), kind, shortest)
+        (*match.span(), kind)
         for kind, (pattern, shortest) in PATTERNS.items()
         for match in re.finditer(pattern, text or "")
+        if len(match[match.lastindex or 0]) >= shortest
+    ]
+    return sorted(spans, key=lambda span: span[0])
+
+
+def test_an_assignment_is_reported_whole_but_judged_by_its_value(spark):
+    texts = ["😀 Token = 'abcdefgh'", "password=abcdefg", "secret:AKIA0123456789AB"]
+    found = dict(find_secrets(documents(spark, texts)).collect())
+    assert [[span[:3] for span in found[number]] for number in range(3)] == [
+        [(2, 19, "assign")],
+        [],
+        [(0, 23, "assign"), (7, 23, "access")],
     ]
-    return sorted((span[:3] for span in spans if span[1] - span[0] >= span[3]), key=lambda s: s[0])
 
 
 def test_rule_spans_match_python_regexes(spark):
