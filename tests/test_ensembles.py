@@ -13,6 +13,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GBTRegressor
 
 from galeworks.errors import DataQualityError
+from galeworks.operators import stacking
 from galeworks.operators.keyed_stacking import KeyedEnsemble, fit_keyed_ensemble
 from galeworks.operators.learners import Learner
 from galeworks.operators.small_trees import TrainingRows
@@ -107,6 +108,21 @@ def test_a_state_is_stacked_from_its_own_rows_however_it_is_scored(spark, split,
         ensemble.predict(split.oot).collect()
 
 
+def test_an_early_fold_is_fitted_in_only_as_many_tasks_as_it_fills(split, monkeypatch):
+    monkeypatch.setattr(stacking, "ROWS_PER_TASK", split.train.count() // 2)
+    training = TrainingSet.of(split.train, INPUTS)
+    last = training.folds[0].train_end
+    early = training.through(last).rows
+    assert early.rdd.getNumPartitions() < training.rows.rdd.getNumPartitions()
+    assert tuples(early, *FEATURES) == tuples(split.train.where(f"date <= '{last}'"), *FEATURES)
+
+
+def test_a_blend_has_the_same_weights_beside_others_as_alone(split):
+    training, pair = TrainingSet.of(split.train, INPUTS), SMALL_LEARNERS[::-2]
+    _, beside = fit_ensembles(training, SMALL_LEARNERS, pair)
+    assert beside.weights == pytest.approx(fit_ensembles(training, pair)[0].weights)
+
+
 def test_too_short_a_history_is_refused(split):
     short = split.train.where("state = 'SEIS'").sort("date").limit(5)
     with pytest.raises(DataQualityError, match="at least 6 training hours"):
