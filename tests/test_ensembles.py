@@ -123,6 +123,12 @@ def test_a_blend_has_the_same_weights_beside_others_as_alone(split):
     assert beside.weights == pytest.approx(fit_ensembles(training, pair)[0].weights)
 
 
+def test_only_fits_that_have_room_together_run_together():
+    tasks = {"a": 1, "b": 30, "c": 6, "d": 4, "e": 3}
+    assert stacking.in_waves(tasks, room=10) == [["b"], ["c", "d"], ["e", "a"]]
+    assert stacking.in_waves(tasks, room=44) == [["b", "c", "d", "e", "a"]]
+
+
 def test_too_short_a_history_is_refused(split):
     short = split.train.where("state = 'SEIS'").sort("date").limit(5)
     with pytest.raises(DataQualityError, match="at least 6 training hours"):
