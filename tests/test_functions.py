@@ -100,3 +100,13 @@ def test_only_a_whole_json_object_is_parsed(spark):
 def test_tail_probabilities_match_published_tables(spark, tail, five_percent_point):
     tails = evaluate(spark, tail, [0.0, five_percent_point, 5000.0], "double")
     assert tails == pytest.approx([1, 0.05, 0], abs=1e-4)
+
+
+def test_epoch_seconds_ignore_the_session_zone_and_its_skipped_hour(spark):
+    cases = {
+        datetime(1970, 1, 1): 0,
+        datetime(1969, 12, 31, 23, 59, 58, 500_000): -1,
+        datetime(2026, 10, 4, 2, 30, 0, 999_999): 1_791_081_000,
+        None: None,
+    }
+    check(spark, clock.epoch_seconds, cases, "timestamp_ntz")

@@ -27,6 +27,7 @@ from tests.building import (
     tuples,
 )
 from tests.comparing import assert_matches_sql
+from tests.measuring import cost_of
 
 MIDNIGHT = datetime(2026, 10, 1)
 
@@ -81,6 +82,15 @@ def test_latest_publication_wins_in_any_order_of_delivery(spark, tmp_path):
     assert stored == [(OCTOBER, None), (OCTOBER + HOUR, -1.0)]
 
 
+def test_a_correction_shuffles_only_the_readings_of_its_day(spark, tmp_path):
+    table = hourly_table(spark, str(tmp_path), "month")
+    month = [reading(MIDNIGHT + n * HOUR, "5") for n in range(720)]
+    merge_plant_readings(table, frame(spark, "plant_readings", month))
+    late = frame(spark, "plant_readings", [reading(MIDNIGHT, "7"), reading(MIDNIGHT, "1", "SUL")])
+    assert 0 < cost_of(spark, lambda: merge_plant_readings(table, late)).shuffled_rows < 200
+    assert tuples(table.read(), "generation_mw") == [(1.0,), *[(5.0,)] * 719, (7.0,)]
+
+
 def test_a_weather_response_is_rejected_whole(spark, tmp_path):
     invalid = [
         response(1, OCTOBER, [1.0, NAN]),
