@@ -4,6 +4,7 @@ What is stored per hour (counts, sums, the lowest response id) can be combined i
 neither the cut of the batches nor a delay of either feed changes the result.
 """
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -24,7 +25,7 @@ from galeworks.plans.ingest.generation import (
 )
 from galeworks.plans.ingest.weather import rejected_responses, response_instants
 from galeworks.runtime import concurrently
-from galeworks.sources.stored import Batch
+from galeworks.sources.stored import Batch, state_day
 from galeworks.streaming.runner import Stream, replay
 
 READINGS, RESPONSES = "plant_readings", "weather_responses"
@@ -61,13 +62,19 @@ def _combine_joined_hours(rows: DataFrame) -> DataFrame:
     return combined.withColumn("target_fc", capacity_factor())
 
 
+def _merge_hours(
+    stream: Stream, hours: DataFrame, reducer: Callable[[DataFrame], DataFrame], batch: Batch
+) -> None:
+    stream.hourly_table("hours").merge(hours, reduce_with(reducer), batch, group=state_day())
+
+
 def update_generation_hours(stream: Stream, readings: DataFrame, batch: Batch) -> None:
     """Add a batch of readings to the stored hours; a late missing value voids its hour."""
     tallies, unusable = tally_and_sift(select_readings(readings))
     hours = _with_generation(_placed(tallies))
     concurrently(
         stream.spark,
-        lambda: stream.hourly_table("hours").merge(hours, reduce_with(_add_tallies), batch),
+        lambda: _merge_hours(stream, hours, _add_tallies, batch),
         lambda: stream.table("quarantine").append(unusable, batch),
     )
 
@@ -77,7 +84,7 @@ def update_weather_hours(stream: Stream, responses: DataFrame, batch: Batch) ->
     hours = _first_response(response_instants(responses).selectExpr("*", "1L AS response_count"))
     concurrently(
         stream.spark,
-        lambda: stream.hourly_table("hours").merge(hours, reduce_with(_first_response), batch),
+        lambda: _merge_hours(stream, hours, _first_response, batch),
         lambda: stream.table("quarantine").append(rejected_responses(responses), batch),
     )
 

@@ -8,11 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from galeworks.runtime import concurrently, new_run_folder
-from galeworks.sources.deliveries import DELIVERIES, delivery_number
+from galeworks.sources.deliveries import DELIVERIES, cut_into_deliveries
 from galeworks.sources.files import Files
 from galeworks.sources.landed import read_table, stream_table
 from galeworks.sources.stored import Batch, StoredTable, hourly_table
 
+ROWS_PER_LANDED_FILE = 500_000
+
 
 @dataclass(frozen=True)
 class Stream:
@@ -63,6 +65,7 @@ def replay(
 
     The job is started once per delivery, as under a scheduler, so every delivery after the
     first is taken by a job that resumes. Such deliveries span years, hence the monthly grain.
+    Each is written by a scan of its own, since a write into several folders sorts a task's rows.
     """
     folder = new_run_folder(spark, "replay")
     stream = Stream(spark, f"{folder}/inbox", f"{folder}/output", grain="month")
@@ -70,10 +73,10 @@ def replay(
 
     def stage(table: str) -> None:
         rows = read_table(spark, data_dir, table)
-        numbered = rows.withColumn("delivery", delivery_number(rows, arrivals[table], deliveries))
-        numbered.write.parquet(f"{folder}/staged/{table}", partitionBy="delivery")
-        if not files.exists(f"{folder}/staged/{table}/delivery=0"):
-            rows.limit(0).write.parquet(f"{folder}/staged/{table}/delivery=0")
+        for number, delivery in enumerate(cut_into_deliveries(rows, arrivals[table], deliveries)):
+            if not (number and delivery.isEmpty()):
+                writer = delivery.write.option("maxRecordsPerFile", ROWS_PER_LANDED_FILE)
+                writer.parquet(f"{folder}/staged/{table}/delivery={number}")
 
     concurrently(spark, *[partial(stage, table) for table in arrivals])
     for delivery in range(deliveries):

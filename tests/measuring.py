@@ -6,6 +6,7 @@ from typing import NamedTuple
 class Cost(NamedTuple):
     shuffled_rows: int
     written_rows: int
+    memory_bytes: int
 
 
 def _stages(spark):
@@ -22,10 +23,11 @@ def cost_of(spark, action):
     """Run the action and add up its stages, which Spark lists newest first."""
     last = next((stage.stageId() for stage in _stages(spark)), -1)
     action()
-    shuffled = written = 0
+    shuffled = written = memory = 0
     for stage in _stages(spark):
         if stage.stageId() <= last:
             break
         shuffled += stage.shuffleWriteRecords()
         written += stage.outputRecords()
-    return Cost(shuffled, written)
+        memory += stage.peakExecutionMemory()
+    return Cost(shuffled, written, memory)

@@ -4,6 +4,7 @@ from dataclasses import dataclass
 from datetime import datetime
 from functools import partial
 from pathlib import Path
+from unittest.mock import Mock
 from uuid import uuid4
 
 import pytest
@@ -12,7 +13,7 @@ from pyspark.errors import StreamingQueryException
 from galeworks.plans.ingest.checkpoints import capacity_steps
 from galeworks.plans.scoring.requests import landed_scorer
 from galeworks.streaming import feeds, observations, scoring
-from galeworks.streaming.runner import Stream
+from galeworks.streaming.runner import Stream, replay
 from tests.building import (
     HOUR,
     NAN,
@@ -31,6 +32,7 @@ from tests.building import (
     tuples,
     write_rows,
 )
+from tests.measuring import cost_of
 
 MIDNIGHT = datetime(2026, 10, 1)
 
@@ -70,6 +72,16 @@ def test_readings_count_once_and_a_late_gap_voids_its_hour(stream):
     assert stream.table("quarantine").read().count() == 1
 
 
+def test_a_replay_lands_every_row_once_without_holding_any_in_memory(spark, tmp_path):
+    rows = [reading(MIDNIGHT, str(n), published_at=OCTOBER + n * HOUR) for n in range(30)]
+    folder, start = data_folder(tmp_path, plant_readings=rows), Mock()
+    cost = cost_of(spark, lambda: replay(spark, folder, {"plant_readings": "published_at"}, start))
+    assert cost.memory_bytes == 0
+    inbox = f"{start.call_args.args[0].inbox}/plant_readings"
+    landed = [tuples(spark.read.parquet(f"{inbox}/{n}"), "published_at") for n in range(3)]
+    assert all(landed) and sum(landed, []) == [(row["published_at"],) for row in rows]
+
+
 def test_the_lowest_response_wins_whenever_it_arrives(stream):
     run = partial(deliver, stream, feeds.start_weather_hours)
     run(weather_responses=[response(1, OCTOBER, [NAN])])
