@@ -28,6 +28,7 @@ from tests.building import (
     tuples,
 )
 from tests.comparing import assert_matches_sql
+from tests.measuring import cost_of
 
 NOVEMBER = datetime(2026, 11, 1, 3)
 MEAN = "wind_speed_roll_mean_3h"
@@ -202,3 +203,16 @@ def test_a_window_refuses_unordered_split_or_unfinished_days(feeds, first, last)
     days = date.fromisoformat(first), date.fromisoformat(last)
     with pytest.raises(ValueError, match="same month|not over"):
         snapshots.ingest_window(feeds, *days, "unused", [], today=date(2026, 10, 2))
+
+
+def test_only_days_with_a_repeat_are_shuffled_to_compare_loads(spark):
+    off_grid = OCTOBER + HOUR / 2
+    once = [hour("NORTE", OCTOBER + n * HOUR) for n in range(960)]
+    again = [hour("NORTE", OCTOBER, 21.0), hour("SUL", off_grid), hour("SUL", off_grid, NAN)]
+    loads, found = frame(spark, "hourly_history", numbered(once + again, "row_id")), []
+    cost = cost_of(spark, lambda: found.extend(tuples(history.compare_loads(loads))))
+    assert 0 < cost.shuffled_rows < 200
+    assert found == [
+        ("NORTE", OCTOBER, "wind_speed_100m", 1, 961, 20.0, 21.0),
+        ("SUL", off_grid, "wind_speed_100m", 962, 963, 20.0, None),
+    ]
