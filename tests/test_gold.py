@@ -12,7 +12,7 @@ from galeworks.plans.gold import audit, features, history, snapshots, upkeep
 from galeworks.plans.ingest.checkpoints import capacity_steps
 from galeworks.sources.landed import table_path
 from galeworks.sources.snapshots import load_snapshot
-from galeworks.sources.stored import StoredTable
+from galeworks.sources.stored import StoredTable, hourly_table
 from tests.building import (
     HOUR,
     INF,
@@ -216,3 +216,17 @@ def test_only_days_with_a_repeat_are_shuffled_to_compare_loads(spark):
         ("NORTE", OCTOBER, "wind_speed_100m", 1, 961, 20.0, 21.0),
         ("SUL", off_grid, "wind_speed_100m", 962, 963, 20.0, None),
     ]
+
+
+def test_gold_rows_of_new_days_are_added_without_moving_the_stored_ones(spark, tmp_path):
+    def month_of(state):
+        hours = [hour(state, OCTOBER + n * HOUR) for n in range(720)]
+        rows = features.gold_rows(frame(spark, "hourly_history", hours))
+        return StoredTable(spark, f"{tmp_path}/{state}").publish(rows)
+
+    table, delivery = hourly_table(spark, f"{tmp_path}/gold", "month"), month_of("SUL")
+    upkeep.start_gold_table(table, month_of("NORTE"))
+    cost = cost_of(spark, lambda: upkeep.add_gold_rows(table, delivery))
+    assert cost.written_rows == 720 and cost.shuffled_rows < 200
+    upkeep.add_gold_rows(table, delivery)
+    assert tuples(table.read().groupBy("state").count()) == [("NORTE", 720), ("SUL", 720)]
