@@ -97,7 +97,7 @@ def update_joined_hours(
     generation = _placed(tally_hours(select_readings(arrivals.where("response_id IS NULL"))))
     both = _combine_feeds(weather.unionByName(generation, allowMissingColumns=True))
     hours = with_capacity(both, steps).withColumn("target_fc", capacity_factor())
-    stream.hourly_table("hours").merge(hours, reduce_with(_combine_joined_hours), batch)
+    _merge_hours(stream, hours, _combine_joined_hours, batch)
 
 
 def start_generation_hours(stream: Stream) -> StreamingQuery:

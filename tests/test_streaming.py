@@ -1,6 +1,6 @@
 """Streams that meet late rows, repeats, and a stop between writing and noting their progress."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import datetime
 from functools import partial
 from pathlib import Path
@@ -102,6 +102,16 @@ def test_truth_may_come_before_its_weather_and_be_voided_later(spark, stream):
     assert hours == [(1.0, 0.1), (2.0, None), (3.0, 1.0)]
 
 
+def test_late_truth_shuffles_only_the_weather_of_its_day(spark, stream):
+    steps = capacity_steps(frame(spark, "capacity_checkpoints", [checkpoint(1)]))
+    monthly = replace(stream, grain="month")
+    run = partial(deliver, monthly, partial(feeds.start_truth_join, steps=steps))
+    run(plant_readings=[], weather_responses=[response(1, OCTOBER, [1.0] * 720)])
+    cost = cost_of(spark, lambda: run(plant_readings=[reading(MIDNIGHT, "10")]))
+    assert 0 < cost.shuffled_rows < 200
+    assert tuples(stream.table("hours").read(), "target_fc") == [(0.1,), *[(None,)] * 719]
+
+
 def test_a_late_hour_corrects_the_next_month_but_a_reload_changes_nothing(stream):
     run = partial(deliver, stream, observations.start_rolling_wind)
     first = [hour("A", OCTOBER + n * HOUR, speed) for n, speed in enumerate([10.0, 20.0, NAN])]
