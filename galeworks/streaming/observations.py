@@ -21,13 +21,20 @@ from galeworks.plans.gold.history import first_loads, usable_hours
 from galeworks.plans.measures import measures
 from galeworks.plans.monitoring.comparison import IS_AFTER_TRAINING
 from galeworks.plans.registry.catalog import Catalog, score
-from galeworks.runtime import concurrently, lookup_table
-from galeworks.sources.stored import Batch, StoredTable, calendar_parts
+from galeworks.runtime import concurrently, lookup_table, materialize
+from galeworks.sources.stored import Batch, StoredTable, calendar_parts, state_day
 from galeworks.streaming.runner import Stream, replay
 
 HISTORY = "hourly_history"
-DAY_KEY = ["state", "local_day"]
 HOURS_FED = 2
+IS_ON_MARKED_DAY = """state = _state AND trunc(local_day, 'month') = _month
+    AND bit_get(_days, day(local_day)) = 1"""
+
+
+def _marked(days: DataFrame) -> DataFrame:
+    """Local days as one bit mask per state and month, which is far cheaper to broadcast."""
+    months = days.groupBy(*named(_state="state", _month="trunc(local_day, 'month')"))
+    return lookup_table(months.agg(*named(_days="bit_or(shiftleft(1L, day(local_day)))")))
 
 
 def update_days(
@@ -43,23 +50,25 @@ def update_days(
     if results.version().holds(batch):
         return
     days_fed = F.explode(F.sequence(local_day("date"), local_day(plus_hours("date", HOURS_FED))))
+    firsts = first_loads(arrivals)
     affected, _ = concurrently(
         stream.spark,
-        lambda: lookup_table(arrivals.select("state", days_fed.alias("local_day")).distinct()),
-        lambda: loads.merge(first_loads(arrivals), reduce_with(first_loads), batch),
+        lambda: materialize(arrivals.select("state", days_fed.alias("local_day")).distinct()),
+        lambda: loads.merge(firsts, reduce_with(first_loads), batch, group=state_day()),
     )
 
     needed = affected.selectExpr("state", "explode(array(local_day, local_day - 1)) AS local_day")
+    is_marked = F.expr(IS_ON_MARKED_DAY)
     context = (
         usable_hours(loads.read(results.parts_of(needed)))
         .withColumn("local_day", local_day("date"))
-        .join(needed, DAY_KEY, "left_semi")
+        .join(_marked(needed), is_marked, "left_semi")
     )
-    parts = results.parts_of(affected)
-    refreshed = derive(context).join(affected, DAY_KEY, "left_semi")
+    parts, marks, unchanged = results.parts_of(affected), _marked(affected), None
+    refreshed = derive(context).join(marks, is_marked, "left_semi")
     if results.exists():
-        refreshed = refreshed.unionByName(results.read(parts).join(affected, DAY_KEY, "left_anti"))
-    results.replace_parts(refreshed, parts, batch)
+        unchanged = results.read(parts).join(marks, is_marked, "left_anti")
+    results.replace_parts(refreshed, parts, batch, unchanged)
 
 
 def wind_means(hours: DataFrame) -> DataFrame:

@@ -123,6 +123,16 @@ def test_a_late_hour_corrects_the_next_month_but_a_reload_changes_nothing(stream
     assert means == [(1, 60.0), (2, 35.0), (3, 30.0)]
 
 
+def test_late_hours_in_many_months_shuffle_only_their_own_days(spark, stream):
+    run = partial(deliver, replace(stream, grain="month"), observations.start_rolling_wind)
+    hours = numbered([hour("A", OCTOBER + n * HOUR) for n in range(10_000)], "row_id")
+    run(hourly_history=[row for row in hours if row["row_id"] % 720])
+    cost = cost_of(spark, lambda: run(hourly_history=hours[719::720]))
+    assert 0 < cost.shuffled_rows < len(hours) / 2
+    windows = stream.table("results").read().groupBy("window_rows").count()
+    assert tuples(windows) == [(1, 1), (2, 1), (3, 9998)]
+
+
 @pytest.fixture(scope="module")
 def scorer(spark, tmp_path_factory):
     """NORTE's champion always predicts 50 MW."""
