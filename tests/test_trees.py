@@ -1,6 +1,8 @@
 """The tree learners, pooled in MLlib and per key in tasks, and their Shapley values."""
 
+import cProfile
 import math
+import pstats
 from dataclasses import replace
 from itertools import combinations
 
@@ -8,6 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from galeworks.operators import small_trees
 from galeworks.operators.learners import KINDS, Learner, with_vector
 from galeworks.operators.shapley import shapley_values
 from galeworks.operators.small_trees import LEAF, TrainingRows
@@ -37,6 +40,12 @@ def fit_and_predict(learner, values, target):
     return sum(tree.predict(values) for tree in TrainingRows(values, target).fit(learner))
 
 
+def calls_of(action):
+    profile = cProfile.Profile()
+    profile.runcall(action)
+    return pstats.Stats(profile).total_calls
+
+
 def test_a_stump_takes_the_best_of_all_splits():
     random = np.random.default_rng(0)
     values, target = random.integers(0, 9, (200, 3)).astype(float), random.normal(size=200)
@@ -65,6 +74,26 @@ def test_a_single_row_and_size_limits_are_respected(kind):
         assert all(tree.cover[tree.feature != LEAF] >= 40)
 
 
+@pytest.mark.parametrize("kind", KINDS)
+def test_trees_grown_together_equal_those_grown_one_by_one(kind, monkeypatch):
+    values = np.random.default_rng(0).normal(size=(400, 3)).round(1)
+    target = np.sin(values).sum(1)
+    sizes, learner = (1, 7, 60, 400), Learner(kind, 8, 4, 0.3, 6, 2, 0.8, 0.7)
+    fitted = small_trees.fit_each([TrainingRows(values[:n], target[:n]) for n in sizes], learner)
+    together = [small_trees.predict_sum(trees, values) for trees in fitted]
+    monkeypatch.setattr(small_trees, "BATCH_ROWS", 1)
+    for size, predicted in zip(sizes, together, strict=True):
+        alone = TrainingRows(values[:size], target[:size]).fit(learner)
+        np.testing.assert_array_equal(predicted, sum(tree.predict(values) for tree in alone))
+
+
+def test_the_trees_of_a_small_forest_share_their_calls():
+    values = np.random.default_rng(0).normal(size=(200, 9))
+    binned = TrainingRows(values, values.sum(1))
+    one = calls_of(lambda: list(binned.fit(Learner("forest", 1, 6))))
+    assert calls_of(lambda: list(binned.fit(Learner("forest", 100, 6)))) < 20 * one
+
+
 @pytest.mark.parametrize("kind", KINDS)
 def test_a_model_of_many_rows_has_the_stated_trees_and_depth(rows, kind):
     model = replace(BOOSTED, kind=kind, trees=4).fit(with_vector(rows, NAMES), "y")
