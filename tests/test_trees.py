@@ -5,12 +5,13 @@ import math
 import pstats
 from dataclasses import replace
 from itertools import combinations
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from galeworks.operators import small_trees
+from galeworks.operators import shapley, small_trees
 from galeworks.operators.learners import KINDS, Learner, with_vector
 from galeworks.operators.shapley import shapley_values
 from galeworks.operators.small_trees import LEAF, TrainingRows
@@ -156,6 +157,18 @@ def test_any_number_of_rows_is_explained_and_adds_up(rows, saved):
     assert count == ROWS and largest < 1e-9
 
 
+def test_rows_that_a_tree_cannot_tell_apart_are_explained_once(spark, saved, monkeypatch):
+    stored = spark.read.parquet(f"{saved}/data").collect()
+    everywhere = np.repeat([[-np.inf], [np.inf], [1.0]], len(NAMES), axis=1)
+    leaves = [*shapley._leaves({node.id: node for tree, node in stored if tree == 0}, everywhere)]
+    values = np.random.default_rng(0).random((len(NAMES), 5000))
+    expected = shapley._explain(leaves, values)
+    monkeypatch.setattr(shapley, "_explain", explain := Mock(wraps=shapley._explain))
+    monkeypatch.setattr(shapley, "SPLITS_PER_WORD", 3)
+    np.testing.assert_allclose(shapley._explain_tree(leaves, values), expected, rtol=0, atol=1e-12)
+    assert explain.call_args.args[1].shape[1] <= 2**7
+
+
 @pytest.mark.parametrize("change", [{"kind": "linear"}, {"trees": 0}, {"row_share": 1.5}])
 def test_impossible_settings_are_refused(change):
     with pytest.raises(ValueError):
