@@ -41,6 +41,23 @@ def split(spark, mixed_data):
     return split_history(spark, mixed_data)
 
 
+@pytest.fixture
+def cached_at_once(monkeypatch):
+    """At the start of each fit, the bytes that the running fits cache together."""
+    running, totals, fit = [], [], Learner.fit
+
+    def watched(learner, vectors, label):
+        size = vectors.count() * (140 + 4 * learner.trees if learner.kind == "forest" else 260)
+        running.append(size)
+        totals.append(sum(running))
+        model = fit(learner, vectors, label)
+        running.remove(size)
+        return model
+
+    monkeypatch.setattr(Learner, "fit", watched)
+    return totals
+
+
 def assert_best_non_negative(predicted, target, weights):
     gradient = predicted.T @ (predicted @ weights - target)
     assert min(weights) >= 0 and gradient.min() > -1e-8 and abs(gradient @ weights) < 1e-8
@@ -129,6 +146,13 @@ def test_only_fits_that_have_room_together_run_together():
     assert stacking.in_waves(tasks, room=44) == [["b", "c", "d", "e", "a"]]
 
 
+def test_fits_side_by_side_stay_within_the_memory(split, cached_at_once, monkeypatch):
+    memory = 1000 * split.train.count()
+    monkeypatch.setattr(stacking, "cache_bytes", lambda spark: memory, raising=False)
+    fit_ensembles(TrainingSet.of(split.train, INPUTS), SMALL_LEARNERS)
+    assert len(cached_at_once) == 18 and max(cached_at_once) <= memory
+
+
 def test_too_short_a_history_is_refused(split):
     short = split.train.where("state = 'SEIS'").sort("date").limit(5)
     with pytest.raises(DataQualityError, match="at least 6 training hours"):
