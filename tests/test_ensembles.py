@@ -26,6 +26,8 @@ from galeworks.operators.stacking import (
     fit_ensembles,
 )
 from galeworks.plans.columns import FEATURES
+from galeworks.plans.defaults import OOT_MONTH
+from galeworks.plans.gold.features import read_labelled
 from galeworks.plans.registry.catalog import Registry
 from galeworks.plans.training import continuous, ensembles, experiments, importance, search
 from galeworks.plans.training.settings import INPUTS, LEARNERS, settings_json
@@ -239,6 +241,17 @@ def test_training_windows_are_compared_on_the_same_hours(spark, medium_data):
     assert min(expanding.oot_r2, two_years.oot_r2, year.oot_r2) >= 0.6
 
 
+def test_training_windows_share_the_memory(
+    spark, mixed_data, split, cached_at_once, monkeypatch, tmp_path
+):
+    memory = 2000 * split.train.where("state = 'LONGO'").count()
+    monkeypatch.setattr(stacking, "cache_bytes", lambda spark: memory, raising=False)
+    labelled = read_labelled(spark, mixed_data).where("state = 'LONGO'")
+    registry = Registry(spark, None, str(tmp_path))
+    experiments.compare_windows(labelled, OOT_MONTH, "history", registry, (None, 1), SMALL_LEARNERS)
+    assert len(cached_at_once) == 36 and max(cached_at_once) <= 0.75 * memory
+
+
 def test_without_a_long_enough_state_the_windows_have_no_figures(spark, mixed_data):
     arms = experiments.training_window_comparison(spark, mixed_data).collect()
     assert [arm[1:] for arm in arms] == [(0, 0, 0, None, None, None, None, None)] * 3
