@@ -9,10 +9,11 @@ from unittest.mock import Mock
 
 import numpy as np
 import pytest
+from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import functions as F
 
 from galeworks.operators import shapley, small_trees
-from galeworks.operators.learners import KINDS, Learner, with_vector
+from galeworks.operators.learners import KINDS, VECTOR, Learner, with_vector
 from galeworks.operators.shapley import shapley_values
 from galeworks.operators.small_trees import LEAF, TrainingRows
 from galeworks.runtime import materialize
@@ -101,6 +102,22 @@ def test_a_model_of_many_rows_has_the_stated_trees_and_depth(rows, kind):
     assert [tree.depth for tree in model.trees] == [3] * 4
 
 
+@pytest.mark.parametrize(("feature_share", "megabytes"), [(1.0, 1), (0.75, 16)])
+def test_a_forest_takes_small_passes_where_its_trees_stay_the_same(rows, feature_share, megabytes):
+    vectors = with_vector(rows.where("id % 9 = 0"), NAMES)
+    model = Learner("forest", 20, 6, feature_share=feature_share).fit(vectors, "y")
+    plain = RandomForestRegressor(featuresCol=VECTOR, labelCol="y", numTrees=20, maxDepth=6)
+    plain.setParams(maxBins=64, maxMemoryInMB=16, featureSubsetStrategy=str(feature_share), seed=42)
+    scored = plain.fit(vectors).transform(model.transform(with_vector(rows, NAMES)))
+    assert scored.where("abs(fc_forest - prediction) < 1e-12").count() == ROWS
+    assert model.getMaxMemoryInMB() == megabytes
+
+
+def test_a_deeper_forest_has_more_room_per_pass_up_to_a_bound():
+    rooms = [Learner("forest", 100, depth).histogram_mb(9) for depth in (1, 6, 8, 20)]
+    assert rooms == [1, 1, 4, 16]
+
+
 @pytest.mark.parametrize("size", [100, ROWS])
 def test_one_stump_gives_two_predictions_at_any_size(rows, size):
     vectors = with_vector(rows.where(F.col("id") < size), NAMES)
