@@ -7,6 +7,7 @@ class Cost(NamedTuple):
     shuffled_rows: int
     written_rows: int
     memory_bytes: int
+    read_bytes: int
 
 
 def _stages(spark):
@@ -23,11 +24,12 @@ def cost_of(spark, action):
     """Run the action and add up its stages, which Spark lists newest first."""
     last = next((stage.stageId() for stage in _stages(spark)), -1)
     action()
-    shuffled = written = memory = 0
+    shuffled = written = memory = read = 0
     for stage in _stages(spark):
         if stage.stageId() <= last:
             break
         shuffled += stage.shuffleWriteRecords()
         written += stage.outputRecords()
         memory += stage.peakExecutionMemory()
-    return Cost(shuffled, written, memory)
+        read += stage.inputBytes()
+    return Cost(shuffled, written, memory, read)
